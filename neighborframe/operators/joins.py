@@ -1,0 +1,42 @@
+"""Small tables, and joins that look values up in them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+BROADCAST_ROWS = 200_000
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of settings or other local values, which Spark can read without running a job."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if it proves to be short; else leave it to be shuffled."""
+    head = df.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys``, where null is a key like any other."""
+    renamed = {key: f"_table_{key}" for key in keys}
+    condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition)).drop(*renamed.values())
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The last row of each key. An aggregate, so a busy key shrinks before the shuffle."""
+    others = [name for name in df.columns if name not in keys]
+    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
+    return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*df.columns)
