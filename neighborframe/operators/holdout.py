@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.functions.neighbors import has_neighbors, mean_label
+from neighborframe.functions.vectors import keep_features
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.ordering import Rank, values_at, with_position
 from neighborframe.operators.scaling import Ranges, fit_ranges
@@ -45,6 +46,22 @@ def cuts_at(rows: DataFrame, size: int, positions: Sequence[int]) -> list[Cut]:
     return [Cut(position, next_id) for position, next_id in zip(positions, ids)]
 
 
+def group_cuts(rows: DataFrame, key: str, wanted: Sequence[tuple[Any, int, int]]) -> list[Cut]:
+    """Like ``cuts_at`` inside groups, for each ``(key value, group size, position)``."""
+    ranks = [
+        Rank(F.when(F.col(key) == value, F.col("id")), position, size)
+        for value, size, position in wanted
+    ]
+    return [Cut(rank.position, next_id) for rank, next_id in zip(ranks, values_at(rows, ranks))]
+
+
+def split_by_id(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> tuple[DataFrame, DataFrame]:
+    """The unscaled train and test rows. Without train rows there is nothing to test either."""
+    size = rows.count()
+    (cut,) = cuts_at(rows, size, [train_size(size, fraction)])
+    return rows.where(cut.before), rows.where(~cut.before if cut.rows else F.lit(False))
+
+
 def stretch_number(cuts: Sequence[Cut]) -> Column:
     """How many of the cuts a row has passed."""
     passed = [f"int(id >= {cut.next_id}L)" for cut in cuts if cut.next_id is not None]
@@ -117,6 +134,12 @@ class Holdout:
     def index(self) -> NeighborIndex:
         return NeighborIndex(self.train, shape=self.train_shape)
 
+    def with_features(self, positions: Sequence[int]) -> Holdout:
+        """The same split with only the listed features."""
+        kept = keep_features(positions)
+        train, test = (side.withColumn("features", kept) for side in (self.train, self.test))
+        return replace(self, train=train, test=test, ranges=self.ranges.of(positions))
+
     def neighbors(self, k: int, **search_options) -> DataFrame:
         """The test rows with their ``neighbors``; none if there are no train rows."""
         return self.index.nearest(self.test, k, **search_options).where(has_neighbors())

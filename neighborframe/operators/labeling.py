@@ -24,6 +24,12 @@ def shape_of(vectors: DataFrame) -> Shape:
     return Shape(rows, width or 0)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A short text that changes with the table's content, but not with its order or layout."""
+    rows, digest = df.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(20)))").first()
+    return f"{rows}:{digest}"
+
+
 def labeled(
     df: DataFrame,
     id_column: str,

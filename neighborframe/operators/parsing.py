@@ -91,15 +91,15 @@ def parse_lines(lines: DataFrame, header: str | None, layout: LineFormat) -> Dat
     )
 
 
-def kept_lines(parsed: DataFrame) -> DataFrame:
+def kept_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ok lines as labeled vectors, with ``line_no`` as their ``id``."""
-    return parsed.where("verdict = 'ok'").selectExpr("line_no AS id", "features", "label")
+    return parsed.where("verdict = 'ok'").selectExpr(*keep, "line_no AS id", "features", "label")
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines that are neither ok nor a header, with their ``reason``."""
     return parsed.where("verdict IN ('short', 'bad_number')").selectExpr(
-        "line_no", "verdict AS reason", "bad_field", "raw_line"
+        *keep, "line_no", "verdict AS reason", "bad_field", "raw_line"
     )
 
 

@@ -80,6 +80,10 @@ class Ranges:
         """The min-max scaler for these ranges."""
         return Scaler(self.low, [high - low for low, high in zip(self.low, self.high)])
 
+    def of(self, positions: Sequence[int]) -> Ranges:
+        """The ranges of the listed features."""
+        return Ranges(self.rows, *([ends[i] for i in positions] for ends in (self.low, self.high)))
+
     def count_outside(self) -> Column:
         """How many values of ``features`` lie strictly outside their range."""
         terms = (
@@ -115,6 +119,17 @@ def fit_standard(vectors: DataFrame, width: int) -> Scaler:
     return Scaler(*([value or 0.0 for value in vector] for vector in moments))
 
 
+def fit_spread(vectors: DataFrame, width: int) -> Scaler:
+    """The standard scaler of the values after their outermost half percents are pulled in."""
+    ends = sql_array(f"percentile_approx(features[{i}], array(0.005, 0.995))" for i in range(width))
+    limits = vectors.selectExpr(ends).first()[0]
+    clipped = sql_array(
+        f"greatest(least(features[{i}], {sql_double(high)}), {sql_double(low)})"
+        for i, (low, high) in enumerate(pair or (0, 0) for pair in limits)
+    )
+    return fit_standard(vectors.selectExpr(f"{clipped} AS features"), width)
+
+
 def quartiles(vectors: DataFrame, shape: Shape, which: Sequence[int]) -> list[list[float]]:
     """For each j in ``which``, the vector of every feature's ``ceil(j * n / 4)``-th lowest value."""
     rows, width = shape
