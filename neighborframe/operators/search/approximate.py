@@ -24,6 +24,8 @@ def calibrate_effort(index: NeighborIndex, queries: DataFrame, k: int, recall: f
     Every effort, the exact one included, is tried on a few queries picked by a hash of their
     ``id``. The mean recall has to clear the target by three standard errors.
     """
+    if recall >= 1:
+        return 1.0
     picked = queries.select("id", "features", *index.by).orderBy(F.xxhash64("id"), "id")
     trials = picked.limit(_TRIAL_QUERIES).withColumn("effort", F.explode(F.lit(list(EFFORTS))))
     true_reach = F.min(farthest_distance()).over(Window.partitionBy("id", *index.by))

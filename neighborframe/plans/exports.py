@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neighborframe.functions.grades import GOOD_GRADE, is_good, score_class
-from neighborframe.operators.holdout import Holdout
+from neighborframe.operators.holdout import TRAIN_FRACTION, Holdout
 from neighborframe.operators.importance import leave_one_feature_out
 from neighborframe.operators.metrics import evaluate
 from neighborframe.operators.ordering import with_position
@@ -85,14 +85,18 @@ def validate_exports(
 
 
 def split_export(
-    lines: DataFrame, layout: LineFormat, output: Folder, strict: bool = False
+    lines: DataFrame,
+    layout: LineFormat,
+    output: Folder,
+    strict: bool = False,
+    fraction: float = TRAIN_FRACTION,
 ) -> Holdout:
     """Parse an export once, quarantine its rejected lines, then scale and split the rest."""
     parsed = cut_lineage(parse_lines(lines, header_of(lines), layout))
     (output / "quarantine").write(rejected_lines(parsed))
     if strict:
         require_numbers(parsed)
-    return Holdout.split(kept_lines(parsed), len(layout.features))
+    return Holdout.split(kept_lines(parsed), len(layout.features), fraction)
 
 
 def report_predictions(holdout: Holdout, k: int, output: Folder) -> DataFrame:

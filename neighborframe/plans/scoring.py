@@ -79,6 +79,20 @@ def score_feed(feed: DataFrame, models: ModelSet, output: Folder) -> DataFrame:
     return (output / "predictions").write(predictions).read()
 
 
+def apply_model(
+    feed: DataFrame, model: NeighborModel, output: Folder, recall: float = 1.0
+) -> DataFrame:
+    """Write each valid assay's neighbors and prediction; a ``recall`` below 1 allows misses."""
+    deliveries = feed.where(is_valid_vector(WIDTH)).selectExpr("assay_id AS id", "features")
+    effort = calibrate_effort(model.index, model.scale(deliveries), model.k, recall)
+    predictions = (
+        model.predict(valid_assays(feed), effort=effort, rebalance=False)
+        .where(has_neighbors())
+        .selectExpr("id AS assay_id", "neighbors.id AS neighbor_ids", "prediction")
+    )
+    return (output / "predictions").write(predictions).read()
+
+
 def predict_partial(model: NeighborModel, assays: DataFrame) -> DataFrame:
     """Predict from the features that each row has; its ``missing_features`` lists the others.
 
@@ -136,15 +150,7 @@ def approx_feed_scoring(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     fitted = NeighborModel.fit(read_graded(spark, data_dir), WIDTH, DEFAULT_K)
     model = NeighborModel.load(fitted.save(folder / "model"))
-    feed = read_table(spark, data_dir, "assay_feed")
-    deliveries = feed.where(is_valid_vector(WIDTH)).selectExpr("assay_id AS id", "features")
-    effort = calibrate_effort(model.index, model.scale(deliveries), model.k, FEED_RECALL)
-    predictions = (
-        model.predict(valid_assays(feed), effort=effort, rebalance=False)
-        .where(has_neighbors())
-        .selectExpr("id AS assay_id", "neighbors.id AS neighbor_ids", "prediction")
-    )
-    return (folder / "predictions").write(predictions).read()
+    return apply_model(read_table(spark, data_dir, "assay_feed"), model, folder, FEED_RECALL)
 
 
 def partial_vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

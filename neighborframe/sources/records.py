@@ -28,6 +28,12 @@ def measured(samples: DataFrame, id_column: str = "sample_id") -> DataFrame:
     )
 
 
+def graded_panel(panel: DataFrame) -> DataFrame:
+    """Panel wines with all features and a grade, and their cleaned ``color``."""
+    cleaned = panel.withColumn("color", clean_color())
+    return labeled(cleaned, "panel_id", FEATURES, "quality", keep=["color"], skip_bad=True)
+
+
 def distinct_assays(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``id`` and ``features`` of each assay, once however often it was delivered."""
     return feed.selectExpr("assay_id AS id", "features", *keep).dropDuplicates(["id"])
@@ -58,9 +64,8 @@ def read_measured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graded panel, with each wine's cleaned ``color``."""
-    panel = read_table(spark, data_dir, "panel_wines").withColumn("color", clean_color())
-    return labeled(panel, "panel_id", FEATURES, "quality", keep=["color"], skip_bad=True)
+    """The graded wines of the panel."""
+    return graded_panel(read_table(spark, data_dir, "panel_wines"))
 
 
 def read_valid_assays(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
