@@ -87,6 +87,6 @@ def vote(classes: str) -> Column:
 
 
 def merge_neighbors(first: str, second: str, k: int) -> Column:
-    """The ``k`` nearest of two neighbor lists from disjoint train rows. Either may be null."""
-    both = f"coalesce(concat({first}, {second}), {first}, {second})"
-    return F.expr(f"slice(sort_array({both}), 1, {k})")
+    """The ``k`` nearest of two such lists from disjoint train rows. Either may be null."""
+    merged = f"slice(sort_array(concat({first}, {second})), 1, {k})"
+    return F.expr(f"coalesce({merged}, {first}, {second})")

@@ -12,6 +12,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# With more terms a generated method outgrows what the JVM compiles, and a loop is faster.
+MOST_UNROLLED_TERMS = 24
+
+# Not true if an element is null either, because array_contains is then null instead of false.
+_ALL_FINITE = """NOT array_contains(features, double('nan'))
+    AND array_min(features) > double('-inf') AND array_max(features) < double('inf')"""
+
 
 def sql_double(value: float) -> str:
     """SQL for exactly this double. A bare literal would be read as a decimal."""
@@ -38,6 +45,13 @@ def vector_of(columns: Sequence[str]) -> Column:
     return F.expr(sql_array(f"double(`{column}`)" for column in columns))
 
 
+def vector_from(term: str, width: int) -> Column:
+    """The vector of a SQL ``term`` in which ``{i}`` stands for the position."""
+    if width > MOST_UNROLLED_TERMS:
+        return F.expr(f"transform(sequence(0, {width - 1}), i -> {term.format(i='i')})")
+    return F.expr(sql_array(term.format(i=i) for i in range(width)))
+
+
 def per_feature(aggregate: str, width: int) -> Column:
     """The vector of one aggregate, such as ``min``, taken over each position of ``features``."""
     return F.expr(sql_array(f"{aggregate}(get(features, {i}))" for i in range(width)))
@@ -49,23 +63,16 @@ def vector_fault(width: int) -> Column:
         f"""CASE
             WHEN features IS NULL THEN 'missing_vector'
             WHEN size(features) != {width} THEN 'wrong_width'
-            WHEN {" OR ".join(f"get(features, {i}) IS NULL" for i in range(width))}
-                THEN 'null_value'
-            WHEN NOT ({sql_finite("array_min(features)")} AND {sql_finite("array_max(features)")})
-                THEN 'non_finite'
+            WHEN {_ALL_FINITE} THEN null
+            WHEN exists(features, value -> value IS NULL) THEN 'null_value'
+            ELSE 'non_finite'
         END"""
     )
 
 
 def is_valid_vector(width: int) -> Column:
     """True if ``features`` holds exactly ``width`` finite numbers. Never null."""
-    # array_contains is null when it finds no NaN but the array holds a null.
-    return F.expr(
-        f"""coalesce(
-            size(features) = {width} AND NOT array_contains(features, double('nan'))
-            AND {sql_finite("array_min(features)")} AND {sql_finite("array_max(features)")},
-            false)"""
-    )
+    return F.expr(f"coalesce(size(features) = {width} AND {_ALL_FINITE}, false)")
 
 
 def positions_without(positions: Iterable[int], dropped: Iterable[int]) -> tuple[int, ...]:
@@ -79,6 +86,12 @@ def keep_features(positions: Sequence[int]) -> Column:
     return F.expr(sql_array(f"features[{position}]" for position in positions))
 
 
+def pick_features(positions: str, most: int) -> Column:
+    """Like ``keep_features``, with each row's own list of at ``most`` that many positions."""
+    padded = vector_from(f"get(features, get({positions}, {{i}}))", most)
+    return F.slice(padded, 1, F.size(positions))
+
+
 def drop_features(positions: Sequence[int], width: int) -> Column:
     """``features`` without the listed positions."""
     return keep_features(positions_without(range(width), positions))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from neighborframe.operators.labeling import across_cores, shape_of
 from neighborframe.sources.folders import Folder
 
 
@@ -28,7 +29,7 @@ class ForestModel:
             featureSubsetStrategy="0.5",
             seed=seed,
         )
-        return cls(learner.fit(_with_vector(train)))
+        return cls(learner.fit(_with_vector(across_cores(train, shape_of(train)))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``prediction``."""

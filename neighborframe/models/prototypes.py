@@ -15,8 +15,10 @@ from neighborframe.functions.vectors import per_feature
 from neighborframe.models.neighbor import NeighborModel
 from neighborframe.operators.batches import matrix
 from neighborframe.operators.joins import small_frame
+from neighborframe.operators.labeling import across_cores
 from neighborframe.operators.scaling import Ranges, fit_ranges
 from neighborframe.operators.search.block import Block
+from neighborframe.sources.shared import cut_lineage
 
 _PROTOTYPES = "id bigint, features array<double>, label double, members bigint, cost double"
 _FIRST_ITERATIONS = 10
@@ -31,7 +33,8 @@ def fit_prototypes(
     Centers move until another move would gain less than the share ``tolerance`` of the cost.
     """
     ranges = fit_ranges(rows, width)
-    scaled = ranges.scaler.apply(rows.select("features", "label"))
+    spread = across_cores(rows, ranges.shape).select("features", "label")
+    scaled = cut_lineage(ranges.scaler.apply(spread))
     centers, clusters = np.empty((0, width)), []
     if ranges.rows:
         learner = KMeans(k=count, maxIter=_FIRST_ITERATIONS, seed=seed)

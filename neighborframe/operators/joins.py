@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition)).drop(*renamed.values())
 
 
+def first_per_key(
+    df: DataFrame, keys: Sequence[str | Column], order: str | Column, count: int
+) -> DataFrame:
+    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key. An aggregate, so a busy key shrinks before the shuffle."""
     others = [name for name in df.columns if name not in keys]

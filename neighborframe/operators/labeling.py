@@ -8,7 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neighborframe.functions.vectors import all_finite, sql_array, vector_of
+from neighborframe.functions.vectors import all_finite, pick_features, sql_array, vector_of
+
+_FULL_PARTITION_BYTES = 128 << 20
+_ROWS_WORTH_A_TASK = 4_000
 
 
 class Shape(NamedTuple):
@@ -24,6 +27,14 @@ def shape_of(vectors: DataFrame) -> Shape:
     return Shape(rows, width or 0)
 
 
+def across_cores(vectors: DataFrame, shape: Shape) -> DataFrame:
+    """Before costly work, spread a table that is too small for its files to occupy all cores."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    if shape.rows * shape.width * 8 > cores * _FULL_PARTITION_BYTES:
+        return vectors
+    return vectors.repartition(min(cores, shape.rows // _ROWS_WORTH_A_TASK + 1), "id")
+
+
 def fingerprint(df: DataFrame) -> str:
     """A short text that changes with the table's content, but not with its order or layout."""
     rows, digest = df.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(20)))").first()
@@ -58,6 +69,9 @@ def labeled(
 
 def project_subsets(vectors: DataFrame, subsets: Sequence[Sequence[int]]) -> DataFrame:
     """Repeat each row per list of feature positions, numbered from 0 in the column ``subset``."""
-    projections = sql_array(sql_array(f"features[{i}]" for i in subset) for subset in subsets)
-    others = [name for name in vectors.columns if name != "features"]
-    return vectors.select(*others, F.expr(f"posexplode({projections}) AS (subset, features)"))
+    listed = sql_array(sql_array(map(str, subset)) for subset in subsets)
+    return (
+        vectors.selectExpr("*", f"posexplode({listed}) AS (subset, _positions)")
+        .withColumn("features", pick_features("_positions", max(map(len, subsets))))
+        .drop("_positions")
+    )

@@ -56,19 +56,21 @@ def parse_lines(lines: DataFrame, header: str | None, layout: LineFormat) -> Dat
     (trailing empty ones don't count), ``bad_number`` with the first such field in ``bad_field``,
     or ``ok``. Only ok lines have ``features`` and ``label``, and only the others ``raw_line``.
     """
-    checked = layout.checked
+    checked, separator = layout.checked, re.escape(layout.separator)
     trimmed = F.rtrim("raw_line", F.lit(layout.separator))
     split = lines.select(
         "line_no",
         "raw_line",
         F.col("raw_line").eqNullSafe(header).alias("is_header"),
-        F.split(trimmed, re.escape(layout.separator), checked[-1] + 2).alias("fields"),
+        # On lines of nothing but digits and points the cast is strict enough by itself.
+        F.col("raw_line").rlike(rf"\A[0-9.{separator}]*+\z").alias("is_plain"),
+        F.split(trimmed, separator, checked[-1] + 2).alias("fields"),
     )
     numbers = split.selectExpr(
         "*",
         *(
-            f"if(get(fields, {i}) RLIKE r'{_NUMBER}', try_cast(get(fields, {i}) AS double), null)"
-            f" AS value_{i}"
+            f"try_cast(if(is_plain OR get(fields, {i}) RLIKE r'{_NUMBER}', get(fields, {i}), null)"
+            f" AS double) AS value_{i}"
             for i in checked
         ),
     )

@@ -13,7 +13,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neighborframe.functions.vectors import per_feature, sql_array, sql_double
+from neighborframe.functions.vectors import (
+    MOST_UNROLLED_TERMS,
+    per_feature,
+    sql_array,
+    sql_double,
+    vector_from,
+)
 from neighborframe.operators.joins import broadcast_if_small, look_up, small_frame
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.ordering import Rank, values_at
@@ -30,7 +36,11 @@ class Scaler:
         """The scaled ``features``, or only the listed positions in list order."""
         if positions is None:
             positions = range(len(self.offsets))
-        return F.expr(sql_array(map(self._term, positions)))
+        if len(positions) <= MOST_UNROLLED_TERMS:
+            return F.expr(sql_array(map(self._term, positions)))
+        offsets, divisors = (sql_array(map(sql_double, v)) for v in (self.offsets, self.divisors))
+        term = _looked_up_term(offsets, divisors).format(i="i")
+        return F.expr(f"transform({sql_array(map(str, positions))}, i -> {term})")
 
     def apply(self, df: DataFrame, positions: Sequence[int] | None = None) -> DataFrame:
         """Replace ``features`` by their scaled values."""
@@ -168,8 +178,10 @@ def scale_within(vectors: DataFrame, width: int, by: Sequence[str]) -> DataFrame
 
 
 def _scale_by_columns(vectors: DataFrame, width: int) -> DataFrame:
-    scaled = sql_array(
-        f"if(_divisors[{i}] = 0, 0D, (features[{i}] - _offsets[{i}]) / _divisors[{i}])"
-        for i in range(width)
-    )
-    return vectors.withColumn("features", F.expr(scaled)).drop("_offsets", "_divisors")
+    scaled = vector_from(_looked_up_term("_offsets", "_divisors"), width)
+    return vectors.withColumn("features", scaled).drop("_offsets", "_divisors")
+
+
+def _looked_up_term(offsets: str, divisors: str) -> str:
+    shifted = f"get(features, {{i}}) - get({offsets}, {{i}})"
+    return f"coalesce(try_divide({shifted}, get({divisors}, {{i}})), 0D)"

@@ -194,7 +194,11 @@ def _as_column(limits: np.ndarray) -> np.ndarray:
 
 
 def _true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+    """The rows and columns of a sparse mask's true cells, skipping eight false ones at a time."""
+    packed = np.packbits(mask)
+    used = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[used]).view(bool))
+    return np.divmod(used[bits >> 3] * 8 + (bits & 7), mask.shape[1])
 
 
 def _best_pairs(found: list[Pairs], k: int, rows: int) -> tuple[Pairs, Pairs]:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -30,6 +30,7 @@ from neighborframe.operators.batches import (
     numbers,
     single_batch,
 )
+from neighborframe.operators.joins import first_per_key
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.search.probes import Probe
 from neighborframe.operators.search.tree import SplitTree
@@ -51,24 +52,25 @@ _SPLITS = ("axis", "cut", "child")
 
 
 class Cells:
-    """Train rows, cut into cells separately for each combination of ``keys``.
+    """Train rows with an ``id``, cut into cells separately for each combination of ``keys``.
 
-    ``thin`` may remove rows that no search will need before they are stored.
+    No cut can part equal vectors. Where they overfill a cell, only the ``copies`` with the lowest
+    ids stay, which must be as many as any search can return.
     """
 
-    def __init__(
-        self,
-        train: DataFrame,
-        keys: Sequence[str],
-        shape: Shape,
-        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
+    def __init__(self, train: DataFrame, keys: Sequence[str], shape: Shape, copies: int):
         self._spark, self._keys, self._shape = train.sparkSession, list(keys), shape
         self._cell_rows = _cell_rows(self._spark, shape)
         trees = self._grow_trees(train)
-        self._rows = cut_lineage(_locate(thin(train), self._keys, self._share(trees)))
-        self._enclose(trees)
+        placed = cut_lineage(_locate(train, self._keys, self._share(trees)))
+        summary = self._summarize(placed)
+        for key, rows in group_rows(summary, self._keys).items():
+            if key in trees:
+                own = summary.take(rows)
+                corners = zip(matrix(own, "low"), matrix(own, "high"))
+                trees[key].enclose(dict(zip(numbers(own, "_cell"), corners)))
         self._map = self._share(trees)
+        self._rows = self._thin(placed, summary.filter(summary["overfull"])["_place"], copies)
 
     def admit(self, queries: DataFrame) -> DataFrame:
         """Store ``queries`` with a unique ``_query`` number and the ``_cell`` that they fall in."""
@@ -93,7 +95,7 @@ class Cells:
 
     def search(self, visits: DataFrame, probe: Probe, keep: Sequence[str]) -> DataFrame:
         """Probe each visit's ``_cell``. Returns the columns in ``keep`` and the probe's."""
-        visits, train, tasks = self._shard(visits, min(probe.step, self._cell_rows // 2 + 1))
+        visits, train = self._distribute(visits, min(probe.step, self._cell_rows // 2 + 1))
         schema = StructType([*visits.select(*keep).schema, probe.field])
         arrow_schema = to_arrow_schema(schema)
 
@@ -106,30 +108,45 @@ class Cells:
             found = append_column(single_batch(asking), probe.field.name, worker, probe.step)
             return pa.Table.from_batches(found).select(schema.names).cast(arrow_schema)
 
-        tile = [*self._keys, "_cell", "_shard"]
-        visits, train = (side.repartition(tasks, *tile).groupBy(*tile) for side in (visits, train))
-        return visits.cogroup(train).applyInArrow(search_cell, schema)
+        tile = [*self._keys, "_cell", "_shard", "_task"]
+        return visits.groupBy(*tile).cogroup(train.groupBy(*tile)).applyInArrow(search_cell, schema)
 
-    def _shard(self, visits: DataFrame, per_task: int) -> tuple[DataFrame, DataFrame, int]:
-        """Split the visits of busy cells into shards and repeat those cells' rows per shard."""
-        place = F.xxhash64(*self._keys, "_cell").alias("_place")
-        busiest = visits.groupBy(place).count().orderBy(F.desc("count")).limit(_LISTED_CELLS)
-        load = busiest.toArrow()
+    @property
+    def _place(self) -> Column:
+        """One number per cell to look it up by. A collision would cost time, not correctness."""
+        return F.xxhash64(*self._keys, "_cell").alias("_place")
+
+    def _distribute(self, visits: DataFrame, most_visits: int) -> tuple[DataFrame, DataFrame]:
+        """Shuffle visits and train rows so that all tasks get about the same work.
+
+        The visits of a busy cell are split into shards, each with its own copy of the cell's rows.
+        Shards are then dealt out to the tasks in turn, those of the busiest cells first.
+        """
+        counted = visits.groupBy(self._place).count()
+        load = counted.orderBy(F.desc("count")).limit(_LISTED_CELLS).toArrow()
         counts = load["count"].to_numpy()
-        listed = pa.table({"_place": load["_place"], "_shards": -(-counts // per_task)})
-        shards = F.broadcast(self._spark.createDataFrame(listed))
+        total, slots = int(counts.sum()), 2 * self._spark.sparkContext.defaultParallelism
+        per_shard = min(most_visits, max(total // slots, most_visits // 10 + 1))
+        shards = -(-counts // per_shard)
+        tasks = max(total // per_shard + self._shape.rows // self._cell_rows, slots)
+        listed = {"_place": load["_place"], "_shards": shards, "_turn": shards.cumsum() - shards}
+        deal = F.broadcast(self._spark.createDataFrame(pa.table(listed)))
         # If every visited cell is listed, the others need not be shuffled at all.
         how = "inner" if load.num_rows < _LISTED_CELLS else "left"
 
-        def with_shard(side: DataFrame, shard: str) -> DataFrame:
-            sized = side.select("*", place).join(shards, "_place", how).fillna({"_shards": 1})
-            return sized.select(*side.columns, F.expr(f"{shard} AS _shard"))
+        def dealt(side: DataFrame, shard: str) -> DataFrame:
+            return (
+                side.select("*", self._place)
+                .join(deal, "_place", how)
+                .selectExpr("*", f"{shard} AS _shard")
+                .withColumn("_task", F.expr(f"int(pmod(coalesce(_turn, _place) + _shard, {tasks}))"))
+                .drop(*listed)
+                .repartitionById(tasks, "_task")
+            )
 
-        tiles = int(counts.sum()) // per_task + self._shape.rows // self._cell_rows
         return (
-            with_shard(visits, "pmod(xxhash64(_query), _shards)"),
-            with_shard(self._rows, "explode(sequence(0, _shards - 1))"),
-            max(tiles, 2 * self._spark.sparkContext.defaultParallelism),
+            dealt(visits, "pmod(xxhash64(_query), coalesce(_shards, 1))"),
+            dealt(self._rows, "explode(sequence(0, coalesce(_shards, 1) - 1))"),
         )
 
     def _grow_trees(self, train: DataFrame) -> dict[tuple, SplitTree]:
@@ -140,7 +157,7 @@ class Cells:
             strides.insert(0, strides[0] * FAN_OUT)
         trees: dict[tuple, SplitTree] = {}
         for stride in strides:
-            drawn = train.where(F.pmod(F.xxhash64(*train.columns), F.lit(stride)) == 0)
+            drawn = train.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0)
             sample = _locate(drawn.select(*keys, "features").distinct(), keys, self._share(trees))
             branches = defaultdict(dict)
             for region in _cut_regions(sample, keys, leaf_rows).toArrow().to_pylist():
@@ -150,20 +167,27 @@ class Cells:
                 trees[key] = trees[key].grafted(grown) if key in trees else grown[_WHOLE_GROUP]
         return trees
 
-    def _enclose(self, trees: dict[tuple, SplitTree]) -> None:
-        if not trees:
-            return
+    def _summarize(self, placed: DataFrame) -> pa.RecordBatch:
+        """The bounding box of each cell that was cut or is ``overfull``."""
         low, high = (F.array_compact(per_feature(f, self._shape.width)) for f in ("min", "max"))
-        boxes = single_batch(
-            self._rows.where(f"_cell != {_WHOLE_GROUP}")
-            .groupBy(*self._keys, "_cell")
-            .agg(low.alias("low"), high.alias("high"))
+        overfull = F.count("*") > 2 * self._cell_rows
+        return single_batch(
+            placed.groupBy(*self._keys, "_cell")
+            .agg(self._place, low.alias("low"), high.alias("high"), overfull.alias("overfull"))
+            .where(f"_cell != {_WHOLE_GROUP} OR overfull")
             .toArrow()
         )
-        for key, rows in group_rows(boxes, self._keys).items():
-            own = boxes.take(rows)
-            corners = zip(matrix(own, "low"), matrix(own, "high"))
-            trees[key].enclose(dict(zip(numbers(own, "_cell"), corners)))
+
+    def _thin(self, placed: DataFrame, overfull: pa.Array, copies: int) -> DataFrame:
+        if not len(overfull):
+            return placed
+        places = F.broadcast(self._spark.createDataFrame(pa.table({"_place": overfull})))
+        marked = placed.select("*", self._place)
+        # Spark sorts by a leading hash and plain numbers much faster than by an array.
+        values = (F.get("features", i) for i in range(self._shape.width))
+        vector = [F.xxhash64("features"), *self._keys, *values]
+        thinned = first_per_key(marked.join(places, "_place", "left_semi"), vector, "id", copies)
+        return cut_lineage(marked.join(places, "_place", "left_anti").union(thinned).drop("_place"))
 
     def _share(self, trees: dict[tuple, SplitTree]) -> Broadcast:
         return self._spark.sparkContext.broadcast({key: vars(tree) for key, tree in trees.items()})

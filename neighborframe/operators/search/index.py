@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.functions.neighbors import has_neighbors, merge_neighbors
-from neighborframe.operators.labeling import Shape, project_subsets, shape_of
+from neighborframe.operators.joins import first_per_key
+from neighborframe.operators.labeling import Shape, across_cores, project_subsets, shape_of
 from neighborframe.operators.search.block import METRICS
 from neighborframe.operators.search.broadcast import BroadcastRows, fits_broadcast, spread
 from neighborframe.operators.search.cells import Cells
@@ -108,7 +109,7 @@ class NeighborIndex:
         )
         abroad = cells.search(visits, probe, keep=["_query"]).where(has_neighbors())
         # The k nearest overall are in the k lists that start nearest, however many cells answered.
-        best_lists = _first_rows(abroad, ["_query"], F.expr("neighbors[0]"), k)
+        best_lists = first_per_key(abroad, ["_query"], F.expr("neighbors[0]"), k)
         closer = best_lists.groupBy("_query").agg(
             F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS _closer")
         )
@@ -117,16 +118,14 @@ class NeighborIndex:
         )
 
     def _cut(self, keys: Sequence[str], k: int, subsets: Subsets | None) -> Cells:
-        """The cells for searches with this k. Of equal vectors only the k lowest ids can win."""
+        """The cells for searches with this k and these subsets, cut when first needed."""
         purpose = (k, subsets and tuple(map(tuple, subsets)))
         if purpose not in self._cells:
-            train, shape = self._train, self.shape
+            train, shape = across_cores(self._train, self.shape), self.shape
             if subsets:
                 train = project_subsets(train, subsets)
                 shape = Shape(shape.rows * len(subsets), max(map(len, subsets)))
-            self._cells[purpose] = Cells(
-                train, keys, shape, lambda rows: _first_rows(rows, [*keys, "features"], "id", k)
-            )
+            self._cells[purpose] = Cells(train, keys, shape, copies=k)
         return self._cells[purpose]
 
 
@@ -142,9 +141,3 @@ def neighbor_rows(found: DataFrame) -> DataFrame:
         "_neighbor.distance AS distance",
         "_neighbor.label AS neighbor_label",
     )
-
-
-def _first_rows(df: DataFrame, keys: Sequence[str], order: str | Column, count: int) -> DataFrame:
-    """Each group's first rows. Spark applies the limit before the shuffle as well as after it."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return df.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")

@@ -23,7 +23,7 @@ def summarize_within(
         raise ValueError(f"radius must not be negative, got {radius}")
     shape, probe = shape or shape_of(train), Within(float(radius))
     points = train.groupBy("features").agg(
-        F.count("*").alias("copies"), F.sum("label").alias("label_sum")
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.sum("label").alias("label_sum")
     )
     if fits_broadcast(train.sparkSession, shape):
         found = BroadcastRows(points, ()).search(spread(queries), probe).select("*", "within.*")

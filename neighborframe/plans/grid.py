@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.functions.cleaning import clean_color
 from neighborframe.functions.neighbors import pooled_mean_label
+from neighborframe.functions.vectors import pick_features
 from neighborframe.operators.holdout import group_cuts, train_size
 from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import Shape, fingerprint
@@ -127,11 +128,11 @@ def _split_per_setup(wines: DataFrame, setups: Sequence[_Setup]) -> tuple[DataFr
         "setup int, color string, positions array<int>, first_test_id bigint",
     )
     scaled = scale_by(wines, WIDTH, "color", {color: own.scaler for color, own in ranges.items()})
-    rows = scaled.join(F.broadcast(splits), "color").selectExpr(
+    rows = scaled.join(F.broadcast(splits), "color").select(
         "setup",
         "id",
-        "transform(positions, position -> features[position]) AS features",
+        pick_features("positions", WIDTH).alias("features"),
         "label",
-        "id < first_test_id AS trains",
+        F.expr("id < first_test_id AS trains"),
     )
     return rows, Shape(sum(cut.rows for cut in cuts), WIDTH)
