@@ -35,13 +35,13 @@ def fit_prototypes(
     ranges = fit_ranges(rows, width)
     spread = across_cores(rows, ranges.shape).select("features", "label")
     scaled = cut_lineage(ranges.scaler.apply(spread))
-    centers, clusters = np.empty((0, width)), []
-    if ranges.rows:
+    centers = np.zeros((1, width))
+    if any(ranges.scaler.divisors):
         learner = KMeans(k=count, maxIter=_FIRST_ITERATIONS, seed=seed)
         fitted = learner.fit(scaled.select(array_to_vector("features").alias("features")))
         centers = np.array(fitted.clusterCenters())
-        while not _is_settled(clusters := _assign(scaled, centers), centers, tolerance):
-            centers = np.array([cluster.mean for cluster in clusters])
+    while not _is_settled(clusters := _assign(scaled, centers), centers, tolerance):
+        centers = np.array([cluster.mean for cluster in clusters])
     table = [(c.id, centers[c.id].tolist(), c.label, c.members, c.cost) for c in clusters]
     return NeighborModel(
         features=list(range(width)),
@@ -77,5 +77,5 @@ def _assign(scaled: DataFrame, centers: np.ndarray) -> list[Row]:
 def _is_settled(clusters: list[Row], centers: np.ndarray, tolerance: float) -> bool:
     moves = [np.square(np.array(cluster.mean) - centers[cluster.id]).sum() for cluster in clusters]
     gain = sum(cluster.members * move for cluster, move in zip(clusters, moves))
-    rounding_only = max(moves) < np.finfo(float).eps
+    rounding_only = max(moves, default=0.0) < np.finfo(float).eps
     return rounding_only or not gain > tolerance * sum(cluster.cost for cluster in clusters)

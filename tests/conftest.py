@@ -9,7 +9,9 @@ import pytest
 from neighborframe.operators.search.broadcast import BROADCAST_BYTES_SETTING
 from neighborframe.operators.search.cells import CELL_ROWS_SETTING
 from neighborframe.session import build_session
+from neighborframe.sources.folders import Folder
 from tests.helpers import settings
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,16 @@ def larger_data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def output(spark, tmp_path) -> Folder:
+    return Folder(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture
 def in_cells(spark):
     """Make searches treat even a small train set as too large to broadcast."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import numpy as np
 
@@ -56,5 +57,11 @@ def neighbor_lists(found):
     return {row.id: [(n.distance, n.id) for n in row.neighbors] for row in found.collect()}
 
 
+def report_lines(folder) -> list[str]:
+    """The lines of a folder's newest text report."""
+    files = sorted(Path(folder.latest().path).glob("part-*"))
+    return [line for file in files for line in file.read_text().splitlines()]
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
