@@ -21,7 +21,7 @@ from neighborframe.plans import (
     similarity,
     validation,
 )
-from neighborframe.streaming import ingest, monitoring, training
+from neighborframe.streaming import ingest, monitoring, refresh, training
 from neighborframe.streaming import scoring as live_scoring
 
 _MODULES = (
@@ -41,6 +41,7 @@ _MODULES = (
     ingest,
     monitoring,
     live_scoring,
+    refresh,
     training,
 )
 

@@ -18,9 +18,8 @@ def score_class(column: str) -> Column:
 
 def grade_class(score: Column) -> Column:
     """The score's class, clipped to the grading scale."""
-    return F.floor(F.least(F.greatest(score, F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE)) + 0.5).cast(
-        "int"
-    )
+    clipped = F.least(F.greatest(score, F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))
+    return F.floor(clipped + 0.5).cast("int")
 
 
 def is_good(column: str, threshold: int = GOOD_GRADE) -> Column:

@@ -61,8 +61,9 @@ def distance_weighted_label() -> Column:
     weight = "if(n.distance = 0, 1D, neighbors[0].distance / n.distance)"
     weighted = _sum(f"transform(neighbors, n -> n.label * {weight})")
     weights = _sum(f"transform(neighbors, n -> {weight})")
-    mean = f"try_divide({weighted}, {weights})"
-    return F.expr(f"greatest(least({mean}, array_max(neighbors.label)), array_min(neighbors.label))")
+    # Rounding must not carry the mean past the labels themselves.
+    at_most_highest = f"least(try_divide({weighted}, {weights}), array_max(neighbors.label))"
+    return F.expr(f"greatest({at_most_highest}, array_min(neighbors.label))")
 
 
 def voter_classes() -> Column:

@@ -29,7 +29,9 @@ class ForestModel:
             featureSubsetStrategy="0.5",
             seed=seed,
         )
-        return cls(learner.fit(_with_vector(across_cores(train, shape_of(train)))))
+        # Rows are drawn in the order that they are read, which a shuffle would leave to chance.
+        ordered = across_cores(train, shape_of(train)).sortWithinPartitions("id")
+        return cls(learner.fit(_with_vector(ordered)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``prediction``."""

@@ -33,8 +33,8 @@ def fit_prototypes(
     Centers move until another move would gain less than the share ``tolerance`` of the cost.
     """
     ranges = fit_ranges(rows, width)
-    spread = across_cores(rows, ranges.shape).select("features", "label")
-    scaled = cut_lineage(ranges.scaler.apply(spread))
+    ordered = across_cores(rows, ranges.shape).sortWithinPartitions("id")
+    scaled = cut_lineage(ranges.scaler.apply(ordered.select("features", "label")))
     centers = np.zeros((1, width))
     if any(ranges.scaler.divisors):
         learner = KMeans(k=count, maxIter=_FIRST_ITERATIONS, seed=seed)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from neighborframe.functions.vectors import dot, sql_array, sql_double
 from neighborframe.models.saving import ScaledModel
 from neighborframe.models.sums import least_squares, second_moments, with_intercept
-from neighborframe.operators.scaling import fit_ranges, fit_spread
+from neighborframe.operators.scaling import fit_ranges, fit_winsorized
 
 # Standardized values are cut off here, so that a few extreme rows cannot bend a fitted surface.
 _LARGEST_DEVIATION = 4.0
@@ -32,7 +32,8 @@ class FeatureWeights(ScaledModel):
         These are gradient weights (Kpotufe and Boularias, 2012). The slopes are those of a
         quadratic surface fitted to the labels, so no neighbor search is needed.
         """
-        min_max, standard = fit_ranges(train, width).scaler, fit_spread(train, width)
+        ranges = fit_ranges(train, width)
+        min_max, standard = ranges.scaler, fit_winsorized(train, ranges.shape)
         squared = _squared_slopes(standard.apply(train), width, penalty)
         stretch = [a / b if b else 0.0 for a, b in zip(min_max.divisors, standard.divisors)]
         weights = squared * np.square(stretch)

@@ -19,8 +19,8 @@ from pyspark.sql.types import DoubleType, StructField
 from neighborframe.models.saving import ScaledModel
 from neighborframe.models.sums import Objective, minimize, with_intercept
 from neighborframe.operators.batches import append_by_group, matrix
-from neighborframe.operators.labeling import across_cores, shape_of
-from neighborframe.operators.scaling import fit_spread
+from neighborframe.operators.labeling import Shape, across_cores
+from neighborframe.operators.scaling import fit_winsorized
 from neighborframe.operators.search.block import distance
 from neighborframe.sources.shared import cut_lineage
 
@@ -47,8 +47,9 @@ class SupportVectorModel(ScaledModel):
         penalty: float = 2.0,
     ) -> SupportVectorModel:
         """Errors up to ``epsilon`` cost nothing; ``penalty`` weighs the function's squared norm."""
-        scaler, gamma = fit_spread(train, width), 0.5 / width
-        scaled = cut_lineage(across_cores(scaler.apply(train), shape_of(train)))
+        shape = Shape(train.count(), width)
+        scaler, gamma = fit_winsorized(train, shape), 0.5 / width
+        scaled = cut_lineage(across_cores(scaler.apply(train), shape))
         drawn = scaled.orderBy(F.xxhash64("id"), "id").take(landmarks)
         centers = np.array([row.features for row in drawn]).reshape(-1, width)
         strengths, directions = np.linalg.eigh(_kernel(centers, centers, gamma))

@@ -48,7 +48,8 @@ def rmse_interval(
         with np.errstate(all="ignore"):
             sums = (weights * rows["square"].to_numpy()).sum(axis=1, where=weights > 0)
         keys = {key: pa.repeat(rows[key][0], replicates) for key in by}
-        return pa.table(keys | dict(zip(totals.names, (np.arange(replicates), weights.sum(1), sums))))
+        drawn = {"replicate": np.arange(replicates), "drawn": weights.sum(axis=1), "squares": sums}
+        return pa.table(keys | drawn)
 
     tail = (1 - level) / 2
     bounds = (

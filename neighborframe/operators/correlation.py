@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.functions.vectors import sql_array, sql_finite
 from neighborframe.operators.joins import broadcast_if_small, look_up
+from neighborframe.operators.labeling import Shape, across_cores
 from neighborframe.operators.ordering import with_running_sums
 
 
@@ -17,15 +18,16 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[st
     """``pair_rows``, ``pearson`` and ``spearman`` per group and ``index_a`` below ``index_b``.
 
     A pair uses the rows where both its values are finite, and ranks them within just those rows.
-    Both figures are null if a column is constant there.
+    ``df`` needs a unique ``id``. Both figures are null if a column is constant there.
     """
     usable = sql_array(f"if({sql_finite(f'`{c}`')}, double(`{c}`), null)" for c in columns)
-    rows = df.selectExpr(*by, f"{usable} AS values")
+    rows = across_cores(df, Shape(df.count(), len(columns))).selectExpr(*by, f"{usable} AS values")
     ranks = broadcast_if_small(_mean_ranks(rows, len(columns), by))
     index_pairs = sql_array(f"struct({a}, {b})" for a, b in combinations(range(len(columns)), 2))
     pairs = (
         rows.selectExpr("*", f"inline({index_pairs}) AS (index_a, index_b)")
-        .selectExpr(*by, "index_a", "index_b", "values[index_a] AS value_a", "values[index_b] AS value_b")
+        .selectExpr("*", "values[index_a] AS value_a", "values[index_b] AS value_b")
+        .drop("values")
         .dropna(subset=["value_a", "value_b"])
     )
     for own, other in ("ab", "ba"):

@@ -29,7 +29,8 @@ def stability_index(
 
 
 def _bin_shares(vectors: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    shares = sql_array(f"(count_if(bin = {i}) + 0.5D) / (count(*) + {bins} / 2)" for i in range(bins))
+    padded_size = f"(count(*) + {bins} / 2)"
+    shares = sql_array(f"(count_if(bin = {i}) + 0.5D) / {padded_size}" for i in range(bins))
     return (
         vectors.selectExpr(*by, "posexplode(features) AS (feature_index, value)")
         .withColumn("bin", F.expr(f"greatest(least(floor({bins} * value), {bins - 1}), 0)"))

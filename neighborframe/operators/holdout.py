@@ -69,7 +69,7 @@ def stretch_number(cuts: Sequence[Cut]) -> Column:
 
 
 def fold_starts(size: int, folds: int) -> list[int]:
-    """The first position of each fold, and the end. Position p is in fold ``folds * p div size``."""
+    """Each fold's first position, then the end. Position p is in fold ``folds * p div size``."""
     return [-(-fold * size // folds) for fold in range(folds + 1)]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 200_000
+_SALTS = 4096
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -20,6 +21,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def settled(summary: DataFrame) -> DataFrame:
+    """Compute a result with a row per metric, feature or k now, so that further uses are free."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast if it proves to be short; else leave it to be shuffled."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
@@ -38,9 +44,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
 def first_per_key(
     df: DataFrame, keys: Sequence[str | Column], order: str | Column, count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each key. Spark applies the limit before the shuffle too."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return df.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
+    """The first ``count`` rows of each key, without bringing a busy key into one task.
+
+    Spark applies a small limit before the shuffle by itself. A large one gets a salted first pass.
+    """
+    unaided = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    salted = [*keys, F.pmod(F.xxhash64(order), F.lit(_SALTS))]
+    for group in [keys] if count <= unaided else [salted, keys]:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(order))
+        df = df.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
+    return df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

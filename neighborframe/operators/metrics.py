@@ -54,7 +54,7 @@ def confusion_counts(threshold: int = GOOD_GRADE) -> list[Column]:
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
-    """Add ``accuracy``, null if undefined, and ``precision``, ``recall``, ``f1``, 0 if undefined."""
+    """Add ``accuracy``, ``precision``, ``recall`` and ``f1``; the last three are never null."""
     return counts.selectExpr("*", *_CLASSIFICATION)
 
 

@@ -13,7 +13,9 @@ from neighborframe.operators.metrics import measures, with_rates
 from neighborframe.operators.ordering import with_position, with_running_sums
 
 
-def counts_by_cutoff(scored: DataFrame, by: Sequence[str], threshold: int = GOOD_GRADE) -> DataFrame:
+def counts_by_cutoff(
+    scored: DataFrame, by: Sequence[str], threshold: int = GOOD_GRADE
+) -> DataFrame:
     """Per distinct prediction, the confusion counts of flagging all rows at or above it.
 
     ``good`` and ``other`` count the rows exactly at the ``cutoff``.
@@ -37,20 +39,23 @@ def precision_recall_curve(
     """Precision, recall and F1 at every cutoff. ``is_best`` marks the lowest with the top F1."""
     curve = with_rates(counts_by_cutoff(scored, by, threshold))
     best = curve.groupBy(*by).agg(F.expr("min_by(cutoff, struct(-f1, cutoff)) AS best_cutoff"))
-    return look_up(curve, broadcast_if_small(best), by).selectExpr(
-        *by, "cutoff", "tp", "fp", "fn", "precision", "recall", "f1", "cutoff = best_cutoff AS is_best"
+    return (
+        look_up(curve, broadcast_if_small(best), by)
+        .withColumn("is_best", F.col("cutoff") == F.col("best_cutoff"))
+        .select(*by, "cutoff", "tp", "fp", "fn", "precision", "recall", "f1", "is_best")
     )
 
 
 def ranking_scores(scored: DataFrame, by: Sequence[str], threshold: int = GOOD_GRADE) -> DataFrame:
     """The area under the ROC curve, ties counting half, and the average precision."""
+    pairs_won = "sum(good * (tn + other / 2))"
     return (
         counts_by_cutoff(scored, by, threshold)
         .groupBy(*by)
         .agg(
             F.expr("sum(good) AS good_rows"),
             F.expr("sum(other) AS other_rows"),
-            F.expr("try_divide(sum(good * (tn + other / 2)), 1D * sum(good) * sum(other)) AS roc_auc"),
+            F.expr(f"try_divide({pairs_won}, double(sum(good)) * sum(other)) AS roc_auc"),
             F.expr("try_divide(sum(good * (tp / (tp + fp))), sum(good)) AS average_precision"),
         )
     )

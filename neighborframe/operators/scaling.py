@@ -129,22 +129,11 @@ def fit_standard(vectors: DataFrame, width: int) -> Scaler:
     return Scaler(*([value or 0.0 for value in vector] for vector in moments))
 
 
-def fit_spread(vectors: DataFrame, width: int) -> Scaler:
-    """The standard scaler of the values after their outermost half percents are pulled in."""
-    ends = sql_array(f"percentile_approx(features[{i}], array(0.005, 0.995))" for i in range(width))
-    limits = vectors.selectExpr(ends).first()[0]
-    clipped = sql_array(
-        f"greatest(least(features[{i}], {sql_double(high)}), {sql_double(low)})"
-        for i, (low, high) in enumerate(pair or (0, 0) for pair in limits)
-    )
-    return fit_standard(vectors.selectExpr(f"{clipped} AS features"), width)
-
-
-def quartiles(vectors: DataFrame, shape: Shape, which: Sequence[int]) -> list[list[float]]:
-    """For each j in ``which``, the vector of every feature's ``ceil(j * n / 4)``-th lowest value."""
+def quantiles(vectors: DataFrame, shape: Shape, parts: int, which: Sequence[int]) -> list[list]:
+    """Per j in ``which``, the vector of each feature's ``ceil(j * n / parts)``-th lowest value."""
     rows, width = shape
     ranks = [
-        Rank(F.expr(f"features[{i}]"), (j * rows + 3) // 4 - 1, rows)
+        Rank(F.expr(f"features[{i}]"), (j * rows - 1) // parts, rows)
         for j in which
         for i in range(width)
     ]
@@ -152,9 +141,18 @@ def quartiles(vectors: DataFrame, shape: Shape, which: Sequence[int]) -> list[li
     return [values[start : start + width] for start in range(0, len(values), width)]
 
 
+def fit_winsorized(vectors: DataFrame, shape: Shape) -> Scaler:
+    """The standard scaler of the values after their outermost half percents are pulled in."""
+    clipped = sql_array(
+        f"greatest(least(features[{i}], {sql_double(high)}), {sql_double(low)})"
+        for i, (low, high) in enumerate(zip(*quantiles(vectors, shape, 200, (1, 199))))
+    )
+    return fit_standard(vectors.selectExpr(f"{clipped} AS features"), shape.width)
+
+
 def fit_robust(vectors: DataFrame, shape: Shape) -> Scaler:
     """The scaler to median 0 and interquartile range 1, which extreme values don't move."""
-    lower, median, upper = quartiles(vectors, shape, (1, 2, 3))
+    lower, median, upper = quantiles(vectors, shape, 4, (1, 2, 3))
     return Scaler(median, [high - low for low, high in zip(lower, upper)])
 
 

@@ -4,5 +4,13 @@ from neighborframe.operators.search.approximate import calibrate_effort
 from neighborframe.operators.search.block import METRICS
 from neighborframe.operators.search.index import NeighborIndex, neighbor_rows
 from neighborframe.operators.search.radius import summarize_within
+from neighborframe.operators.search.shortlist import nearest_for_few
 
-__all__ = ["METRICS", "NeighborIndex", "calibrate_effort", "neighbor_rows", "summarize_within"]
+__all__ = [
+    "METRICS",
+    "NeighborIndex",
+    "calibrate_effort",
+    "nearest_for_few",
+    "neighbor_rows",
+    "summarize_within",
+]

@@ -15,6 +15,7 @@ from neighborframe.operators.search.index import NeighborIndex
 
 EFFORTS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0)
 _TRIAL_QUERIES = 300
+_FEWEST_TRIALS = 100
 _STANDARD_ERRORS = 3
 
 
@@ -22,12 +23,14 @@ def calibrate_effort(index: NeighborIndex, queries: DataFrame, k: int, recall: f
     """The lowest effort that safely finds a share ``recall`` of the true ``k`` nearest.
 
     Every effort, the exact one included, is tried on a few queries picked by a hash of their
-    ``id``. The mean recall has to clear the target by three standard errors.
+    ``id``. The mean recall has to clear the target by three standard errors. With too few
+    queries to tell, the search stays exact.
     """
     if recall >= 1:
         return 1.0
     picked = queries.select("id", "features", *index.by).orderBy(F.xxhash64("id"), "id")
-    trials = picked.limit(_TRIAL_QUERIES).withColumn("effort", F.explode(F.lit(list(EFFORTS))))
+    efforts = F.explode(F.lit(list(EFFORTS)))
+    trials = picked.limit(_TRIAL_QUERIES).distinct().withColumn("effort", efforts)
     true_reach = F.min(farthest_distance()).over(Window.partitionBy("id", *index.by))
     safe_recall = f"avg(hits) - {_STANDARD_ERRORS} * stddev_pop(hits) / sqrt(count(*))"
     measured = (
@@ -39,6 +42,6 @@ def calibrate_effort(index: NeighborIndex, queries: DataFrame, k: int, recall: f
             "size(filter(neighbors, n -> n.distance <= true_reach)) / size(neighbors) AS hits",
         )
         .groupBy("effort")
-        .agg(F.expr(safe_recall).alias("recall"))
+        .agg(F.expr(f"count(*) >= {_FEWEST_TRIALS} AND {safe_recall} >= {recall} AS suffices"))
     )
-    return min((row.effort for row in measured.collect() if row.recall >= recall), default=1.0)
+    return min((row.effort for row in measured.collect() if row.suffices), default=1.0)

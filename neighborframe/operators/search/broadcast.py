@@ -40,7 +40,7 @@ class BroadcastRows:
             train = groups.value.get(key[:key_count])
             if train is None:
                 return probe.without_train
-            return probe.prepare(train, list(subsets[key[-1]]) if subsets else slice(None))
+            return probe.prepare(train, subsets[key[-1]] if subsets else None)
 
         keys = [*self._keys, "subset"] if subsets else self._keys
         return append_by_group(queries, keys, probe.field, worker_for, probe.step)

@@ -104,7 +104,7 @@ class Cells:
                 return arrow_schema.empty_table()
             worker = probe.without_train
             if members.num_rows:
-                worker = probe.prepare(single_batch(members), slice(None))
+                worker = probe.prepare(single_batch(members))
             found = append_column(single_batch(asking), probe.field.name, worker, probe.step)
             return pa.Table.from_batches(found).select(schema.names).cast(arrow_schema)
 
@@ -139,7 +139,7 @@ class Cells:
                 side.select("*", self._place)
                 .join(deal, "_place", how)
                 .selectExpr("*", f"{shard} AS _shard")
-                .withColumn("_task", F.expr(f"int(pmod(coalesce(_turn, _place) + _shard, {tasks}))"))
+                .selectExpr("*", f"int(pmod(coalesce(_turn, _place) + _shard, {tasks})) AS _task")
                 .drop(*listed)
                 .repartitionById(tasks, "_task")
             )

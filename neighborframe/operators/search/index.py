@@ -92,7 +92,9 @@ class NeighborIndex:
         others = F.expr(f"slice(filter(neighbors, n -> n.id != id), 1, {k})")
         return self.nearest(queries, k + 1, effort=effort).withColumn("neighbors", others)
 
-    def _search_cells(self, queries: DataFrame, probe: Nearest, subsets: Subsets | None) -> DataFrame:
+    def _search_cells(
+        self, queries: DataFrame, probe: Nearest, subsets: Subsets | None
+    ) -> DataFrame:
         """Search each query's own cell, then the cells nearer than its k-th neighbor there."""
         k, keys = probe.k, [*self.by, "subset"] if subsets else self.by
         cells = self._cut(keys, k, subsets)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,9 @@ from neighborframe.operators.search.block import Block
 # to cover, and an id that all neighbors must stay below.
 BOUND, EFFORT, BELOW = "_bound", "_effort", "_below"
 
-NEIGHBOR = StructType().add("distance", DoubleType()).add("id", LongType()).add("label", DoubleType())
+NEIGHBOR = (
+    StructType().add("distance", DoubleType()).add("id", LongType()).add("label", DoubleType())
+)
 
 _QUERIES_PER_STEP = 50_000
 _NEIGHBORS_PER_STEP = 2_000_000
@@ -35,11 +38,11 @@ class Nearest:
     def step(self) -> int:
         return min(_QUERIES_PER_STEP, _NEIGHBORS_PER_STEP // self.k + 1)
 
-    def prepare(self, train: pa.RecordBatch, positions: list[int] | slice) -> Worker:
+    def prepare(self, train: pa.RecordBatch, positions: Sequence[int] | None = None) -> Worker:
         train = train.take(np.argsort(numbers(train, "id")))
         ids, labels = numbers(train, "id"), train["label"]
         with np.errstate(all="ignore"):
-            block = Block(np.ascontiguousarray(matrix(train)[:, positions]), self.k, self.metric)
+            block = Block(_points(train, positions), self.k, self.metric)
 
         def search(queries: pa.RecordBatch) -> pa.Array:
             given, vectors, options = queries.schema.names, matrix(queries), {}
@@ -76,9 +79,9 @@ class Within:
     )
     step = _QUERIES_PER_STEP
 
-    def prepare(self, train: pa.RecordBatch, positions: list[int] | slice) -> Worker:
+    def prepare(self, train: pa.RecordBatch, positions: Sequence[int] | None = None) -> Worker:
         with np.errstate(all="ignore"):
-            block = Block(matrix(train)[:, positions], copies=train.num_rows)
+            block = Block(_points(train, positions), copies=train.num_rows)
         values = np.column_stack([numbers(train, "copies"), numbers(train, "label_sum")])
 
         def search(queries: pa.RecordBatch) -> pa.Array:
@@ -99,6 +102,10 @@ class Within:
 Probe = Nearest | Within
 
 
+def _points(train: pa.RecordBatch, positions: Sequence[int] | None) -> np.ndarray:
+    return matrix(train) if positions is None else matrix(train).take(positions, axis=1)
+
+
 def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row number per distinct row, and for every row the distinct one that it equals."""
     packed = np.ascontiguousarray(rows).view(f"V{rows.shape[1] * rows.itemsize}").ravel()

@@ -16,7 +16,7 @@ SAMPLE_CHANGES_MERGE = """
 def _untasted(state: str) -> str:
     queries, train = f"(FROM {state} WHERE y IS NULL)", f"(FROM {state} WHERE y IS NOT NULL)"
     return f"""(
-        SELECT id AS sample_id, prediction
+        SELECT id AS sample_id, coalesce(prediction, 0) AS prediction
         FROM {queries} LEFT JOIN {predicted(queries, train)} USING (id))"""
 
 

@@ -123,7 +123,7 @@ def nearest(
     distance: str = euclidean(),
     per: Sequence[str] = (),
 ) -> str:
-    """Each query, known by ``id`` and ``per``, with neighbor ``nid``, ``ny``, ``d`` and rank ``r``."""
+    """Each query (``id`` and ``per``) with neighbor ``nid``, ``ny``, ``d`` and rank ``r``."""
     return f"""(
         SELECT *, row_number() OVER (PARTITION BY {", ".join(["id", *per])} ORDER BY d, nid) AS r
         FROM (SELECT q.* EXCLUDE (x), t.id AS nid, t.y AS ny, {distance} AS d

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from neighborframe.functions.grades import GOOD_GRADE, is_good, score_class
 from neighborframe.operators.holdout import TRAIN_FRACTION, Holdout
 from neighborframe.operators.importance import leave_one_feature_out
+from neighborframe.operators.joins import settled
 from neighborframe.operators.metrics import evaluate
 from neighborframe.operators.ordering import with_position
 from neighborframe.operators.parsing import (
@@ -116,7 +117,7 @@ def report_evaluation(
 ) -> DataFrame:
     """Write the predictions and their metrics. Classes from ``threshold`` up are good wines."""
     scored = attach_labels(report_predictions(holdout, k, output), holdout.test, ["features"])
-    metrics = cut_lineage(
+    metrics = settled(
         evaluate(scored, threshold=threshold)
         .withColumnRenamed("row_count", "test_rows")
         .drop("scored_rows", "mean_actual")
@@ -128,14 +129,14 @@ def report_evaluation(
 def report_importance(holdout: Holdout, k: int, output: Folder) -> DataFrame:
     """Write how the pooled holdout error changes when each feature is left out."""
     measured = leave_one_feature_out(holdout.index, holdout.test, k, pooled=True)
-    importance = cut_lineage(measured.selectExpr("feature AS dropped_feature", "rmse", "delta"))
+    importance = settled(measured.selectExpr("feature AS dropped_feature", "rmse", "delta"))
     reports.write_summary(reports.importance_report(importance), output / "importance")
     return importance
 
 
 def report_sweep(holdout: Holdout, ks: Sequence[int], output: Folder) -> DataFrame:
     """Write the holdout error for each k, and the best k."""
-    sweep = cut_lineage(k_sweep(holdout, ks).drop("mae"))
+    sweep = settled(k_sweep(holdout, ks).drop("mae"))
     reports.write_summary(reports.sweep_report(sweep), output / "sweep")
     return sweep
 

@@ -41,6 +41,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     variables = [*FEATURES, "quality"]
     samples = (
         read_table(spark, data_dir, "wine_samples")
+        .withColumnRenamed("sample_id", "id")
         .withColumn("color", clean_color())
         .where(F.col("color").isin(*COLORS))
     )

@@ -28,7 +28,8 @@ MIN_MAX_SCALE = f"SELECT id AS assay_id, x AS scaled FROM {scaled(ASSAYS)}"
 SUBSET_SCALE_SAVED_RANGES = f"""
     SELECT id AS assay_id, list_select(x, [1, 2, 3, 5, 6, 7, 8, 10, 11]) AS nine_features,
            list_select(x, [2, 5, 6]) AS three_features,
-           {each("(raw[{i}] NOT BETWEEN lo[{i}] AND hi[{i}])::INT", separator=" + ")} AS out_of_range
+           list_sum([{each("(raw[{i}] NOT BETWEEN lo[{i}] AND hi[{i}])::INT")}])::INT
+               AS out_of_range
     FROM {scaled(f"(SELECT id, x, x AS raw FROM {ASSAYS})", GRADED)}, {ranges(GRADED)}"""
 
 _BIN = "least(greatest(floor(10 * x[i + 1]), 0), 9)"

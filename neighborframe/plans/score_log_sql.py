@@ -5,7 +5,8 @@ from neighborframe.plans.common_sql import CONFUSION, MAE, RATES, RMSE, SCORES,
 _MODELS = "(SELECT model_name, count(DISTINCT score_id) AS logged FROM score_log GROUP BY ALL)"
 
 REGRESSION_METRICS = f"""
-    WITH centered AS (SELECT *, y - avg(y) OVER (PARTITION BY model_name) AS deviation FROM {SCORES})
+    WITH centered AS (
+        SELECT *, y - avg(y) OVER (PARTITION BY model_name) AS deviation FROM {SCORES})
     SELECT model_name, count(y) AS scored_rows, logged - count(y) AS skipped_rows, {MAE} AS mae,
            avg((prediction - y) ** 2) AS mse, {RMSE} AS rmse, avg(y) AS mean_actual,
            sum(deviation ** 2) AS ss_total, sum((prediction - y) ** 2) AS ss_residual,

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
+    "spark.app.name": "neighborframe",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +18,7 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None, settings: Mapping[str, str]) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("neighborframe").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**_DEFAULTS, **settings})
     return (builder.master(master) if master else builder).getOrCreate()

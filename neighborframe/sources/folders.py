@@ -34,15 +34,26 @@ class Version:
 
     @property
     def settings(self) -> dict[str, Any]:
-        return json.loads(_read_file(self.spark, f"{self.path}/{_SETTINGS}"))
+        return json.loads(self._read_text(_SETTINGS))
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(_read_file(self.spark, f"{self.path}/{_SCHEMA}")))
+        return StructType.fromJson(json.loads(self._read_text(_SCHEMA)))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file while the version is being written."""
+        file_system, file = _locate(self.spark, f"{self.path}/{name}")
+        with closing(file_system.create(file, False)) as stream:
+            stream.write(text.encode())
+
+    def _read_text(self, name: str) -> str:
+        file_system, file = _locate(self.spark, f"{self.path}/{name}")
+        with closing(file_system.open(file)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -88,7 +99,7 @@ class Folder:
             number = max((version.number + 1 for version in self.versions()), default=0)
         version = Version(self.spark, f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}", number)
         yield version
-        _write_file(self.spark, f"{version.path}/{_MARKER}", "")
+        version.write_text(_MARKER, "")
 
     def write(
         self,
@@ -102,9 +113,9 @@ class Folder:
         with self.new_version(number) as version:
             if rows is not None:
                 rows.write.parquet(version.path)
-                _write_file(self.spark, f"{version.path}/{_SCHEMA}", rows.schema.json())
+                version.write_text(_SCHEMA, rows.schema.json())
             if settings is not None:
-                _write_file(self.spark, f"{version.path}/{_SETTINGS}", json.dumps(settings))
+                version.write_text(_SETTINGS, json.dumps(settings))
         return version
 
     def read_or_compute(self, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -126,17 +137,5 @@ def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def _write_file(spark: SparkSession, path: str, text: str) -> None:
-    file_system, located = _locate(spark, path)
-    with closing(file_system.create(located, False)) as stream:
-        stream.write(text.encode())
-
-
-def _read_file(spark: SparkSession, path: str) -> str:
-    file_system, located = _locate(spark, path)
-    with closing(file_system.open(located)) as stream:
-        return bytes(stream.readAllBytes()).decode()

@@ -14,14 +14,10 @@ METRIC_FORMAT = "%.4f"
 UNDEFINED = "undefined"
 
 
-def _figure(column: str) -> str:
-    return f"if({column} IS NULL, '{UNDEFINED}', format_string('{METRIC_FORMAT}', {column}))"
-
-
 def prediction_report(predictions: DataFrame) -> DataFrame:
     """Add a ``line`` that shows each row's ``prediction`` and ``features``."""
-    features = F.array_join(F.col("features").cast("array<string>"), ", ")
-    return predictions.withColumn("line", F.format_string(PREDICTION_FORMAT, "prediction", features))
+    listed = F.array_join(F.col("features").cast("array<string>"), ", ")
+    return predictions.withColumn("line", F.format_string(PREDICTION_FORMAT, "prediction", listed))
 
 
 def metric_report(metrics: DataFrame) -> DataFrame:
@@ -51,7 +47,7 @@ def importance_report(importance: DataFrame) -> DataFrame:
 def sweep_report(curve: DataFrame) -> DataFrame:
     """One line per k, then the best k once more."""
     line = f"format_string('k = %d: rmse %s', k, {_figure('rmse')})"
-    best = curve.where("is_best").selectExpr("NULL AS position", f"'best ' || {line} AS line")
+    best = curve.where("is_best").selectExpr("double('inf')", f"'best ' || {line}")
     return curve.selectExpr("k AS position", f"{line} AS line").union(best)
 
 
@@ -63,4 +59,10 @@ def write_lines(report: DataFrame, folder: Folder) -> None:
 
 def write_summary(report: DataFrame, folder: Folder) -> None:
     """Write a report with a line per metric, feature or k as one file, in ``position`` order."""
-    write_lines(report.repartition(1).sortWithinPartitions(F.asc_nulls_last("position")), folder)
+    lines = sorted(report.select("position", "line").collect())
+    with folder.new_version() as version:
+        version.write_text("report.txt", "".join(f"{line}\n" for _, line in lines))
+
+
+def _figure(column: str) -> str:
+    return f"if({column} IS NULL, '{UNDEFINED}', format_string('{METRIC_FORMAT}', {column}))"

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from neighborframe.functions.cleaning import MICROS_PER_HOUR, clean_color
-from neighborframe.functions.vectors import is_valid_vector, vector_fault
+from neighborframe.functions.vectors import is_valid_vector
 from neighborframe.models.neighbor import ModelSet, NeighborModel
-from neighborframe.plans.archive import Archive
 from neighborframe.plans.scoring import is_valid_grade, unscorable_assays
 from neighborframe.sources.folders import Folder, output_folder
-from neighborframe.sources.records import graded, read_panel
-from neighborframe.sources.tables import read_table, stream_table
+from neighborframe.sources.records import read_panel
+from neighborframe.sources.tables import stream_table
 from neighborframe.streaming.running import start
 from neighborframe.wine import COLORS, DEFAULT_K, WIDTH
 
-__all__ = ["stream_feed_scoring", "stream_late_grade_join", "stream_scoring_with_model_refresh"]
+__all__ = ["stream_feed_scoring", "stream_late_grade_join"]
 
 # A grade belongs to an assay if it follows the measurement within two weeks.
 TASTING_WINDOW_HOURS = 336
@@ -98,51 +95,6 @@ def start_grade_pairing(
     return start(arrivals, output, pair, every)
 
 
-def start_model_refresh(
-    changes: DataFrame,
-    archive: Archive,
-    models: Folder,
-    k: int = DEFAULT_K,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Merge each batch of changes into the archive and save a refitted model in ``models``.
-
-    Version 0 is fitted before any change, and batch n leads to version n + 1.
-    """
-
-    def refit(version: int) -> None:
-        if not models.versions(version):
-            NeighborModel.fit(graded(archive.read()), WIDTH, k).save(models, version)
-
-    def refresh(batch: DataFrame, number: int) -> None:
-        archive.merge(batch)
-        refit(number + 1)
-
-    refit(0)
-    return start(changes, models, refresh, every)
-
-
-def start_versioned_scoring(
-    feed: DataFrame, models: Folder, output: Folder, every: str | None = None
-) -> StreamingQuery:
-    """Score each batch with the newest finished model in ``models``, never waiting for a refit."""
-    load = functools.lru_cache(maxsize=1)(NeighborModel.load)
-
-    def score(assays: DataFrame, number: int) -> None:
-        (output / "quarantine").write(assays.where("reason IS NOT NULL"), number=number)
-        version = models.latest()
-        queries = assays.where("reason IS NULL").select("assay_id", "features")
-        predictions = (
-            load(version)
-            .predict(queries, rebalance=False)
-            .selectExpr("assay_id", f"bigint({version.number}) AS model_version", "prediction")
-        )
-        (output / "predictions").write(predictions, number=number)
-
-    judged = feed.withColumn("reason", vector_fault(WIDTH))
-    return start(judged.dropDuplicates(["assay_id"]), output, score, every)
-
-
 def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each assay exactly once from the panel wines of its color."""
     folder, panel = output_folder(spark, output), read_panel(spark, data_dir)
@@ -164,20 +116,3 @@ def stream_late_grade_join(
     feed, grades = (stream_table(spark, data_dir, name) for name in ("assay_feed", "taster_grades"))
     start_grade_pairing(feed, grades, model, folder).awaitTermination()
     return (folder / "pairs").read_parts()
-
-
-def stream_scoring_with_model_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Score the feed against the changing archive, recording each prediction's model version.
-
-    In service the two queries run side by side. To catch up on a backlog, as here, the waiting
-    changes go first, so that the waiting assays meet the current model.
-    """
-    folder = output_folder(spark, output)
-    archive = Archive.create(read_table(spark, data_dir, "wine_samples"), folder / "archive")
-    changes = stream_table(spark, data_dir, "sample_changes")
-    start_model_refresh(changes, archive, folder / "models").awaitTermination()
-    feed = stream_table(spark, data_dir, "assay_feed")
-    start_versioned_scoring(feed, folder / "models", folder).awaitTermination()
-    return (folder / "predictions").read_parts()

@@ -1,7 +1,6 @@
 """The final tables of the jobs in ``scoring``, in DuckDB SQL."""
 
-from neighborframe.plans.archive_sql import SAMPLE_CHANGES_MERGE
-from neighborframe.plans.common_sql import ASSAYS, PANEL, measured, nearest, predicted, scaled
+from neighborframe.plans.common_sql import ASSAYS, PANEL, nearest, predicted, scaled
 
 STREAM_FEED_SCORING = f"""
     WITH asked AS (SELECT id, x, color FROM {scaled(ASSAYS, PANEL, by="color")})
@@ -18,10 +17,3 @@ STREAM_LATE_GRADE_JOIN = f"""
     asked AS (SELECT DISTINCT id, x FROM matched)
     SELECT grade_id, id AS assay_id, taster_id, grade, prediction
     FROM matched LEFT JOIN {predicted(scaled("asked", PANEL), scaled(PANEL))} USING (id)"""
-
-STREAM_SCORING_WITH_MODEL_REFRESH = f"""
-    WITH merged AS ({SAMPLE_CHANGES_MERGE}),
-    train AS (FROM {measured("merged")} WHERE y IS NOT NULL),
-    asked AS (SELECT id, x FROM {ASSAYS})
-    SELECT id AS assay_id, 1::BIGINT AS model_version, prediction
-    FROM asked LEFT JOIN {predicted(scaled("asked", "train"), scaled("train"))} USING (id)"""

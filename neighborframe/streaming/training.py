@@ -16,7 +16,7 @@ from neighborframe.operators.labeling import Shape
 from neighborframe.operators.ordering import with_position
 from neighborframe.operators.prediction import predict
 from neighborframe.operators.scaling import Scaler, fit_ranges
-from neighborframe.operators.search import NeighborIndex
+from neighborframe.operators.search import NeighborIndex, nearest_for_few
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import graded, measured
 from neighborframe.sources.tables import read_table, stream_table
@@ -39,7 +39,7 @@ def start_neighbor_updates(
     table = output / "neighbors"
 
     def update(batch: DataFrame, number: int) -> None:
-        found = NeighborIndex(batch).nearest(queries, k)
+        found = nearest_for_few(queries, batch, k)
         if number:
             known = table.versions(number - 1)[0].read().selectExpr("id", "neighbors AS known")
             found = found.join(known, "id", "left").withColumn(

@@ -43,7 +43,8 @@ def predictions_by_k(queries, train, labels, largest_k):
 def holdout_errors(points, labels, largest_k=10):
     """Prediction less label of the last tenth, with one column per k."""
     cut = int(0.9 * len(points))
-    return predictions_by_k(points[cut:], points[:cut], labels[:cut], largest_k) - labels[cut:, None]
+    predictions = predictions_by_k(points[cut:], points[:cut], labels[:cut], largest_k)
+    return predictions - labels[cut:, None]
 
 
 def rmse(errors):

@@ -59,7 +59,7 @@ def neighbor_lists(found):
 
 def report_lines(folder) -> list[str]:
     """The lines of a folder's newest text report."""
-    files = sorted(Path(folder.latest().path).glob("part-*"))
+    files = sorted(Path(folder.latest().path).glob("*.txt"))
     return [line for file in files for line in file.read_text().splitlines()]
 
 

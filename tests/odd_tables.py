@@ -75,7 +75,7 @@ def sparse_tables(size: int) -> dict[str, list[tuple]]:
         "red_lines": lines,
         "white_lines": lines if size else [],
         "wine_samples": [(n, 1, "red", make.instant(), *x, y) for n, x, y in wines],
-        "sample_changes": [(n, "upsert", _START, n, 1, "red", _START, *x, None) for n, x, _ in wines],
+        "sample_changes": [(n, "upsert", _START, n, 1, "red", _START, *x) for n, x, _ in wines],
         "panel_wines": [(n, "red", *x, y) for n, x, y in wines],
         "assay_feed": [(n, 1, "red", _START, _START, x, None) for n, x, _ in wines],
         "taster_grades": [(n, n, 1, _START, 5) for n in range(size)],
@@ -135,7 +135,8 @@ class _Maker(random.Random):
             fields = [self.sometimes(0.02, ODD_FIELDS, str(value)) for value in values]
             return ";".join(fields) + self.sometimes(0.1, [";", ";;é;x"], "")
 
-        return [(5, HEADER), *((9 + 3 * n, self.sometimes(0.1, ODD_LINES, line())) for n in range(count))]
+        body = [(9 + 3 * n, self.sometimes(0.1, ODD_LINES, line())) for n in range(count)]
+        return [(5, HEADER), *body]
 
     def sample(self, sample_id):
         lab = self.choice([1, 1, 2, None, self.randrange(30)])

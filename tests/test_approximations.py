@@ -49,7 +49,8 @@ def test_feed_scoring(spark, tables):
     assay_ids, assays = brute_force.read_vectors(tables, "assay_feed", "assay_id", "features", 11)
     scored = approx_feed_scoring(spark, tables).toArrow().to_pandas().sort_values("assay_id")
     assert (scored.assay_id == assay_ids).all()
-    listed, picked = np.searchsorted(ids, np.stack(scored.neighbor_ids.tolist())), every_nth(len(assays))
+    listed = np.searchsorted(ids, np.stack(scored.neighbor_ids.tolist()))
+    picked = every_nth(len(assays))
     np.testing.assert_allclose(scored.prediction, labels[listed].mean(axis=1))
     queries = brute_force.scale(assays[picked], points)
     assert recall(brute_force.distances(queries, brute_force.scale(points)), listed[picked]) >= 0.9

@@ -28,8 +28,8 @@ VALUES = st.sampled_from(
 @st.composite
 def problems(draw):
     values, width = draw(VALUES), draw(st.integers(1, 4))
-    points = draw(arrays(float, (draw(st.integers(1, 60)), width), elements=values, fill=st.nothing()))
-    return points, draw(arrays(float, (8, width), elements=values, fill=st.nothing()))
+    sizes = draw(st.integers(1, 60)), 8
+    return [draw(arrays(float, (n, width), elements=values, fill=st.nothing())) for n in sizes]
 
 
 @pytest.fixture(autouse=True, scope="module")

@@ -40,7 +40,7 @@ def test_evaluate_writes_both_reports(spark, export, odd_dir, output):
     (expected,) = run_sql(exports_sql.WHITE_HOLDOUT_EVALUATION, odd_dir).to_pylist()
     written = dict(line.split(": ") for line in report_lines(output / "metrics"))
     assert list(written) == list(expected)
-    assert {name: float(text) for name, text in written.items()} == pytest.approx(expected, abs=6e-5)
+    assert list(map(float, written.values())) == pytest.approx(list(expected.values()), abs=6e-5)
     reported = exports.white_prediction_report(spark, odd_dir).collect()
     assert sorted(report_lines(output / "predictions")) == sorted(row.line for row in reported)
     assert sum(row.test_rows for row in reported) == expected["test_rows"]

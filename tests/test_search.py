@@ -12,7 +12,9 @@ from neighborframe.operators.search import (
     NeighborIndex,
     calibrate_effort,
     cells,
+    nearest_for_few,
     neighbor_rows,
+    shortlist,
     summarize_within,
 )
 from tests.helpers import (
@@ -24,6 +26,8 @@ from tests.helpers import (
     vectors,
 )
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 @pytest.fixture(scope="module")
 def problem():
@@ -47,16 +51,31 @@ def test_nearest_equals_brute_force(spark, either_layout, problem, metric):
     }
 
 
-def test_cells_cut_in_several_passes(spark, in_cells, problem, monkeypatch):
+def test_cells_cut_in_several_passes_for_a_large_k(spark, in_cells, problem, monkeypatch):
     monkeypatch.setattr(cells, "FAN_OUT", 3)
     points, labels, ids, queries = problem
-    with settings(spark, {cells.CELL_ROWS_SETTING: "16"}):
-        found = NeighborIndex(vectors(spark, points, labels, ids)).nearest(vectors(spark, queries), 30)
+    with settings(spark, {cells.CELL_ROWS_SETTING: "16", GROUP_LIMIT_SETTING: "10"}):
+        index = NeighborIndex(vectors(spark, points, labels, ids))
+        found = index.nearest(vectors(spark, queries), 30)
     assert neighbor_lists(found) == {
         i: plain_nearest(query, points, ids, 30) for i, query in enumerate(queries)
     }
 
 
+@pytest.mark.parametrize("most_neighbors", [30, 29])
+def test_few_queries_with_and_without_a_shortlist(
+    spark, in_cells, problem, monkeypatch, most_neighbors
+):
+    monkeypatch.setattr(shortlist, "MOST_NEIGHBORS", most_neighbors)
+    monkeypatch.setattr(shortlist, "ROWS_PER_SIFT", 40)
+    points, labels, ids, queries = problem
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        found = nearest_for_few(vectors(spark, queries[:6]), vectors(spark, points, labels, ids), 5)
+    assert neighbor_lists(found) == {
+        i: plain_nearest(query, points, ids, 5) for i, query in enumerate(queries[:6])
+    }
+
+
 def test_groups_are_searched_separately(spark, either_layout, problem):
     points, labels, _, queries = problem
     train_group = F.expr("CASE WHEN id < 500 THEN 'large' WHEN id < 597 THEN null ELSE 'tiny' END")
@@ -111,7 +130,8 @@ def test_distances_equal_the_column_expression(spark):
     pairs = neighbor_rows(NeighborIndex(train).nearest(queries, 50)).join(
         train.selectExpr("id AS neighbor_id", "features AS other"), "neighbor_id"
     )
-    assert pairs.where(euclidean_distance("features", "other", 20) == F.col("distance")).count() == 500
+    agrees = euclidean_distance("features", "other", 20) == F.col("distance")
+    assert pairs.where(agrees).count() == 500
 
 
 def test_radius_summary_equals_brute_force(spark, either_layout, problem):

@@ -34,7 +34,8 @@ def archive(odd_dir):
 
 
 def best_move(archive, kept, candidates):
-    tried = [(f, sorted(kept ^ {f}), brute_force.subset_rmse(*archive, kept ^ {f})) for f in candidates]
+    subsets = {f: sorted(kept ^ {f}) for f in candidates}
+    tried = [(f, own, brute_force.subset_rmse(*archive, own)) for f, own in subsets.items()]
     return min(tried, key=lambda step: (round(step[2], 9), step[0]))
 
 
@@ -57,8 +58,9 @@ def test_backward_elimination_resumes_after_a_stop(spark, odd_dir, archive, outp
             result = selection.backward_feature_elimination(spark, odd_dir, output.path)
             assert_steps(result, steps, first=0)
     assert searches.call_count == len(steps) + 1 - 2
+    other_input = read_graded(spark, odd_dir).where("label > 3")
     with pytest.raises(ValueError, match="holds results for"):
-        selection.eliminate_features(read_graded(spark, odd_dir).where("id != 0 AND label > 3"), WIDTH, 10, output)
+        selection.eliminate_features(other_input, WIDTH, 10, output)
 
 
 def test_forward_selection(spark, odd_dir, archive):

@@ -1,5 +1,7 @@
 """Streams that get their input in several deliveries, and crash in the middle of a batch."""
 
+from datetime import datetime
+from itertools import chain, count
 from unittest import mock
 
 import pytest
@@ -7,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from neighborframe.catalog import JOBS
 from neighborframe.models.neighbor import NeighborModel
+from neighborframe.plans.archive import Archive
 from neighborframe.sources.folders import Folder
 from neighborframe.sources.records import read_valid_assays
-from neighborframe.streaming import training
+from neighborframe.sources.tables import read_table, stream_table
+from neighborframe.streaming import refresh, training
 from tests.odd_tables import odd_tables, write_table, write_tables
 from tests.statements import STATEMENTS, assert_matches_sql
 
@@ -34,7 +38,10 @@ def deliveries(folder, streamed, order=None):
         for name in streamed:
             rows = sorted(tables[name], key=order) if order else tables[name]
             part = rows[len(rows) // 2 :] if half else rows[: len(rows) // 2]
-            write_table(folder / f"{name}.parquet" / f"{half}.parquet", name, part)
+            # A running stream must not see a file before it is whole.
+            hidden = folder / f"{name}.parquet" / f"_{half}.parquet"
+            write_table(hidden, name, part)
+            hidden.rename(hidden.with_name(f"{half}.parquet"))
         yield str(folder)
 
 
@@ -75,17 +82,45 @@ def test_a_sample_that_comes_too_late_stops_the_learner(spark, tmp_path, output)
         training.stream_test_then_train(spark, next(arriving), output.path)
 
 
-def test_each_prediction_comes_from_the_model_version_that_it_names(spark, tmp_path, output):
-    for tables in deliveries(tmp_path / "tables", ["assay_feed", "sample_changes"]):
-        scored = JOBS["stream_scoring_with_model_refresh"](spark, tables, output.path).collect()
+def test_scoring_runs_on_beside_the_refits_and_names_its_model(spark, tmp_path, output):
+    def by_time(row):
+        return next(value for value in reversed(row[:5]) if isinstance(value, datetime))
+
+    arriving = deliveries(tmp_path / "tables", ["assay_feed", "sample_changes"], by_time)
+    tables, models = next(arriving), output / "models"
+    archive = Archive.create(read_table(spark, tables, "wine_samples"), output / "archive")
+    changes, feed = (stream_table(spark, tables, name) for name in ("sample_changes", "assay_feed"))
+    refits = refresh.start_model_refresh(changes, archive, models, period="year", every="1 second")
+    scoring = refresh.start_versioned_scoring(feed, models, output, every="1 second")
+    try:
+        for _ in chain([tables], arriving):
+            refits.processAllAvailable()
+            scoring.processAllAvailable()
+    finally:
+        refits.stop()
+        scoring.stop()
     assays = read_valid_assays(spark, tables)
-    by_version = {
-        version.number: dict(
-            NeighborModel.load(version).predict(assays).select("id", "prediction").collect()
-        )
-        for version in (output / "models").versions()
-    }
-    assert by_version[1] != by_version[2]
-    assert {row.model_version for row in scored} == {1, 2}
+    by_version = [
+        dict(NeighborModel.load(version).predict(assays).select("id", "prediction").collect())
+        for version in models.versions()
+    ]
+    scored = (output / "predictions").read_parts().collect()
+    # The start, two years in the first delivery, and one in the second.
+    assert len(by_version) == 4 and by_version[1] != by_version[2]
+    assert {row.model_version for row in scored} >= {0, 1, 2}
     assert sorted(row.assay_id for row in scored) == sorted(by_version[0])
     assert all(row.prediction == by_version[row.model_version][row.assay_id] for row in scored)
+
+
+def test_a_crash_between_refits_repeats_no_version(spark, odd_dir, output):
+    name, merge, merges = "stream_scoring_with_model_refresh", Archive.merge, count(1)
+
+    def merge_then_crash(archive, changes):
+        merge(archive, changes)
+        if next(merges) == 2:
+            raise OSError("the machine went away")
+
+    with mock.patch.object(Archive, "merge", merge_then_crash):
+        with pytest.raises(StreamingQueryException, match="went away"):
+            JOBS[name](spark, odd_dir, output.path)
+    assert_matches_sql(JOBS[name](spark, odd_dir, output.path).toArrow(), STATEMENTS[name], odd_dir)

@@ -85,7 +85,10 @@ def test_equal_test_vectors_pool_their_candidates(holdout):
 
 @pytest.mark.parametrize(
     ("pool", "expected"),
-    [(False, [0.806226, 1.0, 0.894427, 0.806226]), (True, [0.866025, 1.048809, 0.948683, 0.866025])],
+    [
+        (False, [0.806226, 1.0, 0.894427, 0.806226]),
+        (True, [0.866025, 1.048809, 0.948683, 0.866025]),
+    ],
 )
 def test_leaving_one_feature_out(holdout, pool, expected):
     importance = leave_one_feature_out(holdout.index, holdout.test, 2, pooled=pool)
