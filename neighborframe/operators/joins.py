@@ -26,6 +26,13 @@ def settled(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
+def with_overall(summary: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add each group's aggregates to its rows, where a group has a row per feature or k."""
+    rows = F.collect_list(F.struct(*summary.columns)).alias("_rows")
+    grouped = summary.groupBy(*by).agg(rows, *aggregates)
+    return grouped.select(F.inline("_rows"), *grouped.columns[len(by) + 1 :])
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast if it proves to be short; else leave it to be shuffled."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()

@@ -27,7 +27,7 @@ def with_position(
 
     ``order_by`` must tell a group's rows apart.
     """
-    ranged = _in_ranges(df, by, order_by)
+    ranged, by = _in_ranges(df, by, order_by)
     spans = ranged.groupBy(*by, "_range").agg(
         F.expr("count(*) AS rows"), F.expr("min(_serial) AS first")
     )
@@ -46,7 +46,7 @@ def with_running_sums(
     df: DataFrame, order_by: Sequence[str | Column], columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<c>``, up to and including each row, and the group's ``total_<c>``."""
-    ranged = _in_ranges(df, by, order_by)
+    ranged, by = _in_ranges(df, by, order_by)
     spans = ranged.groupBy(*by, "_range").agg(*(F.expr(f"sum({c}) AS {c}") for c in columns))
     carried = spans.select(
         *by,
@@ -66,14 +66,17 @@ def with_running_sums(
     )
 
 
-def _in_ranges(df: DataFrame, by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    # Range bounds are sampled anew whenever a sort runs; the checkpoint pins one choice.
-    ordered = df.orderBy(*by, *order_by)
-    return cut_lineage(
-        ordered.selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
+def _in_ranges(
+    df: DataFrame, by: Sequence[str], order_by: Sequence[str | Column]
+) -> tuple[DataFrame, Sequence[str]]:
+    """The sorted rows with their ``_range`` and a ``_serial`` number in it, and the group keys."""
+    ordered = df.orderBy(*by, *order_by).selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
     )
+    if not by:
+        ordered, by = ordered.withColumn("_one_group", F.lit(0)), ["_one_group"]
+    # Range bounds are sampled anew whenever a sort runs; the checkpoint pins one choice.
+    return cut_lineage(ordered), by
 
 
 def _sum_before(column: str, by: Sequence[str]) -> Column:

@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, header: str | None, layout: LineFormat) -> Dat
     or ``ok``. Only ok lines have ``features`` and ``label``, and only the others ``raw_line``.
     """
     checked, separator = layout.checked, re.escape(layout.separator)
-    trimmed = F.rtrim("raw_line", F.lit(layout.separator))
+    trimmed = F.expr(f"trim(TRAILING {layout.separator!r} FROM raw_line)")
     split = lines.select(
         "line_no",
         "raw_line",

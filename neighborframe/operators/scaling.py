@@ -34,13 +34,18 @@ class Scaler:
 
     def scaled(self, positions: Sequence[int] | None = None) -> Column:
         """The scaled ``features``, or only the listed positions in list order."""
-        if positions is None:
-            positions = range(len(self.offsets))
+        everything = list(range(len(self.offsets)))
+        positions = everything if positions is None else list(positions)
         if len(positions) <= MOST_UNROLLED_TERMS:
             return F.expr(sql_array(map(self._term, positions)))
-        offsets, divisors = (sql_array(map(sql_double, v)) for v in (self.offsets, self.divisors))
-        term = _looked_up_term(offsets, divisors).format(i="i")
-        return F.expr(f"transform({sql_array(map(str, positions))}, i -> {term})")
+        offsets, divisors = (
+            F.expr(sql_array(sql_double(values[i]) for i in positions))
+            for values in (self.offsets, self.divisors)
+        )
+        return F.transform(
+            "features" if positions == everything else keep_features(positions),
+            lambda value, i: F.zeroifnull(F.try_divide(value - offsets[i], divisors[i])),
+        )
 
     def apply(self, df: DataFrame, positions: Sequence[int] | None = None) -> DataFrame:
         """Replace ``features`` by their scaled values."""
@@ -176,10 +181,6 @@ def scale_within(vectors: DataFrame, width: int, by: Sequence[str]) -> DataFrame
 
 
 def _scale_by_columns(vectors: DataFrame, width: int) -> DataFrame:
-    scaled = vector_from(_looked_up_term("_offsets", "_divisors"), width)
+    term = "try_divide(get(features, {i}) - get(_offsets, {i}), get(_divisors, {i}))"
+    scaled = vector_from(f"coalesce({term}, 0D)", width)
     return vectors.withColumn("features", scaled).drop("_offsets", "_divisors")
-
-
-def _looked_up_term(offsets: str, divisors: str) -> str:
-    shifted = f"get(features, {{i}}) - get({offsets}, {{i}})"
-    return f"coalesce(try_divide({shifted}, get({divisors}, {{i}})), 0D)"

@@ -13,13 +13,14 @@ from neighborframe.functions.neighbors import pooled_mean_label
 from neighborframe.functions.vectors import pick_features
 from neighborframe.operators.holdout import group_cuts, train_size
 from neighborframe.operators.joins import small_frame
-from neighborframe.operators.labeling import Shape, fingerprint
+from neighborframe.operators.labeling import Shape, across_cores, fingerprint
 from neighborframe.operators.metrics import measures
 from neighborframe.operators.prediction import attach_labels, distinct_vectors
-from neighborframe.operators.scaling import fit_ranges_by, scale_by
+from neighborframe.operators.scaling import Ranges, fit_ranges_by, scale_by
 from neighborframe.operators.search import NeighborIndex
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import read_graded
+from neighborframe.sources.shared import cut_lineage
 from neighborframe.sources.tables import read_table
 from neighborframe.wine import WIDTH
 
@@ -127,7 +128,9 @@ def _split_per_setup(wines: DataFrame, setups: Sequence[_Setup]) -> tuple[DataFr
         ],
         "setup int, color string, positions array<int>, first_test_id bigint",
     )
-    scaled = scale_by(wines, WIDTH, "color", {color: own.scaler for color, own in ranges.items()})
+    scalers = {color: own.scaler for color, own in ranges.items()}
+    wines = across_cores(wines, Ranges.spanning(ranges.values(), WIDTH).shape)
+    scaled = cut_lineage(scale_by(wines, WIDTH, "color", scalers))
     rows = scaled.join(F.broadcast(splits), "color").select(
         "setup",
         "id",

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neighborframe.wine import FEATURES
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES_SETTING = "spark.neighborframe.batchBytes"
+_BATCH_BYTES = 256 << 30
+
 _MEASUREMENTS = ", ".join(f"{name} double" for name in (*FEATURES, "quality"))
 _SAMPLE = f"sample_id bigint, lab_id bigint, color string, measured_at timestamp, {_MEASUREMENTS}"
 LINES_SCHEMA = "line_no bigint, raw_line string"
@@ -40,12 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream. If it is a folder, files that land there later are picked up."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream accepts a single file only through a pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

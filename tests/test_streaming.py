@@ -12,8 +12,9 @@ from neighborframe.models.neighbor import NeighborModel
 from neighborframe.plans.archive import Archive
 from neighborframe.sources.folders import Folder
 from neighborframe.sources.records import read_valid_assays
-from neighborframe.sources.tables import read_table, stream_table
+from neighborframe.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from neighborframe.streaming import refresh, training
+from tests.helpers import settings
 from tests.odd_tables import odd_tables, write_table, write_tables
 from tests.statements import STATEMENTS, assert_matches_sql
 
@@ -67,6 +68,15 @@ def test_restarts_lose_and_repeat_nothing(spark, tmp_path, output, monkeypatch,
     assert_matches_sql(JOBS[name](spark, tables, output.path).toArrow(), STATEMENTS[name], tables)
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, output):
+    name = "stream_range_alerts"
+    *_, tables = deliveries(tmp_path / "tables", STREAMED_TABLES[name])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = JOBS[name](spark, tables, output.path)
+    assert len((output / "alerts").versions()) == 2
+    assert_matches_sql(result.toArrow(), STATEMENTS[name], tables)
+
+
 def test_every_assay_is_either_scored_or_quarantined(spark, odd_dir, output):
     scored = JOBS["stream_feed_scoring"](spark, odd_dir, output.path)
     quarantined = (output / "quarantine").read_parts()
