@@ -40,7 +40,10 @@ CUSTOMARY_KS = [DEFAULT_K, *(preset.k for preset in PRESETS.values())]
 
 
 def distance_metric_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare Euclidean, Manhattan and Chebyshev distance at the customary values of k."""
+    """Check whether Manhattan or Chebyshev distance predicts better than Euclidean.
+
+    Returns the holdout errors per metric and customary k, from one search per metric.
+    """
     holdout = archive_holdout(spark, data_dir)
     searches = (
         holdout.neighbors(max(CUSTOMARY_KS), metric=metric).withColumn("metric", F.lit(metric))
@@ -56,7 +59,11 @@ def distance_metric_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare min-max scaling with none, standard and robust scaling."""
+    """Check whether another scaler, or none, predicts better than min-max scaling.
+
+    One extreme value squeezes all other min-max scaled values of its feature together, which the
+    standard and robust scalers resist. Returns the holdout errors per scaler.
+    """
     rows = read_graded(spark, data_dir)
     ranges = fit_ranges(rows, WIDTH)
     scalers = {
@@ -75,7 +82,11 @@ def scaler_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_lab_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale, split and evaluate every laboratory on its own, all in one search."""
+    """Give every laboratory its own ranges, split and model.
+
+    Returns each one's size and errors, to set against a shared model's. All laboratories are groups
+    of one search, which cuts up a dominant one.
+    """
     rows = read_graded(spark, data_dir, keep=["lab_id"])
     split = scale_within(ordered_split(rows, ["id"], by=["lab_id"]), WIDTH, ["lab_id"])
     index = NeighborIndex(split.where("side = 'train'"), ["lab_id"])
@@ -90,7 +101,10 @@ def per_lab_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_color_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each color from itself, from the other color and from both."""
+    """Check whether the two colors need models of their own.
+
+    Returns the errors on each color's test rows of a model trained on red, on white and on both.
+    """
     rows = (
         read_graded(spark, data_dir, keep=["color"])
         .withColumn("color", clean_color())

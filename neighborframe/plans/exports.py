@@ -147,19 +147,31 @@ def store_tuning_curve(holdout: Holdout, ks: Sequence[int], output: Folder) -> D
 
 
 def lines_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load both exports into one typed table, numbered in file order."""
+    """Turn the red and white exports into one table of labeled vectors.
+
+    Returns a row per usable line, with ``row_idx`` counting that color's usable lines in file
+    order. Later jobs can read the stored table instead of parsing text again.
+    """
     return ingest_exports(_both_exports(spark, data_dir), FULL_FORMAT, output_folder(spark, output))
 
 
 def lines_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of both exports."""
+    """Count the lines of both exports by what is wrong with them, if anything.
+
+    Returns a row per color, verdict and failing field, with the first line to look at.
+    ``strict_pass`` says whether that export would survive a strict run.
+    """
     return validate_exports(_both_exports(spark, data_dir), FULL_FORMAT)
 
 
 def red_holdout_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict the last tenth of the red export from all features and 10 neighbors."""
+    """Predict the last tenth of the red export from all features and 10 neighbors.
+
+    Equal test lines are pooled, so there is one row per distinct vector, known by its first line.
+    The same rows are written as a text report.
+    """
     holdout, folder = _open(spark, data_dir, "red_lines", FULL_FORMAT, output)
     return report_predictions(holdout, DEFAULT_K, folder).where("prediction IS NOT NULL")
 
@@ -167,7 +179,11 @@ def red_holdout_predictions(
 def red_holdout_evaluation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Judge the red model as a regression and as a detector of good wines."""
+    """Test the standard red model: 16 neighbors, without residual sugar and pH.
+
+    Returns one row that says how far off the predicted grades are, and how well they pick out the
+    good wines. Predictions and metrics are also written as text reports.
+    """
     holdout, folder = _open(spark, data_dir, "red_lines", RED_FORMAT, output)
     return report_evaluation(holdout, PRESETS["red"].k, folder)
 
@@ -175,20 +191,30 @@ def red_holdout_evaluation(
 def white_holdout_evaluation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Judge the white model as a regression and as a detector of good wines."""
+    """Test the standard white model: 40 neighbors on three features.
+
+    Returns and writes the same as ``red_holdout_evaluation``. A line is usable if just those three
+    fields and the grade are numbers.
+    """
     holdout, folder = _open(spark, data_dir, "white_lines", WHITE_FORMAT, output)
     return report_evaluation(holdout, PRESETS["white"].k, folder)
 
 
 def red_metric_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the red model's metrics one per row, for dashboards and logs."""
+    """List the red model's metrics one per row, each with its report line.
+
+    This long form suits dashboards and logs better than one wide row.
+    """
     return reports.metric_report(red_holdout_evaluation(spark, data_dir, output))
 
 
 def white_prediction_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report the white model's prediction for each distinct test vector."""
+    """List the white model's predictions with their report lines.
+
+    Returns a row per distinct test vector, with the number of test lines that share it.
+    """
     holdout, folder = _open(spark, data_dir, "white_lines", WHITE_FORMAT, output)
     predictions = report_predictions(holdout, PRESETS["white"].k, folder)
     return reports.prediction_report(predictions.where("prediction IS NOT NULL")).drop("features")
@@ -197,7 +223,11 @@ def white_prediction_report(
 def white_holdout_classes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Show the predicted and true class of every white test line, to trace the misses."""
+    """Show the predicted and the true class of every white test line.
+
+    These are the rows behind the confusion counts, for tracing a missed or falsely praised wine
+    back to its line.
+    """
     holdout, _ = _open(spark, data_dir, "white_lines", WHITE_FORMAT, output)
     pooled = predict_pooled(holdout.index, holdout.test, PRESETS["white"].k)
     return attach_labels(pooled, holdout.test, ["features"]).select(
@@ -214,7 +244,11 @@ def white_holdout_classes(
 def red_feature_importance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Measure what each feature contributes to predicting red wines."""
+    """Find out what each laboratory test contributes to predicting red wines.
+
+    Returns the holdout ``rmse`` without each feature, and for -1 with all of them. The larger
+    ``delta``, the more the feature is missed.
+    """
     holdout, folder = _open(spark, data_dir, "red_lines", FULL_FORMAT, output)
     return report_importance(holdout, DEFAULT_K, folder)
 
@@ -222,19 +256,28 @@ def red_feature_importance(
 def white_feature_importance(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Measure what each feature contributes to predicting white wines."""
+    """Find out what each laboratory test contributes to predicting white wines.
+
+    Returns and writes the same as ``red_feature_importance``.
+    """
     holdout, folder = _open(spark, data_dir, "white_lines", FULL_FORMAT, output)
     return report_importance(holdout, DEFAULT_K, folder)
 
 
 def red_k_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the best k from 1 to 100 for the red model's features."""
+    """Try 1 to 100 neighbors on the red model's features.
+
+    Returns the holdout ``rmse`` per ``k``, with the winner marked. Test lines are not pooled.
+    """
     holdout, folder = _open(spark, data_dir, "red_lines", RED_FORMAT, output)
     return report_sweep(holdout, K_RANGE, folder)
 
 
 def white_tuning_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Chart error against k for the white model's features."""
+    """Store the data for a chart of error against k on the white model's features.
+
+    Returns a row per ``k`` from 1 to 100. Each also names the minimum, for the chart's marker.
+    """
     holdout, folder = _open(spark, data_dir, "white_lines", WHITE_FORMAT, output)
     return store_tuning_curve(holdout, K_RANGE, folder)
 

@@ -21,7 +21,11 @@ __all__ = ["feature_correlations", "feature_sensitivity", "permutation_importanc
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much the model relies on each feature by exchanging its test values."""
+    """Scramble one feature of the test rows at a time and see how the error grows.
+
+    This measures how much the model as it is leans on a feature, whereas leaving the feature out
+    measures whether a model could do without it. Returns a row per feature.
+    """
     return (
         permuted_errors(archive_holdout(spark, data_dir), DEFAULT_K)
         .where(F.col("feature") != NO_FEATURE)
@@ -30,14 +34,22 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vary one feature of a typical wine at a time and follow the predicted quality."""
+    """Move each feature of the median wine from its lowest to its highest value.
+
+    Returns the prediction at eleven levels per feature, which shows in which direction a feature
+    acts and not only how strongly.
+    """
     rows = read_graded(spark, data_dir)
     ranges = fit_ranges(rows, WIDTH)
     return sensitivity(ranges.scaler.apply(rows), ranges.shape, DEFAULT_K)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two of the features and quality, per color."""
+    """Correlate the features with each other and with quality, per color.
+
+    Returns Pearson's and Spearman's coefficient for every two variables, quality being number 11.
+    Features that correlate strongly count double in a distance.
+    """
     variables = [*FEATURES, "quality"]
     samples = (
         read_table(spark, data_dir, "wine_samples")

@@ -32,7 +32,10 @@ QUANTILE_ACCURACY = 2_500
 
 
 def vector_shape_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count each laboratory's assays by what is wrong with their vector, and quarantine those."""
+    """Count each laboratory's assays by what is wrong with their vector, if anything.
+
+    This shows who sends unusable data. The faulty assays are stored in ``quarantine``.
+    """
     feed = read_table(spark, data_dir, "assay_feed").withColumn("reason", vector_fault(WIDTH))
     faulty = feed.where("reason IS NOT NULL").dropDuplicates(["assay_id"])
     (output_folder(spark, output) / "quarantine").write(faulty)
@@ -52,7 +55,10 @@ def vector_shape_audit(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def feature_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each feature's minimum and maximum per color."""
+    """Store each feature's minimum and maximum over the valid assays of each color.
+
+    Returns a row per color and feature. A constant feature is marked, since it scales to 0.
+    """
     assays = read_valid_assays(spark, data_dir, keep=["color"]).withColumn("color", clean_color())
     ranges = (
         ranges_table(assays, WIDTH, ["color"])
@@ -70,7 +76,11 @@ def feature_ranges(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every valid assay by the ranges of the whole feed."""
+    """Bring all valid assays into the unit cube.
+
+    Without this, features with large numbers would dominate every distance. Returns each assay's
+    scaled vector.
+    """
     feed = read_table(spark, data_dir, "assay_feed")
     # Repeated deliveries cannot move a minimum or maximum, so fitting needs no shuffle.
     scaler = fit_ranges(feed.where(is_valid_vector(WIDTH)), WIDTH).scaler
@@ -90,7 +100,11 @@ def scale_for_presets(assays: DataFrame, ranges: Ranges) -> DataFrame:
 def subset_scale_saved_ranges(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Scale the feed with the archive's saved ranges, fitting them only if there are none yet."""
+    """Scale each valid assay for the red and the white model with the archive's ranges.
+
+    The ranges are fitted only if ``output`` has none yet, so later feeds are scaled just like
+    earlier ones.
+    """
     saved = output_folder(spark, output) / "archive_ranges"
     if not saved.versions():
         saved.write(settings=asdict(fit_ranges(read_graded(spark, data_dir), WIDTH)))
@@ -98,7 +112,11 @@ def subset_scale_saved_ranges(
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feature's percentiles with one mergeable sketch per feature."""
+    """Estimate seven percentiles of each feature over the valid assays.
+
+    They make steadier scaling bounds than minimum and maximum. Each feature needs one small
+    mergeable sketch, and no sort.
+    """
     shares = sql_array(f"{point / 100}D" for point in PERCENT_POINTS)
     sketches = sql_array(
         f"percentile_approx(features[{i}], {shares}, {QUANTILE_ACCURACY})" for i in range(WIDTH)
@@ -114,7 +132,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's assays with the graded archive, feature by feature."""
+    """Compare each month's assays with the graded archive, feature by feature.
+
+    Returns the population stability index ``psi``. As a rule of thumb, above 0.25 the model should
+    be refitted.
+    """
     base = read_graded(spark, data_dir)
     scaler = fit_ranges(base, WIDTH).scaler
     feed = read_table(spark, data_dir, "assay_feed").where("measured_at IS NOT NULL")

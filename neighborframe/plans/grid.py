@@ -73,7 +73,11 @@ def evaluate_configs(configs: DataFrame, wines: DataFrame, output: Folder) -> Da
 def config_grid_evaluation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Evaluate every requested model setting on the archive, rejecting the invalid ones."""
+    """Try every model setting that users have requested on the archive.
+
+    Returns a row per setting. Its ``status`` is ``ok`` with errors, ``invalid`` if the setting
+    makes no sense, or ``empty`` if it leaves no train or no test rows.
+    """
     return evaluate_configs(
         read_table(spark, data_dir, "model_configs"),
         read_graded(spark, data_dir, keep=["color"]),

@@ -51,14 +51,22 @@ def per_sample(rows: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def ordered_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the graded samples in time order and assign each to train or test."""
+    """Assign the graded samples to train or test by time of measurement.
+
+    Returns each sample's position and side. Samples without a time come last. Testing on the latest
+    wines imitates how a model is used.
+    """
     samples = read_graded(spark, data_dir, keep=["measured_at"])
     keys = samples.selectExpr("id AS sample_id", "measured_at")
     return ordered_split(keys, [F.asc_nulls_last("measured_at"), "sample_id"]).drop("measured_at")
 
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the exact nearest train rows of every test row."""
+    """List the 10 nearest train samples of every test sample, exactly.
+
+    Returns a row per pair with its rank, distance and the neighbor's grade: the raw material for
+    any neighbor model.
+    """
     return neighbor_rows(archive_holdout(spark, data_dir).neighbors(DEFAULT_K)).selectExpr(
         "id AS sample_id",
         "neighbor_rank",
@@ -69,7 +77,11 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_versus_row_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how pooling equal test vectors changes the white model's predictions."""
+    """Put the white model's pooled and unpooled predictions side by side.
+
+    Three coarse features make equal test vectors common, and the more ``test_copies`` pool, the
+    fewer distinct neighbors they hear. Returns a row per test sample of any color.
+    """
     preset = PRESETS["white"]
     names = [FEATURES[position] for position in preset.features]
     samples = read_table(spark, data_dir, "wine_samples")
@@ -90,7 +102,10 @@ def pooled_versus_row_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def distance_weighted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict with nearer neighbors counting more."""
+    """Predict each test sample with weights that fall with distance.
+
+    Neighbors with the very same measurements, counted in ``exact_matches``, overrule all others.
+    """
     return per_sample(
         archive_holdout(spark, data_dir).neighbors(DEFAULT_K),
         neighbors.exact_matches().alias("exact_matches"),
@@ -99,7 +114,11 @@ def distance_weighted_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def neighbor_vote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each test wine's grade class by a vote of its neighbors."""
+    """Let each test sample's neighbors vote on its whole grade.
+
+    Unlike a mean, a vote isn't drawn towards the middle grades. Also returns the winner's ``votes``
+    and the share of good voters.
+    """
     found = archive_holdout(spark, data_dir).neighbors(DEFAULT_K)
     return found.withColumn("classes", neighbors.voter_classes()).select(
         F.col("id").alias("sample_id"),
@@ -109,7 +128,11 @@ def neighbor_vote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def radius_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from all train wines within a fixed distance, abstaining where there are none."""
+    """Predict each test sample from every train sample within a set distance.
+
+    Where no wine is that similar, ``neighbors`` is 0 and the prediction null, instead of a guess
+    from far away.
+    """
     holdout = archive_holdout(spark, data_dir)
     return per_sample(
         summarize_within(holdout.test, holdout.train, RADIUS, holdout.train_shape),
@@ -119,7 +142,11 @@ def radius_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each test prediction a split-conformal interval, calibrated on the tenth before it."""
+    """Surround each test prediction with a range that holds the grade nine times in ten.
+
+    The margin is split-conformal: a high quantile of the errors on the ninth tenth of the archive,
+    which the model doesn't train on. It is null if that tenth is too small.
+    """
     rows = read_graded(spark, data_dir)
     size = rows.count()
     trained, calibrated = cuts_at(
@@ -144,7 +171,10 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_vector_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale, split and predict the labeled embeddings, as one would any wide vectors."""
+    """Run the holdout on 64-wide embeddings, to show that nothing is tied to wine.
+
+    Returns each test vector's label, prediction and predicted class.
+    """
     rows = _read_embeddings(spark, data_dir).where("label IS NOT NULL")
     return (
         Holdout.split(rows, EMBEDDING_WIDTH)
@@ -160,7 +190,11 @@ def wide_vector_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wide_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List approximate neighbors of the embeddings, where an exact search can skip little."""
+    """List nearly the 10 nearest train embeddings of every test embedding.
+
+    In 64 dimensions an exact search can skip almost nothing, so this one accepts some misses. The
+    distances that it returns are the true ones.
+    """
     holdout = Holdout.split(_read_embeddings(spark, data_dir), EMBEDDING_WIDTH)
     effort = calibrate_effort(holdout.index, holdout.test, DEFAULT_K, WIDE_RECALL)
     return neighbor_rows(holdout.neighbors(DEFAULT_K, effort=effort)).selectExpr(

@@ -37,7 +37,11 @@ COMPONENTS = 5
 
 
 def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict the holdout with a linear model."""
+    """Predict the test samples with ridge regression.
+
+    It is far cheaper to apply than a neighbor model, which therefore has to be more accurate to be
+    worth running.
+    """
     train, test = split_by_id(read_graded(spark, data_dir))
     model = _saved(LinearModel.fit(train, WIDTH), spark, output)
     return per_sample(model.predict(test), "prediction")
@@ -46,7 +50,10 @@ def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = Non
 def support_vector_regression(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict the holdout by support vector regression with a Gaussian kernel."""
+    """Predict the test samples by support vector regression with a Gaussian kernel.
+
+    It captures the curved effects that the linear model misses, and keeps only a few hundred rows.
+    """
     train, test = split_by_id(read_graded(spark, data_dir))
     model = _saved(SupportVectorModel.fit(train, WIDTH), spark, output)
     return per_sample(model.predict(test), "prediction")
@@ -55,7 +62,11 @@ def support_vector_regression(
 def tree_ensemble_regression(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict the holdout with a random forest."""
+    """Predict the test samples with a random forest.
+
+    Trees are indifferent to scaling and to useless features, the two weak points of neighbor
+    models.
+    """
     train, test = split_by_id(read_graded(spark, data_dir))
     if train.isEmpty():
         return per_sample(test, F.lit(None).cast("double").alias("prediction"))
@@ -65,7 +76,10 @@ def tree_ensemble_regression(
 def good_wine_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn the probability that a wine is good by logistic regression."""
+    """Give each test sample its probability of being good, by logistic regression.
+
+    A probability can be ranked and cut off anywhere, unlike a rounded grade.
+    """
     train, test = split_by_id(read_graded(spark, data_dir))
     fitted = LogisticModel.fit(train.withColumn("label", is_good("label").cast("double")), WIDTH)
     return (
@@ -78,7 +92,11 @@ def good_wine_classifier(
 def principal_component_knn(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict from neighbors in the space of the leading principal components."""
+    """Predict the test samples from neighbors along five principal components.
+
+    A search in fewer dimensions is much cheaper. ``explained_share`` says how much of the variance
+    they keep.
+    """
     train, test = split_by_id(read_graded(spark, data_dir))
     space = _saved(PrincipalComponents.fit(train, WIDTH, COMPONENTS), spark, output)
     scored = predict(NeighborIndex(space.transform(train)), space.transform(test), DEFAULT_K)
@@ -89,7 +107,10 @@ def principal_component_knn(
 def learned_feature_weights(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn how much each feature should count, and show what that gains on the holdout."""
+    """Learn a weight in the distance for every feature, from the train rows.
+
+    Returns a row per feature with its weight, and the holdout error with and without weights.
+    """
     train, test = split_by_id(read_graded(spark, data_dir))
     space = _saved(FeatureWeights.fit(train, WIDTH), spark, output)
 
@@ -110,7 +131,11 @@ def learned_feature_weights(
 
 
 def prototype_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Condense the graded archive into a few typical wines with their mean grade."""
+    """Replace the graded archive by up to 64 cluster centers with their mean grades.
+
+    Scoring against them costs next to nothing however large the archive is. Returns a row per
+    center.
+    """
     model = _saved(fit_prototypes(read_graded(spark, data_dir), WIDTH), spark, output)
     return model.train.selectExpr(
         "int(id) AS prototype_id", "features AS center", "members", "label AS mean_quality", "cost"

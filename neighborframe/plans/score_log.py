@@ -28,7 +28,10 @@ ERROR_TOLERANCES = (0.0, 0.25, 0.5, 1.0)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each model's regression error."""
+    """Sum up how far each model's predictions are from the confirmed grades.
+
+    Returns a row per model, also for one that has only skipped rows.
+    """
     return metrics.regression_metrics(_all_scores(spark, data_dir), PER_MODEL).selectExpr(
         "model_name",
         "scored_rows",
@@ -38,41 +41,62 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each model as a detector of good wines."""
+    """Count each model's hits and misses in picking out the good wines.
+
+    Good wines are rare, so precision and recall say more than accuracy. Returns a row per model.
+    """
     return metrics.classification_metrics(_all_scores(spark, data_dir), PER_MODEL)
 
 
 def tolerance_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross true and predicted grades per model, at several error tolerances."""
+    """Count which grades each model confuses with which.
+
+    Tasters disagree too, so the matrix is repeated with ever larger errors forgiven. Returns a row
+    per occupied cell.
+    """
     return metrics.tolerance_confusion(_usable_scores(spark, data_dir), ERROR_TOLERANCES, PER_MODEL)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each model's precision and recall over every cutoff."""
+    """Try every prediction of a model as its cutoff for calling a wine good.
+
+    Returns precision, recall and F1 per cutoff. Models that average tend to do best below the
+    nominal 6.5.
+    """
     return ranking.precision_recall_curve(_usable_scores(spark, data_dir), PER_MODEL)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each model ranks good wines above the rest."""
+    """Rate each model by the order of its predictions alone.
+
+    A model that is always too low can still sort wines well. Returns ROC AUC and average precision
+    per model.
+    """
     return ranking.ranking_scores(_usable_scores(spark, data_dir), PER_MODEL)
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each model predicts too high or too low."""
+    """Compare mean prediction and mean grade in each tenth of a model's predictions.
+
+    A gap between them is a bias that could be corrected afterwards.
+    """
     bins = ranking.calibration(_usable_scores(spark, data_dir), PER_MODEL, tiebreak="score_id")
     return bins.withColumnRenamed("bin", "decile")
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% confidence interval around each model's error."""
+    """Say how precisely each model's RMSE is known.
+
+    Returns it with a 95% interval from resampling the model's scores.
+    """
     return rmse_interval(_usable_scores(spark, data_dir), PER_MODEL)
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two models on the wines that both scored.
+    """Set every two models against each other on the wines that both scored.
 
-    A wine is first reduced to one score per model. However often it was scored, it then adds at
-    most once to each row of the result.
+    Overall errors favor a model that was given easier wines. A wine is first reduced to one score
+    per model, so however often it was scored, it adds at most once to each row of the result.
     """
     scores = (
         read_table(spark, data_dir, "score_log")

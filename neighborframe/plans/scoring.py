@@ -138,7 +138,11 @@ def jury_medians(grades: DataFrame) -> DataFrame:
 
 
 def feed_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save the red and white models on the panel, then score the whole feed with them."""
+    """Fit and save the red and white models on the panel, then score the whole feed.
+
+    Every assay gets a row: ``scored`` with its predicted grade, or ``invalid`` or ``no_model``
+    without.
+    """
     folder = output_folder(spark, output)
     save_color_models(read_panel(spark, data_dir), folder / "models")
     feed = read_table(spark, data_dir, "assay_feed")
@@ -146,7 +150,11 @@ def feed_batch_scoring(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def approx_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the whole feed against the whole graded archive with approximate neighbors."""
+    """Score every valid assay against the entire graded archive.
+
+    Both sides are large, so a few missed neighbors are accepted. The saved model can score later
+    feeds through ``apply_model``.
+    """
     folder = output_folder(spark, output)
     fitted = NeighborModel.fit(read_graded(spark, data_dir), WIDTH, DEFAULT_K)
     model = NeighborModel.load(fitted.save(folder / "model"))
@@ -154,7 +162,10 @@ def approx_feed_scoring(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def partial_vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the assays with missing tests against the panel."""
+    """Score the assays that lack some tests against the panel, on the tests that they have.
+
+    Other jobs set these assays aside. Returns each with the positions that it lacks.
+    """
     is_missing = f"({sql_finite('get(features, i)')}) IS NOT TRUE"
     incomplete = (
         read_table(spark, data_dir, "assay_feed")
@@ -171,7 +182,11 @@ def partial_vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ungraded_sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every untasted sample of the archive, naming the wines behind each prediction."""
+    """Predict the archive's untasted samples from its graded ones.
+
+    Each row names its neighbors, their range of grades and their reach, so that a reader can judge
+    how far to trust it.
+    """
     samples = read_measured(spark, data_dir)
     model = NeighborModel.fit(samples.where("label IS NOT NULL"), WIDTH, DEFAULT_K)
     return (
@@ -189,12 +204,18 @@ def ungraded_sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def consensus_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each tasted assay's quality from its jury."""
+    """Combine the tasters' single grades into one quality per assay.
+
+    Returns the assays that at least three tasters graded, with the jury's size and range.
+    """
     return jury_medians(read_table(spark, data_dir, "taster_grades"))
 
 
 def feed_accuracy_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the panel model with the juries, per laboratory."""
+    """Check the panel model's predictions against the juries' later verdicts.
+
+    Returns the errors per laboratory; one that stands out may be measuring differently.
+    """
     labels = consensus_grades(spark, data_dir).selectExpr("assay_id AS id", "quality AS label")
     tasted = read_valid_assays(spark, data_dir, keep=["lab_id"]).join(labels, "id")
     model = NeighborModel.fit(read_panel(spark, data_dir), WIDTH, DEFAULT_K)

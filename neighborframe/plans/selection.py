@@ -91,7 +91,10 @@ def run_study(rows: DataFrame, width: int, k: int, ks: Sequence[int], output: Fo
 def backward_feature_elimination(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Find the laboratory tests that the model can do without."""
+    """Start from all features and drop them one by one while the error doesn't rise.
+
+    Returns a row per step, starting with the full model. The last row holds the chosen features.
+    """
     folder = output_folder(spark, output)
     return eliminate_features(read_graded(spark, data_dir), WIDTH, DEFAULT_K, folder)
 
@@ -99,7 +102,11 @@ def backward_feature_elimination(
 def forward_feature_selection(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Find a small set of laboratory tests that predicts well."""
+    """Start from no features and add them one by one while the error falls.
+
+    Returns a row per step. It tends to end with fewer tests than elimination, which saves
+    laboratory work.
+    """
     folder = output_folder(spark, output)
     return add_features(read_graded(spark, data_dir), WIDTH, DEFAULT_K, folder)
 
@@ -107,7 +114,10 @@ def forward_feature_selection(
 def select_tune_evaluate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run the whole study on the archive: select features, tune k and evaluate."""
+    """Go from the archive to a saved model: select features, tune k and evaluate.
+
+    Returns one row with the choices, their errors and the error of the untuned model.
+    """
     folder = output_folder(spark, output)
     return run_study(read_graded(spark, data_dir), WIDTH, DEFAULT_K, K_RANGE, folder)
 

@@ -24,7 +24,10 @@ GRAPH_RECALL = 0.95
 
 
 def approx_knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every sample to about its most similar others."""
+    """Link every fully measured sample to nearly its 10 most similar others.
+
+    Returns a row per link with its true distance. A few missed links save most of the search.
+    """
     samples, shape = _scaled_samples(spark, data_dir)
     index = NeighborIndex(samples, shape=shape)
     # A sample finds itself too, so the search is for one neighbor more.
@@ -35,19 +38,29 @@ def approx_knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the percent of wines that lie farthest from their neighbors."""
+    """Score each sample by how far away its 10 nearest others are.
+
+    The top percent is flagged for a second look: such a wine is either remarkable or mismeasured.
+    """
     outliers = distance_outliers(*_scaled_samples(spark, data_dir), DEFAULT_K)
     return outliers.withColumnRenamed("id", "sample_id")
 
 
 def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how isolated each wine is compared with the wines around it."""
+    """Score each sample by how much sparser its surroundings are than its neighbors'.
+
+    A ``lof`` near 1 is ordinary even in a rare style, where plain distances would flag every wine.
+    """
     factors = outlier_factors(*_scaled_samples(spark, data_dir), DENSITY_NEIGHBORS)
     return factors.withColumnRenamed("id", "sample_id")
 
 
 def grade_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread known grades along the graph to styles that were hardly tasted."""
+    """Estimate the untasted samples' grades by passing values along the neighbor graph.
+
+    This reaches styles in which a wine has no graded neighbor at all. Returns a row per untasted
+    sample.
+    """
     estimates = propagate_labels(*_scaled_samples(spark, data_dir), DEFAULT_K, PROPAGATION_STEPS)
     return estimates.withColumnRenamed("id", "sample_id")
 

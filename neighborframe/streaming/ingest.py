@@ -38,7 +38,10 @@ def start_ingest(
 
 
 def stream_lines_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the white export into a typed table."""
+    """Stream the white export into a table of labeled vectors.
+
+    Returns all lines kept so far. They may arrive in any order, since the header is read first.
+    """
     folder = output_folder(spark, output)
     header = header_of(read_table(spark, data_dir, "white_lines"))
     lines = stream_table(spark, data_dir, "white_lines")

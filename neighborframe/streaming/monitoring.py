@@ -81,12 +81,20 @@ def metrics_per_day(log: DataFrame) -> DataFrame:
 def stream_running_ranges(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep every laboratory's feature ranges current."""
+    """Maintain every laboratory's feature ranges from the stream of assays.
+
+    Returns a row per laboratory and feature, from which a scaler can be made without reading the
+    feed again.
+    """
     return _caught_up(ranges_per_lab(stream_table(spark, data_dir, "assay_feed")), output, "ranges")
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch the feed for days with many assays that the panel model cannot score reliably."""
+    """Count, per day, the assays that are invalid, late or outside the panel's ranges.
+
+    Neighbors say little about a wine unlike all known ones, so a day with many invalid or outlying
+    assays raises an ``alert``.
+    """
     ranges = fit_ranges(read_panel(spark, data_dir), WIDTH)
     feed = stream_table(spark, data_dir, "assay_feed")
     return _caught_up(alerts_per_day(feed, ranges), output, "alerts")
@@ -95,7 +103,10 @@ def stream_range_alerts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_daily_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Track the outside models' daily errors."""
+    """Maintain each outside model's daily metrics from the stream of scores.
+
+    Returns a row per model and UTC day, in which a model that starts to fail shows at once.
+    """
     log = stream_table(spark, data_dir, "score_log")
     return _caught_up(metrics_per_day(log), output, "metrics")
 

@@ -96,7 +96,10 @@ def start_grade_pairing(
 
 
 def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score each assay exactly once from the panel wines of its color."""
+    """Score the stream of assays from the panel wines of the same color.
+
+    Returns each scored assay once, however often it was sent, with its closest panel wine.
+    """
     folder, panel = output_folder(spark, output), read_panel(spark, data_dir)
     by_color = {
         color: NeighborModel.fit(panel.where(F.col("color") == color), WIDTH, DEFAULT_K)
@@ -110,7 +113,10 @@ def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None =
 def stream_late_grade_join(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pair the panel model's predictions with the tasters' grades that follow days later."""
+    """Match the stream of tasters' grades with the predictions for the streamed assays.
+
+    Returns a row per grade given within two weeks of the measurement, for live error tracking.
+    """
     folder = output_folder(spark, output)
     model = NeighborModel.fit(read_panel(spark, data_dir), WIDTH, DEFAULT_K)
     feed, grades = (stream_table(spark, data_dir, name) for name in ("assay_feed", "taster_grades"))

@@ -82,7 +82,10 @@ def start_test_then_train(
 def stream_neighbor_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the panel wines' nearest graded samples current while the archive streams in."""
+    """Maintain the panel wines' nearest graded samples while the archive streams in.
+
+    Returns each panel wine's current neighbors and the grade that they predict.
+    """
     folder = output_folder(spark, output)
     panel, scaler = _panel_and_scaler(spark, data_dir)
     samples = scaler.apply(graded(stream_table(spark, data_dir, "wine_samples")))
@@ -99,7 +102,10 @@ def stream_neighbor_updates(
 def stream_test_then_train(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Evaluate an ever-growing model on each graded sample before it learns from it."""
+    """Test a growing model on each graded sample before it learns from it.
+
+    Returns every sample's prediction and the number of rows that the model had by then.
+    """
     folder = output_folder(spark, output)
     _, scaler = _panel_and_scaler(spark, data_dir)
     samples = scaler.apply(graded(stream_table(spark, data_dir, "wine_samples")))
