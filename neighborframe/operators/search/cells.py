@@ -41,6 +41,7 @@ _CELL_ROWS = 100_000
 _MAP_BYTES = 128 << 20
 _SAMPLES_PER_CELL = 64
 _LISTED_CELLS = 500_000
+_MOST_TASKS = 500_000
 
 # One task cuts a region into at most this many cells. More cells take another pass.
 FAN_OUT = 4096
@@ -95,7 +96,8 @@ class Cells:
 
     def search(self, visits: DataFrame, probe: Probe, keep: Sequence[str]) -> DataFrame:
         """Probe each visit's ``_cell``. Returns the columns in ``keep`` and the probe's."""
-        visits, train = self._distribute(visits, min(probe.step, self._cell_rows // 2 + 1))
+        # Shards grow with the cells, so that copying a cell's rows never outweighs its visits.
+        visits, train = self._distribute(visits, probe.step * self._cell_rows // _CELL_ROWS + 1)
         schema = StructType([*visits.select(*keep).schema, probe.field])
         arrow_schema = to_arrow_schema(schema)
 
@@ -128,7 +130,8 @@ class Cells:
         total, slots = int(counts.sum()), 2 * self._spark.sparkContext.defaultParallelism
         per_shard = min(most_visits, max(total // slots, most_visits // 10 + 1))
         shards = -(-counts // per_shard)
-        tasks = max(total // per_shard + self._shape.rows // self._cell_rows, slots)
+        full_tasks = total // per_shard + self._shape.rows // self._cell_rows
+        tasks = max(min(full_tasks, _MOST_TASKS), slots)
         listed = {"_place": load["_place"], "_shards": shards, "_turn": shards.cumsum() - shards}
         deal = F.broadcast(self._spark.createDataFrame(pa.table(listed)))
         # If every visited cell is listed, the others need not be shuffled at all.
