@@ -41,13 +41,19 @@ def lists(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) -> pa.L
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def group_rows(batch: pa.RecordBatch, keys: Sequence[str]) -> dict[tuple, np.ndarray]:
-    """The row numbers for each combination of key values in a batch."""
+def key_codes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Per row, the number from 0 of its combination of key values."""
     codes = np.zeros(batch.num_rows, np.int64)
     for key in keys:
         encoded = batch[key].dictionary_encode(null_encoding="encode")
         combined = codes * len(encoded.dictionary) + encoded.indices.to_numpy()
         codes = np.unique(combined, return_inverse=True)[1]
+    return codes
+
+
+def group_rows(batch: pa.RecordBatch, keys: Sequence[str]) -> dict[tuple, np.ndarray]:
+    """The row numbers for each combination of key values in a batch."""
+    codes = key_codes(batch, keys)
     order = np.argsort(codes, kind="stable")
     groups = np.split(order, np.cumsum(np.bincount(codes)))[:-1]
     return {tuple(batch[key][rows[0]].as_py() for key in keys): rows for rows in groups}

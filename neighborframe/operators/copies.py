@@ -1,0 +1,25 @@
+"""Removing repeated deliveries of a row."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from neighborframe.operators.batches import key_codes
+
+
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of ``keys``, in a batch or a stream, however many copies there are.
+
+    In a stream Spark sends all copies to the one task that holds their key's state, so they are
+    first thinned out where they are read. In a batch it does that by itself.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(key_codes(batch, keys), return_index=True)[1])
+
+    return (df.mapInArrow(thin, df.schema) if df.isStreaming else df).dropDuplicates(list(keys))

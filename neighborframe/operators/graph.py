@@ -80,16 +80,18 @@ def propagate_labels(vectors: DataFrame, shape: Shape, k: int, steps: int) -> Da
     drawn_on = edges.select(F.col("source").alias("id")).distinct()
     inner_edges = cut_lineage(edges.join(drawn_on, "id", "left_semi"))
     values = drawn_on.withColumn("estimate", F.lit(start).cast("double"))
-    for step in range(1, steps):
+    for steps_left in reversed(range(steps - 1)):
         values = _average_neighbors(inner_edges, values)
-        if step % _STEPS_PER_CHECKPOINT == 0:
+        if steps_left % _STEPS_PER_CHECKPOINT == 0:
             values = cut_lineage(values)
     return _average_neighbors(edges, values)
 
 
 def _average_neighbors(edges: DataFrame, values: DataFrame) -> DataFrame:
+    # The values are already partitioned by id, so a merge join leaves one shuffle per step.
+    sources = values.selectExpr("id AS source", "estimate AS value").hint("merge")
     return (
-        edges.join(values.selectExpr("id AS source", "estimate AS value"), "source", "left")
+        edges.join(sources, "source", "left")
         .groupBy("id")
         .agg(
             F.expr("int(first(degree) - count(source)) AS graded_neighbors"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.functions.cleaning import clean_color
 from neighborframe.functions.vectors import all_finite, is_valid_vector, vector_of
+from neighborframe.operators.copies import drop_copies
 from neighborframe.operators.labeling import labeled
 from neighborframe.sources.tables import read_table
 from neighborframe.wine import FEATURES, WIDTH
@@ -36,7 +37,7 @@ def graded_panel(panel: DataFrame) -> DataFrame:
 
 def distinct_assays(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``id`` and ``features`` of each assay, once however often it was delivered."""
-    return feed.selectExpr("assay_id AS id", "features", *keep).dropDuplicates(["id"])
+    return drop_copies(feed.selectExpr("assay_id AS id", "features", *keep), ["id"])
 
 
 def valid_assays(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +47,10 @@ def valid_assays(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def usable_scores(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each logged score with a finite ``prediction`` and confirmed ``label``, once."""
-    return (
-        log.where(all_finite("prediction", "actual"))
-        .selectExpr("score_id", "model_name", "prediction", "actual AS label", *keep)
-        .dropDuplicates(["score_id", "model_name"])
-    )
+    usable = log.where(all_finite("prediction", "actual"))
+    scores = usable.selectExpr("score_id", "model_name", "prediction", "actual AS label", *keep)
+    # With the text among the keys, Spark can aggregate by hashing instead of sorting.
+    return drop_copies(scores, ["score_id", "model_name"])
 
 
 def read_graded(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from neighborframe.functions.cleaning import MICROS_PER_HOUR, clean_color
 from neighborframe.functions.vectors import is_valid_vector
 from neighborframe.models.neighbor import ModelSet, NeighborModel
+from neighborframe.operators.copies import drop_copies
 from neighborframe.plans.scoring import is_valid_grade, unscorable_assays
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import read_panel
@@ -42,7 +43,7 @@ def start_scoring(
         )
         (output / "predictions").write(predictions, number=number)
 
-    return start(feed.dropDuplicates(["assay_id"]), output, score, every)
+    return start(drop_copies(feed, ["assay_id"]), output, score, every)
 
 
 def start_grade_pairing(
@@ -66,11 +67,7 @@ def start_grade_pairing(
     tastings = grades.where(is_valid_grade()).selectExpr(
         "assay_id", "grade_id", "taster_id", "grade", "unix_micros(graded_at) AS micros"
     )
-    arrivals = (
-        assays.unionByName(tastings, allowMissingColumns=True)
-        .where("micros IS NOT NULL")
-        .dropDuplicates(["assay_id", "grade_id"])
-    )
+    arrivals = assays.unionByName(tastings, allowMissingColumns=True).where("micros IS NOT NULL")
 
     def matches(tasted: DataFrame, predicted: DataFrame) -> DataFrame:
         return (
@@ -92,7 +89,7 @@ def start_grade_pairing(
         )
         (output / "pairs").write(pairs, number=number)
 
-    return start(arrivals, output, pair, every)
+    return start(drop_copies(arrivals, ["assay_id", "grade_id"]), output, pair, every)
 
 
 def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streams that get their input in several deliveries, and crash in the middle of a batch."""
 
 from datetime import datetime
-from itertools import count
 from unittest import mock
 
 import pytest
@@ -125,14 +124,13 @@ def test_scoring_runs_on_beside_the_refits_and_names_its_model(spark, tmp_path,
 
 
 def test_a_crash_between_refits_repeats_no_version(spark, odd_dir, output):
-    name, merge, merges = "stream_scoring_with_model_refresh", Archive.merge, count(1)
+    name, save = "stream_scoring_with_model_refresh", NeighborModel.save
 
-    def merge_then_crash(archive, changes):
-        merge(archive, changes)
-        if next(merges) == 2:
+    def save_then_crash(*arguments, **notes):
+        if save(*arguments, **notes).number == 2:
             raise OSError("the machine went away")
 
-    with mock.patch.object(Archive, "merge", merge_then_crash):
+    with mock.patch.object(NeighborModel, "save", save_then_crash):
         with pytest.raises(StreamingQueryException, match="went away"):
             JOBS[name](spark, odd_dir, output.path)
     assert_matches_sql(JOBS[name](spark, odd_dir, output.path).toArrow(), STATEMENTS[name], odd_dir)
