@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from neighborframe.functions.vectors import per_feature
 from neighborframe.models.neighbor import NeighborModel
 from neighborframe.operators.batches import matrix
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import across_cores
 from neighborframe.operators.scaling import Ranges, fit_ranges
 from neighborframe.operators.search.block import Block
+from neighborframe.operators.small import small_frame
 from neighborframe.sources.shared import cut_lineage
 
 _PROTOTYPES = "id bigint, features array<double>, label double, members bigint, cost double"

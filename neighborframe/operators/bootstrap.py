@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from neighborframe.operators.joins import broadcast_if_small, look_up
+from neighborframe.operators.keyed import look_up
+from neighborframe.operators.small import broadcast_if_small
 from neighborframe.sources.shared import cut_lineage
 
 _VALUES_PER_BUCKET = 2_000

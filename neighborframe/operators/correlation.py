@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.functions.vectors import sql_array, sql_finite
-from neighborframe.operators.joins import broadcast_if_small, look_up
+from neighborframe.operators.keyed import look_up
 from neighborframe.operators.labeling import Shape, across_cores
 from neighborframe.operators.ordering import with_running_sums
+from neighborframe.operators.small import broadcast_if_small
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

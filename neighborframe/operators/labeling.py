@@ -1,4 +1,4 @@
-"""From table columns to labeled vectors."""
+"""Labeled vectors: making them from columns, measuring them and preparing them for work."""
 
 from __future__ import annotations
 

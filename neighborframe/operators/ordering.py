@@ -13,7 +13,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from neighborframe.operators.joins import broadcast_if_small, look_up
+from neighborframe.operators.keyed import look_up
+from neighborframe.operators.small import broadcast_if_small
 from neighborframe.sources.shared import cut_lineage
 
 SORTABLE_VALUES = 200_000

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.functions.neighbors import mean_label, pooled_mean_label
-from neighborframe.operators.joins import look_up
+from neighborframe.operators.keyed import look_up
 from neighborframe.operators.search import NeighborIndex
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.functions.grades import GOOD_GRADE, is_good
-from neighborframe.operators.joins import broadcast_if_small, look_up
+from neighborframe.operators.keyed import look_up
 from neighborframe.operators.metrics import measures, with_rates
 from neighborframe.operators.ordering import with_position, with_running_sums
+from neighborframe.operators.small import broadcast_if_small
 
 
 def counts_by_cutoff(

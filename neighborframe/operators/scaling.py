@@ -20,9 +20,10 @@ from neighborframe.functions.vectors import (
     sql_double,
     vector_from,
 )
-from neighborframe.operators.joins import broadcast_if_small, look_up, small_frame
+from neighborframe.operators.keyed import look_up
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.ordering import Rank, values_at
+from neighborframe.operators.small import broadcast_if_small, small_frame
 
 
 @dataclass(frozen=True)

@@ -205,8 +205,10 @@ def _best_pairs(found: list[Pairs], k: int, rows: int) -> tuple[Pairs, Pairs]:
     """The ``k`` best pairs of each query in order, and the k-th ones alone."""
     pairs = Pairs(*map(np.concatenate, zip(*found)))
     levels, level = np.unique(pairs.distance, return_inverse=True)
-    order = np.argsort((pairs.query * len(levels) + level) * rows + pairs.row)
     counts = np.bincount(pairs.query)
+    # Sorting one combined integer is several times faster than a sort by three keys.
+    sizes = (len(counts) + 1, len(levels) + 1, rows)
+    order = np.argsort(np.ravel_multi_index((pairs.query, level, pairs.row), sizes))
     rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
     best, last = order[rank < k], order[rank == k - 1]
     return Pairs(*(column[best] for column in pairs)), Pairs(*(column[last] for column in pairs))

@@ -1,98 +1,69 @@
 """Searching a train set of any size.
 
-Feature space is cut into cells of about equally many train rows. Queries are shuffled to the
-cells that can hold their neighbors, and a cell that many queries visit is served by several tasks.
-Only the map of the cells is broadcast; cells grow if it would outgrow its budget.
+Train rows are stored in *cells* of bounded size, and queries are shuffled to the cells that can
+hold their neighbors. A cell is normally one region of feature space. Where regions have to be much
+larger to keep their map small, each is divided at random among several cells.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from neighborframe.functions.vectors import per_feature
-from neighborframe.operators.batches import (
-    Worker,
-    append_by_group,
-    append_column,
-    group_rows,
-    lists,
-    matrix,
-    numbers,
-    single_batch,
-)
-from neighborframe.operators.joins import first_per_key
+from neighborframe.operators.batches import append_column, single_batch
+from neighborframe.operators.keyed import first_per_key
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.search.probes import Probe
-from neighborframe.operators.search.tree import SplitTree
+from neighborframe.operators.search.regions import WHOLE_GROUP, RegionMap, smallest_region
 from neighborframe.sources.shared import cut_lineage
 
 CELL_ROWS_SETTING = "spark.neighborframe.cellRows"
 _CELL_ROWS = 100_000
-_MAP_BYTES = 128 << 20
-_SAMPLES_PER_CELL = 64
-_LISTED_CELLS = 500_000
-_MOST_TASKS = 500_000
-
-# One task cuts a region into at most this many cells. More cells take another pass.
-FAN_OUT = 4096
-
-# The one cell of a group that is too small to be cut.
-_WHOLE_GROUP = -1
+# A cell may grow to this multiple of its configured size before its region is divided.
+MOST_GROWTH = 10
 
-_SPLITS = ("axis", "cut", "child")
+LISTED_CELLS = 500_000
+_MOST_TASKS = 500_000
 
 
 class Cells:
-    """Train rows with an ``id``, cut into cells separately for each combination of ``keys``.
+    """Train rows with an ``id``, stored in cells separately for each combination of ``keys``.
 
-    No cut can part equal vectors. Where they overfill a cell, only the ``copies`` with the lowest
+    No cut can part equal vectors. Where they overfill a region, only the ``copies`` with the lowest
     ids stay, which must be as many as any search can return.
     """
 
     def __init__(self, train: DataFrame, keys: Sequence[str], shape: Shape, copies: int):
         self._spark, self._keys, self._shape = train.sparkSession, list(keys), shape
-        self._cell_rows = _cell_rows(self._spark, shape)
-        trees = self._grow_trees(train)
-        placed = cut_lineage(_locate(train, self._keys, self._share(trees)))
-        summary = self._summarize(placed)
-        for key, rows in group_rows(summary, self._keys).items():
-            if key in trees:
-                own = summary.take(rows)
-                corners = zip(matrix(own, "low"), matrix(own, "high"))
-                trees[key].enclose(dict(zip(numbers(own, "_cell"), corners)))
-        self._map = self._share(trees)
-        self._rows = self._thin(placed, summary.filter(summary["overfull"])["_place"], copies)
+        configured = int(self._spark.conf.get(CELL_ROWS_SETTING, str(_CELL_ROWS)))
+        region_rows = max(configured, smallest_region(shape))
+        self._per_region = math.ceil(region_rows / (configured * MOST_GROWTH))
+        self._cell_rows = region_rows // self._per_region
+        self._map = RegionMap(train, keys, shape.rows, region_rows)
+        placed = cut_lineage(self._map.locate(train))
+        summary = self._summarize(placed, most_rows=2 * region_rows)
+        self._map.enclose(summary)
+        overfull = summary.filter(summary["overfull"])["_place"]
+        self._rows = self._into_cells(self._thin(placed, overfull, copies), "features, id")
 
     def admit(self, queries: DataFrame) -> DataFrame:
-        """Store ``queries`` with a unique ``_query`` number and the ``_cell`` that they fall in."""
-        located = _locate(queries, self._keys, self._map)
+        """Store ``queries`` with a unique ``_query`` number and a ``_cell`` of their own region."""
+        located = self._into_cells(self._map.locate(queries), "features")
         return cut_lineage(located.withColumn("_query", F.monotonically_increasing_id()))
 
     def with_cells_in_reach(self, queries: DataFrame, metric: str) -> DataFrame:
-        """Add ``_cells``: those whose bounding box lies within the query's ``_reach``."""
-        cell_map = self._map
-
-        def whole_group(batch: pa.RecordBatch) -> pa.Array:
-            return pa.repeat(pa.scalar([_WHOLE_GROUP], pa.list_(pa.int64())), batch.num_rows)
-
-        def worker_for(key: tuple) -> Worker:
-            if key not in cell_map.value:
-                return whole_group
-            tree = SplitTree(**cell_map.value[key])
-            return lambda batch: _leaves_in_reach(tree, batch, metric)
-
-        field = StructField("_cells", ArrayType(LongType()))
-        return append_by_group(queries, self._keys, field, worker_for)
+        """Add ``_cells``: all that may hold a row within the query's ``_reach``."""
+        size = self._per_region
+        cells = f"flatten(transform(_regions, r -> sequence(r * {size}, (r + 1) * {size} - 1)))"
+        reached = self._map.within_reach(queries, metric)
+        return reached.selectExpr("* EXCEPT (_regions)", f"{cells} AS _cells")
 
     def search(self, visits: DataFrame, probe: Probe, keep: Sequence[str]) -> DataFrame:
         """Probe each visit's ``_cell``. Returns the columns in ``keep`` and the probe's."""
@@ -113,19 +84,14 @@ class Cells:
         tile = [*self._keys, "_cell", "_shard", "_task"]
         return visits.groupBy(*tile).cogroup(train.groupBy(*tile)).applyInArrow(search_cell, schema)
 
-    @property
-    def _place(self) -> Column:
-        """One number per cell to look it up by. A collision would cost time, not correctness."""
-        return F.xxhash64(*self._keys, "_cell").alias("_place")
-
     def _distribute(self, visits: DataFrame, most_visits: int) -> tuple[DataFrame, DataFrame]:
         """Shuffle visits and train rows so that all tasks get about the same work.
 
         The visits of a busy cell are split into shards, each with its own copy of the cell's rows.
         Shards are then dealt out to the tasks in turn, those of the busiest cells first.
         """
-        counted = visits.groupBy(self._place).count()
-        load = counted.orderBy(F.desc("count")).limit(_LISTED_CELLS).toArrow()
+        counted = visits.groupBy(self._place("_cell")).count()
+        load = counted.orderBy(F.desc("count")).limit(LISTED_CELLS).toArrow()
         counts = load["count"].to_numpy()
         total, slots = int(counts.sum()), 2 * self._spark.sparkContext.defaultParallelism
         per_shard = min(most_visits, max(total // slots, most_visits // 10 + 1))
@@ -134,12 +100,13 @@ class Cells:
         tasks = max(min(full_tasks, _MOST_TASKS), slots)
         listed = {"_place": load["_place"], "_shards": shards, "_turn": shards.cumsum() - shards}
         deal = F.broadcast(self._spark.createDataFrame(pa.table(listed)))
-        # If every visited cell is listed, the others need not be shuffled at all.
-        how = "inner" if load.num_rows < _LISTED_CELLS else "left"
+        # If every visited cell is listed, the others need not be shuffled at all. If not, they are
+        # treated like the least busy one in the list.
+        how, unlisted = ("inner", 1) if load.num_rows < LISTED_CELLS else ("left", shards[-1])
 
         def dealt(side: DataFrame, shard: str) -> DataFrame:
             return (
-                side.select("*", self._place)
+                side.select("*", self._place("_cell"))
                 .join(deal, "_place", how)
                 .selectExpr("*", f"{shard} AS _shard")
                 .selectExpr("*", f"int(pmod(coalesce(_turn, _place) + _shard, {tasks})) AS _task")
@@ -148,36 +115,21 @@ class Cells:
             )
 
         return (
-            dealt(visits, "pmod(xxhash64(_query), coalesce(_shards, 1))"),
-            dealt(self._rows, "explode(sequence(0, coalesce(_shards, 1) - 1))"),
+            dealt(visits, f"pmod(xxhash64(_query), coalesce(_shards, {unlisted}))"),
+            dealt(self._rows, f"explode(sequence(0, coalesce(_shards, {unlisted}) - 1))"),
         )
 
-    def _grow_trees(self, train: DataFrame) -> dict[tuple, SplitTree]:
-        """Cut ever denser samples, each within the regions that the one before has left."""
-        keys, leaf_rows = self._keys, min(_SAMPLES_PER_CELL, self._cell_rows)
-        strides = [self._cell_rows // leaf_rows]
-        while self._shape.rows > strides[0] * leaf_rows * FAN_OUT:
-            strides.insert(0, strides[0] * FAN_OUT)
-        trees: dict[tuple, SplitTree] = {}
-        for stride in strides:
-            drawn = train.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0)
-            sample = _locate(drawn.select(*keys, "features").distinct(), keys, self._share(trees))
-            branches = defaultdict(dict)
-            for region in _cut_regions(sample, keys, leaf_rows).toArrow().to_pylist():
-                branch = SplitTree(*(np.array(region[name]) for name in _SPLITS))
-                branches[tuple(region[key] for key in keys)][region["_cell"]] = branch
-            for key, grown in branches.items():
-                trees[key] = trees[key].grafted(grown) if key in trees else grown[_WHOLE_GROUP]
-        return trees
-
-    def _summarize(self, placed: DataFrame) -> pa.RecordBatch:
-        """The bounding box of each cell that was cut or is ``overfull``."""
-        low, high = (F.array_compact(per_feature(f, self._shape.width)) for f in ("min", "max"))
-        overfull = F.count("*") > 2 * self._cell_rows
+    def _summarize(self, placed: DataFrame, most_rows: int) -> pa.RecordBatch:
+        """The bounding box of each region that was cut or is ``overfull``."""
         return single_batch(
-            placed.groupBy(*self._keys, "_cell")
-            .agg(self._place, low.alias("low"), high.alias("high"), overfull.alias("overfull"))
-            .where(f"_cell != {_WHOLE_GROUP} OR overfull")
+            placed.groupBy(*self._keys, "_region")
+            .agg(
+                self._place("_region"),
+                F.array_compact(per_feature("min", self._shape.width)).alias("low"),
+                F.array_compact(per_feature("max", self._shape.width)).alias("high"),
+                F.expr(f"count(*) > {most_rows} AS overfull"),
+            )
+            .where(f"_region != {WHOLE_GROUP} OR overfull")
             .toArrow()
         )
 
@@ -185,60 +137,17 @@ class Cells:
         if not len(overfull):
             return placed
         places = F.broadcast(self._spark.createDataFrame(pa.table({"_place": overfull})))
-        marked = placed.select("*", self._place)
+        marked = placed.select("*", self._place("_region"))
         # Spark sorts by a leading hash and plain numbers much faster than by an array.
         values = (F.get("features", i) for i in range(self._shape.width))
         vector = [F.xxhash64("features"), *self._keys, *values]
         thinned = first_per_key(marked.join(places, "_place", "left_semi"), vector, "id", copies)
         return cut_lineage(marked.join(places, "_place", "left_anti").union(thinned).drop("_place"))
 
-    def _share(self, trees: dict[tuple, SplitTree]) -> Broadcast:
-        return self._spark.sparkContext.broadcast({key: vars(tree) for key, tree in trees.items()})
-
-
-def _cell_rows(spark: SparkSession, shape: Shape) -> int:
-    """The configured cell size, or as much more as keeps the map within its budget."""
-    bytes_per_cell = 2 * (2 * shape.width + 3) * 8
-    # Halving leaves cells between half full and full.
-    smallest = math.ceil(2 * shape.rows * bytes_per_cell / _MAP_BYTES)
-    return max(int(spark.conf.get(CELL_ROWS_SETTING, str(_CELL_ROWS))), smallest)
-
-
-def _locate(vectors: DataFrame, keys: Sequence[str], cell_map: Broadcast) -> DataFrame:
-    def whole_group(batch: pa.RecordBatch) -> pa.Array:
-        return pa.array(np.full(batch.num_rows, _WHOLE_GROUP))
-
-    def worker_for(key: tuple) -> Worker:
-        if key not in cell_map.value:
-            return whole_group
-        tree = SplitTree(**cell_map.value[key])
-        return lambda batch: pa.array(tree.leaf_of(matrix(batch)))
-
-    return append_by_group(vectors, keys, StructField("_cell", LongType()), worker_for)
-
-
-def _cut_regions(sample: DataFrame, keys: Sequence[str], leaf_rows: int) -> DataFrame:
-    """One row of splits for each ``_cell`` that holds more than ``leaf_rows`` sampled vectors."""
-    region = [*keys, "_cell"]
-    splits = StructType.fromDDL("axis array<bigint>, cut array<double>, child array<bigint>")
-    schema = StructType([*sample.select(*region).schema, *splits])
-    arrow_schema = to_arrow_schema(schema)
-
-    def cut(rows: pa.Table) -> pa.Table:
-        if rows.num_rows <= leaf_rows:
-            return arrow_schema.empty_table()
-        with np.errstate(all="ignore"):
-            tree, _ = SplitTree.grow(np.unique(matrix(single_batch(rows)), axis=0), leaf_rows)
-        record = rows.select(region).slice(0, 1).to_pylist()[0]
-        record.update({name: getattr(tree, name) for name in _SPLITS})
-        return pa.Table.from_pylist([record], arrow_schema)
-
-    return sample.groupBy(*region).applyInArrow(cut, schema)
-
+    def _into_cells(self, located: DataFrame, scatter_by: str) -> DataFrame:
+        cell = f"_region * {self._per_region} + pmod(xxhash64({scatter_by}), {self._per_region})"
+        return located.selectExpr("* EXCEPT (_region)", f"{cell} AS _cell")
 
-def _leaves_in_reach(tree: SplitTree, batch: pa.RecordBatch, metric: str) -> pa.Array:
-    reached = list(tree.leaves_near(matrix(batch), numbers(batch, "_reach"), metric))
-    owners = np.concatenate([np.empty(0, np.int64), *(rows for _, rows in reached)])
-    leaves = np.repeat([leaf for leaf, _ in reached], [len(rows) for _, rows in reached])
-    order = np.argsort(owners, kind="stable")
-    return lists(leaves[order].astype(np.int64), owners[order], batch.num_rows)
+    def _place(self, column: str) -> Column:
+        """One number to look a cell or region up by. A collision costs time, not correctness."""
+        return F.xxhash64(*self._keys, column).alias("_place")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.functions.neighbors import has_neighbors, merge_neighbors
-from neighborframe.operators.joins import first_per_key
+from neighborframe.operators.keyed import first_per_key
 from neighborframe.operators.labeling import Shape, across_cores, project_subsets, shape_of
 from neighborframe.operators.search.block import METRICS
 from neighborframe.operators.search.broadcast import BroadcastRows, fits_broadcast, spread
@@ -90,13 +90,14 @@ class NeighborIndex:
     def nearest_others(self, queries: DataFrame, k: int, effort: float = 1.0) -> DataFrame:
         """Like ``nearest``, for queries that are train rows: none is its own neighbor."""
         others = F.expr(f"slice(filter(neighbors, n -> n.id != id), 1, {k})")
-        return self.nearest(queries, k + 1, effort=effort).withColumn("neighbors", others)
+        return self.nearest(queries, k + 1, effort=effort).withColumn("neighbors", _once(others))
 
     def _search_cells(
         self, queries: DataFrame, probe: Nearest, subsets: Subsets | None
     ) -> DataFrame:
         """Search each query's own cell, then the cells nearer than its k-th neighbor there."""
-        k, keys = probe.k, [*self.by, "subset"] if subsets else self.by
+        k = probe.k
+        keys = [*self.by, "subset"] if subsets else self.by
         cells = self._cut(keys, k, subsets)
         admitted = cells.admit(queries)
         at_home = (
@@ -116,7 +117,7 @@ class NeighborIndex:
             F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS _closer")
         )
         return at_home.join(closer, "_query", "left").withColumn(
-            "neighbors", merge_neighbors("neighbors", "_closer", k)
+            "neighbors", _once(merge_neighbors("neighbors", "_closer", k))
         )
 
     def _cut(self, keys: Sequence[str], k: int, subsets: Subsets | None) -> Cells:
@@ -143,3 +144,8 @@ def neighbor_rows(found: DataFrame) -> DataFrame:
         "_neighbor.distance AS distance",
         "_neighbor.label AS neighbor_label",
     )
+
+
+def _once(costly: Column) -> Column:
+    """The same value behind a generator, so that later filters don't compute it again."""
+    return F.explode(F.array(costly))

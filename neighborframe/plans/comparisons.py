@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from neighborframe.functions.cleaning import clean_color
 from neighborframe.functions.neighbors import mean_label
 from neighborframe.operators.holdout import cuts_at, group_cuts, ordered_split, train_size
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.metrics import errors, measures
 from neighborframe.operators.prediction import predict
@@ -25,6 +24,7 @@ from neighborframe.operators.scaling import (
     scale_within,
 )
 from neighborframe.operators.search import METRICS, NeighborIndex
+from neighborframe.operators.small import small_frame
 from neighborframe.plans.holdouts import archive_holdout
 from neighborframe.sources.records import read_graded
 from neighborframe.wine import COLORS, DEFAULT_K, PRESETS, WIDTH

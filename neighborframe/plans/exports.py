@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from neighborframe.functions.grades import GOOD_GRADE, is_good, score_class
 from neighborframe.operators.holdout import TRAIN_FRACTION, Holdout
 from neighborframe.operators.importance import leave_one_feature_out
-from neighborframe.operators.joins import settled
 from neighborframe.operators.metrics import evaluate
 from neighborframe.operators.ordering import with_position
 from neighborframe.operators.parsing import (
@@ -29,6 +28,7 @@ from neighborframe.operators.parsing import (
     require_numbers,
 )
 from neighborframe.operators.prediction import attach_labels, predict_pooled
+from neighborframe.operators.small import settled
 from neighborframe.operators.tuning import k_sweep, tuning_curve
 from neighborframe.sources import reports
 from neighborframe.sources.folders import Folder, output_folder

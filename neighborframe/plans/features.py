@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from neighborframe.functions.cleaning import clean_color
 from neighborframe.operators.correlation import pairwise_correlations
 from neighborframe.operators.importance import NO_FEATURE, permuted_errors, sensitivity
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.scaling import fit_ranges
+from neighborframe.operators.small import small_frame
 from neighborframe.plans.holdouts import archive_holdout
 from neighborframe.sources.records import read_graded
 from neighborframe.sources.tables import read_table

@@ -12,12 +12,12 @@ from neighborframe.functions.cleaning import clean_color
 from neighborframe.functions.neighbors import pooled_mean_label
 from neighborframe.functions.vectors import pick_features
 from neighborframe.operators.holdout import group_cuts, train_size
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import Shape, across_cores, fingerprint
 from neighborframe.operators.metrics import measures
 from neighborframe.operators.prediction import attach_labels, distinct_vectors
 from neighborframe.operators.scaling import Ranges, fit_ranges_by, scale_by
 from neighborframe.operators.search import NeighborIndex
+from neighborframe.operators.small import small_frame
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import read_graded
 from neighborframe.sources.shared import cut_lineage

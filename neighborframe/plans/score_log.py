@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from neighborframe.functions.vectors import all_finite
 from neighborframe.operators import metrics, ranking
 from neighborframe.operators.bootstrap import rmse_interval
-from neighborframe.operators.joins import latest_per_key
+from neighborframe.operators.keyed import latest_per_key
 from neighborframe.sources.records import usable_scores
 from neighborframe.sources.tables import read_table
 

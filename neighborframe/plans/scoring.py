@@ -12,10 +12,11 @@ from neighborframe.functions.grades import HIGHEST_GRADE, LOWEST_GRADE, is_good,
 from neighborframe.functions.neighbors import farthest_distance, has_neighbors
 from neighborframe.functions.vectors import is_valid_vector, positions_without, sql_finite
 from neighborframe.models.neighbor import ModelSet, NeighborModel
-from neighborframe.operators.joins import latest_per_key, small_frame
+from neighborframe.operators.keyed import latest_per_key
 from neighborframe.operators.metrics import evaluate
 from neighborframe.operators.prediction import predict
 from neighborframe.operators.search import calibrate_effort
+from neighborframe.operators.small import small_frame
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import (
     distinct_assays,

@@ -15,8 +15,8 @@ from neighborframe.operators.importance import (
     leave_one_feature_out,
     subset_errors,
 )
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import fingerprint
+from neighborframe.operators.small import small_frame
 from neighborframe.operators.tuning import DECIMALS, k_sweep
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import read_graded

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.functions.cleaning import clean_color
 from neighborframe.functions.vectors import all_finite, is_valid_vector, vector_of
-from neighborframe.operators.copies import drop_copies
+from neighborframe.operators.keyed import drop_copies
 from neighborframe.operators.labeling import labeled
 from neighborframe.sources.tables import read_table
 from neighborframe.wine import FEATURES, WIDTH

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neighborframe.operators.joins import broadcast_if_small
 from neighborframe.operators.ordering import with_running_sums
+from neighborframe.operators.small import broadcast_if_small
 from neighborframe.sources.shared import cut_lineage
 from neighborframe.sources.tables import LINES_SCHEMA
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.functions.cleaning import MICROS_PER_HOUR, micros_between, utc_date
 from neighborframe.functions.vectors import is_valid_vector, per_feature
-from neighborframe.operators.copies import drop_copies
+from neighborframe.operators.keyed import drop_copies
 from neighborframe.operators.metrics import confusion_counts, measures, with_rates
 from neighborframe.operators.scaling import Ranges, fit_ranges
 from neighborframe.sources.folders import output_folder

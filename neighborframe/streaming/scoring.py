@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from neighborframe.functions.cleaning import MICROS_PER_HOUR, clean_color
 from neighborframe.functions.vectors import is_valid_vector
 from neighborframe.models.neighbor import ModelSet, NeighborModel
-from neighborframe.operators.copies import drop_copies
+from neighborframe.operators.keyed import drop_copies
 from neighborframe.plans.scoring import is_valid_grade, unscorable_assays
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import read_panel

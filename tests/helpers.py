@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 
-from neighborframe.operators.joins import small_frame
+from neighborframe.operators.small import small_frame
 
 VECTORS = "id bigint, features array<double>, label double"
 
@@ -54,7 +54,9 @@ def plain_nearest(query, points, ids, k, metric="euclidean"):
 
 def neighbor_lists(found):
     """Each query's ``(distance, id)`` list by its id."""
-    return {row.id: [(n.distance, n.id) for n in row.neighbors] for row in found.collect()}
+    rows = found.collect()
+    assert len({row.id for row in rows}) == len(rows)
+    return {row.id: [(n.distance, n.id) for n in row.neighbors] for row in rows}
 
 
 def report_lines(folder) -> list[str]:

@@ -4,8 +4,8 @@ import gzip
 
 import pytest
 
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.parsing import BadNumberError, LineFormat, header_of, parse_lines
+from neighborframe.operators.small import small_frame
 from neighborframe.plans.exports import ingest_exports, validate_exports
 from neighborframe.sources.tables import LINES_SCHEMA
 from neighborframe.sources.text import read_text_lines

@@ -8,9 +8,9 @@ from pyspark.errors import SparkRuntimeException
 
 from neighborframe.functions.grades import score_class
 from neighborframe.operators.bootstrap import rmse_interval
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import labeled
 from neighborframe.operators.metrics import evaluate
+from neighborframe.operators.small import small_frame
 from neighborframe.plans.score_log import bootstrap_rmse_interval, regression_metrics
 
 SCORED = "prediction double, label double"

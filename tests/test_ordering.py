@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from neighborframe.operators import joins, ordering
+from neighborframe.operators import ordering, small
 from neighborframe.operators.holdout import fold_starts, ordered_split, train_size
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.ordering import Rank, values_at, with_position, with_running_sums
+from neighborframe.operators.small import small_frame
 from tests.helpers import settings
 
 
@@ -22,7 +22,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 2])
 def test_positions_equal_a_window(skewed, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(small, "BROADCAST_ROWS", broadcast_rows)
     expected = skewed.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY g ORDER BY key DESC, id) - 1",

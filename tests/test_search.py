@@ -14,6 +14,7 @@ from neighborframe.operators.search import (
     cells,
     nearest_for_few,
     neighbor_rows,
+    regions,
     shortlist,
     summarize_within,
 )
@@ -52,7 +53,7 @@ def test_nearest_equals_brute_force(spark, either_layout, problem, metric):
 
 
 def test_cells_cut_in_several_passes_for_a_large_k(spark, in_cells, problem, monkeypatch):
-    monkeypatch.setattr(cells, "FAN_OUT", 3)
+    monkeypatch.setattr(regions, "FAN_OUT", 3)
     points, labels, ids, queries = problem
     with settings(spark, {cells.CELL_ROWS_SETTING: "16", GROUP_LIMIT_SETTING: "10"}):
         index = NeighborIndex(vectors(spark, points, labels, ids))
@@ -62,6 +63,17 @@ def test_cells_cut_in_several_passes_for_a_large_k(spark, in_cells, problem, mon
     }
 
 
+def test_results_stay_whole_beyond_every_budget(spark, in_cells, problem, monkeypatch):
+    monkeypatch.setattr(regions, "MAP_BYTES", 1000)
+    monkeypatch.setattr(cells, "MOST_GROWTH", 1)
+    monkeypatch.setattr(cells, "LISTED_CELLS", 2)
+    points, labels, ids, queries = problem
+    found = NeighborIndex(vectors(spark, points, labels, ids)).nearest(vectors(spark, queries), 7)
+    assert neighbor_lists(found) == {
+        i: plain_nearest(query, points, ids, 7) for i, query in enumerate(queries)
+    }
+
+
 @pytest.mark.parametrize("most_neighbors", [30, 29])
 def test_few_queries_with_and_without_a_shortlist(
     spark, in_cells, problem, monkeypatch, most_neighbors

@@ -7,10 +7,10 @@ from pytest import approx
 from neighborframe.functions.vectors import drop_features, keep_features
 from neighborframe.operators.holdout import Holdout
 from neighborframe.operators.importance import helpful_features, leave_one_feature_out
-from neighborframe.operators.joins import small_frame
 from neighborframe.operators.labeling import labeled, shape_of
 from neighborframe.operators.metrics import evaluate
 from neighborframe.operators.prediction import attach_labels, predict_pooled
+from neighborframe.operators.small import small_frame
 from neighborframe.operators.tuning import best_k, k_sweep, tuning_curve
 
 ROWS = [
