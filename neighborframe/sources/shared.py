@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder.
 
@@ -21,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="neighborframe-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)

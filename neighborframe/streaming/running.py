@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from neighborframe.sources.folders import Folder
+from neighborframe.sources.shared import is_local
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame,
@@ -35,13 +39,14 @@ def start(
         finally:
             batch.unpersist()
 
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", (output / "progress").path)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(handle_cached)
-        .start()
-    )
+    with _state_sized_for_machine(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(mode)
+            .option("checkpointLocation", (output / "progress").path)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(handle_cached)
+            .start()
+        )
 
 
 def start_summary(
@@ -53,3 +58,19 @@ def start_summary(
         (output / table).write(batch, number=number)
 
     return start(summary, output, store, every, mode="complete")
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start with a state store per core unless the user has chosen a number.
+
+    Spark's default of 200 would cost more than the data, and streams never coalesce them.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS_SETTING)
