@@ -15,19 +15,22 @@ VECTORS = "id bigint, features array<double>, label double"
 
 @contextmanager
 def settings(spark, values):
-    """Set session options for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+    """Set session options, or unset them with None, for the length of a block."""
+
+    def apply(options):
+        for key, value in options.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
+    before = {key: spark.conf.get(key, None) for key in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def vectors(spark, points, labels=None, ids=None):
     """Labeled vectors from a matrix."""

@@ -7,6 +7,7 @@ import pytest
 from neighborframe.catalog import JOBS
 from neighborframe.cli import main
 from neighborframe.plans import exports, exports_sql
+from neighborframe.plans.common_sql import ASSAYS
 from neighborframe.plans.scoring_sql import CONSENSUS_GRADES, FEED_BATCH_SCORING
 from tests.helpers import report_lines
 from tests.odd_tables import odd_tables
@@ -89,6 +90,13 @@ def test_saved_models_score_a_feed_and_a_rerun_adds_no_rows(odd_dir, output):
     assert_matches_sql(quarantined.toArrow(), unscored, odd_dir)
 
 
+def test_a_studied_model_scores_every_valid_assay(odd_dir, output):
+    run(f"study {odd_dir}/wine_samples.parquet --k-range 4 4", output)
+    run(f"score {odd_dir}/assay_feed.parquet --model {output.path}/model", output)
+    scored = (output / "predictions").read().selectExpr("assay_id", "size(neighbor_ids) AS k")
+    assert_matches_sql(scored.toArrow(), f"SELECT id AS assay_id, 4 AS k FROM {ASSAYS}", odd_dir)
+
+
 def test_run_stores_a_named_job(odd_dir, output):
     run(f"run consensus_grades --tables {odd_dir}", output)
     assert_matches_sql((output / "result").read().toArrow(), CONSENSUS_GRADES, odd_dir)

@@ -1,6 +1,7 @@
 """Streams that get their input in several deliveries, and crash in the middle of a batch."""
 
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -76,6 +77,15 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, output):
     assert_matches_sql(result.toArrow(), STATEMENTS[name], tables)
 
 
+def test_an_unconfigured_local_session_gets_a_state_store_per_core(spark, odd_dir, output):
+    partitions = "spark.sql.shuffle.partitions"
+    with settings(spark, {partitions: None}):
+        JOBS["stream_running_ranges"](spark, odd_dir, output.path)
+        assert spark.conf.get(partitions, None) is None
+    stores = Path(output.path, "progress/state/0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+
+
 def test_every_assay_is_either_scored_or_quarantined(spark, odd_dir, output):
     scored = JOBS["stream_feed_scoring"](spark, odd_dir, output.path)
     quarantined = (output / "quarantine").read_parts()
