@@ -88,6 +88,6 @@ def vote(classes: str) -> Column:
 
 
 def merge_neighbors(first: str, second: str, k: int) -> Column:
-    """The ``k`` nearest of two such lists from disjoint train rows. Either may be null."""
+    """The ``k`` nearest of two lists from disjoint train rows; if one is null, the other."""
     merged = f"slice(sort_array(concat({first}, {second})), 1, {k})"
     return F.expr(f"coalesce({merged}, {first}, {second})")

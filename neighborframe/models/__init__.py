@@ -1 +1 @@
-"""Fitted models. Each has ``fit``, ``save`` and ``load``, and takes unscaled labeled vectors."""
+"""Models that are fitted on unscaled labeled vectors, and can be saved and loaded."""

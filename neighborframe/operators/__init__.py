@@ -1 +1 @@
-"""DataFrame operators for any numeric table. None of them knows about wine."""
+"""DataFrame operators for any numeric table."""

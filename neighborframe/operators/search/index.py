@@ -114,7 +114,7 @@ class NeighborIndex:
         # The k nearest overall are in the k lists that start nearest, however many cells answered.
         best_lists = first_per_key(abroad, ["_query"], F.expr("neighbors[0]"), k)
         closer = best_lists.groupBy("_query").agg(
-            F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k}) AS _closer")
+            F.flatten(F.collect_list("neighbors")).alias("_closer")
         )
         return at_home.join(closer, "_query", "left").withColumn(
             "neighbors", _once(merge_neighbors("neighbors", "_closer", k))

@@ -1,7 +1,7 @@
 """Jobs that start from a raw text export: ingest, predict, evaluate, rank features and tune k.
 
 The general functions take any numbered lines; the jobs below them fix the settings for the red and
-the white export. All of them fit ranges before the split and judge on the last tenth of the file,
+the white export. All of them fit ranges before the split and test on the last tenth of the file,
 so the test rows have a small say in the model. ``plans.validation`` has the stricter designs.
 """
 

@@ -1,4 +1,4 @@
-"""Jobs that judge outside models by the log of their predictions."""
+"""Jobs that assess outside models by the log of their predictions."""
 
 from __future__ import annotations
 

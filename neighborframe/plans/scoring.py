@@ -185,7 +185,7 @@ def partial_vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def ungraded_sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the archive's untasted samples from its graded ones.
 
-    Each row names its neighbors, their range of grades and their reach, so that a reader can judge
+    Each row names its neighbors, their range of grades and their reach, so that a reader can tell
     how far to trust it.
     """
     samples = read_measured(spark, data_dir)
