@@ -50,6 +50,7 @@ def spread(queries: DataFrame, subsets: int = 0) -> DataFrame:
     """Give every core an equal share of the queries: they cost far more than their bytes suggest.
 
     With feature subsets, a core gets few of them, because it arranges the train rows for each.
+    That presumes subsets with similar numbers of queries.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     if not subsets:

@@ -110,7 +110,8 @@ def predict_partial(model: NeighborModel, assays: DataFrame) -> DataFrame:
         .join(F.broadcast(numbered), "missing_features")
         .withColumn("features", present)
     )
-    return predict(model.index, queries, model.k, subsets=subsets)
+    # One pattern may cover most rows, so they stay where they are instead of gathering by pattern.
+    return predict(model.index, queries, model.k, subsets=subsets, rebalance=False)
 
 
 def is_valid_grade() -> Column:
