@@ -1,4 +1,4 @@
-"""Nearest-neighbor joins that never pair every query with every train row."""
+"""Nearest-neighbor joins without a cross join."""
 
 from neighborframe.operators.search.approximate import calibrate_effort
 from neighborframe.operators.search.block import METRICS
