@@ -1,133 +1,134 @@
 """A small causal self-attention network in numpy, with its gradients.
 
-A sequence is cut into windows of ``2 * STRIDE`` tokens that overlap by half. A window predicts
-only from its second half, so every token is scored once and with ``STRIDE`` tokens or more before it.
+Every token attends to a window of the ``WINDOW`` tokens that end with it. The windows overlap and
+are views of one array, so a batch of them is a few array operations and no token is scored twice.
+Arrays have tokens along their last axis, where numpy's loops are fastest.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-STRIDE = 8
+WINDOW = 16
 WIDTH = 16
-HIDDEN = 32
+HEAD_WIDTH = 8
 
 Weights = dict[str, np.ndarray]
 
-# How far each place of a window lies behind each predicting place; negative for the future.
-_LAGS = np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE)
-# Which places are visible, by how many earlier tokens the text has and by predicting place.
-_VISIBLE = ((_LAGS >= 0) & (_LAGS <= np.arange(2 * STRIDE)[:, None, None])).astype(np.float32)
-_LARGEST_LOGIT = 30.0
+# How far each place of a window lies behind the token that attends to it.
+_LAGS = np.arange(WINDOW - 1, -1, -1, dtype=np.int32)[:, None]
 
 
 def starting_weights(inputs: int, class_shares: np.ndarray, seed: int) -> Weights:
     """A network for ``inputs`` token ids that predicts little but the classes' frequencies."""
     random = np.random.default_rng(seed)
     weights = {
-        "embeddings": random.normal(0, 0.5, (inputs, WIDTH)),
-        **{name: random.normal(0, 0.1, (WIDTH, WIDTH)) for name in ("query", "key", "value")},
-        "lag_bias": -0.3 * np.arange(2 * STRIDE),
-        "expand": random.normal(0, 0.2, (WIDTH, HIDDEN)),
-        "contract": random.normal(0, 0.1, (HIDDEN, WIDTH)),
-        "output": random.normal(0, 0.01, (WIDTH, len(class_shares))),
+        "embeddings": random.normal(0, 0.5, (WIDTH, inputs)),
+        "heads": random.normal(0, 0.2, (3 * HEAD_WIDTH, WIDTH)),
+        "lag_bias": -0.3 * _LAGS,
+        "mix": random.normal(0, 0.2, (WIDTH, HEAD_WIDTH)),
+        "output": random.normal(0, 0.01, (len(class_shares), WIDTH)),
         "class_bias": np.log(class_shares),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
 class Pass:
-    """The network applied to a stretch of tokens: attention, a feed-forward layer and a softmax.
+    """The network on a stretch of tokens: embedding, masked attention, residual sum and softmax.
 
-    ``inputs`` holds ``STRIDE`` tokens of context, then a multiple of ``STRIDE`` predicting tokens.
-    For each of the latter, ``earlier`` counts the tokens of its own text before it. No others are
-    attended to, so texts may be laid end to end.
+    ``inputs`` holds ``WINDOW - 1`` tokens of context and then the predicting tokens. For each of
+    these, ``earlier`` counts the tokens of its own text before it; all others are masked, so texts
+    may be laid end to end. Activations pass through tanh, which keeps every exponent small.
     """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, earlier: np.ndarray) -> None:
         self.weights, self.inputs = weights, inputs
-        self.vectors = weights["embeddings"].take(inputs, axis=0)
-        self.queries = _by_window(self.vectors[STRIDE:] @ weights["query"])
-        self.keys = _overlapping(self.vectors @ weights["key"])
-        self.values = _overlapping(self.vectors @ weights["value"])
-
-        attention = self.queries @ self.keys.swapaxes(1, 2)
-        _exponentiate(attention)
-        masks = (_VISIBLE * np.exp(weights["lag_bias"])[_LAGS]).reshape(-1, 2 * STRIDE)
-        rows = np.minimum(earlier, 2 * STRIDE - 1).reshape(-1, STRIDE) * STRIDE + np.arange(STRIDE)
-        attention *= masks.take(rows, axis=0)
-        attention /= _row_sums(attention)
+        self.vectors = weights["embeddings"].take(inputs, axis=1)
+        self.heads = np.tanh(weights["heads"] @ self.vectors)
+        queries, keys, values = self.heads.reshape(3, HEAD_WIDTH, -1)
+        self.queries, self.keys, self.values = _own(queries), _windows(keys), _windows(values)
+
+        attention = np.einsum("dt,wdt->wt", self.queries, self.keys)
+        attention += weights["lag_bias"]
+        np.exp(attention, out=attention)
+        opening = np.flatnonzero(earlier < WINDOW)
+        attention[:, opening] *= _LAGS <= earlier[opening]
+        attention *= 1 / attention.sum(axis=0)
         self.attention = attention
 
-        self.mixed = self.vectors[STRIDE:] + (attention @ self.values).reshape(-1, WIDTH)
-        self.hidden = np.maximum(self.mixed @ weights["expand"], 0)
-        self.state = self.mixed + self.hidden @ weights["contract"]
-        self.odds = _exponentiate(self.state @ weights["output"])
+        self.context = _weighted(attention, self.values)
+        self.state = np.tanh(weights["mix"] @ self.context + _own(self.vectors))
+        self.odds = weights["output"] @ self.state
+        np.exp(self.odds, out=self.odds)
         self.class_odds = np.exp(weights["class_bias"])
-        self.totals = self.odds @ self.class_odds
+        self.totals = self.class_odds @ self.odds
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural log probability that each predicting token gave to the class that followed."""
-        odds = self.odds[np.arange(len(classes)), classes] * self.class_odds[classes]
+        odds = self.odds[classes, np.arange(len(classes))] * self.class_odds[classes]
         return np.log(odds / self.totals)
 
-    def gradients(self, classes: np.ndarray, shares: np.ndarray) -> Weights:
-        """The gradient of the log loss, in which each prediction counts by its share."""
-        weights = self.weights
-        to_logits = self.odds * self.class_odds
-        to_logits *= (shares / self.totals)[:, None]
-        to_logits[np.arange(len(classes)), classes] -= shares
-        to_state = to_logits @ weights["output"].T
-        to_hidden = to_state @ weights["contract"].T
-        to_hidden *= self.hidden > 0
-        to_mixed = to_state + to_hidden @ weights["expand"].T
-
-        to_attention = _by_window(to_mixed) @ self.values.swapaxes(1, 2)
-        to_scores = self.attention * (to_attention - _row_sums(to_attention * self.attention))
-        to_queries = (to_scores @ self.keys).reshape(-1, WIDTH)
-        to_keys = _folded(to_scores.swapaxes(1, 2) @ self.queries)
-        to_values = _folded(self.attention.swapaxes(1, 2) @ _by_window(to_mixed))
-        to_vectors = to_keys @ weights["key"].T + to_values @ weights["value"].T
-        to_vectors[STRIDE:] += to_mixed + to_queries @ weights["query"].T
+    def gradients(self, classes: np.ndarray) -> Weights:
+        """The gradient of the mean log loss. It uses up the pass."""
+        weights, class_odds = self.weights, self.class_odds[:, None]
+        # The logits' gradient is this matrix scaled by class and by token. The scales go into the
+        # smaller factors of each product.
+        errors, by_token = self.odds, 1 / (len(classes) * self.totals)
+        errors[classes, np.arange(len(classes))] -= self.totals / self.class_odds[classes]
+        to_sum = (weights["output"] * class_odds).T @ errors
+        to_sum *= _slope(self.state)
+        to_sum *= by_token
+
+        to_context = weights["mix"].T @ to_sum
+        to_scores = np.einsum("dt,wdt->wt", to_context, self.values)
+        to_scores -= np.einsum("dt,dt->t", to_context, self.context)
+        to_scores *= self.attention
+        to_heads = np.zeros_like(self.heads)
+        to_queries, to_keys, to_values = to_heads.reshape(3, HEAD_WIDTH, -1)
+        _own(to_queries)[:] = _weighted(to_scores, self.keys)
+        to_keys[:] = _handed_back(to_scores, self.queries)
+        to_values[:] = _handed_back(self.attention, to_context)
+        to_heads *= _slope(self.heads)
+        to_vectors = weights["heads"].T @ to_heads
+        _own(to_vectors)[:] += to_sum
+
         to_embeddings = np.zeros_like(weights["embeddings"])
-        cells = self.inputs[:, None] * WIDTH + np.arange(WIDTH)
-        np.add.at(to_embeddings.ravel(), cells.ravel(), to_vectors.ravel())
+        for total, terms in zip(to_embeddings, to_vectors):
+            np.add.at(total, self.inputs, terms)
         return {
             "embeddings": to_embeddings,
-            "query": self.vectors[STRIDE:].T @ to_queries,
-            "key": self.vectors.T @ to_keys,
-            "value": self.vectors.T @ to_values,
-            "lag_bias": np.bincount(np.maximum(_LAGS, 0).ravel(), to_scores.sum(0).ravel()),
-            "expand": self.mixed.T @ to_hidden,
-            "contract": self.hidden.T @ to_state,
-            "output": self.state.T @ to_logits,
-            "class_bias": np.ones_like(shares) @ to_logits,
+            "heads": to_heads @ self.vectors.T,
+            "lag_bias": to_scores.sum(axis=1, keepdims=True),
+            "mix": to_sum @ self.context.T,
+            "output": errors @ (self.state * by_token).T * class_odds,
+            "class_bias": errors @ by_token * self.class_odds,
         }
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """In place. Clipping keeps every sum finite and positive, at less cost than row maxima."""
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _own(rows: np.ndarray) -> np.ndarray:
+    """The columns of the predicting tokens."""
+    return rows[:, WINDOW - 1 :]
 
 
-def _row_sums(windows: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places. For rows this short a matrix product is the fastest way."""
-    ones = np.ones((2 * STRIDE, 2 * STRIDE), windows.dtype)
-    return (windows.reshape(-1, 2 * STRIDE) @ ones).reshape(windows.shape)
+def _slope(tanh: np.ndarray) -> np.ndarray:
+    squares = np.square(tanh)
+    return np.subtract(1, squares, out=squares)
 
 
-def _by_window(vectors: np.ndarray) -> np.ndarray:
-    return vectors.reshape(-1, STRIDE, WIDTH)
+def _windows(rows: np.ndarray) -> np.ndarray:
+    """A view whose element ``[w, d, t]`` is ``rows[d, t + w]``."""
+    shape = (WINDOW, len(rows), rows.shape[1] - WINDOW + 1)
+    return np.ndarray(shape, rows.dtype, rows, strides=(rows.itemsize, *rows.strides))
 
 
-def _overlapping(vectors: np.ndarray) -> np.ndarray:
-    return sliding_window_view(vectors, 2 * STRIDE, axis=0)[::STRIDE].swapaxes(1, 2)
+def _weighted(by_place: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Each window's weighted sum. The order makes einsum run along the tokens, not the places."""
+    return np.einsum("wt,wdt->td", by_place, windows, order="F").T
 
 
-def _folded(windows: np.ndarray) -> np.ndarray:
-    """The reverse of ``_overlapping``: each token's sum over the two windows that hold it."""
-    halves = np.zeros((len(windows) + 1, STRIDE, WIDTH), windows.dtype)
-    halves[:-1] = windows[:, :STRIDE]
-    halves[1:] += windows[:, STRIDE:]
-    return halves.reshape(-1, WIDTH)
+def _handed_back(by_place: np.ndarray, by_token: np.ndarray) -> np.ndarray:
+    """The sums of ``by_place[w, t] * by_token[d, t]`` at ``[d, t + w]``, the token attended to."""
+    padded = np.zeros((WINDOW + len(by_token), by_token.shape[1] + 2 * WINDOW - 2), by_token.dtype)
+    np.concatenate([by_place[::-1], by_token], out=padded[:, WINDOW - 1 : 1 - WINDOW])
+    later = _windows(padded)
+    return _weighted(later[:, :WINDOW].diagonal().T, later[:, WINDOW:])

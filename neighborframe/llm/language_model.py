@@ -14,27 +14,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.llm.adam import Adam
 from neighborframe.llm.documents import texts_of
-from neighborframe.llm.subword_model import CodedWords, SubwordModel, spell
+from neighborframe.llm.subword_model import Lexicon, Speller, SubwordModel, spell
 from neighborframe.llm.subwords import Encoder, Vocabulary
-from neighborframe.llm.words import bounds_of, chunks, owners_of
+from neighborframe.llm.words import Words, bounds_of, chunks, owners_of
 from neighborframe.operators.batches import lists, numbers
 from neighborframe.sources.shared import cut_lineage
 
 COMMON_WORDS = 1 << 18
 
 _LONGEST_COMMON_WORD = 32
-_CHUNK_BYTES = 4 << 20
-_COUNTED_WORDS = 1 << 20
+_COUNTED_BYTES = 4 << 20
+_COUNTED_WORDS = 600_000
 # The epoch is run in two parts, by hundredths of the documents and with these learning rates. After
 # the short first part the tasks agree on what their weights mean, so averaging them loses little.
 _PARTS = (0, 10, 100)
-_RATES = (0.02, 0.003)
+_RATES = (0.02, 0.005)
 
 
 @dataclass(frozen=True)
@@ -45,44 +44,46 @@ class LanguageModel:
     texts: int
     train_tokens: int
     distinct_tokens: int
+    lexicon: Lexicon
     subwords: SubwordModel
 
     @classmethod
-    def fit(cls, docs: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS, seed: int = 0
+    ) -> LanguageModel:
         """Learn from every token of ``docs`` once. A null text is empty; repeated rows all count.
 
-        The network depends on how the documents are partitioned; the counts don't. Without any
-        documents all subwords are about equally likely.
+        Up to ``common_words`` frequent words are looked up inside the tasks and all others by a
+        join, which thus has no busy keys. Their number never changes a result. The network depends
+        on how the documents are partitioned; the counts don't. Without any documents all subwords
+        are about equally likely.
         """
         texts = texts_of(docs)
         counts, ends = cut_lineage(_word_counts(texts)), texts.count()
         words, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        token_counts = np.append(_subword_counts(counts, vocabulary), ends)
-        model = SubwordModel.from_counts(vocabulary, token_counts, seed)
+        lexicon = Lexicon.of(_most_frequent(counts, common_words).toArrow(), vocabulary)
+        model = SubwordModel.from_counts(np.append(_subword_counts(counts, vocabulary), ends), seed)
         hundredth = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(100))
         for (low, high), rate in zip(pairwise(_PARTS), _RATES):
-            model = _trained(model, texts.where(hundredth.between(low, high - 1)), rate)
-        return cls(counts, ends, words + ends, distinct + (ends > 0), model)
+            model = _trained(model, lexicon, texts.where(hundredth.between(low, high - 1)), rate)
+        return cls(counts, ends, words + ends, distinct + (ends > 0), lexicon, model)
 
-    def score(self, docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+    def score(self, docs: DataFrame) -> DataFrame:
         """Per row: the model's log10 probability ``score`` of its ``n_subwords``, and the baseline.
 
         A text is its words between ASCII white space, with A-Z in lower case, and one end; a null
         or blank text is the end alone. ``n_tokens`` counts these and ``n_known`` those seen in
         training. ``base_score`` is their log10 probability with one added to every count. Repeated
         rows and rows without an id are scored like any other.
-
-        The ``common_words`` most frequent words are looked up inside the tasks and all others by a
-        join, which thus has no busy keys. Their number never changes the result.
         """
-        short = self.word_counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        common = _most_frequent(short, common_words).toArrow().combine_chunks()
-        scored = _scored(texts_of(docs), self.subwords, common)
+        scored = _scored(texts_of(docs), self.subwords, self.lexicon)
         scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        rare = scored.select("row", F.explode("rare_words").alias("word"))
-        rare = rare.join(self.word_counts, "word").groupBy("row")
-        rare = rare.agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
+        rare = (
+            scored.select("row", F.explode("rare_words").alias("word"))
+            .join(self.word_counts, "word")
+            .groupBy("row")
+            .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
+        )
         scale = math.log10(self.train_tokens + self.distinct_tokens + 1)
         logs = F.expr("common_logs + coalesce(rare_logs, 0)") + math.log10(self.texts + 1)
         known = F.expr("common_known + coalesce(rare_known, 0)") + int(self.texts > 0)
@@ -100,31 +101,38 @@ class LanguageModel:
 def _word_counts(texts: DataFrame) -> DataFrame:
     """Count words, first inside each task for as long as a bounded table holds them."""
 
-    def summed(parts: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(parts).group_by("word", use_threads=False)
-        return table.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    def counted(words: Words) -> pa.Table:
+        codes = pa.array(words.hashes()).dictionary_encode().indices.to_numpy()
+        counts = np.bincount(codes)
+        examples = np.empty_like(counts)
+        examples[codes] = np.arange(len(codes))
+        return pa.table({"word": words.strings(examples), "count": counts})
+
+    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
+        return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            words = CodedWords.of(chunk["text"])
-            parts.append(pa.table({"word": words.distinct, "count": np.bincount(words.codes)}))
+        for chunk in chunks(batches, _COUNTED_BYTES):
+            parts.append(counted(Words.between_spaces(chunk["text"])))
             if sum(map(len, parts)) > _COUNTED_WORDS:
-                yield from summed(parts).to_batches()
+                yield from summed(parts)
                 parts = []
         if parts:
-            yield from summed(parts).to_batches()
+            yield from summed(parts)
 
-    counted = texts.select("text").mapInArrow(count, "word string, count bigint")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    by_task = texts.select("text").mapInArrow(count, "word string, count bigint")
+    return by_task.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` words: all those above some count. Needs no sort of the words."""
-    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    """At most ``most`` short words: all those above some count. Needs no sort of the words."""
+    short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    histogram = short.groupBy("count").agg(F.count("*").alias("words"))
     top = histogram.orderBy(F.desc("count")).limit(most + 1).toArrow()
     beyond = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) > most]
-    return counts.where(F.col("count") > int(beyond.max(initial=0)))
+    return short.where(F.col("count") > int(beyond.max(initial=0)))
 
 
 def _subword_counts(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -142,14 +150,15 @@ def _subword_counts(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarra
     return np.bincount(ids, sums, vocabulary.size)
 
 
-def _trained(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordModel:
+def _trained(model: SubwordModel, lexicon: Lexicon, texts: DataFrame, rate: float) -> SubwordModel:
     """The mean of the weights that the tasks reach on ``texts``, by their numbers of tokens."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens = Encoder(model.vocabulary), 0
+        speller, tokens = Speller(lexicon), 0
         optimizer = Adam({name: value.copy() for name, value in model.weights.items()}, rate)
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            tokens += model.learn(CodedWords.of(chunk["text"]), encoder, optimizer)
+        for chunk in chunks(batches):
+            model.learn(spelled := speller(chunk["text"]), optimizer)
+            tokens += len(spelled.tokens)
         if tokens:
             flat = np.concatenate([value.ravel() for value in optimizer.weights.values()])
             columns = [np.arange(len(flat)), flat.astype(np.float64), np.full(len(flat), tokens)]
@@ -165,26 +174,25 @@ def _trained(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordModel
     return replace(model, weights=weights)
 
 
-def _scored(texts: DataFrame, model: SubwordModel, common: pa.Table) -> DataFrame:
+def _scored(texts: DataFrame, model: SubwordModel, lexicon: Lexicon) -> DataFrame:
     """The model's score, the baseline's sums over common words, and a list of the other words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model.vocabulary)
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            words = CodedWords.of(chunk["text"])
-            scores, subwords = model.score(words, encoder)
-            found = common["count"].take(pc.index_in(words.distinct, common["word"]))
-            logs = np.log10(found.fill_null(0).to_numpy() + 1)[words.codes]
-            owners, rare = owners_of(words.bounds), np.flatnonzero(logs == 0)
-            rare_words = lists(words.distinct.take(words.codes[rare]), owners[rare], len(chunk))
+        speller, logs = Speller(lexicon), np.append(np.log10(lexicon.counts + 1), 0)
+        for chunk in chunks(batches):
+            spelled = speller(chunk["text"])
+            words, rare = spelled.words, np.flatnonzero(spelled.entries < 0)
+            owners = owners_of(words.bounds)
+            rare_words = lists(words.strings(rare), owners[rare], len(chunk))
+            common_logs = np.bincount(owners, logs[spelled.entries], len(chunk))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
-                    "score": scores,
-                    "n_subwords": subwords,
+                    "score": model.score(spelled),
+                    "n_subwords": np.diff(spelled.bounds),
                     "n_tokens": np.diff(words.bounds) + 1,
                     "common_known": np.diff(words.bounds) - rare_words.value_lengths().to_numpy(),
-                    "common_logs": np.bincount(owners, logs, len(chunk)).astype(np.float64),
+                    "common_logs": common_logs.astype(np.float64),
                     "rare_words": rare_words,
                 }
             )

@@ -4,50 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from neighborframe.llm.adam import Adam
-from neighborframe.llm.attention import STRIDE, Pass, Weights, starting_weights
+from neighborframe.llm.attention import WINDOW, Pass, Weights, starting_weights
 from neighborframe.llm.subwords import Encoder, Vocabulary
-from neighborframe.llm.words import bounds_of, ranges
+from neighborframe.llm.words import Words, bounds_of, ranges
 
 CLASSES = 64
-INPUT_TOKENS = 2048
+INPUT_TOKENS = 1024
 
-_STEP_TOKENS = 2048
+_STEP_TOKENS = 2000
 _SMOOTHING = 0.01
 
 
+def spell(words: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
+    """The subword ids of words, each after a space, and every word's bounds among them."""
+    as_one_list = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
+    ids = encoder.encode(f" {pc.binary_join(as_one_list, ' ')[0]}" if len(words) else "")
+    word_edges = bounds_of(pc.binary_length(words).to_numpy() + 1)
+    return ids, np.searchsorted(bounds_of(encoder.token_bytes[ids]), word_edges)
+
+
 @dataclass(frozen=True)
-class CodedWords:
-    """The words of several texts as ``codes`` into ``distinct``, with each text's ``bounds``."""
+class Lexicon:
+    """The common words by their ``hashes``, with their ``counts`` and their subwords ready."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    vocabulary: Vocabulary
+    hashes: np.ndarray
+    counts: np.ndarray
+    ids: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> CodedWords:
-        """Words lie between ASCII white space, with A-Z in lower case."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(texts)))
-        words = split.flatten()
-        # Only a blank text yields an empty word.
-        real = pc.binary_length(words).to_numpy() > 0
-        bounds = bounds_of(real)[bounds_of(split.value_lengths().to_numpy())]
-        encoded = (words if real.all() else words.filter(real)).dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+    def of(cls, word_counts: pa.Table, vocabulary: Vocabulary) -> Lexicon:
+        words = word_counts["word"].combine_chunks()
+        hashes, counts = Words.between_spaces(words).hashes(), word_counts["count"].to_numpy()
+        return cls(vocabulary, hashes, counts, *spell(words, Encoder(vocabulary)))
 
 
-def spell(words: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
-    """The subword ids of words, each after a space, and every word's bounds among them."""
-    as_one_list = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
-    text = f" {pc.binary_join(as_one_list, ' ')[0]}" if len(words) else ""
-    ids = encoder.encode(text)
-    word_edges = bounds_of(pc.binary_length(words).to_numpy() + 1)
-    return ids, np.searchsorted(bounds_of(encoder.token_bytes[ids]), word_edges)
+class Spelled(NamedTuple):
+    """Texts as ``tokens``, each closed by the end id, and their words' ``entries`` or -1."""
+
+    words: Words
+    entries: np.ndarray
+    tokens: np.ndarray
+    bounds: np.ndarray
+
+
+class Speller:
+    """A lexicon made ready for use. Only words that it lacks go through the tokenizer."""
+
+    def __init__(self, lexicon: Lexicon) -> None:
+        self.lexicon, self.encoder = lexicon, Encoder(lexicon.vocabulary)
+        self.index = pd.Index(lexicon.hashes)
+
+    def __call__(self, texts: pa.Array) -> Spelled:
+        words, lexicon = Words.between_spaces(texts), self.lexicon
+        entries = self.index.get_indexer(words.hashes())
+        rare = np.flatnonzero(entries < 0)
+        rare_ids, rare_bounds = spell(words.strings(rare), self.encoder)
+        starts = lexicon.bounds[entries]
+        lengths = lexicon.bounds[entries + 1] - starts
+        starts[rare], lengths[rare] = len(lexicon.ids) + rare_bounds[:-1], np.diff(rare_bounds)
+        subwords = np.concatenate([lexicon.ids, rare_ids])[ranges(starts, lengths)]
+        edges = bounds_of(lengths)[words.bounds]
+        tokens = np.insert(subwords, edges[1:], lexicon.vocabulary.size)
+        return Spelled(words, entries, tokens, edges + np.arange(len(edges)))
 
 
 @dataclass(frozen=True)
@@ -56,18 +84,17 @@ class SubwordModel:
 
     The attention network gives the first factor and corpus counts the second. Classes are bands of
     tokens of like frequency (Mikolov et al., 2011), which spares a softmax over the whole vocabulary.
-    The id after the vocabulary's last opens and ends every text. As context, all but the most
+    The last id ends every text and is the context of its first token. As context, all but the most
     frequent tokens share one embedding.
     """
 
-    vocabulary: Vocabulary
     input_of: np.ndarray
     class_of: np.ndarray
     log_in_class: np.ndarray
     weights: Weights
 
     @classmethod
-    def from_counts(cls, vocabulary: Vocabulary, counts: np.ndarray, seed: int) -> SubwordModel:
+    def from_counts(cls, counts: np.ndarray, seed: int) -> SubwordModel:
         """An untrained model, which is about as good as the token ``counts`` alone."""
         shares = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum()
         order = np.argsort(-shares, kind="stable")
@@ -75,62 +102,29 @@ class SubwordModel:
         band = ((np.cumsum(shares[order]) - shares[order]) * CLASSES).astype(np.int64)
         class_of = np.unique(np.minimum(band, CLASSES - 1), return_inverse=True)[1][rank]
         class_shares = np.bincount(class_of, shares)
-        log_in_class = np.log(shares / class_shares[class_of]).astype(np.float32)
         weights = starting_weights(INPUT_TOKENS, class_shares, seed)
-        return cls(vocabulary, np.minimum(rank, INPUT_TOKENS - 1), class_of, log_in_class, weights)
-
-    def learn(self, words: CodedWords, encoder: Encoder, optimizer: Adam) -> int:
-        """Train the optimizer's weights on every token of the texts once; return their number."""
-        layout = _Layout.of(words, encoder)
-        for step, targets, real in self._steps(layout, optimizer.weights):
-            shares = (real / real.sum()).astype(np.float32)
-            optimizer.step(step.gradients(self.class_of[targets], shares))
-        return int(layout.lengths.sum())
-
-    def score(self, words: CodedWords, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's log10 probability and its number of subwords, the end included."""
-        layout = _Layout.of(words, encoder)
-        logs = [
-            (step.log_probabilities(self.class_of[targets]) + self.log_in_class[targets]) * real
-            for step, targets, real in self._steps(layout, self.weights)
-        ]
-        sums = np.add.reduceat(np.concatenate(logs), layout.starts, dtype=np.float64)
-        return sums / np.log(10), layout.lengths
-
-    def _steps(
-        self, layout: _Layout, weights: Weights
-    ) -> Iterator[tuple[Pass, np.ndarray, np.ndarray]]:
-        """The network's passes over the layout, with the tokens to predict and which are real."""
-        for start in range(0, len(layout.earlier), _STEP_TOKENS):
-            earlier = layout.earlier[start : start + _STEP_TOKENS]
-            tokens = layout.tokens[start : start + STRIDE + len(earlier) + 1]
-            step = Pass(weights, self.input_of[tokens[:-1]], np.maximum(earlier, 0))
-            yield step, tokens[STRIDE + 1 :], earlier >= 0
-
+        inputs = np.minimum(rank, INPUT_TOKENS - 1)
+        return cls(inputs, class_of, np.log(shares / class_shares[class_of]), weights)
 
-@dataclass(frozen=True)
-class _Layout:
-    """Texts end to end, each starting a new window, so that its neighbors don't change its score.
-
-    ``tokens[STRIDE + i]`` predicts the next token and has ``earlier[i]`` of its text before it;
-    that is -1 in the padding.
-    """
-
-    tokens: np.ndarray
-    earlier: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
+    def learn(self, texts: Spelled, optimizer: Adam) -> None:
+        """Train the optimizer's weights on every token of the texts once."""
+        for step, targets in self._steps(texts, optimizer.weights):
+            optimizer.step(step.gradients(self.class_of[targets]))
 
-    @classmethod
-    def of(cls, words: CodedWords, encoder: Encoder) -> _Layout:
-        ids, word_bounds = spell(words.distinct, encoder)
-        word_lengths = np.diff(word_bounds)[words.codes]
-        subwords = np.diff(bounds_of(word_lengths)[words.bounds])
-        edges = bounds_of((subwords // STRIDE + 1) * STRIDE)
-        tokens = np.full(STRIDE + edges[-1] + 1, len(encoder.token_bytes), np.int32)
-        earlier = np.full(edges[-1], -1, np.int32)
-        spelled = ids[ranges(word_bounds[words.codes], word_lengths)]
-        for start, text in zip(edges, np.split(spelled, np.cumsum(subwords)[:-1])):
-            tokens[STRIDE + start + 1 :][: len(text)] = text
-            earlier[start:][: len(text) + 1] = np.arange(len(text) + 1)
-        return cls(tokens, earlier, edges[:-1], subwords + 1)
+    def score(self, texts: Spelled) -> np.ndarray:
+        """Each text's log10 probability."""
+        logs = [
+            step.log_probabilities(self.class_of[targets]) + self.log_in_class[targets]
+            for step, targets in self._steps(texts, self.weights)
+        ]
+        return np.add.reduceat(np.concatenate(logs), texts.bounds[:-1]) / np.log(10)
+
+    def _steps(self, texts: Spelled, weights: Weights) -> Iterator[tuple[Pass, np.ndarray]]:
+        """The network's passes over the texts, each with the tokens that it is to predict."""
+        tokens = np.concatenate([np.full(WINDOW, len(self.class_of) - 1), texts.tokens])
+        lengths = np.diff(texts.bounds)
+        earlier = ranges(np.zeros_like(lengths), lengths)
+        for start in range(0, len(earlier), _STEP_TOKENS):
+            stretch = tokens[start : start + WINDOW + _STEP_TOKENS]
+            inputs = self.input_of[stretch[:-1]]
+            yield Pass(weights, inputs, earlier[start : start + _STEP_TOKENS]), stretch[WINDOW:]

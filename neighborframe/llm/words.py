@@ -89,6 +89,13 @@ class Words:
         text_starts = bounds_of(np.array([len(text) + 1 for text in encoded], np.int64))
         return cls(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_starts))
 
+    def strings(self, which: np.ndarray) -> pa.Array:
+        """The words with these numbers."""
+        lengths = self.lengths[which]
+        letters = np.frombuffer(self.data, np.uint8)[ranges(self.starts[which], lengths)]
+        buffers = map(pa.py_buffer, (bounds_of(lengths).astype(np.int32), letters))
+        return pa.StringArray.from_buffers(len(lengths), *buffers)
+
     def hashes(self, leading_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its stem of ``leading_bytes``."""
         lengths = self.lengths if leading_bytes is None else np.minimum(self.lengths, leading_bytes)
