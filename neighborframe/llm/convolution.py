@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from neighborframe.llm.adam import Adam
@@ -14,43 +15,47 @@ from neighborframe.llm.words import Words, bounds_of, ranges
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 
 _REACH = max(WIDTHS) - 1
 _BLOCK_WORDS = 1 << 14
+# A rarer key could only serve to memorize its texts.
+_FEWEST_TEXTS = 3
+# Raising evidence to this power keeps the many weak keys of a long text from outdoing a strong one.
+_CONTRAST = 4
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.01
-_EMBEDDING_RATE = 0.5
-_EMBEDDING_DECAY = 0.005
+_EMBEDDING_RATE = 0.05
+_EMBEDDING_DECAY = 0.001
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two 32-bit keys per word, for itself and for its stem, and each text's bounds."""
+    """A row of 32-bit keys per word, for itself and for its stems, and each text's bounds."""
     words = Words.alphanumeric(texts)
-    keys = np.stack([words.hashes(), words.hashes(STEM_BYTES) >> 32], axis=1)
-    return keys.astype(np.uint32), words.bounds
+    keys = [words.hashes(), *(words.hashes(stem) >> stem for stem in STEM_BYTES)]
+    return np.stack(keys, axis=1).astype(np.uint32), words.bounds
 
 
 @dataclass(frozen=True)
 class ConvolutionalClassifier:
     """Embeddings, filters of several widths, max pooling over the whole text and a logistic unit.
 
-    A word's vector is the sum of its two keys' embeddings. Of the 2**32 keys only those in ``keys``
+    A word's vector is the sum of its keys' embeddings. Of the 2**32 keys only those in ``keys``
     are stored; all others share the last, zero row, so unseen words don't collide with known ones.
     """
 
-    keys: np.ndarray
+    keys: pd.Index
     embeddings: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
     def fit(
-        cls, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int = 600, seed: int = 0
+        cls, texts: Sequence[np.ndarray], labels: np.ndarray, steps: int = 300, seed: int = 0
     ) -> ConvolutionalClassifier:
         """Train on texts given as ``hashed_words``. Without both labels every score is about 0."""
         random = np.random.default_rng(seed)
         keys, evidence = _key_evidence(texts, labels)
-        model = cls(keys, *_starting_weights(evidence, random))
+        model = cls(pd.Index(keys), *_starting_weights(evidence, random))
         if not 0 < labels.sum() < len(labels):
             return model
         optimizer = Adam(model.weights, _LEARNING_RATE)
@@ -74,17 +79,14 @@ class ConvolutionalClassifier:
 
     def _rows(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embedding rows, with blanks after each text so that no filter spans two texts."""
-        distinct = pa.array(keys.ravel()).dictionary_encode()
-        wanted, blank = distinct.dictionary.to_numpy(), len(self.keys)
-        places = np.searchsorted(self.keys, wanted)
-        places[np.append(self.keys, 0)[places] != wanted] = blank
+        places = self.keys.get_indexer(keys.ravel()).reshape(keys.shape)
         spaced = bounds + _REACH * np.arange(len(bounds))
-        rows = np.full((spaced[-1] + _REACH, 2), blank)
-        rows[ranges(spaced[:-1], np.diff(bounds))] = places[distinct.indices].reshape(-1, 2)
+        rows = np.full((spaced[-1] + _REACH, keys.shape[1]), -1)
+        rows[ranges(spaced[:-1], np.diff(bounds))] = places
         return rows, spaced
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[:, 0], 0) + self.embeddings.take(rows[:, 1], 0)
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """Every filter's response, in rows, at every position."""
@@ -128,7 +130,7 @@ def _filter_shapes() -> np.ndarray:
 
 
 def _key_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that two or more texts hold, and how strongly each points to label 1, from 0 to 1.
+    """The keys that enough texts hold, and how strongly each points to label 1, from 0 to 1.
 
     That is the share of label 1 among a key's texts, counted as if two more had label 0, in excess
     of what chance explains.
@@ -140,7 +142,8 @@ def _key_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.n
     positives = np.bincount(np.searchsorted(keys, marked), minlength=len(keys))
     chance = (len(marked) + 1) / (totals.sum() + 2)
     excess = np.maximum(positives / (totals + 2) - chance, 0) / (1 - chance)
-    return keys[totals > 1], excess[totals > 1] ** 4
+    known = totals >= _FEWEST_TEXTS
+    return keys[known], excess[known] ** _CONTRAST
 
 
 def _starting_weights(
