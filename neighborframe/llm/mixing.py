@@ -101,7 +101,8 @@ def fit_rates(rows: DataFrame, domains: Sequence[str], mix: Mix) -> DataFrame:
         ahead = [now + momentum * (now - then) for now, then in zip(totals, before)]
         excess = [(a - t) / max(own, 1.0) for a, t, own in zip(ahead, targets, available)]
         gradient = sum(F.col("posterior")[n] * share for n, share in enumerate(excess))
-        moved = F.col("rate") + momentum * (F.col("rate") - F.col("previous")) - gradient
+        moved = F.col("rate") + momentum * (F.col("rate") - F.col("previous"))
+        moved -= gradient * F.signum("tokens")
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mix.max_rate)))
         rows = rows.withColumns({"previous": F.col("rate"), "rate": projected})
         if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
