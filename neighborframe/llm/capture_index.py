@@ -24,7 +24,10 @@ from neighborframe.sources.shared import cut_lineage
 RANGE_ROWS = 200_000
 
 _SAMPLES_PER_RANGE = 64
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?([^#]*)"
+# Captures the host and what follows it, without scheme, user, www, default port and fragment.
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -87,7 +90,7 @@ def _sort_key() -> Column:
 
 
 def _range_bounds(entries: DataFrame, range_rows: int) -> list[str]:
-    """The keys at which ranges start: every so-manieth of a sample that Spark sorts."""
+    """The keys at which ranges start: evenly spaced in a sample that Spark sorts."""
     partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = min(range_rows, entries.count() // partitions + 1)
     one_in = math.ceil(rows / _SAMPLES_PER_RANGE)

@@ -35,8 +35,8 @@ class DomainClassifier:
     ) -> DomainClassifier:
         """Learn from the whole texts of at most ``sample_rows`` labels, which are chosen by hash.
 
-        ``labels`` holds ``doc_id`` and ``domain``. Rows with a null are ignored, repeated rows count
-        once, and a document with two domains counts for both.
+        ``labels`` holds ``doc_id`` and ``domain``. Rows with a null are ignored, repeated rows
+        count once, and a document with two domains counts for both.
         """
         known = labels.selectExpr("doc_id", "string(domain) AS domain").dropna().distinct()
         chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)

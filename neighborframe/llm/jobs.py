@@ -1,7 +1,8 @@
 """The corpus operators, with their production settings, on the tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as kind:start:end, with counts and a digest of the rules' finds."""
+    """List each document's secrets as kind:start:end, and count and digest the rules' finds."""
 
     def listed(spans: Column) -> Column:
         named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -101,9 +102,8 @@ def shard_manifest(docs: DataFrame) -> DataFrame:
     Their ``law`` is equal bytes. They don't follow from ids alone, so there is no ``grown_shard``.
     """
     placed = assign_shards(docs, shared_line_links(docs), SHARDS)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
-    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.expr("int(null) AS grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

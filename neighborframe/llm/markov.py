@@ -59,8 +59,9 @@ class RandomnessModel:
 def samples_from_corpus(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Labeled samples for when nobody has labeled any, from that many documents chosen by hash.
 
-    Each pair of neighboring words gives ordinary samples: the word, and the pair as an identifier in
-    one of the usual styles. Its digest, in one of the usual key alphabets, gives a random sample.
+    Each pair of neighboring words gives ordinary samples: the word, and the pair as an identifier
+    in one of the usual styles. Its digest, in one of the usual key alphabets, gives a random
+    sample.
     """
     chosen = texts_of(docs).orderBy(F.xxhash64("doc_id", "text")).select("doc_id").limit(documents)
     words = r"regexp_extract_all(text, '\\b[A-Za-z]+\\b', 0)"
@@ -74,7 +75,8 @@ def samples_from_corpus(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> D
     identifier = """elt(int(1 + draw % 8),
         lower(first) || initcap(second), initcap(first) || initcap(second),
         lower(first || '_' || second), upper(first || '_' || second), lower(first || '-' || second),
-        first || '/' || second, first || draw % 1000, first || '_' || draw % 3000 || '-' || second)"""
+        first || '/' || second, first || draw % 1000,
+        first || '_' || draw % 3000 || '-' || second)"""
     key = """elt(int(1 + draw % 5),
         left(digest, 32), upper(left(digest, 32)), left(base64(unhex(digest)), 40),
         translate(left(base64(unhex(digest)), 40), '+/', '-_'), conv(left(digest, 16), 16, 36))"""

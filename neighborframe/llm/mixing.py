@@ -50,15 +50,15 @@ class Mix:
 
 
 def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mix: Mix) -> DataFrame:
-    """Per distinct document: its ``posterior`` by domain, likeliest ``domain``, ``rate``, ``copies``.
+    """Per distinct document: ``posterior``, the likeliest ``domain``, ``rate`` and ``copies``.
 
     The other columns are those of ``DomainClassifier.posteriors``. ``copies`` is the rate rounded
     up or down by a hash, so that it is right on average and the same on every run. Targets that the
     rates can't reach are met as nearly as possible.
 
     Equal rows are one result row that counts ``repeats`` times, and a null id is an id like any
-    other. A document without tokens keeps the even rate ``budget``, as all do if the classifier knows
-    no domain. Of equally likely domains the first by name is reported.
+    other. A document without tokens keeps the even rate ``budget``, as all do if the classifier
+    knows no domain. Of equally likely domains the first by name is reported.
     """
     rows = cut_lineage(classifier.posteriors(docs))
     fitted = fit_rates(rows, classifier.domains, mix)
@@ -86,7 +86,7 @@ def resample(docs: DataFrame, classifier: DomainClassifier, mix: Mix) -> DataFra
 
 
 def fit_rates(rows: DataFrame, domains: Sequence[str], mix: Mix) -> DataFrame:
-    """Add ``rate`` to rows of ``repeats``, ``tokens`` and ``posterior``, starting from even rates."""
+    """Add ``rate`` to rows of ``repeats``, ``tokens`` and ``posterior``; all start even."""
     available = _expected_tokens(rows.withColumn("rate", F.lit(1.0)), len(domains))
     targets = mix.targets(domains, available)
     even, close = float(min(mix.budget, mix.max_rate)), mix.tolerance * sum(targets)
@@ -95,8 +95,9 @@ def fit_rates(rows: DataFrame, domains: Sequence[str], mix: Mix) -> DataFrame:
     for step in range(mix.steps):
         if _largest_gap(totals, targets) <= close:
             break
-        # Totals are linear in the rates, so those of the look-ahead point need no pass over the rows.
-        # Measured in tokens and in each domain's own share, a step of length 1 never overshoots.
+        # Totals are linear in the rates, so those of the look-ahead point need no pass over the
+        # rows. Measured in tokens and in each domain's own share, a step of length 1 never
+        # overshoots.
         momentum = step / (step + 3)
         ahead = [now + momentum * (now - then) for now, then in zip(totals, before)]
         excess = [(a - t) / max(own, 1.0) for a, t, own in zip(ahead, targets, available)]

@@ -64,7 +64,8 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group of ``near_duplicates``, with all its columns.
 
-    If several rows carry the kept id, the one with the greatest text stays. Rows without an id stay.
+    If several rows carry the kept id, the one with the greatest text stays. Rows without an id
+    stay.
     """
     found = near_duplicates(docs, minhash).where("doc_id IS NOT NULL")
     ids = found.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
@@ -148,7 +149,8 @@ def _links_among_the_rest(
     sizes = _sharing_enough(having_ids(sets, rest), minhash)
     placed = _in_tiles(cut_lineage(rest.join(sizes, "doc_id")), block_shingles)
     tiles = placed.join(sets.select("set_id", "signature", "shingles"), "set_id")
-    return tiles.groupBy("bucket", "left", "right").applyInArrow(link, "doc_id bigint, other bigint")
+    by_tile = tiles.groupBy("bucket", "left", "right")
+    return by_tile.applyInArrow(link, "doc_id bigint, other bigint")
 
 
 def _sharing_enough(sets: DataFrame, minhash: MinHash) -> DataFrame:

@@ -37,7 +37,9 @@ def shared_line_links(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFra
     lines = texts_of(docs).select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     long = lines.where(F.octet_length("line") >= shortest)
     held = cut_lineage(long.select("doc_id", F.xxhash64("line").alias("line")))
-    ends = held.groupBy("line").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last"))
+    ends = held.groupBy("line").agg(
+        F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last")
+    )
     starred = held.join(cut_lineage(ends.where("other_id < last")), "line")
     linked = starred.where("doc_id > other_id").groupBy("doc_id", "other_id")
     return linked.agg(F.count("*").alias("weight"))
@@ -48,10 +50,11 @@ def assign_shards(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there, from 0.
 
-    A size is the text's UTF-8 bytes plus 1; a null text is an empty one. ``links`` holds ``doc_id``,
-    ``other_id`` and a positive ``weight``; links with nulls or unknown ids are ignored. Shards stay
-    within about ``slack`` of the mean size, or within the largest document if that is more. Equal
-    texts share a shard, unless they outweigh that margin: then they are cut where balance needs it.
+    A size is the text's UTF-8 bytes plus 1; a null text is an empty one. ``links`` holds
+    ``doc_id``, ``other_id`` and a positive ``weight``; links with nulls or unknown ids are ignored.
+    Shards stay within about ``slack`` of the mean size, or within the largest document if that is
+    more. Equal texts share a shard, unless they outweigh that margin: then they are cut where
+    balance needs it.
 
     Repeated rows and rows without an id each get a slot. A node that is tied between its own shard
     and another stays, and between two others takes the lower. No documents give no rows.
@@ -96,7 +99,8 @@ class Quotas:
         while True:
             waiting = []
             for lot in lots:
-                left, reached = self.loads[lot.shard] - lot.bytes, self.loads[lot.target] + lot.bytes
+                left = self.loads[lot.shard] - lot.bytes
+                reached = self.loads[lot.target] + lot.bytes
                 if left >= self.least and reached <= self.most:
                     self.loads |= {lot.shard: left, lot.target: reached}
                     granted.append(lot.lot)

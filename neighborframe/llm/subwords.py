@@ -49,5 +49,4 @@ class Encoder:
         except ValueError:
             # The built-in splitter runs out of stack on a million blanks; this one doesn't.
             pieces = regex.findall(SPLIT_PATTERN, text)
-            ids = (token for piece in pieces for token in self._encoding._encode_single_piece(piece))
-            return np.fromiter(ids, np.uint32)
+            return np.concatenate(list(map(self._encoding._encode_single_piece, pieces)))

@@ -40,8 +40,9 @@ def count_tokens(
     sections that tile a text add up to its total; they may also overlap or leave gaps.
 
     A null text is empty. Bounds are clipped to the text, a null one being the text's own, and a
-    section that ends before it starts is empty. A document without sections gets one unnamed row for
-    its whole text. Ids are only passed on, so repeated rows and null ids give rows like any other.
+    section that ends before it starts is empty. A document without sections gets one unnamed row
+    for its whole text. Ids are only passed on, so repeated rows and null ids give rows like any
+    other.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -104,7 +105,11 @@ def _spans(text: str, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The interval join: each section's tokens under ``rule``, and how many cross its bounds."""
     first = np.searchsorted(token_ends, starts, "right")

@@ -53,7 +53,7 @@ def fit_classifier(
 
 
 def score_documents(docs: DataFrame, classifier: ConvolutionalClassifier) -> DataFrame:
-    """Per row: ``doc_id``, ``text_key``, ``lang`` and a ``score`` that depends on the text alone."""
+    """Per row: ``doc_id``, ``text_key``, ``lang`` and a ``score`` of the text alone."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -90,9 +90,10 @@ def calibrate(scores: DataFrame, labels: DataFrame, fewest: int = FEWEST_LABELS)
 def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Fit, score and calibrate: ``score_documents`` plus ``threshold`` and ``rejected``.
 
-    Every row of ``docs`` is returned, also repeated ones and those without an id. A null text scores
-    as an empty one. A null or uncalibrated language has the threshold 0.5, and a score equal to the
-    threshold is rejected. Unless the labels show both kinds of document, nothing is rejected.
+    Every row of ``docs`` is returned, also repeated ones and those without an id. A null text
+    scores as an empty one. A null or uncalibrated language has the threshold 0.5, and a score equal
+    to the threshold is rejected. Unless the labels show both kinds of document, nothing is
+    rejected.
     """
     scores = cut_lineage(score_documents(docs, fit_classifier(docs, labels, sample_rows)))
     judged = scores.join(broadcast_if_small(calibrate(scores, labels)), "lang", "left")

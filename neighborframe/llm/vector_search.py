@@ -36,16 +36,16 @@ def nearest_by_inner_product(
     recall: float = 0.96,
     block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
-    """Each query's ``k`` nearest rows found: ``query_id``, ``id``, ``score``, ``hamming``, ``rank``.
+    """Each query's ``k`` nearest found: ``query_id``, ``id``, ``score``, ``hamming``, ``rank``.
 
     Both inputs hold ``id`` and ``vector``. The rotation is fitted on a sample of ``BLOCK_VALUES``
     components. The radius is the least that reaches ``recall`` for up to ``TRIAL_QUERIES`` queries,
     measured by brute force over all rows. A query that finds too few is repeated with a wider
-    radius, so it gets ``k`` rows, or all there are. The row with its own id is left out, and ties go
-    to the smaller id. ``block_values`` bounds a task's memory and never changes the result.
+    radius, so it gets ``k`` rows, or all there are. The row with its own id is left out, and ties
+    go to the smaller id. ``block_values`` bounds a task's memory and never changes the result.
 
-    Null ids take no part, nor do vectors that are null, zero, hold a null or non-finite component or
-    lack the rows' most frequent width. Of rows that share an id, the greatest vector counts.
+    Null ids take no part, nor do vectors that are null, zero, hold a null or non-finite component
+    or lack the rows' most frequent width. Of rows that share an id, the greatest vector counts.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive and recall above 0 and at most 1")

@@ -42,8 +42,9 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html``; return each ``archive``'s path.
 
-    Of equal payloads of at least ``shortest_revisit`` bytes, the one with the smallest id, then date
-    and URL, is stored and the others revisit it. A file is closed once it has ``archive_bytes``.
+    Of equal payloads of at least ``shortest_revisit`` bytes, the one with the smallest id, then
+    date and URL, is stored and the others revisit it. A file is closed once it has
+    ``archive_bytes``.
 
     A null html is an empty payload, a null URL is about:blank and a missing time is 1970-01-01.
     Control and non-ASCII characters of a URL are percent-encoded. Null ids count as the largest.

@@ -95,7 +95,8 @@ def test_odd_rows_with_most_words_looked_up_by_the_join(spark, vocabulary):
         subwords = subwords_of(encoder, texts[row.doc_id])
         assert row[1:5] == plain_baseline(counts, texts[row.doc_id])
         assert row.n_subwords == len(subwords)
-        assert row.doc_id == 4 or row.score == approx(plain_score(model.subwords, subwords), rel=1e-4)
+        if row.doc_id != 4:
+            assert row.score == approx(plain_score(model.subwords, subwords), rel=1e-4)
 
 
 def test_without_training_or_scored_documents(spark, vocabulary):
@@ -105,7 +106,7 @@ def test_without_training_or_scored_documents(spark, vocabulary):
     assert model.score(documents(spark, [])).isEmpty()
 
 
-def test_the_job_has_the_exact_baseline_and_beats_subword_counts(spark, medium_data_dir, vocabulary):
+def test_the_job_has_the_exact_baseline_and_beats_counts(spark, medium_data_dir, vocabulary):
     texts = dict(tuples(read_table(spark, medium_data_dir, "documents"), "doc_id", "text"))
     train = [text for i, text in texts.items() if zlib.crc32(b"%d" % i) % 7 != 2]
     counts = Counter(token for text in train for token in [*words_of(text), None])

@@ -5,6 +5,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from neighborframe.llm import jobs
 from neighborframe.llm import near_duplicates as module
@@ -63,17 +64,22 @@ def test_a_crowd_keeps_every_link_and_meets_only_its_strays(spark):
     for _ in range(15):
         texts.append(write.edited(texts[-1], 2))
     texts += [f"{text} {write.prose(60)}" for _ in range(30)]
-    rows, tiled, in_tiles = list(enumerate(texts)), [], module._in_tiles
+    rows, tiled = list(enumerate(texts)), []
+    in_tiles, links_to_hubs = module._in_tiles, module._links_to_hubs
 
     def watched(*arguments):
         tiled.append(in_tiles(*arguments))
         return tiled[-1]
 
-    with mock.patch.object(module, "_in_tiles", watched):
+    def crowd_only(*arguments):
+        return links_to_hubs(*arguments).where("doc_id <= 150")
+
+    with mock.patch.multiple(module, _in_tiles=watched, _links_to_hubs=crowd_only):
         found = near_duplicates(documents(spark, rows), block_shingles=20_000)
     assert tuples(found) == brute_force(rows, 5, 80)
-    assert tiled[0].groupBy("bucket", "left", "right").count().agg({"count": "max"}).first()[0] < 120
-    assert tiled[0].where("doc_id > 215").isEmpty()
+    tiles = tiled[0].groupBy("bucket", "left", "right").agg(F.collect_list("doc_id")).collect()
+    # Every tile is small and holds a stray. Documents that only share a passage are in none.
+    assert tiles and all(len(ids) < 120 and 150 < max(ids) <= 215 for *_, ids in tiles)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -87,7 +93,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     path = Writer(3).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((99, n) for n in range(50, 99)), (7, 7), (None, 3), (99, 50)]
     found = connected_components(small_frame(spark, links, "a bigint, b bigint"))
-    assert dict(found.collect()) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(51, 100), 50)
+    expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(51, 100), 50)
+    assert dict(found.collect()) == expected
 
 
 def test_signatures_estimate_similarity():

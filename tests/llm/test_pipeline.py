@@ -36,7 +36,9 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_resumes(spark, tmp_pa
     assert all(table.columns == columns for table in stored)
     *filtered, mixed = (tuples(table, "doc_id", "text", "lang") for table in stored)
     assert filtered == [ordered(clean + copies + leaks), ordered(clean + leaks), ordered(clean)]
-    assert set(clean[:100]) <= set(mixed) < set(clean)
+    # The weights ask for 13,000 of the 14,000 English words and 4,250 of the 9,000 German ones.
+    assert set(mixed) < set(clean)
+    assert 85 < sum(lang == "en" for *_, lang in mixed) < 102
     assert 30 < sum(lang == "de" for *_, lang in mixed) < 65
     assert ordered(row[0] for row in manifest) == ordered(row[0] for row in mixed)
 

@@ -66,7 +66,8 @@ def test_a_group_of_a_third_of_all_rows_is_cut_and_odd_rows_get_slots(spark):
 
 def test_holders_of_a_long_line_form_a_star(spark):
     line, other = "a line that many documents have in common", "b" * 2_000_000
-    rows = [(3, f"{line}\n{other}\nx"), (1, f"x\n{other}\n{line}"), (2, line), (None, line), (4, "x")]
+    rows = [(3, f"{line}\n{other}\nx"), (1, f"x\n{other}\n{line}")]
+    rows += [(2, line), (None, line), (4, "x")]
     assert tuples(shared_line_links(documents(spark, rows))) == [(2, 1, 1), (3, 1, 2)]
 
 

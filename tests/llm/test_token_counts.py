@@ -28,11 +28,13 @@ def plain_count(encoder, text, start, end, rule):
 
 @pytest.mark.parametrize("rule", RULES)
 def test_every_possible_section_equals_brute_force(spark, vocabulary, rule):
-    texts, encoder = ["Information: 😀龘 été\n\n<|endoftext|>", "", "understanding"], Encoder(vocabulary)
+    encoder = Encoder(vocabulary)
+    texts = ["Information: 😀龘 été\n\n<|endoftext|>", "", "understanding"]
     spans = [[(a, b) for a in range(len(t) + 1) for b in range(a, len(t) + 1)] for t in texts]
     rows = [(n, text, [("part", *span) for span in spans[n]]) for n, text in enumerate(texts)]
     counted = count_tokens(documents(spark, rows, SECTIONS), F.col("parts"), vocabulary, rule)
-    assert {(r.doc_id, r.start, r.end): (r.tokens, r.crossing_tokens) for r in counted.collect()} == {
+    found = {(r.doc_id, r.start, r.end): (r.tokens, r.crossing_tokens) for r in counted.collect()}
+    assert found == {
         (n, *span): plain_count(encoder, text, *span, rule)
         for n, text in enumerate(texts)
         for span in spans[n]

@@ -10,14 +10,14 @@ from neighborframe.llm import jobs
 from neighborframe.llm.binary_codes import MultiIndex
 from neighborframe.llm.vector_search import nearest_by_inner_product
 from neighborframe.operators.small import small_frame
-from tests import brute_force
+from tests.brute_force import read_vectors
 from tests.llm.corpus import ordered, tuples
 
 VECTORS = "id bigint, vector array<double>, score string, shard string"
 
 
 def recall(found, ids, vectors, k):
-    """The share of true neighbors among ``(query, rank, id, score)``, whose scores must be right."""
+    """The share of true neighbors among ``(query, rank, id, score)``. Checks the scores."""
     row_of, hits = {i: row for row, i in enumerate(ids)}, []
     for first in range(0, len(found), k):
         (query, *_), ranks, listed, scores = zip(*sorted(found)[first : first + k])
@@ -39,7 +39,7 @@ def test_probing_finds_exactly_the_codes_within_the_radius(radius):
 
 
 def test_the_job_reaches_its_recall(spark, larger_data_dir):
-    ids, vectors = brute_force.read_vectors(larger_data_dir, "embeddings", "vec_id", "embedding", 64)
+    ids, vectors = read_vectors(larger_data_dir, "embeddings", "vec_id", "embedding", 64)
     found = tuples(jobs.embedding_neighbors(spark, larger_data_dir).drop("hamming"))
     assert len(found) == 20 * np.count_nonzero(ids % 20 == 0)
     assert recall(found, ids, vectors, 20) >= 0.9
@@ -50,11 +50,9 @@ def test_unequal_norms_and_any_block_size(spark):
     vectors = random.normal(size=(1200, 12)) * random.lognormal(0, 0.5, (1200, 1))
     vectors[::3] = vectors[0]
     rows = small_frame(spark, enumerate(vectors.tolist()), VECTORS)
-    whole, blocked = (
-        tuples(found, "query_id", "rank", "id", "score")
-        for values in (1 << 20, 3000)
-        for found in [nearest_by_inner_product(rows, rows.where("id < 600"), 5, block_values=values)]
-    )
+    queries = rows.where("id < 600")
+    searches = (nearest_by_inner_product(rows, queries, 5, block_values=n) for n in (1 << 20, 3000))
+    whole, blocked = (tuples(found, "query_id", "rank", "id", "score") for found in searches)
     assert whole == blocked and len(whole) == 3000
     assert recall(whole, range(1200), vectors, 5) >= 0.9
 

@@ -53,8 +53,8 @@ def test_payloads_come_back_whole_and_records_can_be_read_at_their_offsets(spark
 
 
 def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path):
-    pages = [(5, "u", "same"), (-3, "v", "same"), (None, "u", "same"), (7, None, None), (8, "u", "")]
-    pages += [(9, "w", "twice")] * 2
+    pages = [(5, "u", "same"), (-3, "v", "same"), (None, "u", "same")]
+    pages += [(7, None, None), (8, "u", ""), (9, "w", "twice"), (9, "w", "twice")]
     small_frame(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     originals = [-3, None, -3, None, 7, None, None]
     found = jobs.archived_captures(spark, str(tmp_path)).collect()
@@ -86,7 +86,8 @@ def test_histories_equal_a_sort_even_if_one_url_has_a_third_of_all_captures(spar
     for position, (key, _, page_id) in enumerate([("", None, None)] * 2 + keys):
         seen[key] += 1
         expected.append((position, key, seen[key], page_id))
-    assert tuples(index, "index_position", "url_key", "capture_number", "page_id") == ordered(expected)
+    found = tuples(index, "index_position", "url_key", "capture_number", "page_id")
+    assert found == ordered(expected)
 
 
 def test_url_keys(spark):

@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 
 from neighborframe.llm.words import Words, chunks
 
-TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x00\xa0.😀", max_size=45), min_size=1, max_size=5)
+TEXT = st.none() | st.text("aAbÉé \t\n\x0b\x00\xa0.😀", max_size=45)
 
 
 @settings(deadline=None)
-@given(TEXTS, st.integers(1, 4))
+@given(st.lists(TEXT, min_size=1, max_size=5), st.integers(1, 4))
 def test_equal_runs_of_words_and_no_others_hash_alike(texts, n):
     split = [(text or "").encode().lower().split() for text in texts]
     runs = [[tuple(w[i : i + n]) for i in range(max(len(w) - n + 1, bool(w)))] for w in split]
