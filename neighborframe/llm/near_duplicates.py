@@ -143,7 +143,7 @@ def _links_among_the_rest(
         links = [{"doc_id": a, "other": b} for a, b in minhash.spanning_links(left_first)]
         return pa.Table.from_pylist(links, pa.schema({"doc_id": pa.int64(), "other": pa.int64()}))
 
-    rest = _with_components(members.where("doc_id > hub").drop("hub"), stars)
+    rest = _with_components(members.where("doc_id > hub").drop("hub").distinct(), stars)
     spread = rest.groupBy("bucket").agg(F.expr("min(component_id) < max(component_id) AS mixed"))
     rest = cut_lineage(look_up(rest, spread.where("mixed").select("bucket"), ["bucket"]))
     sizes = _sharing_enough(having_ids(sets, rest), minhash)
