@@ -50,6 +50,11 @@ def farthest_distance() -> Column:
     return F.expr("try_element_at(neighbors, -1).distance")
 
 
+def kth_distance(k: int | str) -> Column:
+    """The distance of the ``k``-th nearest; infinite if fewer are known."""
+    return F.expr(f"coalesce(get(neighbors, {k} - 1).distance, double('inf'))")
+
+
 def exact_matches() -> Column:
     """The number of neighbors at distance 0."""
     return F.expr("size(filter(neighbors, n -> n.distance = 0))")
@@ -87,7 +92,7 @@ def vote(classes: str) -> Column:
     )
 
 
-def merge_neighbors(first: str, second: str, k: int) -> Column:
+def merge_neighbors(first: str, second: str, k: int | str) -> Column:
     """The ``k`` nearest of two lists from disjoint train rows; if one is null, the other."""
     merged = f"slice(sort_array(concat({first}, {second})), 1, {k})"
     return F.expr(f"coalesce({merged}, {first}, {second})")

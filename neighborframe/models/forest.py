@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from neighborframe.operators.labeling import across_cores, shape_of
+from neighborframe.operators.labeling import in_fixed_order, shape_of
 from neighborframe.sources.folders import Folder
 
 
@@ -29,9 +29,7 @@ class ForestModel:
             featureSubsetStrategy="0.5",
             seed=seed,
         )
-        # Rows are drawn in the order that they are read, which a shuffle would leave to chance.
-        ordered = across_cores(train, shape_of(train)).sortWithinPartitions("id")
-        return cls(learner.fit(_with_vector(ordered)))
+        return cls(learner.fit(_with_vector(in_fixed_order(train, shape_of(train)))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``prediction``."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from neighborframe.functions.vectors import per_feature
 from neighborframe.models.neighbor import NeighborModel
 from neighborframe.operators.batches import matrix
-from neighborframe.operators.labeling import across_cores
+from neighborframe.operators.labeling import in_fixed_order
 from neighborframe.operators.scaling import Ranges, fit_ranges
 from neighborframe.operators.search.block import Block
 from neighborframe.operators.small import small_frame
@@ -33,7 +33,7 @@ def fit_prototypes(
     Centers move until another move would gain less than the share ``tolerance`` of the cost.
     """
     ranges = fit_ranges(rows, width)
-    ordered = across_cores(rows, ranges.shape).sortWithinPartitions("id")
+    ordered = in_fixed_order(rows, ranges.shape)
     scaled = cut_lineage(ranges.scaler.apply(ordered.select("features", "label")))
     centers = np.zeros((1, width))
     if any(ranges.scaler.divisors):

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from neighborframe.functions.vectors import keep_features
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.ordering import Rank, values_at, with_position
 from neighborframe.operators.scaling import Ranges, fit_ranges
-from neighborframe.operators.search import NeighborIndex
+from neighborframe.operators.search import NeighborIndex, Parts
 
 TRAIN_FRACTION = 0.9
 
@@ -68,6 +69,12 @@ def stretch_number(cuts: Sequence[Cut]) -> Column:
     return F.expr(" + ".join(["0", *passed]))
 
 
+def parts_between(cuts: Sequence[Cut], size: int) -> Parts:
+    """The stretches into which ascending cuts divide a table of ``size`` rows."""
+    ends = [0, *(cut.rows for cut in cuts), size]
+    return Parts(stretch_number(cuts), [end - start for start, end in pairwise(ends)])
+
+
 def fold_starts(size: int, folds: int) -> list[int]:
     """Each fold's first position, then the end. Position p is in fold ``folds * p div size``."""
     return [-(-fold * size // folds) for fold in range(folds + 1)]

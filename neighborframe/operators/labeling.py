@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neighborframe.functions.vectors import all_finite, pick_features, sql_array, vector_of
+from neighborframe.functions.vectors import all_finite, vector_of
 
 _FULL_PARTITION_BYTES = 128 << 20
 _ROWS_WORTH_A_TASK = 4_000
+_FEWEST_FIXED_PARTITIONS = 4
 
 
 class Shape(NamedTuple):
@@ -35,6 +36,12 @@ def across_cores(vectors: DataFrame, shape: Shape) -> DataFrame:
     return vectors.repartition(min(cores, shape.rows // _ROWS_WORTH_A_TASK + 1), "id")
 
 
+def in_fixed_order(vectors: DataFrame, shape: Shape) -> DataFrame:
+    """Partitions and order that follow from the rows alone, so that seeded draws repeat."""
+    partitions = shape.rows * shape.width * 8 // _FULL_PARTITION_BYTES + _FEWEST_FIXED_PARTITIONS
+    return vectors.repartition(partitions, "id").sortWithinPartitions("id")
+
+
 def fingerprint(df: DataFrame) -> str:
     """A short text that changes with the table's content, but not with its order or layout."""
     rows, digest = df.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(20)))").first()
@@ -65,13 +72,3 @@ def labeled(
         F.expr(f"double(`{label}`) AS label"),
         *keep,
     )
-
-
-def project_subsets(vectors: DataFrame, subsets: Sequence[Sequence[int]]) -> DataFrame:
-    """Repeat each row per list of feature positions, numbered from 0 in the column ``subset``."""
-    listed = sql_array(sql_array(map(str, subset)) for subset in subsets)
-    return (
-        vectors.selectExpr("*", f"posexplode({listed}) AS (subset, _positions)")
-        .withColumn("features", pick_features("_positions", max(map(len, subsets))))
-        .drop("_positions")
-    )

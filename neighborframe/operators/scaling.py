@@ -6,7 +6,7 @@ those numbers as literals, so scaled tables need no join and no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.functions.vectors import (
     MOST_UNROLLED_TERMS,
+    keep_features,
     per_feature,
     sql_array,
     sql_double,
@@ -52,11 +53,6 @@ class Scaler:
         """Replace ``features`` by their scaled values."""
         return df.withColumn("features", self.scaled(positions))
 
-    def only(self, positions: Collection[int]) -> Scaler:
-        """This scaler with all other features mapped to 0, where they add to no distance."""
-        divisors = [divisor if i in positions else 0.0 for i, divisor in enumerate(self.divisors)]
-        return Scaler(self.offsets, divisors)
-
     def _term(self, i: int) -> str:
         if self.divisors[i] == 0:
             return "0D"

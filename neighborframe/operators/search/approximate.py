@@ -1,47 +1,134 @@
-"""Approximate search with a measured recall.
+"""Approximate search: k-means lists, several probes per query and a measured recall.
 
-An exact search visits every region that could hold a neighbor, and most of them hold none. Covering
-only a share of that radius, the *effort*, skips most regions and misses few neighbors. How few
-depends on the data, so it is measured instead of assumed.
+A query's candidates are the rows of the lists that it probes, and they are ranked by true distance.
+Lists and probes follow from the rows alone, so the result is the same whether the lists are
+broadcast or joined by their number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField
+
+from neighborframe.operators import batches
+from neighborframe.operators.batches import append_by_group, matrix, single_batch
+from neighborframe.operators.labeling import Shape, shape_of
+from neighborframe.operators.search.cells import Cells, cell_rows, first_copies
+from neighborframe.operators.search.index import NeighborIndex, search_cells
+from neighborframe.operators.search.lists import Lists
+from neighborframe.operators.search.probes import Nearest
+from neighborframe.operators.search.shortlist import nearest_for_few
+from neighborframe.operators.search.views import View
+from neighborframe.operators.small import settled
+from neighborframe.sources.shared import cut_lineage
 
-from neighborframe.functions.neighbors import farthest_distance, has_neighbors
-from neighborframe.operators.search.index import NeighborIndex
+LIST = "_region"
+MOST_LISTS = 4096
+TRIAL_QUERIES = 300
 
-EFFORTS = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0)
-_TRIAL_QUERIES = 300
-_FEWEST_TRIALS = 100
+_SAMPLES_PER_LIST = 48
+_SAMPLES_PER_NEIGHBOR = 2
 _STANDARD_ERRORS = 3
 
 
-def calibrate_effort(index: NeighborIndex, queries: DataFrame, k: int, recall: float) -> float:
-    """The lowest effort that safely finds a share ``recall`` of the true ``k`` nearest.
+class ListIndex(NeighborIndex):
+    """A ``NeighborIndex`` that searches only the lists that a query probes.
+
+    Rows that were stored by ``in_lists`` are used as they are, and only the probed lists are read.
+    """
+
+    def __init__(self, train: DataFrame, lists: Lists, shape: Shape | None = None):
+        super().__init__(train, shape=shape)
+        self._lists, self._stored = lists, train if LIST in train.columns else None
+
+    def _search_broadcast(self, queries: DataFrame, probe: Nearest) -> DataFrame:
+        return super()._search_broadcast(queries, replace(probe, lists=self._lists))
+
+    def _search_cells(self, queries: DataFrame, probe: Nearest) -> DataFrame:
+        placed = self._stored or cut_lineage(in_lists(self._train, self._lists, probe.k))
+        list_rows = self.shape.rows // len(self._lists.centers)
+        per_list = list_rows // cell_rows(placed.sparkSession) + 1
+        cells = _ListCells(placed, _ListMap(self._lists), (), self.shape, per_list)
+        return search_cells(cells, queries, probe)
+
+
+def fit_lists(train: DataFrame, k: int, probes: int = 1, shape: Shape | None = None) -> Lists:
+    """Lists around the centers of a sample that a hash of the ids picks.
+
+    Their number grows with the root of the rows, which balances finding lists against scanning
+    them, and with the root of the width, since wider vectors have to probe more lists.
+    """
+    shape = shape or shape_of(train)
+    count = min(math.isqrt(shape.rows * shape.width // 32) + 1, MOST_LISTS)
+    sample = single_batch(_by_hash(train, count * _SAMPLES_PER_LIST).toArrow())
+    points = matrix(sample) if sample.num_rows else np.zeros((1, shape.width))
+    return Lists.around(points, count, k * _SAMPLES_PER_NEIGHBOR, probes)
+
+
+def calibrated_lists(
+    train: DataFrame, queries: DataFrame, k: int, recall: float, shape: Shape | None = None
+) -> Lists:
+    """``fit_lists`` with the fewest probes that safely find a share ``recall`` of neighbors.
 
-    Every effort, the exact one included, is tried on a few queries picked by a hash of their
-    ``id``. The mean recall has to clear the target by three standard errors. With too few
-    queries to tell, the search stays exact.
+    The true neighbors of up to ``TRIAL_QUERIES`` distinct queries are searched for exactly. Their
+    mean recall has to clear the target by three standard errors, so few trials mean more probes.
     """
-    if recall >= 1:
-        return 1.0
-    picked = queries.select("id", "features", *index.by).orderBy(F.xxhash64("id"), "id")
-    efforts = F.explode(F.lit(list(EFFORTS)))
-    trials = picked.limit(_TRIAL_QUERIES).distinct().withColumn("effort", efforts)
-    true_reach = F.min(farthest_distance()).over(Window.partitionBy("id", *index.by))
-    safe_recall = f"avg(hits) - {_STANDARD_ERRORS} * stddev_pop(hits) / sqrt(count(*))"
-    measured = (
-        index.nearest(trials, k, effort=F.col("effort"))
-        .where(has_neighbors())
-        .withColumn("true_reach", true_reach)
-        .selectExpr(
-            "effort",
-            "size(filter(neighbors, n -> n.distance <= true_reach)) / size(neighbors) AS hits",
-        )
-        .groupBy("effort")
-        .agg(F.expr(f"count(*) >= {_FEWEST_TRIALS} AND {safe_recall} >= {recall} AS suffices"))
+    lists = fit_lists(train, k, shape=shape)
+    trials = settled(_by_hash(queries.dropDuplicates(["id"]), TRIAL_QUERIES))
+    truth = nearest_for_few(trials, train, k, shape).selectExpr(
+        "id AS trial", "features AS asked", "explode(neighbors.id) AS id"
     )
-    return min((row.effort for row in measured.collect() if row.suffices), default=1.0)
+    pairs = single_batch(train.select("id", "features").join(F.broadcast(truth), "id").toArrow())
+    if not pairs.num_rows:
+        return replace(lists, probes=len(lists.centers))
+    _, first, trial = np.unique(pairs["trial"], return_index=True, return_inverse=True)
+    rank_of = np.argsort(np.concatenate(list(lists.ranked(matrix(pairs, "asked")[first]))), axis=1)
+    hits = np.zeros(rank_of.shape)
+    np.add.at(hits, (trial, rank_of[trial, lists.leaf_of(matrix(pairs))]), 1)
+    recalls = hits.cumsum(axis=1) / hits.sum(axis=1, keepdims=True)
+    safe = recalls.mean(axis=0) - _STANDARD_ERRORS * recalls.std(axis=0) / math.sqrt(len(recalls))
+    return replace(lists, probes=int(np.argmax(safe >= recall)) + 1)
+
+
+def in_lists(train: DataFrame, lists: Lists, k: int) -> DataFrame:
+    """The rows that a search for ``k`` neighbors can return, each with the number of its list."""
+    return _ListMap(lists).locate(first_copies(train, (), lists.centers.shape[1], k))
+
+
+class _ListMap:
+    """Routes rows and queries as a ``RegionMap`` does, with lists as its regions."""
+
+    def __init__(self, lists: Lists):
+        self._lists = lists
+
+    def locate(self, vectors: DataFrame, views: Sequence[View] = ()) -> DataFrame:
+        def home(batch: pa.RecordBatch) -> pa.Array:
+            return pa.array(self._lists.leaf_of(matrix(batch)))
+
+        return append_by_group(vectors, (), StructField(LIST, LongType()), lambda _: home)
+
+    def within_reach(self, vectors: DataFrame, metric: str, views: Sequence[View]) -> DataFrame:
+        def probed(batch: pa.RecordBatch) -> pa.Array:
+            rows, numbers = self._lists.probed(matrix(batch))
+            return batches.lists(numbers, rows, batch.num_rows)
+
+        field = StructField("_regions", ArrayType(LongType()))
+        return append_by_group(vectors, (), field, lambda _: probed)
+
+
+class _ListCells(Cells):
+    def _rows_for(self, visits: DataFrame) -> DataFrame:
+        """Only the visited lists, at most ``MOST_LISTS``. The scan skips the rest."""
+        visited = visits.selectExpr(f"_cell div {self.per_region}").distinct().collect()
+        return self.placed.where(f"{LIST} IN ({', '.join(str(n) for (n,) in [(-1,), *visited])})")
+
+
+def _by_hash(vectors: DataFrame, rows: int) -> DataFrame:
+    return vectors.select("id", "features").orderBy(F.xxhash64("id"), "id").limit(rows)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from neighborframe.operators.search.lists import Lists
 from neighborframe.operators.search.tree import SplitTree
 
 METRICS = ("euclidean", "manhattan", "chebyshev")
@@ -63,13 +64,12 @@ class Block:
         queries: np.ndarray,
         k: int,
         bound: np.ndarray | float = np.inf,
-        effort: np.ndarray | float = 1.0,
         eligible: np.ndarray | None = None,
     ) -> Pairs:
         """Each query's ``k`` nearest rows within ``bound``, by query, distance and row.
 
-        A query's own leaf gives a first k-th distance, and leaves beyond ``effort`` times that
-        distance are skipped; 1 is exact. ``eligible`` restricts a query to that many leading rows.
+        A query's own leaf gives a first k-th distance, and leaves beyond that distance are skipped.
+        ``eligible`` restricts a query to that many leading rows.
         """
         bound = np.full(len(queries), bound)
         found = [Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -82,6 +82,8 @@ class Block:
         def scan(visits: Iterator[tuple[int, np.ndarray]]) -> None:
             unmerged = 0
             for node, asking in visits:
+                if node not in self.leaves:
+                    continue
                 for query, row in self.leaves[node].candidates(queries, asking, bound, k, eligible):
                     gap = self._distances(queries, query, row)
                     close = ~(gap > bound[query])
@@ -95,8 +97,7 @@ class Block:
 
         home = self.tree.leaf_of(queries)
         scan((node, np.flatnonzero(home == node)) for node in np.unique(home))
-        nearby = self.tree.leaves_near(queries, bound * effort, self.metric)
-        scan((node, asking[home[asking] != node]) for node, asking in nearby)
+        scan((node, asking[home[asking] != node]) for node, asking in self._visits(queries, bound))
         return found[0]
 
     def sum_within(self, queries: np.ndarray, radius: float, values: np.ndarray) -> np.ndarray:
@@ -113,10 +114,24 @@ class Block:
                 sums[part] += inside @ leaf_values
         return sums
 
+    def _visits(self, queries: np.ndarray, bound: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        return self.tree.leaves_near(queries, bound, self.metric)
+
     def _distances(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         return distance(queries.take(query, axis=0), self.points.take(row, axis=0), self.metric)
 
 
+class ListBlock(Block):
+    """A block whose leaves are k-means lists, of which a query scans just those that it probes."""
+
+    def __init__(self, points: np.ndarray, lists: Lists, metric: str = "euclidean"):
+        self.points, self.metric, self.tree = points, metric, lists
+        self.leaves = {n: _Leaf(points, rows, metric) for n, rows in lists.members(points).items()}
+
+    def _visits(self, queries: np.ndarray, bound: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        return self.tree.visits(queries)
+
+
 class _Leaf:
     """Nearby train rows in single precision, measured from one of them to keep errors small."""
 

@@ -30,30 +30,25 @@ class BroadcastRows:
         self._keys = list(keys)
         self._groups = train.sparkSession.sparkContext.broadcast(groups)
 
-    def search(
-        self, queries: DataFrame, probe: Probe, subsets: Sequence[Sequence[int]] | None = None
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, probe: Probe) -> DataFrame:
         """Add the probe's column to ``queries``, in the partitions that they come in."""
-        groups, key_count = self._groups, len(self._keys)
+        groups = self._groups
 
         def worker_for(key: tuple) -> Worker:
-            train = groups.value.get(key[:key_count])
-            if train is None:
-                return probe.without_train
-            return probe.prepare(train, subsets[key[-1]] if subsets else None)
+            train = groups.value.get(key)
+            return probe.without_train if train is None else probe.prepare(train)
 
-        keys = [*self._keys, "subset"] if subsets else self._keys
-        return append_by_group(queries, keys, probe.field, worker_for, probe.step)
+        return append_by_group(queries, self._keys, probe.field, worker_for, probe.step)
 
 
-def spread(queries: DataFrame, subsets: int = 0) -> DataFrame:
+def spread(queries: DataFrame, views: int = 0) -> DataFrame:
     """Give every core an equal share of the queries: they cost far more than their bytes suggest.
 
-    With feature subsets, a core gets few of them, because it arranges the train rows for each.
-    That presumes subsets with similar numbers of queries.
+    With several views, a core gets few of them, because it arranges the train rows for each.
+    That presumes views with similar numbers of queries.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    if not subsets:
+    if not views:
         return queries.repartition(cores)
-    place = f"subset * {cores} + pmod(xxhash64(features), {cores})"
-    return queries.repartitionById(cores, F.expr(f"int(({place}) div {subsets})"))
+    place = f"view * {cores} + pmod(xxhash64(features), {cores})"
+    return queries.repartitionById(cores, F.expr(f"int(({place}) div {views})"))

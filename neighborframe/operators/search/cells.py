@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,7 @@ from neighborframe.operators.keyed import first_per_key
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.search.probes import Probe
 from neighborframe.operators.search.regions import WHOLE_GROUP, RegionMap, smallest_region
+from neighborframe.operators.search.views import PART, View
 from neighborframe.sources.shared import cut_lineage
 
 CELL_ROWS_SETTING = "spark.neighborframe.cellRows"
@@ -33,36 +35,64 @@ LISTED_CELLS = 500_000
 _MOST_TASKS = 500_000
 
 
+def cell_rows(spark: SparkSession) -> int:
+    """The configured number of train rows per cell."""
+    return int(spark.conf.get(CELL_ROWS_SETTING, str(_CELL_ROWS)))
+
+
+def first_copies(train: DataFrame, keys: Sequence[str], width: int, copies: int) -> DataFrame:
+    """Of equal vectors in one group and part, the ``copies`` with the lowest ids."""
+    # Spark sorts by a leading hash and plain numbers much faster than by an array.
+    values = (F.get("features", i) for i in range(width))
+    vector = [F.xxhash64("features"), *keys, *({PART} & {*train.columns}), *values]
+    return first_per_key(train, vector, "id", copies)
+
+
+@dataclass(frozen=True)
 class Cells:
-    """Train rows with an ``id``, stored in cells separately for each combination of ``keys``.
+    """Train rows ``placed`` in the regions of a ``map``, each of ``per_region`` cells."""
+
+    placed: DataFrame
+    map: RegionMap
+    keys: Sequence[str]
+    shape: Shape
+    per_region: int
+    growth: float = 1.0
 
-    No cut can part equal vectors. Where they overfill a region, only the ``copies`` with the lowest
-    ids stay, which must be as many as any search can return.
-    """
+    @classmethod
+    def cut(cls, train: DataFrame, keys: Sequence[str], shape: Shape, copies: int) -> Cells:
+        """Store rows with an ``id`` in cells, separately for each combination of ``keys``.
 
-    def __init__(self, train: DataFrame, keys: Sequence[str], shape: Shape, copies: int):
-        self._spark, self._keys, self._shape = train.sparkSession, list(keys), shape
-        configured = int(self._spark.conf.get(CELL_ROWS_SETTING, str(_CELL_ROWS)))
+        No cut can part equal vectors. Where they overfill a region, only the ``copies`` with the
+        lowest ids stay, which must be as many as any search can return.
+        """
+        configured = cell_rows(train.sparkSession)
         region_rows = max(configured, smallest_region(shape))
-        self._per_region = math.ceil(region_rows / (configured * MOST_GROWTH))
-        self._cell_rows = region_rows // self._per_region
-        self._map = RegionMap(train, keys, shape.rows, region_rows)
-        placed = cut_lineage(self._map.locate(train))
-        summary = self._summarize(placed, most_rows=2 * region_rows)
-        self._map.enclose(summary)
-        overfull = summary.filter(summary["overfull"])["_place"]
-        self._rows = self._into_cells(self._thin(placed, overfull, copies), "features, id")
-
-    def admit(self, queries: DataFrame) -> DataFrame:
+        per_region = math.ceil(region_rows / (configured * MOST_GROWTH))
+        regions = RegionMap(train, keys, shape.rows, region_rows)
+        placed = cut_lineage(regions.locate(train))
+        summary = _summarize(placed, keys, shape.width, most_rows=2 * region_rows)
+        regions.enclose(summary)
+        if len(overfull := summary.filter(summary["overfull"]).select(["_place"])):
+            places = F.broadcast(train.sparkSession.createDataFrame(pa.table(overfull)))
+            marked = placed.select("*", _place(keys, "_region"))
+            crowded, others = (marked.join(places, "_place", how) for how in ("semi", "anti"))
+            thinned = first_copies(crowded, keys, shape.width, copies)
+            placed = cut_lineage(others.union(thinned).drop("_place"))
+        return cls(placed, regions, keys, shape, per_region, region_rows / per_region / configured)
+
+    def admit(self, queries: DataFrame, views: Sequence[View] = ()) -> DataFrame:
         """Store ``queries`` with a unique ``_query`` number and a ``_cell`` of their own region."""
-        located = self._into_cells(self._map.locate(queries), "features")
+        located = self._into_cells(self.map.locate(queries, views), "features")
         return cut_lineage(located.withColumn("_query", F.monotonically_increasing_id()))
 
-    def with_cells_in_reach(self, queries: DataFrame, metric: str) -> DataFrame:
+    def with_cells_in_reach(
+        self, queries: DataFrame, metric: str, views: Sequence[View] = ()
+    ) -> DataFrame:
         """Add ``_cells``: all that may hold a row within the query's ``_reach``."""
-        size = self._per_region
+        size = self.per_region
         cells = f"flatten(transform(_regions, r -> sequence(r * {size}, (r + 1) * {size} - 1)))"
-        reached = self._map.within_reach(queries, metric)
+        reached = self.map.within_reach(queries, metric, views)
         return reached.selectExpr("* EXCEPT (_regions)", f"{cells} AS _cells")
 
     def search(self, visits: DataFrame, probe: Probe, keep: Sequence[str]) -> DataFrame:
@@ -81,22 +111,33 @@ class Cells:
             found = append_column(single_batch(asking), probe.field.name, worker, probe.step)
             return pa.Table.from_batches(found).select(schema.names).cast(arrow_schema)
 
-        tile = [*self._keys, "_cell", "_shard", "_task"]
+        tile = [*self.keys, "_cell", "_shard", "_task"]
         return visits.groupBy(*tile).cogroup(train.groupBy(*tile)).applyInArrow(search_cell, schema)
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.placed.sparkSession
+
+    @property
+    def _cell_rows(self) -> int:
+        return int(self.growth * cell_rows(self._spark))
+
+    def _rows_for(self, visits: DataFrame) -> DataFrame:
+        return self.placed
+
     def _distribute(self, visits: DataFrame, most_visits: int) -> tuple[DataFrame, DataFrame]:
         """Shuffle visits and train rows so that all tasks get about the same work.
 
         The visits of a busy cell are split into shards, each with its own copy of the cell's rows.
         Shards are then dealt out to the tasks in turn, those of the busiest cells first.
         """
-        counted = visits.groupBy(self._place("_cell")).count()
+        counted = visits.groupBy(_place(self.keys, "_cell")).count()
         load = counted.orderBy(F.desc("count")).limit(LISTED_CELLS).toArrow()
         counts = load["count"].to_numpy()
         total, slots = int(counts.sum()), 2 * self._spark.sparkContext.defaultParallelism
         per_shard = min(most_visits, max(total // slots, most_visits // 10 + 1))
         shards = -(-counts // per_shard)
-        full_tasks = total // per_shard + self._shape.rows // self._cell_rows
+        full_tasks = total // per_shard + self.shape.rows // self._cell_rows
         tasks = max(min(full_tasks, _MOST_TASKS), slots)
         listed = {"_place": load["_place"], "_shards": shards, "_turn": shards.cumsum() - shards}
         deal = F.broadcast(self._spark.createDataFrame(pa.table(listed)))
@@ -106,7 +147,7 @@ class Cells:
 
         def dealt(side: DataFrame, shard: str) -> DataFrame:
             return (
-                side.select("*", self._place("_cell"))
+                side.select("*", _place(self.keys, "_cell"))
                 .join(deal, "_place", how)
                 .selectExpr("*", f"{shard} AS _shard")
                 .selectExpr("*", f"int(pmod(coalesce(_turn, _place) + _shard, {tasks})) AS _task")
@@ -114,40 +155,34 @@ class Cells:
                 .repartitionById(tasks, "_task")
             )
 
+        rows = self._into_cells(self._rows_for(visits), "features, id")
         return (
             dealt(visits, f"pmod(xxhash64(_query), coalesce(_shards, {unlisted}))"),
-            dealt(self._rows, f"explode(sequence(0, coalesce(_shards, {unlisted}) - 1))"),
+            dealt(rows, f"explode(sequence(0, coalesce(_shards, {unlisted}) - 1))"),
         )
 
-    def _summarize(self, placed: DataFrame, most_rows: int) -> pa.RecordBatch:
-        """The bounding box of each region that was cut or is ``overfull``."""
-        return single_batch(
-            placed.groupBy(*self._keys, "_region")
-            .agg(
-                self._place("_region"),
-                F.array_compact(per_feature("min", self._shape.width)).alias("low"),
-                F.array_compact(per_feature("max", self._shape.width)).alias("high"),
-                F.expr(f"count(*) > {most_rows} AS overfull"),
-            )
-            .where(f"_region != {WHOLE_GROUP} OR overfull")
-            .toArrow()
-        )
-
-    def _thin(self, placed: DataFrame, overfull: pa.Array, copies: int) -> DataFrame:
-        if not len(overfull):
-            return placed
-        places = F.broadcast(self._spark.createDataFrame(pa.table({"_place": overfull})))
-        marked = placed.select("*", self._place("_region"))
-        # Spark sorts by a leading hash and plain numbers much faster than by an array.
-        values = (F.get("features", i) for i in range(self._shape.width))
-        vector = [F.xxhash64("features"), *self._keys, *values]
-        thinned = first_per_key(marked.join(places, "_place", "left_semi"), vector, "id", copies)
-        return cut_lineage(marked.join(places, "_place", "left_anti").union(thinned).drop("_place"))
-
     def _into_cells(self, located: DataFrame, scatter_by: str) -> DataFrame:
-        cell = f"_region * {self._per_region} + pmod(xxhash64({scatter_by}), {self._per_region})"
+        cell = f"_region * {self.per_region} + pmod(xxhash64({scatter_by}), {self.per_region})"
         return located.selectExpr("* EXCEPT (_region)", f"{cell} AS _cell")
 
-    def _place(self, column: str) -> Column:
-        """One number to look a cell or region up by. A collision costs time, not correctness."""
-        return F.xxhash64(*self._keys, column).alias("_place")
+
+def _summarize(
+    placed: DataFrame, keys: Sequence[str], width: int, most_rows: int
+) -> pa.RecordBatch:
+    """The bounding box of each region that was cut or is ``overfull``."""
+    return single_batch(
+        placed.groupBy(*keys, "_region")
+        .agg(
+            _place(keys, "_region"),
+            F.array_compact(per_feature("min", width)).alias("low"),
+            F.array_compact(per_feature("max", width)).alias("high"),
+            F.expr(f"count(*) > {most_rows} AS overfull"),
+        )
+        .where(f"_region != {WHOLE_GROUP} OR overfull")
+        .toArrow()
+    )
+
+
+def _place(keys: Sequence[str], column: str) -> Column:
+    """One number to look a cell or region up by. A collision costs time, not correctness."""
+    return F.xxhash64(*keys, column).alias("_place")

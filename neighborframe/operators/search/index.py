@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neighborframe.functions.neighbors import has_neighbors, merge_neighbors
+from neighborframe.functions.neighbors import has_neighbors, kth_distance, merge_neighbors
+from neighborframe.functions.vectors import sql_array
 from neighborframe.operators.keyed import first_per_key
-from neighborframe.operators.labeling import Shape, across_cores, project_subsets, shape_of
+from neighborframe.operators.labeling import Shape, across_cores, shape_of
 from neighborframe.operators.search.block import METRICS
 from neighborframe.operators.search.broadcast import BroadcastRows, fits_broadcast, spread
-from neighborframe.operators.search.cells import Cells
-from neighborframe.operators.search.probes import BELOW, BOUND, EFFORT, Nearest
+from neighborframe.operators.search.cells import Cells, first_copies
+from neighborframe.operators.search.probes import BELOW, BOUND, Nearest
+from neighborframe.operators.search.views import PART, Parts, View, in_every_view, shared_bases
 from neighborframe.sources.shared import cut_lineage
 
-Subsets = Sequence[Sequence[int]]
-
 
 class NeighborIndex:
     """Labeled train vectors, prepared for any number of searches.
@@ -29,20 +30,29 @@ class NeighborIndex:
         train: ``id``, ``features``, ``label`` and the ``by`` columns.
         by: Columns that split both sides into independent searches; null is a key like any other.
         shape: The size of ``train``, or an upper bound, if the caller has counted it already.
+        parts: A division of ``train``, for views that use only some of its rows.
     """
 
-    def __init__(self, train: DataFrame, by: Sequence[str] = (), shape: Shape | None = None):
+    def __init__(
+        self,
+        train: DataFrame,
+        by: Sequence[str] = (),
+        shape: Shape | None = None,
+        parts: Parts | None = None,
+    ):
         self.by = list(by)
-        self._train = train.selectExpr(
+        self._train = train.select(
             *by,
-            "bigint(id) AS id",
-            "cast(features AS array<double>) AS features",
-            "double(label) AS label",
+            F.expr("bigint(id) AS id"),
+            F.expr("cast(features AS array<double>) AS features"),
+            F.expr("double(label) AS label"),
+            *([parts.number.alias(PART)] if parts else []),
         )
         self.shape = shape or shape_of(self._train)
+        self._part_sizes = parts.sizes if parts else [self.shape.rows]
         small = fits_broadcast(train.sparkSession, self.shape, by)
         self._broadcast = BroadcastRows(self._train, by) if small else None
-        self._cells: dict[tuple, Cells] = {}
+        self._cells: dict[str, Cells] = {}
 
     def nearest(
         self,
@@ -50,9 +60,8 @@ class NeighborIndex:
         k: int,
         *,
         metric: str = "euclidean",
-        subsets: Subsets | None = None,
+        views: Sequence[View] = (),
         below: Column | None = None,
-        effort: Column | float = 1.0,
         rebalance: bool = True,
     ) -> DataFrame:
         """Add ``neighbors``, the ``(distance, id, label)`` of each query's ``k`` nearest rows.
@@ -63,73 +72,87 @@ class NeighborIndex:
         Args:
             queries: ``features``, the ``by`` columns, and any others, which are kept.
             metric: One of ``METRICS``.
-            subsets: Lists of feature positions. Each query then names one in its ``subset`` column
-                and holds just those features, as ``project_subsets`` leaves it.
+            views: Variants of the model. Each query then numbers one in its ``view`` column and
+                holds its features as ``seen_through`` leaves them.
             below: Per query, an id that its neighbors must stay below.
-            effort: The share of the exact search radius to cover; see ``calibrate_effort``.
             rebalance: Pass False to save a shuffle if the queries are spread evenly already.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, got {k}")
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
-        probe = Nearest(min(k, max(self.shape.rows, 1)), metric)
+        probe = Nearest(min(k, max(self.shape.rows, 1)), metric, tuple(views))
         train_types = dict(self._train.dtypes)
         columns = {name: F.col(name).cast(train_types[name]) for name in (*self.by, "features")}
-        columns[EFFORT] = F.lit(effort).cast("double")
         if below is not None:
             columns[BELOW] = below
         asked = queries.withColumns(columns)
         if self._broadcast is None:
-            found = self._search_cells(asked, probe, subsets)
+            found = self._search_cells(asked, probe)
         else:
-            asked = spread(asked, len(subsets or ())) if rebalance else asked
-            found = self._broadcast.search(asked, probe, subsets)
+            found = self._search_broadcast(spread(asked, len(views)) if rebalance else asked, probe)
         return found.select(*queries.columns, "neighbors")
 
-    def nearest_others(self, queries: DataFrame, k: int, effort: float = 1.0) -> DataFrame:
+    def nearest_others(self, queries: DataFrame, k: int) -> DataFrame:
         """Like ``nearest``, for queries that are train rows: none is its own neighbor."""
         others = F.expr(f"slice(filter(neighbors, n -> n.id != id), 1, {k})")
-        return self.nearest(queries, k + 1, effort=effort).withColumn("neighbors", _once(others))
+        return self.nearest(queries, k + 1).withColumn("neighbors", _once(others))
 
-    def _search_cells(
-        self, queries: DataFrame, probe: Nearest, subsets: Subsets | None
-    ) -> DataFrame:
-        """Search each query's own cell, then the cells nearer than its k-th neighbor there."""
-        k = probe.k
-        keys = [*self.by, "subset"] if subsets else self.by
-        cells = self._cut(keys, k, subsets)
-        admitted = cells.admit(queries)
-        at_home = (
-            cells.search(admitted, probe, keep=admitted.columns)
-            .withColumn(BOUND, F.expr(f"coalesce(get(neighbors, {k - 1}).distance, double('inf'))"))
-            .withColumn("_reach", F.expr(f"{BOUND} * {EFFORT}"))
-        )
-        at_home = cut_lineage(cells.with_cells_in_reach(at_home, probe.metric))
-        options = [name for name in (BOUND, EFFORT, BELOW) if name in at_home.columns]
-        visits = at_home.selectExpr(
-            *keys, *options, "_query", "features", "explode(array_remove(_cells, _cell)) AS _cell"
-        )
-        abroad = cells.search(visits, probe, keep=["_query"]).where(has_neighbors())
-        # The k nearest overall are in the k lists that start nearest, however many cells answered.
-        best_lists = first_per_key(abroad, ["_query"], F.expr("neighbors[0]"), k)
-        closer = best_lists.groupBy("_query").agg(
-            F.flatten(F.collect_list("neighbors")).alias("_closer")
-        )
-        return at_home.join(closer, "_query", "left").withColumn(
-            "neighbors", _once(merge_neighbors("neighbors", "_closer", k))
-        )
+    def _search_broadcast(self, queries: DataFrame, probe: Nearest) -> DataFrame:
+        return self._broadcast.search(queries, probe)
 
-    def _cut(self, keys: Sequence[str], k: int, subsets: Subsets | None) -> Cells:
-        """The cells for searches with this k and these subsets, cut when first needed."""
-        purpose = (k, subsets and tuple(map(tuple, subsets)))
+    def _search_cells(self, queries: DataFrame, probe: Nearest) -> DataFrame:
+        """Cut cells when first needed: once for all the views that can share them."""
+        bases, base_of = shared_bases(probe.views, self._part_sizes)
+        purpose = repr((probe.k, bases))
         if purpose not in self._cells:
-            train, shape = across_cores(self._train, self.shape), self.shape
-            if subsets:
-                train = project_subsets(train, subsets)
-                shape = Shape(shape.rows * len(subsets), max(map(len, subsets)))
-            self._cells[purpose] = Cells(train, keys, shape, copies=k)
-        return self._cells[purpose]
+            self._cells[purpose] = self._cut(bases, probe.k)
+        if bases:
+            queries = queries.withColumn("_base", F.expr(f"{sql_array(map(str, base_of))}[view]"))
+        views = [view.over(bases[number]) for view, number in zip(probe.views, base_of)]
+        return search_cells(self._cells[purpose], queries, replace(probe, views=views))
+
+    def _cut(self, bases: Sequence[View], k: int) -> Cells:
+        train = across_cores(self._train, self.shape)
+        if not bases:
+            return Cells.cut(train, self.by, self.shape, k)
+        keys = [*self.by, "_base"]
+        train = in_every_view(train, bases).withColumnRenamed("view", "_base")
+        if PART in train.columns:
+            parts = sql_array(sql_array(map(str, [-1, *base.parts])) for base in bases)
+            train = train.where(f"array_contains({parts}[_base], {PART})")
+        rows = sum(self._part_sizes[part] for base in bases for part in base.parts)
+        width = max(len(base.positions) for base in bases)
+        if len({tuple(base.positions) for base in bases}) > 1:
+            # Few features make many equal vectors, of which no search can return more than k.
+            train = cut_lineage(first_copies(train, keys, width, k))
+        return Cells.cut(train, keys, Shape(rows, width), k)
+
+
+def search_cells(cells: Cells, queries: DataFrame, probe: Nearest) -> DataFrame:
+    """Search each query's own cell, then the cells nearer than its k-th neighbor there."""
+    views = probe.views
+    k = f"{sql_array(str(probe.k_of(view)) for view in views)}[view]" if views else probe.k
+    admitted = cells.admit(queries, views)
+    at_home = cells.search(admitted, probe, admitted.columns).withColumn("_reach", kth_distance(k))
+    at_home = cut_lineage(cells.with_cells_in_reach(at_home, probe.metric, views))
+    visits = at_home.selectExpr(
+        *cells.keys,
+        *(name for name in ("view", BELOW) if name in at_home.columns),
+        f"_reach AS {BOUND}",
+        "_query",
+        "features",
+        "explode(array_remove(_cells, _cell)) AS _cell",
+    )
+    abroad = cells.search(visits, probe, keep=["_query"]).where(has_neighbors())
+    # The k nearest overall are in the k lists that start nearest, however many cells answered.
+    best_lists = first_per_key(abroad, ["_query"], F.expr("neighbors[0]"), probe.k)
+    closer = best_lists.groupBy("_query").agg(
+        F.flatten(F.collect_list("neighbors")).alias("_closer")
+    )
+    return at_home.join(closer, "_query", "left").withColumn(
+        "neighbors", _once(merge_neighbors("neighbors", "_closer", k))
+    )
 
 
 def neighbor_rows(found: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from neighborframe.operators.batches import Worker, lists, matrix, numbers
-from neighborframe.operators.search.block import Block
+from neighborframe.operators.batches import Worker, group_rows, lists, matrix, numbers
+from neighborframe.operators.search.block import Block, ListBlock
+from neighborframe.operators.search.lists import Lists
+from neighborframe.operators.search.views import PART, View
 
-# Optional query columns: the farthest distance of interest, the share of the exact search radius
-# to cover, and an id that all neighbors must stay below.
-BOUND, EFFORT, BELOW = "_bound", "_effort", "_below"
+# Optional query columns: the farthest distance of interest, and an id that neighbors must stay
+# below.
+BOUND, BELOW = "_bound", "_below"
 
 NEIGHBOR = (
     StructType().add("distance", DoubleType()).add("id", LongType()).add("label", DoubleType())
@@ -23,14 +26,21 @@ NEIGHBOR = (
 
 _QUERIES_PER_STEP = 50_000
 _NEIGHBORS_PER_STEP = 2_000_000
+_PREPARED_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
 class Nearest:
-    """Finds each query's ``k`` nearest among train rows with ``id``, ``features`` and ``label``."""
+    """Finds each query's ``k`` nearest among train rows with ``id``, ``features`` and ``label``.
+
+    With ``views`` each query names its own in the column ``view``. With ``lists`` it searches only
+    those that it probes.
+    """
 
     k: int
     metric: str
+    views: Sequence[View] = ()
+    lists: Lists | None = None
 
     field = StructField("neighbors", ArrayType(NEIGHBOR))
 
@@ -38,11 +48,37 @@ class Nearest:
     def step(self) -> int:
         return min(_QUERIES_PER_STEP, _NEIGHBORS_PER_STEP // self.k + 1)
 
-    def prepare(self, train: pa.RecordBatch, positions: Sequence[int] | None = None) -> Worker:
+    def prepare(self, train: pa.RecordBatch) -> Worker:
         train = train.take(np.argsort(numbers(train, "id")))
+        if not self.views:
+            return self._searcher(train, matrix(train), self.k)
+
+        @functools.lru_cache(_PREPARED_BYTES // train.nbytes + 1)
+        def searcher_of(number: int) -> Worker:
+            view, own = self.views[number], train
+            if view.parts is not None:
+                own = train.filter(np.isin(numbers(train, PART), list(view.parts)))
+            if not own.num_rows:
+                return self.without_train
+            return self._searcher(own, view.project(matrix(own)), self.k_of(view))
+
+        def search(queries: pa.RecordBatch) -> pa.Array:
+            groups = group_rows(queries, ["view"])
+            found = [searcher_of(*view)(queries.take(rows)) for view, rows in groups.items()]
+            return pa.concat_arrays(found).take(np.argsort(np.concatenate(list(groups.values()))))
+
+        return search
+
+    def k_of(self, view: View) -> int:
+        return min(view.k or self.k, self.k)
+
+    def _searcher(self, train: pa.RecordBatch, points: np.ndarray, k: int) -> Worker:
         ids, labels = numbers(train, "id"), train["label"]
         with np.errstate(all="ignore"):
-            block = Block(_points(train, positions), self.k, self.metric)
+            if self.lists is None:
+                block = Block(points, k, self.metric)
+            else:
+                block = ListBlock(points, self.lists, self.metric)
 
         def search(queries: pa.RecordBatch) -> pa.Array:
             given, vectors, options = queries.schema.names, matrix(queries), {}
@@ -50,13 +86,11 @@ class Nearest:
                 raise ValueError("query and train vectors differ in width")
             if BOUND in given:
                 options["bound"] = numbers(queries, BOUND)
-            if EFFORT in given:
-                options["effort"] = numbers(queries, EFFORT)
             if BELOW in given:
                 options["eligible"] = np.searchsorted(ids, numbers(queries, BELOW))
             first, copy_of = _distinct_rows(np.column_stack([vectors, *options.values()]))
             options = {name: values[first] for name, values in options.items()}
-            pairs = block.nearest(vectors[first], self.k, **options)
+            pairs = block.nearest(vectors[first], k, **options)
             found = pa.StructArray.from_arrays(
                 [pairs.distance, ids[pairs.row], labels.take(pairs.row)], NEIGHBOR.names
             )
@@ -79,9 +113,9 @@ class Within:
     )
     step = _QUERIES_PER_STEP
 
-    def prepare(self, train: pa.RecordBatch, positions: Sequence[int] | None = None) -> Worker:
+    def prepare(self, train: pa.RecordBatch) -> Worker:
         with np.errstate(all="ignore"):
-            block = Block(_points(train, positions), copies=train.num_rows)
+            block = Block(matrix(train), copies=train.num_rows)
         values = np.column_stack([numbers(train, "copies"), numbers(train, "label_sum")])
 
         def search(queries: pa.RecordBatch) -> pa.Array:
@@ -102,10 +136,6 @@ class Within:
 Probe = Nearest | Within
 
 
-def _points(train: pa.RecordBatch, positions: Sequence[int] | None) -> np.ndarray:
-    return matrix(train) if positions is None else matrix(train).take(positions, axis=1)
-
-
 def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row number per distinct row, and for every row the distinct one that it equals."""
     packed = np.ascontiguousarray(rows).view(f"V{rows.shape[1] * rows.itemsize}").ravel()

@@ -28,7 +28,7 @@ def summarize_within(
     if fits_broadcast(train.sparkSession, shape):
         found = BroadcastRows(points, ()).search(spread(queries), probe).select("*", "within.*")
     else:
-        found = _search_cells(queries, Cells(cut_lineage(points), (), shape, copies=1), probe)
+        found = _search_cells(queries, Cells.cut(cut_lineage(points), (), shape, copies=1), probe)
     return found.select(
         *queries.columns,
         F.expr("coalesce(copies, 0) AS neighbor_count"),

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -27,6 +28,7 @@ from neighborframe.operators.batches import (
 )
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.search.tree import SplitTree
+from neighborframe.operators.search.views import View
 
 MAP_BYTES = 128 << 20
 # One task cuts a region into at most this many. More regions take another pass.
@@ -51,6 +53,7 @@ class RegionMap:
     def __init__(self, train: DataFrame, keys: Sequence[str], rows: int, region_rows: int):
         self._keys = list(keys)
         self._trees: dict[tuple, SplitTree] = {}
+        self._sent: Broadcast | None = None
         leaf_rows = min(_SAMPLES_PER_REGION, region_rows)
         # Ever denser samples, each cut within the regions that the one before has left.
         strides = [region_rows // leaf_rows]
@@ -62,56 +65,68 @@ class RegionMap:
 
     def enclose(self, boxes: pa.RecordBatch) -> None:
         """Record each ``_region``'s bounding box from ``low`` to ``high``."""
+        self._sent = None
         for key, rows in group_rows(boxes, self._keys).items():
             if key in self._trees:
                 own = boxes.take(rows)
                 corners = zip(matrix(own, "low"), matrix(own, "high"))
                 self._trees[key].enclose(dict(zip(numbers(own, "_region"), corners)))
 
-    def locate(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``_region`` in which each vector falls."""
+    def locate(self, vectors: DataFrame, views: Sequence[View] = ()) -> DataFrame:
+        """Add the ``_region`` in which each vector falls, or one close to it in its ``view``."""
 
-        def region_of(tree: SplitTree, batch: pa.RecordBatch) -> pa.Array:
-            return pa.array(tree.leaf_of(matrix(batch)))
+        def region_of(tree: SplitTree, view: View | None, batch: pa.RecordBatch) -> pa.Array:
+            if view is None:
+                return pa.array(tree.leaf_of(matrix(batch)))
+            return pa.array(tree.leaf_beside(matrix(batch), view.project))
 
-        return self._consult(vectors, StructField("_region", LongType()), region_of, WHOLE_GROUP)
+        field = StructField("_region", LongType())
+        return self._consult(vectors, views, field, region_of, WHOLE_GROUP)
 
-    def within_reach(self, vectors: DataFrame, metric: str) -> DataFrame:
-        """Add the ``_regions`` whose recorded box lies within each vector's ``_reach``."""
+    def within_reach(
+        self, vectors: DataFrame, metric: str, views: Sequence[View] = ()
+    ) -> DataFrame:
+        """Add the ``_regions`` whose box, seen in its ``view``, is within a vector's ``_reach``."""
 
-        def regions_near(tree: SplitTree, batch: pa.RecordBatch) -> pa.Array:
-            reached = dict(tree.leaves_near(matrix(batch), numbers(batch, "_reach"), metric))
+        def regions_near(tree: SplitTree, view: View | None, batch: pa.RecordBatch) -> pa.Array:
+            reach, project = numbers(batch, "_reach"), view.project if view else np.asarray
+            reached = dict(tree.leaves_near(matrix(batch), reach, metric, project))
             owners = np.concatenate([np.empty(0, np.int64), *reached.values()])
             regions = np.array(list(reached), np.int64).repeat(list(map(len, reached.values())))
             order = np.argsort(owners, kind="stable")
             return lists(regions[order], owners[order], batch.num_rows)
 
         field = StructField("_regions", ArrayType(LongType()))
-        return self._consult(vectors, field, regions_near, [WHOLE_GROUP])
+        return self._consult(vectors, views, field, regions_near, [WHOLE_GROUP])
 
     def _consult(
         self,
         vectors: DataFrame,
+        views: Sequence[View],
         field: StructField,
-        ask: Callable[[SplitTree, pa.RecordBatch], pa.Array],
+        ask: Callable[[SplitTree, View | None, pa.RecordBatch], pa.Array],
         if_uncut: object,
     ) -> DataFrame:
-        plain = {key: vars(tree) for key, tree in self._trees.items()}
-        trees = vectors.sparkSession.sparkContext.broadcast(plain)
+        if self._sent is None:
+            plain = {key: vars(tree) for key, tree in self._trees.items()}
+            self._sent = vectors.sparkSession.sparkContext.broadcast(plain)
+        trees, key_count = self._sent, len(self._keys)
 
         def uncut(batch: pa.RecordBatch) -> pa.Array:
             return pa.repeat(pa.scalar(if_uncut, to_arrow_type(field.dataType)), batch.num_rows)
 
         def worker_for(key: tuple) -> Worker:
-            if key not in trees.value:
+            if key[:key_count] not in trees.value:
                 return uncut
-            return lambda batch: ask(SplitTree(**trees.value[key]), batch)
+            tree = SplitTree(**trees.value[key[:key_count]])
+            return lambda batch: ask(tree, views[key[-1]] if views else None, batch)
 
-        return append_by_group(vectors, self._keys, field, worker_for)
+        keys = [*self._keys, "view"] if views else self._keys
+        return append_by_group(vectors, keys, field, worker_for)
 
     def _refine(self, sample: DataFrame, leaf_rows: int) -> None:
         """Cut each region that holds more than ``leaf_rows`` sampled vectors."""
-        region = [*self._keys, "_region"]
+        region, self._sent = [*self._keys, "_region"], None
         splits = StructType.fromDDL("axis array<bigint>, cut array<double>, child array<bigint>")
         schema = StructType([*sample.select(*region).schema, *splits])
         arrow_schema = to_arrow_schema(schema)

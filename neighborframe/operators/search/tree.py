@@ -6,13 +6,16 @@ skip most of a cell's rows inside a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
 LEAF = -1
 
+# Maps box corners, coordinate by coordinate and in order, into the space of the queries.
+Projection = Callable[[np.ndarray], np.ndarray]
+
 # Distances to boxes are shrunk by far more than rounding can add, so no tie is ever pruned.
 _ROUNDING_SHARE = 1e-12
 
@@ -71,6 +74,15 @@ class SplitTree:
             self.low[node] = np.minimum(self.low[left], self.low[left + 1])
             self.high[node] = np.maximum(self.high[left], self.high[left + 1])
 
+    def enclose_by_cuts(self, width: int) -> None:
+        """Take as boxes all the space that the cuts leave, so that they hold any later rows too."""
+        shape = (len(self.axis), width)
+        self.low, self.high = np.full(shape, -np.inf), np.full(shape, np.inf)
+        for node in np.flatnonzero(self.axis != LEAF):
+            left, axis = self.child[node], self.axis[node]
+            self.low[left : left + 2], self.high[left : left + 2] = self.low[node], self.high[node]
+            self.high[left, axis] = self.low[left + 1, axis] = self.cut[node]
+
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf in which each vector falls."""
         node = np.zeros(len(vectors), np.int64)
@@ -80,14 +92,24 @@ class SplitTree:
             node[moving] = self.child[at] + ~(vectors[moving, self.axis[at]] < self.cut[at])
         return node
 
+    def leaf_beside(self, vectors: np.ndarray, project: Projection) -> np.ndarray:
+        """A leaf close to each projected vector, found by always taking the nearer box."""
+        node = np.zeros(len(vectors), np.int64)
+        moving = np.arange(len(vectors))
+        while len(moving := moving[self.axis[node[moving]] != LEAF]):
+            left, own = self.child[node[moving]], vectors[moving]
+            gaps = [self._gap(own, side, "euclidean", project) for side in (left, left + 1)]
+            node[moving] = left + (gaps[1] < gaps[0])
+        return node
+
     def leaves_near(
-        self, vectors: np.ndarray, reach: np.ndarray, metric: str
+        self, vectors: np.ndarray, reach: np.ndarray, metric: str, project: Projection = np.asarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the rows of ``vectors`` that lie within their ``reach`` of its box."""
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            gap = _box_distance(vectors.take(rows, axis=0), self.low[node], self.high[node], metric)
+            gap = self._gap(vectors.take(rows, axis=0), node, metric, project)
             rows = rows.compress(~(gap > reach[rows]))
             if not len(rows):
                 continue
@@ -96,6 +118,9 @@ class SplitTree:
             else:
                 pending += [(self.child[node] + 1, rows), (self.child[node], rows)]
 
+    def _gap(self, vectors: np.ndarray, node, metric: str, project: Projection) -> np.ndarray:
+        return _box_distance(vectors, project(self.low[node]), project(self.high[node]), metric)
+
 
 def _widest_axis(points: np.ndarray, rows: np.ndarray) -> int:
     """The axis along which the rows vary most, or ``LEAF`` if they are all equal."""

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from neighborframe.functions.cleaning import clean_color
 from neighborframe.functions.neighbors import pooled_mean_label
-from neighborframe.functions.vectors import pick_features
-from neighborframe.operators.holdout import group_cuts, train_size
-from neighborframe.operators.labeling import Shape, across_cores, fingerprint
+from neighborframe.operators.holdout import group_cuts, parts_between, train_size
+from neighborframe.operators.labeling import across_cores, fingerprint
 from neighborframe.operators.metrics import measures
 from neighborframe.operators.prediction import attach_labels, distinct_vectors
 from neighborframe.operators.scaling import Ranges, fit_ranges_by, scale_by
-from neighborframe.operators.search import NeighborIndex
+from neighborframe.operators.search import NeighborIndex, Parts, View, seen_through
 from neighborframe.operators.small import small_frame
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import read_graded
@@ -37,18 +35,6 @@ _IS_VALID = f"""
 """
 
 
-class _Setup(NamedTuple):
-    """The part of a setting that decides the neighbors. The rest is k and pooling."""
-
-    color: str
-    train_fraction: float
-    positions: tuple[int, ...]
-
-    @classmethod
-    def of(cls, config: Row) -> _Setup:
-        return cls(config.color, config.train_fraction, tuple(config.feature_indices))
-
-
 def evaluate_configs(configs: DataFrame, wines: DataFrame, output: Folder) -> DataFrame:
     """One result per ``config_id``, on labeled vectors with a ``color``.
 
@@ -61,8 +47,7 @@ def evaluate_configs(configs: DataFrame, wines: DataFrame, output: Folder) -> Da
     wines = wines.withColumn("color", clean_color())
     stored = results.read_parts() if results.versions() else small_frame(output.spark, [], _RESULTS)
     while True:
-        # Ordered by k because a search finds as many neighbors as its largest k asks for.
-        waiting = configs.join(stored, "config_id", "left_anti").orderBy("k", "config_id")
+        waiting = configs.join(stored, "config_id", "left_anti").orderBy("color", "config_id")
         chunk = waiting.take(CONFIGS_PER_SEARCH)
         if not chunk:
             return stored
@@ -86,60 +71,63 @@ def config_grid_evaluation(
 
 
 def _evaluate_chunk(chunk: Sequence[Row], wines: DataFrame) -> DataFrame:
-    valid = [config for config in chunk if config.valid]
-    setups = list(dict.fromkeys(map(_Setup.of, valid)))
-    rows, shape = _split_per_setup(wines, setups)
-    index = NeighborIndex(rows.where("trains"), ["setup"], shape)
-    test = rows.where("NOT trains")
-    settings = small_frame(
-        wines.sparkSession,
-        [(c.config_id, setups.index(_Setup.of(c)), c.k, c.pooled) for c in valid],
-        "config_id bigint, setup int, k int, pooled boolean",
+    statuses = [(config.config_id, "empty" if config.valid else "invalid") for config in chunk]
+    unmeasured = small_frame(wines.sparkSession, statuses, "config_id bigint, status string")
+    measured = _measure([config for config in chunk if config.valid], wines)
+    return unmeasured.join(measured, "config_id", "left").withColumn(
+        "status", F.expr("if(test_rows IS NULL, status, 'ok')")
     )
+
+
+def _measure(configs: Sequence[Row], wines: DataFrame) -> DataFrame:
+    """The errors of the settings that have train and test rows. Each is a view with its own k."""
+    spark = wines.sparkSession
+    wines = wines.where(F.col("color").isin([config.color for config in configs]))
+    ranges = fit_ranges_by(wines, WIDTH, "color")
+    sizes = {color: own.rows for color, own in ranges.items()}
+    trained = [(c, train_size(sizes.get(c.color, 0), c.train_fraction)) for c in configs]
+    trained = [(c, rows) for c, rows in trained if 0 < rows < sizes[c.color]]
+    if not trained:
+        return small_frame(spark, [], _RESULTS).drop("status")
+
+    parts, firsts = _parts_by_color(wines, sizes, {(c.color, rows) for c, rows in trained})
+    views, tests = [], []
+    for config, rows in trained:
+        own = {n: first for n, (color, first) in enumerate(firsts) if color == config.color}
+        settings = (len(views), config.config_id, config.k, config.pooled)
+        tests += [(part, *settings) for part in own if own[part] >= rows]
+        trains = [part for part in own if own[part] < rows]
+        views.append(View(config.feature_indices, parts=trains, k=config.k))
+    tested = small_frame(spark, tests, "part int, view int, config_id long, k int, pooled boolean")
+
+    shape = Ranges.spanning(ranges.values(), WIDTH).shape
+    scalers = {color: own.scaler for color, own in ranges.items()}
+    scaled = cut_lineage(scale_by(across_cores(wines, shape), WIDTH, "color", scalers))
+    test = seen_through(scaled.join(F.broadcast(tested), parts.number == F.col("part")), views)
+    vectors = distinct_vectors(test, ["view", "k", "pooled"])
     predictions = (
-        index.nearest(distinct_vectors(test, ["setup"]), max((c.k for c in valid), default=1))
-        .join(F.broadcast(settings), "setup")
+        NeighborIndex(scaled, shape=shape, parts=parts)
+        .nearest(vectors, max(view.k for view in views), views=views)
         .withColumn("prediction", pooled_mean_label("k", "if(pooled, copies, 1)"))
     )
-    measured = (
-        attach_labels(predictions, test, ["setup", "features"])
+    return (
+        attach_labels(predictions, test, ["view", "features"])
         .groupBy("config_id")
         .agg(F.count("*").alias("test_rows"), *measures("mae", "rmse"))
     )
-    unmeasured = small_frame(
-        wines.sparkSession,
-        [(config.config_id, "empty" if config.valid else "invalid") for config in chunk],
-        "config_id bigint, status string",
-    )
-    return unmeasured.join(measured, "config_id", "left").withColumn(
-        "status", F.expr("if(test_rows IS NULL, status, 'ok')")
-    )
 
 
-def _split_per_setup(wines: DataFrame, setups: Sequence[_Setup]) -> tuple[DataFrame, Shape]:
-    """The scaled rows of each setup that has two sides, and the shape of all train rows."""
-    wines = wines.where(F.col("color").isin([setup.color for setup in setups]))
-    ranges = fit_ranges_by(wines, WIDTH, "color")
-    sizes = [ranges[setup.color].rows if setup.color in ranges else 0 for setup in setups]
-    wanted = [(s.color, size, train_size(size, s.train_fraction)) for s, size in zip(setups, sizes)]
+def _parts_by_color(
+    wines: DataFrame, sizes: Mapping[str, int], splits: set[tuple[str, int]]
+) -> tuple[Parts, list[tuple[str, int]]]:
+    """The colors divided at ``splits``, and each part's color and first position."""
+    wanted = [(color, sizes[color], position) for color, position in sorted(splits)]
     cuts = group_cuts(wines, "color", wanted)
-    splits = small_frame(
-        wines.sparkSession,
-        [
-            (number, setup.color, setup.positions, cut.next_id)
-            for number, (setup, cut) in enumerate(zip(setups, cuts))
-            if cut.rows and cut.next_id is not None
-        ],
-        "setup int, color string, positions array<int>, first_test_id bigint",
-    )
-    scalers = {color: own.scaler for color, own in ranges.items()}
-    wines = across_cores(wines, Ranges.spanning(ranges.values(), WIDTH).shape)
-    scaled = cut_lineage(scale_by(wines, WIDTH, "color", scalers))
-    rows = scaled.join(F.broadcast(splits), "color").select(
-        "setup",
-        "id",
-        pick_features("positions", WIDTH).alias("features"),
-        "label",
-        F.expr("id < first_test_id AS trains"),
-    )
-    return rows, Shape(sum(cut.rows for cut in cuts), WIDTH)
+    number, part_sizes, firsts = F.lit(None), [], []
+    for color, size in sizes.items():
+        own = [cut for (other, _, _), cut in zip(wanted, cuts) if other == color]
+        parts = parts_between(own, size)
+        number = F.when(F.col("color") == color, parts.number + len(firsts)).otherwise(number)
+        part_sizes += parts.sizes
+        firsts += [(color, 0), *((color, cut.rows) for cut in own)]
+    return Parts(number, part_sizes), firsts

@@ -15,7 +15,12 @@ from neighborframe.operators.holdout import Holdout, cuts_at, ordered_split, tra
 from neighborframe.operators.labeling import labeled
 from neighborframe.operators.ordering import Rank, values_at
 from neighborframe.operators.prediction import attach_labels, predict_pooled
-from neighborframe.operators.search import calibrate_effort, neighbor_rows, summarize_within
+from neighborframe.operators.search import (
+    ListIndex,
+    calibrated_lists,
+    neighbor_rows,
+    summarize_within,
+)
 from neighborframe.sources.records import read_graded
 from neighborframe.sources.shared import cut_lineage
 from neighborframe.sources.tables import read_table
@@ -37,7 +42,7 @@ RADIUS = 0.15
 COVERAGE = 0.9
 PROPER_TRAIN_FRACTION = 0.8
 EMBEDDING_WIDTH = 64
-WIDE_RECALL = 0.88
+WIDE_RECALL = 0.85
 
 
 def archive_holdout(spark: SparkSession, data_dir: str) -> Holdout:
@@ -196,8 +201,10 @@ def approx_wide_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     distances that it returns are the true ones.
     """
     holdout = Holdout.split(_read_embeddings(spark, data_dir), EMBEDDING_WIDTH)
-    effort = calibrate_effort(holdout.index, holdout.test, DEFAULT_K, WIDE_RECALL)
-    return neighbor_rows(holdout.neighbors(DEFAULT_K, effort=effort)).selectExpr(
+    train, shape = holdout.train, holdout.train_shape
+    lists = calibrated_lists(train, holdout.test, DEFAULT_K, WIDE_RECALL, shape)
+    found = ListIndex(train, lists, shape).nearest(holdout.test, DEFAULT_K)
+    return neighbor_rows(found).selectExpr(
         "id AS vec_id", "neighbor_rank", "neighbor_id", "distance"
     )
 

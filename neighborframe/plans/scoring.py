@@ -15,7 +15,7 @@ from neighborframe.models.neighbor import ModelSet, NeighborModel
 from neighborframe.operators.keyed import latest_per_key
 from neighborframe.operators.metrics import evaluate
 from neighborframe.operators.prediction import predict
-from neighborframe.operators.search import calibrate_effort
+from neighborframe.operators.search import View
 from neighborframe.operators.small import small_frame
 from neighborframe.sources.folders import Folder, output_folder
 from neighborframe.sources.records import (
@@ -80,14 +80,10 @@ def score_feed(feed: DataFrame, models: ModelSet, output: Folder) -> DataFrame:
     return (output / "predictions").write(predictions).read()
 
 
-def apply_model(
-    feed: DataFrame, model: NeighborModel, output: Folder, recall: float = 1.0
-) -> DataFrame:
-    """Write each valid assay's neighbors and prediction; a ``recall`` below 1 allows misses."""
-    deliveries = feed.where(is_valid_vector(WIDTH)).selectExpr("assay_id AS id", "features")
-    effort = calibrate_effort(model.index, model.scale(deliveries), model.k, recall)
+def apply_model(feed: DataFrame, model: NeighborModel, output: Folder) -> DataFrame:
+    """Write each valid assay's neighbors and prediction."""
     predictions = (
-        model.predict(valid_assays(feed), effort=effort, rebalance=False)
+        model.predict(valid_assays(feed), rebalance=False)
         .where(has_neighbors())
         .selectExpr("id AS assay_id", "neighbors.id AS neighbor_ids", "prediction")
     )
@@ -100,9 +96,9 @@ def predict_partial(model: NeighborModel, assays: DataFrame) -> DataFrame:
     Rows that lack the same features share a search. There are at most 2 ** WIDTH such patterns.
     """
     patterns = [row[0] for row in assays.select("missing_features").distinct().collect()]
-    subsets = [positions_without(ALL_FEATURES, missing) for missing in patterns]
+    views = [View(positions_without(ALL_FEATURES, missing)) for missing in patterns]
     numbered = small_frame(
-        assays.sparkSession, enumerate(patterns), "subset int, missing_features array<int>"
+        assays.sparkSession, enumerate(patterns), "view int, missing_features array<int>"
     )
     present = F.expr("filter(features, (value, i) -> NOT array_contains(missing_features, i))")
     queries = (
@@ -111,7 +107,7 @@ def predict_partial(model: NeighborModel, assays: DataFrame) -> DataFrame:
         .withColumn("features", present)
     )
     # One pattern may cover most rows, so they stay where they are instead of gathering by pattern.
-    return predict(model.index, queries, model.k, subsets=subsets, rebalance=False)
+    return predict(model.index, queries, model.k, views=views, rebalance=False)
 
 
 def is_valid_grade() -> Column:
@@ -154,13 +150,14 @@ def feed_batch_scoring(spark: SparkSession, data_dir: str, output: str | None =
 def approx_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every valid assay against the entire graded archive.
 
-    Both sides are large, so a few missed neighbors are accepted. The saved model can score later
-    feeds through ``apply_model``.
+    Both sides are large, so a few missed neighbors are accepted. The model is saved with its lists
+    and probes, so ``apply_model`` scores later feeds without arranging the archive again.
     """
     folder = output_folder(spark, output)
     fitted = NeighborModel.fit(read_graded(spark, data_dir), WIDTH, DEFAULT_K)
-    model = NeighborModel.load(fitted.save(folder / "model"))
-    return apply_model(read_table(spark, data_dir, "assay_feed"), model, folder, FEED_RECALL)
+    feed = read_table(spark, data_dir, "assay_feed")
+    saved = fitted.approximate(valid_assays(feed), FEED_RECALL).save(folder / "model")
+    return apply_model(feed, NeighborModel.load(saved), folder)
 
 
 def partial_vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

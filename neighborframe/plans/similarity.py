@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from neighborframe.operators.graph import distance_outliers, outlier_factors, propagate_labels
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.scaling import fit_ranges
-from neighborframe.operators.search import NeighborIndex, calibrate_effort, neighbor_rows
+from neighborframe.operators.search import ListIndex, calibrated_lists, neighbor_rows
 from neighborframe.sources.records import read_measured
 from neighborframe.wine import DEFAULT_K, WIDTH
 
@@ -29,10 +29,10 @@ def approx_knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per link with its true distance. A few missed links save most of the search.
     """
     samples, shape = _scaled_samples(spark, data_dir)
-    index = NeighborIndex(samples, shape=shape)
     # A sample finds itself too, so the search is for one neighbor more.
-    effort = calibrate_effort(index, samples, DEFAULT_K + 1, GRAPH_RECALL)
-    return neighbor_rows(index.nearest_others(samples, DEFAULT_K, effort)).selectExpr(
+    lists = calibrated_lists(samples, samples, DEFAULT_K + 1, GRAPH_RECALL, shape)
+    found = ListIndex(samples, lists, shape).nearest_others(samples, DEFAULT_K)
+    return neighbor_rows(found).selectExpr(
         "id AS sample_id", "neighbor_rank", "neighbor_id", "distance"
     )
 

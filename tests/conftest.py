@@ -31,14 +31,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data_dir() -> str:
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

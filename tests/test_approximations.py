@@ -1,15 +1,24 @@
 """The approximate jobs against exact answers."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pytest import approx
 
+from neighborframe.catalog import JOBS
+from neighborframe.models.neighbor import NeighborModel
+from neighborframe.operators.search import approximate, calibrated_lists
+from neighborframe.operators.search.cells import Cells
 from neighborframe.plans.feed import approx_feature_quantiles
 from neighborframe.plans.holdouts import approx_wide_knn_join
 from neighborframe.plans.scoring import approx_feed_scoring
 from neighborframe.plans.similarity import approx_knn_graph
 from neighborframe.plans.validation import approx_k_sweep
 from tests import brute_force
+from tests.helpers import physical_plan, settings, vectors
+from tests.odd_tables import odd_tables, write_tables
+from tests.statements import assert_same_rows
 
 CHECKED_QUERIES = 500
 
@@ -65,7 +74,9 @@ def test_wide_join(spark, larger_data_dir, either_layout):
     assert recall(brute_force.distances(points[cut:], points[:cut]), listed) >= 0.8
 
 
-def test_k_sweep(spark, tables):
+@pytest.mark.parametrize("folder", ["odd_dir", "data_dir", "medium_data_dir", "larger_data_dir"])
+def test_k_sweep(spark, request, folder):
+    tables = request.getfixturevalue(folder)
     _, points, labels = brute_force.read_samples(tables)
     exact = brute_force.rmse(brute_force.holdout_errors(brute_force.scale(points), labels, 100))
     curve = sorted(approx_k_sweep(spark, tables).collect())
@@ -74,6 +85,46 @@ def test_k_sweep(spark, tables):
     assert exact[best - 1] <= 1.01 * exact.min()
 
 
+@pytest.mark.parametrize(
+    "name", ["approx_feed_scoring", "approx_k_sweep", "approx_knn_graph", "approx_wide_knn_join"]
+)
+def test_both_layouts_give_the_same_rows(spark, request, medium_data_dir, name):
+    broadcast = JOBS[name](spark, medium_data_dir).toArrow()
+    request.getfixturevalue("in_cells")
+    assert_same_rows(JOBS[name](spark, medium_data_dir).toArrow(), broadcast)
+
+
+def test_repeated_deliveries_change_neither_probes_nor_neighbors(spark, odd_dir, tmp_path, output):
+    tables = odd_tables()
+    resent = write_tables(tmp_path / "tables", tables | {"assay_feed": tables["assay_feed"] * 4})
+    once, again = (approx_feed_scoring(spark, folder, output.path) for folder in (odd_dir, resent))
+    assert_same_rows(again.toArrow(), once.toArrow())
+    first, second = (output / "model").versions()
+    assert first.settings == second.settings
+
+
+@pytest.mark.parametrize(("width", "share"), [(5, 0.1), (64, 0.5)])
+def test_only_a_share_of_all_pairs_are_candidates(spark, width, share):
+    train, queries = np.split(np.random.default_rng(0).random((20_300, width)), [20_000])
+    lists = calibrated_lists(vectors(spark, train), vectors(spark, queries), 10, 0.85)
+    candidates = np.bincount(lists.leaf_of(train))[lists.probed(queries)[1]].sum()
+    assert candidates < share * len(train) * len(queries)
+
+
+def test_a_loaded_model_arranges_nothing_and_reads_only_probed_lists(spark, in_cells, output):
+    rows = vectors(spark, np.random.default_rng(0).random((2_000, 3)))
+    fitted = NeighborModel.fit(rows, 3, 5).approximate(rows, 0.9)
+    model = NeighborModel.load(fitted.save(output))
+    with (
+        mock.patch.object(approximate, "in_lists", side_effect=AssertionError),
+        mock.patch.object(Cells, "cut", side_effect=AssertionError),
+        settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
+    ):
+        scored = model.predict(rows.where("id = 7"))
+        assert "In(_region" in physical_plan(scored)
+    assert scored.first().neighbors[0].id == 7
+
+
 def test_feature_quantiles(spark, tables):
     _, assays = brute_force.read_vectors(tables, "assay_feed", "assay_id", "features", 11)
     rows = approx_feature_quantiles(spark, tables).collect()

@@ -1,15 +1,22 @@
 """The fitted models against closed forms and held-out accuracy."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pytest import approx
 
+from neighborframe.models.forest import ForestModel
 from neighborframe.models.linear import LogisticModel
 from neighborframe.models.neighbor import NeighborModel
 from neighborframe.models.prototypes import fit_prototypes
+from neighborframe.models.support_vector import SupportVectorModel
 from neighborframe.plans import rivals
+from neighborframe.sources.records import read_graded
 from tests import brute_force
 from tests.helpers import vectors
+from tests.odd_tables import odd_tables, write_tables
 
 
 def split(data_dir):
@@ -80,6 +87,44 @@ def test_nonlinear_models_beat_the_linear_one(spark, larger_data_dir, job):
     assert len(np.unique(with_predictions, axis=0)) == len(np.unique(test, axis=0))
 
 
+@pytest.mark.parametrize(
+    ("job", "model"),
+    [
+        (rivals.support_vector_regression, SupportVectorModel),
+        (rivals.tree_ensemble_regression, ForestModel),
+    ],
+)
+def test_neither_reloading_nor_test_grades_change_a_prediction(
+    spark, odd_dir, tmp_path, output, job, model
+):
+    first = dict(job(spark, odd_dir, output.path).select("sample_id", "prediction").collect())
+    reloaded = model.load(output / "model").predict(read_graded(spark, odd_dir)).collect()
+    assert {row.id: row.prediction for row in reloaded if row.id in first} == first
+    samples = [
+        (*row[:-1], 0.0) if row[0] in first else row for row in odd_tables()["wine_samples"]
+    ]
+    regraded = job(spark, write_tables(tmp_path / "tables", {"wine_samples": samples}))
+    assert dict(regraded.select("sample_id", "prediction").collect()) == approx(first, rel=1e-9)
+
+
+def test_seeded_fits_depend_on_neither_cores_nor_partitions(spark):
+    points = np.random.default_rng(0).random((9_000, 2))
+    rows, fits = vectors(spark, points, points.sum(axis=1)), []
+    for cores in (1, 16):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            forest = ForestModel.fit(rows.repartition(cores), trees=2, depth=3)
+            prototypes = fit_prototypes(rows.repartition(cores), 2, count=5)
+        predictions = column(forest.predict(rows.where("id < 50")), "prediction")
+        fits.append([*predictions, *column(prototypes.train, "members")])
+    assert fits[0] == approx(fits[1], rel=1e-9)
+
+
+def test_a_wide_subset_is_scaled(spark):
+    points = np.random.default_rng(0).random((5, 64))
+    model = NeighborModel.fit(vectors(spark, points), 64, 1, features=range(63, 3, -2))
+    assert (column(model.train, "features") == brute_force.scale(points)[:, 63:3:-2]).all()
+
+
 def test_learned_weights_beat_equal_ones(spark, larger_data_dir):
     train, labels, test, test_labels = split(larger_data_dir)
     rows = sorted(rivals.learned_feature_weights(spark, larger_data_dir).collect())

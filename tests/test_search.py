@@ -6,12 +6,16 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from neighborframe.functions.vectors import euclidean_distance
-from neighborframe.operators.labeling import project_subsets
+from neighborframe.operators.scaling import Scaler
 from neighborframe.operators.search import (
     METRICS,
+    ListIndex,
     NeighborIndex,
-    calibrate_effort,
+    Parts,
+    View,
+    calibrated_lists,
     cells,
+    in_every_view,
     nearest_for_few,
     neighbor_rows,
     regions,
@@ -104,15 +108,43 @@ def test_groups_are_searched_separately(spark, either_layout, problem):
 def test_subsets_equal_separate_searches(spark, either_layout, problem):
     points, labels, ids, queries = problem
     subsets = [[0, 1, 2], [2, 0], [1]]
-    asked = project_subsets(vectors(spark, queries[:40]), subsets)
-    found = NeighborIndex(vectors(spark, points, labels, ids)).nearest(asked, 4, subsets=subsets)
-    assert neighbor_lists(found.withColumn("id", F.expr("100 * subset + id"))) == {
+    views = [View(subset) for subset in subsets]
+    asked = in_every_view(vectors(spark, queries[:40]), views)
+    found = NeighborIndex(vectors(spark, points, labels, ids)).nearest(asked, 4, views=views)
+    assert neighbor_lists(found.withColumn("id", F.expr("100 * view + id"))) == {
         100 * number + i: plain_nearest(query[subset], points[:, subset], ids, 4)
         for number, subset in enumerate(subsets)
         for i, query in enumerate(queries[:40])
     }
 
 
+def test_scaled_views_of_some_rows_equal_separate_searches(spark, either_layout, problem):
+    points, labels, _, queries = problem
+    scaler = Scaler([0.1, -3.0, 0.7], [0.3, 0.0, 11.0])
+    views = [
+        View([0, 1, 2], scaler, parts=[0, 1, 2]),
+        View([0, 1, 2], parts=[1, 3], k=2),
+        View([2, 0], scaler, parts=[2]),
+        View([0, 1, 2], parts=[]),
+    ]
+    parts = Parts(F.expr("int(id % 4)"), [len(points) // 4] * 4)
+    index = NeighborIndex(vectors(spark, points, labels), parts=parts)
+    found = index.nearest(in_every_view(vectors(spark, queries[:40]), views), 4, views=views)
+
+    def expected(view, query):
+        rows = np.flatnonzero(np.isin(np.arange(len(points)) % 4, view.parts))
+        seen = np.vstack([query, points[rows]])
+        if view.scaler:
+            seen = (seen - scaler.offsets) / [0.3, np.inf, 11.0]
+        return plain_nearest(seen[0, view.positions], seen[1:, view.positions], rows, view.k or 4)
+
+    assert neighbor_lists(found.withColumn("id", F.expr("100 * view + id"))) == {
+        100 * number + i: expected(view, query)
+        for number, view in enumerate(views)
+        for i, query in enumerate(queries[:40])
+    }
+
+
 def test_a_row_is_not_its_own_neighbor_but_its_copies_are(spark, either_layout, problem):
     points = problem[0][:200]
     rows = vectors(spark, points)
@@ -158,16 +190,16 @@ def test_radius_summary_equals_brute_force(spark, either_layout, problem):
         assert row.mean_label == (pytest.approx(inside.mean()) if len(inside) else None)
 
 
-def test_calibrated_effort_reaches_the_recall_whatever_the_partitioning(spark, either_layout):
+def test_calibrated_lists_reach_the_recall_whatever_the_partitioning(spark, either_layout):
     random = np.random.default_rng(3)
     train, queries = (vectors(spark, random.normal(size=(n, 12))) for n in (12_000, 600))
     with settings(spark, {cells.CELL_ROWS_SETTING: "1000"}):
-        index = NeighborIndex(train)
-        effort = calibrate_effort(index, queries, 10, recall=0.9)
-        exact = neighbor_lists(index.nearest(queries, 10))
-        rough = neighbor_lists(index.nearest(queries, 10, effort=effort))
-        again = index.nearest(queries.repartition(3), 10, effort=effort, rebalance=False)
-    assert effort < 1
+        lists = calibrated_lists(train, queries, 10, recall=0.9)
+        index = ListIndex(train, lists)
+        exact = neighbor_lists(NeighborIndex(train).nearest(queries, 10))
+        rough = neighbor_lists(index.nearest(queries, 10))
+        again = index.nearest(queries.repartition(3), 10, rebalance=False)
+    assert lists.probes < len(lists.centers) / 2
     assert sum(len(set(exact[i]) & set(rough[i])) for i in exact) >= 0.9 * 6000
     assert neighbor_lists(again) == rough
 
