@@ -49,6 +49,14 @@ def header_of(lines: DataFrame) -> str | None:
     return first and first.raw_line
 
 
+def column_names_line(lines: DataFrame, layout: LineFormat) -> str | None:
+    """``header_of`` for an export that may lack its start: None unless all fields are names."""
+    first = header_of(lines)
+    fields = (first or "").rstrip(layout.separator).split(layout.separator)
+    is_name = [any(map(str.isalpha, field)) and not field.strip()[-1].isdigit() for field in fields]
+    return first if len(fields) > layout.checked[-1] and all(is_name) else None
+
+
 def parse_lines(lines: DataFrame, header: str | None, layout: LineFormat) -> DataFrame:
     """Give each numbered line a ``verdict``, in a batch or a stream.
 

@@ -43,6 +43,13 @@ class Version:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def describe(self, schema: StructType | None, settings: dict[str, Any] | None) -> None:
+        """Record schema and settings, where given, while the version is being written."""
+        if schema is not None:
+            self.write_text(_SCHEMA, schema.json())
+        if settings is not None:
+            self.write_text(_SETTINGS, json.dumps(settings))
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file while the version is being written."""
         file_system, file = _locate(self.spark, f"{self.path}/{name}")
@@ -65,13 +72,17 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @staticmethod
+    def number_of(name: str) -> int:
+        """The number in the name of a version's subfolder."""
+        return int(name[1:].partition("-")[0])
+
     def versions(self, number: int | None = None) -> list[Version]:
         """The finished writes, oldest first; or just the one with this number."""
         prefix = "*" if number is None else f"{number:08d}"
-        file_system, pattern = _locate(self.spark, f"{self.path}/v{prefix}-*/{_MARKER}")
-        markers = file_system.globStatus(pattern) or ()
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
-        numbered = {int(name[1:].partition("-")[0]): name for name in names}
+        markers = matching_paths(self.spark, f"{self.path}/v{prefix}-*/{_MARKER}")
+        names = sorted(marker.split("/")[-2] for marker in markers)
+        numbered = {self.number_of(name): name for name in names}
         return [Version(self.spark, f"{self.path}/{name}", n) for n, name in numbered.items()]
 
     def latest(self) -> Version:
@@ -113,9 +124,7 @@ class Folder:
         with self.new_version(number) as version:
             if rows is not None:
                 rows.write.parquet(version.path)
-                version.write_text(_SCHEMA, rows.schema.json())
-            if settings is not None:
-                version.write_text(_SETTINGS, json.dumps(settings))
+            version.describe(rows and rows.schema, settings)
         return version
 
     def read_or_compute(self, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -124,10 +133,14 @@ class Folder:
 
     def claim(self, **settings: Any) -> None:
         """Tie this folder to one input and its settings, so that a resumed job mixes no others."""
-        stored = (self / "job").write(settings=settings, number=0).settings
+        stored = self.claimed() or (self / "job").write(settings=settings, number=0).settings
         if stored != json.loads(json.dumps(settings)):
             raise ValueError(f"{self.path} holds results for {stored}, not for {settings}")
 
+    def claimed(self) -> dict[str, Any]:
+        """The settings that the folder is tied to, if any."""
+        return next((version.settings for version in (self / "job").versions(0)), {})
+
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder at ``path``, or a new one in the cluster's shared folder."""
@@ -136,6 +149,12 @@ def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     return Folder(spark, str(path).rstrip("/"))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(located) or ()]
+
+
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

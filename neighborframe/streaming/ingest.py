@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from neighborframe.operators.parsing import (
     LineFormat,
-    header_of,
+    column_names_line,
     kept_lines,
     parse_lines,
     rejected_lines,
@@ -37,13 +37,22 @@ def start_ingest(
     return start(parse_lines(lines, header, layout), output, store, every)
 
 
-def stream_lines_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_lines_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, header: str | None = None
+) -> DataFrame:
     """Stream the white export into a table of labeled vectors.
 
-    Returns all lines kept so far. They may arrive in any order, since the header is read first.
+    Returns all lines kept so far. They may arrive in any order. Unless ``header`` is given, it is
+    the first line, once that is a line of column names; a data line never passes for it. The header
+    stays tied to ``output``. Copies of it that arrive before it is known end up in the quarantine.
     """
     folder = output_folder(spark, output)
-    header = header_of(read_table(spark, data_dir, "white_lines"))
+    if header is None:
+        header = folder.claimed().get("header")
+    if header is None:
+        header = column_names_line(read_table(spark, data_dir, "white_lines"), FULL_FORMAT)
+    if header is not None:
+        folder.claim(header=header)
     lines = stream_table(spark, data_dir, "white_lines")
     start_ingest(lines, header, FULL_FORMAT, folder).awaitTermination()
     return (folder / "vectors").read_parts()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,9 @@ from neighborframe.models.neighbor import ModelSet, NeighborModel
 from neighborframe.operators.keyed import drop_copies
 from neighborframe.plans.scoring import is_valid_grade, unscorable_assays
 from neighborframe.sources.folders import Folder, output_folder
+from neighborframe.sources.partitions import PartitionedTable
 from neighborframe.sources.records import read_panel
+from neighborframe.sources.shared import cut_lineage
 from neighborframe.sources.tables import stream_table
 from neighborframe.streaming.running import start
 from neighborframe.wine import COLORS, DEFAULT_K, WIDTH
@@ -20,7 +22,9 @@ from neighborframe.wine import COLORS, DEFAULT_K, WIDTH
 __all__ = ["stream_feed_scoring", "stream_late_grade_join"]
 
 # A grade belongs to an assay if it follows the measurement within two weeks.
-TASTING_WINDOW_HOURS = 336
+TASTING_WINDOW_WEEKS = 2
+
+_MICROS_PER_WEEK = 7 * 24 * MICROS_PER_HOUR
 
 
 def start_scoring(
@@ -55,12 +59,12 @@ def start_grade_pairing(
 ) -> StreamingQuery:
     """Append each grade with its assay's prediction to ``pairs``, whichever arrives first.
 
-    Rows wait in the tables ``predictions`` and ``grades``, and a batch reads only the span of time
-    that it can match. A stream-to-stream join would keep all grades of a much-tasted wine in one
-    task's state, whereas these joins are split by adaptive execution.
+    Rows wait in the tables ``predictions`` and ``grades``, filed by week, and a batch reads only
+    the weeks that it can match. A stream-to-stream join would keep all grades of a much-tasted wine
+    in one task's state, whereas these joins are split by adaptive execution.
     """
-    window = TASTING_WINDOW_HOURS * MICROS_PER_HOUR
-    all_predictions, all_grades = output / "predictions", output / "grades"
+    all_predictions = PartitionedTable(output / "predictions", "week")
+    all_grades = PartitionedTable(output / "grades", "week")
     assays = feed.where(is_valid_vector(WIDTH)).selectExpr(
         "assay_id", "features", "unix_micros(measured_at) AS micros"
     )
@@ -69,29 +73,30 @@ def start_grade_pairing(
     )
     arrivals = assays.unionByName(tastings, allowMissingColumns=True).where("micros IS NOT NULL")
 
-    def matches(tasted: DataFrame, predicted: DataFrame) -> DataFrame:
-        return (
-            tasted.join(predicted.withColumnRenamed("micros", "measured"), "assay_id")
-            .where(f"micros - measured BETWEEN 0 AND {window}")
-            .select("grade_id", "assay_id", "taster_id", "grade", "prediction")
-        )
-
     def pair(batch: DataFrame, number: int) -> None:
+        batch = batch.withColumn("week", _week())
         scored = model.predict(batch.where("grade_id IS NULL"), rebalance=False)
-        scored = scored.select("assay_id", "micros", "prediction")
+        scored = cut_lineage(scored.select("assay_id", "micros", "prediction", "week"))
         tasted = batch.where("grade_id IS NOT NULL").drop("features")
-        new_predictions = all_predictions.write(scored, number=number).read()
-        new_grades = all_grades.write(tasted, number=number).read()
-        first, last = batch.agg(F.min("micros") - window, F.max("micros") + window).first()
-        in_span = F.col("micros").between(first, last)
-        pairs = matches(new_grades, all_predictions.read_parts().where(in_span)).union(
-            matches(all_grades.read_parts(before=number).where(in_span), new_predictions)
-        )
+        all_predictions.append(scored, number)
+        all_grades.append(tasted, number)
+        earlier = all_predictions.read(_weeks_around(tasted, -1))
+        later = all_grades.read(_weeks_around(scored, 1), before=number)
+        pairs = timely_grades(tasted, earlier).union(timely_grades(later, scored))
         (output / "pairs").write(pairs, number=number)
 
     return start(drop_copies(arrivals, ["assay_id", "grade_id"]), output, pair, every)
 
 
+def timely_grades(tasted: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Each grade with its assay's prediction, if its ``micros`` lie in that assay's window."""
+    return (
+        tasted.join(predicted.withColumnRenamed("micros", "measured"), "assay_id")
+        .where(f"micros - measured BETWEEN 0 AND {TASTING_WINDOW_WEEKS * _MICROS_PER_WEEK}")
+        .select("grade_id", "assay_id", "taster_id", "grade", "prediction")
+    )
+
+
 def stream_feed_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the stream of assays from the panel wines of the same color.
 
@@ -119,3 +124,13 @@ def stream_late_grade_join(
     feed, grades = (stream_table(spark, data_dir, name) for name in ("assay_feed", "taster_grades"))
     start_grade_pairing(feed, grades, model, folder).awaitTermination()
     return (folder / "pairs").read_parts()
+
+
+def _week() -> Column:
+    return F.expr(f"(micros - pmod(micros, {_MICROS_PER_WEEK})) div {_MICROS_PER_WEEK}")
+
+
+def _weeks_around(rows: DataFrame, direction: int) -> set[int]:
+    """The weeks that a tasting window reaches from the rows, going back (-1) or forward (1)."""
+    weeks = rows.select("week").distinct().collect()
+    return {week + direction * n for (week,) in weeks for n in range(TASTING_WINDOW_WEEKS + 1)}

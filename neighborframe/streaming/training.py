@@ -13,13 +13,13 @@ from neighborframe.functions.neighbors import (
     merge_neighbors,
 )
 from neighborframe.operators.labeling import Shape
-from neighborframe.operators.ordering import with_position
-from neighborframe.operators.prediction import predict
+from neighborframe.operators.ordering import Rank, values_at, with_position
 from neighborframe.operators.scaling import Scaler, fit_ranges
 from neighborframe.operators.search import NeighborIndex, nearest_for_few
 from neighborframe.sources.folders import Folder, output_folder
-from neighborframe.sources.records import graded, measured
+from neighborframe.sources.records import graded, measured, read_graded
 from neighborframe.sources.tables import read_table, stream_table
+from neighborframe.streaming.history import History
 from neighborframe.streaming.running import start
 from neighborframe.wine import DEFAULT_K, WIDTH
 
@@ -27,6 +27,8 @@ __all__ = ["stream_neighbor_updates", "stream_test_then_train"]
 
 # Rows up to this position search together; later ones in spans that double.
 FIRST_SPAN_ROWS = 32_768
+# A backlog is learned in steps of this many rows, so that a stop loses little work.
+STEP_ROWS = 1_000_000_000
 
 
 def start_neighbor_updates(
@@ -52,29 +54,54 @@ def start_neighbor_updates(
 
 
 def start_test_then_train(
-    rows: DataFrame, width: int, k: int, output: Folder, every: str | None = None
+    rows: DataFrame, width: int, k: int, output: Folder, every: str | None = None, backlog: int = 0
 ) -> StreamingQuery:
     """Predict each labeled vector from all with a lower id, then add it to the ``train`` table.
 
-    Batches must come in id order; within one, order doesn't matter. A row that comes too late
-    stops the query, because the predictions already made should have used it.
+    Batches are staged in ``arrived``. The first ``backlog`` rows may come in any order, because
+    learning waits for all of them, and so may the rows of any later batch. A row that comes after a
+    higher id was learned stops the query, because predictions already made should have used it.
     """
-    train = output / "train"
+    staged, train = output / "arrived", output / "train"
+
+    def progress() -> dict:
+        start = {"steps": 0, "rows": 0, "last_id": None, "first_part": 0}
+        return train.latest().settings if train.versions(0) else start
+
+    def stage(batch: DataFrame, number: int) -> int:
+        """Store a batch, unless it is a repeated one; return how many rows have arrived."""
+        if not staged.versions(number):
+            count, first_id = batch.selectExpr("count(*)", "min(id)").first()
+            if count and (done := progress())["rows"] and first_id <= done["last_id"]:
+                raise ValueError(f"row {first_id} arrived after row {done['last_id']}")
+            count += staged.versions(number - 1)[0].settings["rows"] if number else 0
+            staged.write(batch, {"rows": count}, number)
+        return staged.versions(number)[0].settings["rows"]
 
     def learn(batch: DataFrame, number: int) -> None:
-        before = train.versions(number - 1)[0].settings if number else {"rows": 0, "last_id": None}
-        count, first_id, last_id = batch.selectExpr("count(*)", "min(id)", "max(id)").first()
-        if count and before["rows"] and first_id <= before["last_id"]:
-            raise ValueError(f"row {first_id} arrived after row {before['last_id']}")
-        after = {"rows": before["rows"] + count, "last_id": last_id} if count else before
-        numbered = with_position(batch, ["id"]).selectExpr(
-            "id", "features", "label", f"row_idx + {before['rows']} AS train_rows"
-        )
-        arrived = train.write(numbered, after, number).read()
-        scored = _predict_from_earlier(
-            arrived, train.read_parts(), before["rows"], Shape(after["rows"], width), k
-        )
-        (output / "predictions").write(scored, number=number)
+        arrived = stage(batch, number)
+        while arrived >= backlog and ((done := progress())["rows"] < arrived or not done["steps"]):
+            parts = [staged.versions(n)[0].path for n in range(done["first_part"], number + 1)]
+            waiting = output.spark.read.schema(batch.schema).parquet(*parts)
+            if done["rows"]:
+                waiting = waiting.where(F.col("id") > done["last_id"])
+            left = arrived - done["rows"]
+            count = min(left, STEP_ROWS)
+            (last_id,) = values_at(waiting, [Rank(F.col("id"), count - 1, left)])
+            after = {"steps": done["steps"] + 1, "rows": done["rows"] + count, "last_id": last_id}
+            after["first_part"] = number + 1 if count == left else done["first_part"]
+
+            history = History.open(train, waiting, width)
+            numbered = with_position(waiting.where(F.col("id") <= F.lit(last_id)), ["id"])
+            found = _nearest_earlier(numbered, Shape(count, width), k)
+            scored = (history.improve(found, k) if done["rows"] else found).select(
+                "id",
+                "label",
+                (F.col("row_idx") + done["rows"]).alias("train_rows"),
+                mean_label(k).alias("prediction"),
+            )
+            (output / "predictions").write(scored, number=done["steps"])
+            history.append(numbered, done["steps"], after)
 
     return start(rows, output, learn, every)
 
@@ -104,36 +131,35 @@ def stream_test_then_train(
 ) -> DataFrame:
     """Test a growing model on each graded sample before it learns from it.
 
-    Returns every sample's prediction and the number of rows that the model had by then.
+    Returns every sample's prediction and the number of rows that the model had by then. The files
+    that are there at the start may hold the samples in any order.
     """
     folder = output_folder(spark, output)
     _, scaler = _panel_and_scaler(spark, data_dir)
     samples = scaler.apply(graded(stream_table(spark, data_dir, "wine_samples")))
-    start_test_then_train(samples, WIDTH, DEFAULT_K, folder).awaitTermination()
+    backlog = read_graded(spark, data_dir).count()
+    start_test_then_train(samples, WIDTH, DEFAULT_K, folder, backlog=backlog).awaitTermination()
     predictions = (folder / "predictions").read_parts()
     return predictions.withColumnsRenamed({"id": "sample_id", "label": "quality"})
 
 
-def _predict_from_earlier(
-    arrived: DataFrame, known: DataFrame, first_position: int, shape: Shape, k: int
-) -> DataFrame:
-    """Search each row among the known rows before it.
+def _nearest_earlier(numbered: DataFrame, shape: Shape, k: int) -> DataFrame:
+    """Search each row among those of the same step that come before it.
 
     Rows search in spans of positions, each against the rows up to the span's end. At least half of
-    those precede any of its rows, so the search radius stays small even early in a huge batch.
+    those precede any of its rows, so the search radius stays small even early in a huge step.
     """
-    ends = [max(2 * first_position, FIRST_SPAN_ROWS)]
+    ends = [FIRST_SPAN_ROWS]
     while ends[-1] < shape.rows:
         ends.append(2 * ends[-1])
-    later_ends = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end > F.col("train_rows"))
+    later_ends = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end > F.col("row_idx"))
     index = NeighborIndex(
-        known.withColumn("span", F.explode(later_ends)),
+        numbered.withColumn("span", F.explode(later_ends)),
         ["span"],
         Shape(sum(min(end, shape.rows) for end in ends), shape.width),
     )
-    queries = arrived.withColumn("span", F.array_min(later_ends))
-    scored = predict(index, queries, k, below=F.col("id"))
-    return scored.select("id", "label", "train_rows", "prediction")
+    queries = numbered.withColumn("span", F.array_min(later_ends))
+    return index.nearest(queries, k, below=F.col("id"))
 
 
 def _panel_and_scaler(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:

@@ -4,18 +4,20 @@ from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from neighborframe.catalog import JOBS
-from neighborframe.models.neighbor import NeighborModel
+from neighborframe.operators.search import NeighborIndex
 from neighborframe.plans.archive import Archive
 from neighborframe.sources.folders import Folder
+from neighborframe.sources.partitions import PartitionedTable
 from neighborframe.sources.records import read_valid_assays
 from neighborframe.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
-from neighborframe.streaming import refresh, training
-from tests.helpers import settings
-from tests.odd_tables import odd_tables, write_table, write_tables
+from neighborframe.streaming import history, ingest, refresh, scoring, training
+from tests.helpers import neighbor_lists, plain_nearest, settings, vectors
+from tests.odd_tables import HEADER, odd_tables, write_table, write_tables
 from tests.statements import STATEMENTS, assert_matches_sql
 
 STREAMED_TABLES = {
@@ -28,7 +30,7 @@ STREAMED_TABLES = {
     "stream_running_ranges": ["assay_feed"],
     "stream_test_then_train": ["wine_samples"],
 }
-IN_ID_ORDER = ("stream_lines_ingest", "stream_test_then_train")
+IN_ID_ORDER = ("stream_test_then_train",)
 
 
 def deliveries(folder, streamed, order=None):
@@ -122,7 +124,7 @@ def test_scoring_runs_on_beside_the_refits_and_names_its_model(spark, tmp_path,
             query.stop()
     assays = read_valid_assays(spark, tables)
     by_version = [
-        dict(NeighborModel.load(version).predict(assays).select("id", "prediction").collect())
+        dict(refresh.model_at(version).predict(assays).select("id", "prediction").collect())
         for version in models.versions()
     ]
     scored = (output / "predictions").read_parts().collect()
@@ -134,13 +136,68 @@ def test_scoring_runs_on_beside_the_refits_and_names_its_model(spark, tmp_path,
 
 
 def test_a_crash_between_refits_repeats_no_version(spark, odd_dir, output):
-    name, save = "stream_scoring_with_model_refresh", NeighborModel.save
+    name, write = "stream_scoring_with_model_refresh", Folder.write
 
-    def save_then_crash(*arguments, **notes):
-        if save(*arguments, **notes).number == 2:
+    def save_then_crash(folder, *arguments, **options):
+        version = write(folder, *arguments, **options)
+        if folder.path.endswith("/models") and version.number == 2:
             raise OSError("the machine went away")
+        return version
 
-    with mock.patch.object(NeighborModel, "save", save_then_crash):
+    with mock.patch.object(Folder, "write", save_then_crash):
         with pytest.raises(StreamingQueryException, match="went away"):
             JOBS[name](spark, odd_dir, output.path)
     assert_matches_sql(JOBS[name](spark, odd_dir, output.path).toArrow(), STATEMENTS[name], odd_dir)
+    assert not list(Path(output.path, "models").rglob("*.parquet"))
+
+
+def test_no_line_is_lost_if_the_header_arrives_last(spark, tmp_path, output):
+    for tables in deliveries(tmp_path / "tables", ["white_lines"], order=lambda row: -row[0]):
+        kept = ingest.stream_lines_ingest(spark, tables, output.path)
+    assert_matches_sql(kept.toArrow(), STATEMENTS["stream_lines_ingest"], tables)
+    stored = kept.select("line_no").union((output / "quarantine").read_parts().select("line_no"))
+    lines = dict(odd_tables()["white_lines"])
+    assert {lines[n] for n in lines.keys() - {row.line_no for row in stored.collect()}} == {HEADER}
+    with pytest.raises(ValueError, match="holds results for"):
+        ingest.stream_lines_ingest(spark, tables, output.path, header="another;header")
+
+
+def test_the_learner_takes_a_backlog_of_interleaved_files(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(training, "STEP_ROWS", 70)
+    monkeypatch.setattr(history, "ROWS_PER_REGION", 20)
+    name = "stream_test_then_train"
+    *_, tables = deliveries(tmp_path / "tables", ["wine_samples"])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = JOBS[name](spark, tables, output.path)
+    assert [len((output / table).versions()) for table in ("arrived", "predictions")] == [2, 3]
+    assert_matches_sql(result.toArrow(), STATEMENTS[name], tables)
+
+
+def partitions_read():
+    return mock.patch.object(
+        PartitionedTable, "read", autospec=True, side_effect=PartitionedTable.read
+    )
+
+
+def test_one_new_sample_reads_a_few_regions_of_the_history(spark, output, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_REGION", 50)
+    points = np.random.default_rng(0).random((2000, 2))
+    known, new = vectors(spark, points), vectors(spark, [[0.3, 0.6]])
+    stored = history.History.open(output, known, 2)
+    stored.append(known, 0, {})
+    with partitions_read() as read:
+        found = stored.improve(NeighborIndex(new.limit(0)).nearest(new, 5), 5)
+    assert neighbor_lists(found) == {0: plain_nearest([0.3, 0.6], points, range(2000), 5)}
+    assert len(list(Path(output.path, "rows").glob("region=*"))) > 20
+    assert sum(len(call.args[1]) for call in read.call_args_list) <= 4
+
+
+def test_one_late_grade_reads_three_weeks_of_predictions(spark, tmp_path, output):
+    *_, tables = deliveries(tmp_path / "tables", ["taster_grades"])
+    paired = scoring.stream_late_grade_join(spark, tables, output.path)
+    pairs, grade_id = paired.count(), paired.first().grade_id
+    again = next((-1, *row[1:]) for row in odd_tables()["taster_grades"] if row[0] == grade_id)
+    write_table(Path(tables, "taster_grades.parquet/late.parquet"), "taster_grades", [again])
+    with partitions_read() as read:
+        assert scoring.stream_late_grade_join(spark, tables, output.path).count() == pairs + 1
+    assert [len(call.args[1]) for call in read.call_args_list] == [3, 0]
