@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +21,21 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[st
     ``df`` needs a unique ``id``. Both figures are null if a column is constant there.
     """
     usable = sql_array(f"if({sql_finite(f'`{c}`')}, double(`{c}`), null)" for c in columns)
-    rows = across_cores(df, Shape(df.count(), len(columns))).selectExpr(*by, f"{usable} AS values")
+    rows = across_cores(df, Shape(df.count(), len(columns)))
+    rows = rows.selectExpr(*by, "id", f"{usable} AS values")
     ranks = broadcast_if_small(_mean_ranks(rows, len(columns), by))
-    index_pairs = sql_array(f"struct({a}, {b})" for a, b in combinations(range(len(columns)), 2))
+    # Each value gets its ranks once. Pairs are formed after the last shuffle, and summed in place.
+    values = rows.selectExpr(*by, "id", "posexplode(values) AS (variable, value)")
+    ranked = look_up(values.where("value IS NOT NULL"), ranks, [*by, "variable", "value"])
+    gathered = ranked.groupBy(*by, "id").agg(
+        F.expr("collect_list(struct(variable, value, ranks)) AS known")
+    )
     pairs = (
-        rows.selectExpr("*", f"inline({index_pairs}) AS (index_a, index_b)")
-        .selectExpr("*", "values[index_a] AS value_a", "values[index_b] AS value_b")
-        .drop("values")
-        .dropna(subset=["value_a", "value_b"])
+        gathered.selectExpr("*", "inline(known) AS (index_a, value_a, ranks_a)")
+        .selectExpr("*", "inline(known) AS (index_b, value_b, ranks_b)")
+        .where("index_a < index_b")
+        .selectExpr("*", "ranks_a[index_b] AS rank_a", "ranks_b[index_a] AS rank_b")
     )
-    for own, other in ("ab", "ba"):
-        keys = [*by, f"index_{own}", f"value_{own}"]
-        pairs = look_up(pairs, ranks.toDF(*keys, "ranks"), keys).selectExpr(
-            *pairs.columns, f"ranks[index_{other}] AS rank_{own}"
-        )
     return pairs.groupBy(*by, "index_a", "index_b").agg(
         F.expr("count(*) AS pair_rows"),
         _correlation("value_a", "value_b").alias("pearson"),

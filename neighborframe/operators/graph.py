@@ -74,27 +74,33 @@ def propagate_labels(vectors: DataFrame, shape: Shape, k: int, steps: int) -> Da
             "filter(neighbors, n -> n.label IS NULL).id AS sources",
         )
     )
-    edges = nodes.selectExpr("id", "degree", "known_sum", "explode_outer(sources) AS source")
+    # A row among labeled neighbors only keeps the value of its first step, so it stays out of the
+    # joins.
+    settled = nodes.where("size(sources) = 0").selectExpr(
+        "id", "degree AS graded_neighbors", "known_sum / degree AS estimate"
+    )
+    edges = nodes.selectExpr("id", "degree", "known_sum", "explode(sources) AS source")
     # Only rows that others draw on take part before the last step. Of any number of equal vectors
-    # these are at most k + 1, so the repeated joins meet no hot key.
+    # these are at most k + 1, so the repeated joins meet no hot key. The last join does, but both
+    # its sides are stored, so adaptive execution can split it.
     drawn_on = edges.select(F.col("source").alias("id")).distinct()
     inner_edges = cut_lineage(edges.join(drawn_on, "id", "left_semi"))
+    inner_settled = cut_lineage(settled.join(drawn_on, "id", "left_semi"))
     values = drawn_on.withColumn("estimate", F.lit(start).cast("double"))
     for steps_left in reversed(range(steps - 1)):
-        values = _average_neighbors(inner_edges, values)
+        values = _average_neighbors(inner_edges, values).union(inner_settled)
         if steps_left % _STEPS_PER_CHECKPOINT == 0:
             values = cut_lineage(values)
-    return _average_neighbors(edges, values)
+    return _average_neighbors(edges, values).union(settled)
 
 
 def _average_neighbors(edges: DataFrame, values: DataFrame) -> DataFrame:
-    # The values are already partitioned by id, so a merge join leaves one shuffle per step.
     sources = values.selectExpr("id AS source", "estimate AS value").hint("merge")
     return (
-        edges.join(sources, "source", "left")
+        edges.join(sources, "source")
         .groupBy("id")
         .agg(
-            F.expr("int(first(degree) - count(source)) AS graded_neighbors"),
-            F.expr("(first(known_sum) + coalesce(sum(value), 0)) / first(degree) AS estimate"),
+            F.expr("int(first(degree) - count(*)) AS graded_neighbors"),
+            F.expr("(first(known_sum) + sum(value)) / first(degree) AS estimate"),
         )
     )

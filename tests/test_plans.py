@@ -1,17 +1,34 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed tables."""
 
 import re
+from unittest import mock
 
 import numpy as np
+import pytest
 
+from neighborframe.catalog import JOBS
+from neighborframe.operators import graph, small
+from neighborframe.operators.correlation import pairwise_correlations
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.prediction import attach_labels, predict_pooled
 from neighborframe.operators.search import NeighborIndex
 from neighborframe.operators.search.cells import Cells
 from neighborframe.operators.search.probes import Nearest
+from neighborframe.operators.search.views import View, shared_bases
+from neighborframe.plans.archive import with_intact_neighbors
 from neighborframe.plans.feed import min_max_scale
 from neighborframe.plans.holdouts import pooled_versus_row_predictions
+from neighborframe.sources.records import read_graded
+from neighborframe.streaming.scoring import timely_grades
 from tests.helpers import physical_plan, settings, vectors
+from tests.statements import STATEMENTS, assert_matches_sql
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
+}
 
 
 def one_third_copies(count):
@@ -35,7 +52,7 @@ def test_scaling_stays_in_the_jvm_and_joins_nothing(spark, data_dir):
 
 def test_no_task_gets_a_hot_vector_whole(spark, in_cells):
     rows = vectors(spark, one_third_copies(900))
-    cells = Cells(rows, [], Shape(900, 3), copies=5)
+    cells = Cells.cut(rows, [], Shape(900, 3), copies=5)
     found = cells.search(cells.admit(rows), Nearest(400, "euclidean"), keep=["id"])
     per_task = found.selectExpr("spark_partition_id() AS task", "size(neighbors) AS cell").collect()
     assert len(per_task) == 900
@@ -47,13 +64,66 @@ def test_no_task_gets_a_hot_vector_whole(spark, in_cells):
 def test_the_label_join_splits_a_hot_vector(spark):
     rows = vectors(spark, one_third_copies(9000)).repartition(8)
     pooled = predict_pooled(NeighborIndex(rows), rows, 3).drop("neighbors")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         scored = attach_labels(pooled, rows, ["features"])
         assert len(scored.collect()) == 9000
     assert "skew=true" in physical_plan(scored)
+
+
+def one_third_zeros(spark):
+    return spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS busy")
+
+
+def test_the_grade_join_splits_a_much_tasted_assay(spark):
+    tasted = one_third_zeros(spark).selectExpr(
+        "id AS grade_id", "busy AS assay_id", "id AS taster_id", "5 AS grade", "id AS micros"
+    )
+    predicted = spark.range(9000).selectExpr("id AS assay_id", "-id AS micros", "5D AS prediction")
+    with settings(spark, AS_IF_LARGE):
+        pairs = timely_grades(tasted, predicted)
+        assert len(pairs.collect()) == 9000
+    assert "skew=true" in physical_plan(pairs)
+
+
+def test_the_refresh_splits_a_sample_that_many_rely_on(spark):
+    stored = one_third_zeros(spark).selectExpr("id", "array_repeat(struct(busy AS id), 5) AS known")
+    with settings(spark, AS_IF_LARGE):
+        checked = with_intact_neighbors(stored, spark.range(2))
+        assert sum(not row.intact for row in checked.collect()) == 3001
+    assert "skew=true" in physical_plan(checked)
+
+
+def test_the_rank_join_splits_a_frequent_value(spark, monkeypatch):
+    monkeypatch.setattr(small, "BROADCAST_ROWS", 0)
+    rows = one_third_zeros(spark).selectExpr("*", "sign(busy) AS level", "0 AS color")
+    with settings(spark, AS_IF_LARGE):
+        correlations = pairwise_correlations(rows, ["busy", "level"], ["color"])
+        assert correlations.collect()[0].pair_rows == 9000
+    assert "skew=true" in physical_plan(correlations)
+
+
+def test_no_null_key_enters_the_propagation(spark):
+    rows = vectors(spark, one_third_copies(300), [None if n % 4 == 0 else 5.0 for n in range(300)])
+    with mock.patch.object(graph, "_average_neighbors", wraps=graph._average_neighbors) as steps:
+        estimates = graph.propagate_labels(rows, Shape(300, 3), k=3, steps=2)
+    assert estimates.count() == 75 and estimates.where("graded_neighbors = 3").count() > 0
+    assert all(step.args[0].where("source IS NULL").isEmpty() for step in steps.call_args_list)
+
+
+@pytest.mark.parametrize(
+    "name", ["cross_validated_k", "learning_curve", "select_tune_evaluate", "walk_forward_backtest"]
+)
+def test_variants_do_not_multiply_the_stored_train_rows(spark, odd_dir, in_cells, name):
+    with mock.patch.object(Cells, "cut", wraps=Cells.cut) as cuts:
+        result = JOBS[name](spark, odd_dir).toArrow()
+    stored = [call.args[0].count() for call in cuts.call_args_list]
+    assert 0 < max(stored) <= 4 / 3 * read_graded(spark, odd_dir).count()
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], odd_dir)
+
+
+def test_only_views_of_few_features_or_few_rows_get_cells_of_their_own():
+    folds = [View([*range(n), *range(n + 1, 11)], parts={0, 1, 2} - {n % 3}) for n in range(11)]
+    bases, base_of = shared_bases([*folds, View([1, 4]), View(range(11), parts=[3])], [9, 9, 9, 1])
+    assert base_of == [0] * 11 + [2, 1]
+    assert (bases[1].parts, bases[2].positions) == ({3}, [1, 4])
