@@ -75,9 +75,14 @@ def classification_metrics(
     return with_rates(scored.groupBy(*by).agg(*confusion_counts(threshold)))
 
 
-def evaluate(scored: DataFrame, by: Sequence[str] = (), threshold: int = GOOD_GRADE) -> DataFrame:
-    """Regression and classification metrics together, in one pass."""
-    return with_rates(scored.groupBy(*by).agg(*measures(), *confusion_counts(threshold)))
+def evaluate(
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    threshold: int = GOOD_GRADE,
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """Regression and classification metrics, and the aggregates in ``also``, in one pass."""
+    return with_rates(scored.groupBy(*by).agg(*measures(), *confusion_counts(threshold), *also))
 
 
 def tolerance_confusion(

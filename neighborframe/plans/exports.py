@@ -117,10 +117,13 @@ def report_evaluation(
 ) -> DataFrame:
     """Write the predictions and their metrics. Classes from ``threshold`` up are good wines."""
     scored = attach_labels(report_predictions(holdout, k, output), holdout.test, ["features"])
+    # The labels have a scatter even where nothing could be predicted.
+    label_scatter = F.expr("var_pop(label) * count(label) AS label_scatter")
     metrics = settled(
-        evaluate(scored, threshold=threshold)
+        evaluate(scored, threshold=threshold, also=[label_scatter])
         .withColumnRenamed("row_count", "test_rows")
-        .drop("scored_rows", "mean_actual")
+        .withColumn("ss_total", F.col("label_scatter"))
+        .drop("scored_rows", "mean_actual", "label_scatter")
     )
     reports.write_summary(reports.metric_report(metrics), output / "metrics")
     return metrics

@@ -59,7 +59,7 @@ def _evaluation(scored: str) -> str:
         WITH {scored},
         centered AS (SELECT *, y - avg(y) OVER () AS deviation FROM scored)
         SELECT count(*) AS test_rows, {MAE} AS mae, avg((prediction - y) ** 2) AS mse,
-               {RMSE} AS rmse, sum(deviation ** 2) FILTER (prediction IS NOT NULL) AS ss_total,
+               {RMSE} AS rmse, sum(deviation ** 2) AS ss_total,
                sum((prediction - y) ** 2) AS ss_residual,
                if(min(y) < max(y), 1 - ss_residual / ss_total, NULL) AS r2, {CONFUSION}, {RATES}
         FROM centered"""
