@@ -18,7 +18,7 @@ from neighborframe.operators.parsing import LineFormat
 from neighborframe.plans import exports, scoring, selection
 from neighborframe.session import build_session
 from neighborframe.sources.folders import Folder, output_folder
-from neighborframe.sources.records import graded, graded_panel
+from neighborframe.sources.records import graded, graded_panel, valid_assays
 from neighborframe.sources.reports import metric_report
 from neighborframe.sources.text import read_lines
 from neighborframe.wine import COLORS, DEFAULT_K, K_RANGE, WIDTH
@@ -49,7 +49,22 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     job = JOBS[options.job]
     stores = "output" in inspect.signature(job).parameters
     result = job(spark, options.tables, options.output) if stores else job(spark, options.tables)
-    return (_output(spark, options) / "result").write(result).read()
+    stored = (_output(spark, options) / "result").write(result)
+    print(f"stored as Parquet in {stored.path}")
+    return stored.read()
+
+
+def _locate(spark: SparkSession, options: Namespace) -> None:
+    """print the Parquet folder of a stored table's current version, or those of all its parts"""
+    table = Folder(spark, options.input)
+    for version in table.versions() if options.parts else [table.latest()]:
+        print(version.path)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """copy a stored table to a new folder that any Parquet reader can open"""
+    table = Folder(spark, options.input)
+    (table.read_parts() if options.parts else table.read()).write.parquet(options.output)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,7 +133,9 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """score a table of assays with one saved neighbor model"""
     model = NeighborModel.load(Folder(spark, options.model))
     feed = spark.read.parquet(options.input)
-    return scoring.apply_model(feed, model, _output(spark, options), options.recall)
+    if options.recall < 1:
+        model = model.approximate(valid_assays(feed), options.recall)
+    return scoring.apply_model(feed, model, _output(spark, options))
 
 
 def _output(spark: SparkSession, options: Namespace) -> Folder:
@@ -197,8 +214,9 @@ _ARGUMENTS = {
     "--recall": {
         "type": float,
         "default": 1.0,
-        "help": "the share of true neighbors to find (default: all)",
+        "help": "the share of true neighbors to find (default: as the model was saved)",
     },
+    "--parts": {"action": "store_true", "help": "the table is one that a stream appends to"},
     "--show": {"type": int, "default": 30, "metavar": "ROWS", "help": "result rows to show"},
     "--master": {"help": "the Spark master, unless spark-submit sets it"},
     "--conf": {"type": setting, "action": "append", "default": [], "help": "a Spark key=value"},
@@ -219,6 +237,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "fit-colors": (_fit_colors, ("input", "--output")),
     "score-colors": (_score_colors, ("input", "--model", "--output")),
     "score": (_score, ("input", "--model", "--output", "--recall")),
+    "locate": (_locate, ("input", "--parts")),
+    "export": (_export, ("input", "--output", "--parts")),
 }
 
 

@@ -36,6 +36,22 @@ def figures(lines):
     return [float(text) for line in lines for text in re.findall(r"-?\d+\.\d{4}\b", line)]
 
 
+def test_ingest_twice_then_locate_and_export_the_table(spark, export, odd_dir, output, capsys):
+    for _ in range(2):
+        run(f"ingest --red {export('red')} --white {export('white')} --show 0", output)
+    table = f"{output.path}/vectors"
+    run(f"export {table}", output / "plain")
+    assert main(["locate", table]) == 0
+    for folder in (capsys.readouterr().out.splitlines()[-1], f"{output.path}/plain"):
+        assert_matches_sql(spark.read.parquet(folder).toArrow(), exports_sql.LINES_INGEST, odd_dir)
+
+
+def test_curve_stores_the_table_for_a_chart(spark, export, odd_dir, output):
+    run(f"curve {export('white')} --features 1 4 5", output)
+    stored = (output / "tuning_curve").read().toArrow()
+    assert_matches_sql(stored, exports_sql.WHITE_TUNING_CURVE, odd_dir)
+
+
 def test_evaluate_writes_both_reports(spark, export, odd_dir, output):
     run(f"evaluate {export('white')} --features 1 4 5 --k 40", output)
     (expected,) = run_sql(exports_sql.WHITE_HOLDOUT_EVALUATION, odd_dir).to_pylist()
