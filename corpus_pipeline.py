@@ -35,7 +35,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Blank and null texts and rows without an id stay; of repeated rows one does. All columns are kept.
+    Blank and null texts and rows without an id stay; of repeated rows one does. All columns are
+    kept.
     """
     return drop_near_duplicates(docs)
 
@@ -75,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the table ``documents``; no documents give an empty manifest.
 
     Each result is stored as Parquet under ``output``, or in the cluster's shared folder, and read
-    from there by the next stage. A run with the same ``output`` resumes after the last finished one.
+    from there by the next stage. A run with the same ``output`` resumes after the last finished
+    one.
     """
     folder = output_folder(spark, output)
     folder.claim(tables=sf_dir)
