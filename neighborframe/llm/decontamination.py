@@ -54,8 +54,10 @@ def find_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule())
     copy) and the passage's words ``start_word`` to ``end_word``, from 0 and exclusive. Words are
     runs of letters and digits in lower case, so punctuation and spacing don't hide a copy.
 
-    Documents and items that are null or shorter than a seed match nothing. A null id is an id like
-    any other, repeated rows are reported once, and of equal alignments the first one counts.
+    Texts of any length are searched whole. Documents and items that are null or shorter than a seed
+    match nothing. A null id is an id like any other, repeated rows are reported once, and of equal
+    alignments the first one counts. No documents or no items give no rows, and other columns are
+    ignored.
     """
     texts = texts_of(docs, text_key().alias("text_key"))
     items = items.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")

@@ -58,7 +58,8 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mix: Mix) -> Dat
 
     Equal rows are one result row that counts ``repeats`` times, and a null id is an id like any
     other. A document without tokens keeps the even rate ``budget``, as all do if the classifier
-    knows no domain. Of equally likely domains the first by name is reported.
+    knows no domain. Of equally likely domains the first by name is reported. Texts of any length
+    count whole. No documents give no rows, and other columns are ignored.
     """
     rows = cut_lineage(classifier.posteriors(docs))
     fitted = fit_rates(rows, classifier.domains, mix)

@@ -43,6 +43,7 @@ def near_duplicates(
     has none and is linked with nothing. Rows that share an id are one document, linked through any
     of their texts, and each is returned. A row without an id is linked with nothing, has a null
     component and is kept. ``block_shingles`` bounds a task's memory and never changes the result.
+    No documents give no rows, and other columns are ignored.
     """
     texts = texts_of(docs)
     sketches = cut_lineage(_sketches(texts, minhash))

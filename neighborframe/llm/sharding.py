@@ -57,7 +57,8 @@ def assign_shards(
     balance needs it.
 
     Repeated rows and rows without an id each get a slot. A node that is tied between its own shard
-    and another stays, and between two others takes the lower. No documents give no rows.
+    and another stays, and between two others takes the lower. No documents give no rows, and other
+    columns are ignored.
     """
     if shards < 1 or slack < 0:
         raise ValueError("shards must be positive and slack must not be negative")

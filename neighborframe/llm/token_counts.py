@@ -42,7 +42,8 @@ def count_tokens(
     A null text is empty. Bounds are clipped to the text, a null one being the text's own, and a
     section that ends before it starts is empty. A document without sections gets one unnamed row
     for its whole text. Ids are only passed on, so repeated rows and null ids give rows like any
-    other.
+    other. Texts of any length are encoded whole. No documents give no rows, and other columns are
+    ignored unless ``sections`` reads them.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -21,6 +21,7 @@ DEFAULT_THRESHOLD = 0.5
 FEWEST_LABELS = 20
 
 _CUTS = 100
+_FEWEST_SAMPLE_TEXTS = 32
 
 
 def fit_classifier(
@@ -32,14 +33,16 @@ def fit_classifier(
     """Train on the whole texts of documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
     Training holds its texts in memory, so it takes at most ``sample_rows`` of them, chosen by hash,
-    and of those as many as fit in ``sample_bytes``. Equal texts count once. Null ids and labels are
-    ignored, and a document with several labels is toxic if any says so.
+    and of those as many as fit in ``sample_bytes``. A text that would fill over a 32nd of that is
+    passed over, and equal texts count once. Null ids and labels are ignored, and a document with
+    several labels is toxic if any says so.
     """
     chosen = _one_label_each(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     labeled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     sample = labeled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     sample = cut_lineage(sample.withColumn("key", text_key()))
-    sizes = sample.selectExpr("key", "octet_length(text) AS size").where(f"size <= {sample_bytes}")
+    sizes = sample.selectExpr("key", "octet_length(text) AS size")
+    sizes = sizes.where(F.col("size") <= sample_bytes // _FEWEST_SAMPLE_TEXTS)
     so_far = F.sum("size").over(Window.orderBy("key"))
     fitting = sizes.withColumn("so_far", so_far).where(f"so_far <= {sample_bytes}")
     rows = sample.join(F.broadcast(fitting), "key", "left_semi").toArrow()
@@ -90,10 +93,11 @@ def calibrate(scores: DataFrame, labels: DataFrame, fewest: int = FEWEST_LABELS)
 def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Fit, score and calibrate: ``score_documents`` plus ``threshold`` and ``rejected``.
 
-    Every row of ``docs`` is returned, also repeated ones and those without an id. A null text
-    scores as an empty one. A null or uncalibrated language has the threshold 0.5, and a score equal
-    to the threshold is rejected. Unless the labels show both kinds of document, nothing is
-    rejected.
+    Every row of ``docs`` is returned, also repeated ones and those without an id. Texts of any
+    length are scored whole, and a null text scores as an empty one. A null or uncalibrated language
+    has the threshold 0.5, and a score equal to the threshold is rejected. Unless the labels show
+    both kinds of document, nothing is rejected. No documents give no rows, and other columns are
+    ignored.
     """
     scores = cut_lineage(score_documents(docs, fit_classifier(docs, labels, sample_rows)))
     judged = scores.join(broadcast_if_small(calibrate(scores, labels)), "lang", "left")

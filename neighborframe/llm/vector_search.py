@@ -35,17 +35,19 @@ def nearest_by_inner_product(
     k: int,
     recall: float = 0.96,
     block_values: int = BLOCK_VALUES,
+    sample_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``id``, ``score``, ``hamming``, ``rank``.
 
-    Both inputs hold ``id`` and ``vector``. The rotation is fitted on a sample of ``BLOCK_VALUES``
+    Both inputs hold ``id`` and ``vector``. The rotation is fitted on a sample of ``sample_values``
     components. The radius is the least that reaches ``recall`` for up to ``TRIAL_QUERIES`` queries,
     measured by brute force over all rows. A query that finds too few is repeated with a wider
     radius, so it gets ``k`` rows, or all there are. The row with its own id is left out, and ties
     go to the smaller id. ``block_values`` bounds a task's memory and never changes the result.
 
     Null ids take no part, nor do vectors that are null, zero, hold a null or non-finite component
-    or lack the rows' most frequent width. Of rows that share an id, the greatest vector counts.
+    or lack the rows' most frequent width. Of rows that share an id, the greatest vector counts. No
+    rows or no queries give an empty result, and other columns are ignored.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive and recall above 0 and at most 1")
@@ -58,7 +60,7 @@ def nearest_by_inner_product(
         return _best(small_frame(rows.sparkSession, [], _FOUND), k)
     rows = rows.where(F.size("vector") == shape.width)
     queries = cut_lineage(_usable(queries).where(F.size("vector") == shape.width))
-    sample = _sample(rows, math.ceil(BLOCK_VALUES / shape.width))
+    sample = _sample(rows, math.ceil(sample_values / shape.width))
     coder = Coder.fit(matrix(sample, "vector"), shape.largest_norm)
     search = _Search(rows, shape.size, coder, k, math.ceil(block_values / shape.width))
     return search.widening(queries, search.radius_for(_sample(queries, TRIAL_QUERIES), recall))

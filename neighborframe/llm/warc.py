@@ -48,7 +48,8 @@ def write_archives(
 
     A null html is an empty payload, a null URL is about:blank and a missing time is 1970-01-01.
     Control and non-ASCII characters of a URL are percent-encoded. Null ids count as the largest.
-    Repeated rows give equal records, and no pages give no archives.
+    Repeated rows give equal records, payloads of any length are stored whole, no pages give no
+    archives, and other columns are ignored.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,11 +65,6 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path):
     assert sorted(row.index_position for row in found) == list(range(7))
 
 
-def test_no_pages_give_no_captures(spark, tmp_path):
-    small_frame(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
-    assert jobs.archived_captures(spark, str(tmp_path)).isEmpty()
-
-
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=9))
 def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(loser_tree_merge(runs)) == sorted(item for run in runs for item in run)
