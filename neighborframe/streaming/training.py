@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,48 +64,7 @@ def start_test_then_train(
     learning waits for all of them, and so may the rows of any later batch. A row that comes after a
     higher id was learned stops the query, because predictions already made should have used it.
     """
-    staged, train = output / "arrived", output / "train"
-
-    def progress() -> dict:
-        start = {"steps": 0, "rows": 0, "last_id": None, "first_part": 0}
-        return train.latest().settings if train.versions(0) else start
-
-    def stage(batch: DataFrame, number: int) -> int:
-        """Store a batch, unless it is a repeated one; return how many rows have arrived."""
-        if not staged.versions(number):
-            count, first_id = batch.selectExpr("count(*)", "min(id)").first()
-            if count and (done := progress())["rows"] and first_id <= done["last_id"]:
-                raise ValueError(f"row {first_id} arrived after row {done['last_id']}")
-            count += staged.versions(number - 1)[0].settings["rows"] if number else 0
-            staged.write(batch, {"rows": count}, number)
-        return staged.versions(number)[0].settings["rows"]
-
-    def learn(batch: DataFrame, number: int) -> None:
-        arrived = stage(batch, number)
-        while arrived >= backlog and ((done := progress())["rows"] < arrived or not done["steps"]):
-            parts = [staged.versions(n)[0].path for n in range(done["first_part"], number + 1)]
-            waiting = output.spark.read.schema(batch.schema).parquet(*parts)
-            if done["rows"]:
-                waiting = waiting.where(F.col("id") > done["last_id"])
-            left = arrived - done["rows"]
-            count = min(left, STEP_ROWS)
-            (last_id,) = values_at(waiting, [Rank(F.col("id"), count - 1, left)])
-            after = {"steps": done["steps"] + 1, "rows": done["rows"] + count, "last_id": last_id}
-            after["first_part"] = number + 1 if count == left else done["first_part"]
-
-            history = History.open(train, waiting, width)
-            numbered = with_position(waiting.where(F.col("id") <= F.lit(last_id)), ["id"])
-            found = _nearest_earlier(numbered, Shape(count, width), k)
-            scored = (history.improve(found, k) if done["rows"] else found).select(
-                "id",
-                "label",
-                (F.col("row_idx") + done["rows"]).alias("train_rows"),
-                mean_label(k).alias("prediction"),
-            )
-            (output / "predictions").write(scored, number=done["steps"])
-            history.append(numbered, done["steps"], after)
-
-    return start(rows, output, learn, every)
+    return start(rows, output, _Learner(output, width, k, backlog).take, every)
 
 
 def stream_neighbor_updates(
@@ -143,6 +104,62 @@ def stream_test_then_train(
     return predictions.withColumnsRenamed({"id": "sample_id", "label": "quality"})
 
 
+class _Progress(NamedTuple):
+    """What has been learned, and the first staged part that may hold more."""
+
+    steps: int = 0
+    rows: int = 0
+    last_id: int | None = None
+    first_part: int = 0
+
+
+class _Learner:
+    """Handles the batches of ``start_test_then_train``. A step ends with its train rows."""
+
+    def __init__(self, output: Folder, width: int, k: int, backlog: int):
+        self.output, self.width, self.k, self.backlog = output, width, k, backlog
+        self.staged, self.train = output / "arrived", output / "train"
+        self.done = _Progress(**self.train.latest().settings if self.train.versions(0) else {})
+
+    def take(self, batch: DataFrame, number: int) -> None:
+        arrived = self._stage(batch, number)
+        while arrived >= self.backlog and (self.done.rows < arrived or not self.done.steps):
+            self._learn(arrived - self.done.rows, last_part=number)
+
+    def _stage(self, batch: DataFrame, number: int) -> int:
+        """Store a batch, unless it is a repeated one; return how many rows have arrived."""
+        if not self.staged.versions(number):
+            count, first_id = batch.selectExpr("count(*)", "min(id)").first()
+            if count and self.done.rows and first_id <= self.done.last_id:
+                raise ValueError(f"row {first_id} arrived after row {self.done.last_id}")
+            count += self.staged.versions(number - 1)[0].settings["rows"] if number else 0
+            self.staged.write(batch, {"rows": count}, number)
+        return self.staged.versions(number)[0].settings["rows"]
+
+    def _learn(self, waiting_rows: int, last_part: int) -> None:
+        """Predict and store the waiting rows with the lowest ids."""
+        done, count = self.done, min(waiting_rows, STEP_ROWS)
+        parts = [self.staged.versions(n)[0] for n in range(done.first_part, last_part + 1)]
+        waiting = self.output.spark.read.schema(parts[0].schema).parquet(*(p.path for p in parts))
+        if done.rows:
+            waiting = waiting.where(F.col("id") > done.last_id)
+        (last_id,) = values_at(waiting, [Rank(F.col("id"), count - 1, waiting_rows)])
+        numbered = with_position(waiting.where(F.col("id") <= F.lit(last_id)), ["id"])
+
+        history = History.open(self.train, waiting, self.width)
+        found = _nearest_earlier(numbered, Shape(count, self.width), self.k)
+        scored = (history.improve(found, self.k) if done.rows else found).select(
+            "id",
+            "label",
+            (F.col("row_idx") + done.rows).alias("train_rows"),
+            mean_label(self.k).alias("prediction"),
+        )
+        (self.output / "predictions").write(scored, number=done.steps)
+        first_part = last_part + 1 if count == waiting_rows else done.first_part
+        self.done = _Progress(done.steps + 1, done.rows + count, last_id, first_part)
+        history.append(numbered, done.steps, self.done._asdict())
+
+
 def _nearest_earlier(numbered: DataFrame, shape: Shape, k: int) -> DataFrame:
     """Search each row among those of the same step that come before it.
 

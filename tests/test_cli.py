@@ -42,8 +42,10 @@ def test_ingest_twice_then_locate_and_export_the_table(spark, export, odd_dir, o
     table = f"{output.path}/vectors"
     run(f"export {table}", output / "plain")
     assert main(["locate", table]) == 0
+    # A text file numbers its lines anew.
+    expected = f"SELECT * EXCLUDE (line_no) FROM ({exports_sql.LINES_INGEST})"
     for folder in (capsys.readouterr().out.splitlines()[-1], f"{output.path}/plain"):
-        assert_matches_sql(spark.read.parquet(folder).toArrow(), exports_sql.LINES_INGEST, odd_dir)
+        assert_matches_sql(spark.read.parquet(folder).drop("line_no").toArrow(), expected, odd_dir)
 
 
 def test_curve_stores_the_table_for_a_chart(spark, export, odd_dir, output):
