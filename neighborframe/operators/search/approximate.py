@@ -52,7 +52,9 @@ class ListIndex(NeighborIndex):
         return super()._search_broadcast(queries, replace(probe, lists=self._lists))
 
     def _search_cells(self, queries: DataFrame, probe: Nearest) -> DataFrame:
-        placed = self._stored or cut_lineage(in_lists(self._train, self._lists, probe.k))
+        placed = self._stored
+        if placed is None:
+            placed = cut_lineage(in_lists(self._train, self._lists, probe.k))
         list_rows = self.shape.rows // len(self._lists.centers)
         per_list = list_rows // cell_rows(placed.sparkSession) + 1
         cells = _ListCells(placed, _ListMap(self._lists), (), self.shape, per_list)

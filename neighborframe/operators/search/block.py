@@ -52,11 +52,8 @@ class Block:
 
     def __init__(self, points: np.ndarray, copies: int, metric: str = "euclidean"):
         self.points, self.metric = points, metric
-        self.tree, parts = SplitTree.grow(points, LEAF_ROWS)
-        self.leaves = {
-            node: _Leaf(points, rows[:copies] if len(rows) > LEAF_ROWS else rows, metric)
-            for node, rows in parts.items()
-        }
+        self.tree, parts = _split(points, copies)
+        self.leaves = {node: _Leaf(points, rows, metric) for node, rows in parts.items()}
         self.tree.enclose({node: leaf.box for node, leaf in self.leaves.items()})
 
     def nearest(
@@ -124,9 +121,12 @@ class Block:
 class ListBlock(Block):
     """A block whose leaves are k-means lists, of which a query scans just those that it probes."""
 
-    def __init__(self, points: np.ndarray, lists: Lists, metric: str = "euclidean"):
+    def __init__(self, points: np.ndarray, lists: Lists, copies: int, metric: str = "euclidean"):
         self.points, self.metric, self.tree = points, metric, lists
-        self.leaves = {n: _Leaf(points, rows, metric) for n, rows in lists.members(points).items()}
+        self.leaves = {}
+        for number, rows in lists.members(points).items():
+            kept = np.concatenate(list(_split(points[rows], copies)[1].values()))
+            self.leaves[number] = _Leaf(points, rows[kept], metric)
 
     def _visits(self, queries: np.ndarray, bound: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         return self.tree.visits(queries)
@@ -204,6 +204,12 @@ class _Leaf:
         return np.where(scale < _HUGE, share * scale + _TINY, np.inf)
 
 
+def _split(points: np.ndarray, copies: int) -> tuple[SplitTree, dict[int, np.ndarray]]:
+    """The points in leaves. An overfull leaf holds just one vector, and keeps ``copies``."""
+    tree, parts = SplitTree.grow(points, LEAF_ROWS)
+    return tree, {n: rows[:copies] if len(rows) > LEAF_ROWS else rows for n, rows in parts.items()}
+
+
 def _as_column(limits: np.ndarray) -> np.ndarray:
     return limits.astype(np.float32)[:, None]
 

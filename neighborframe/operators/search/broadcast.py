@@ -42,13 +42,16 @@ class BroadcastRows:
 
 
 def spread(queries: DataFrame, views: int = 0) -> DataFrame:
-    """Give every core an equal share of the queries: they cost far more than their bytes suggest.
+    """Give every task an equal share of the queries: they cost far more than their bytes suggest.
 
-    With several views, a core gets few of them, because it arranges the train rows for each.
-    That presumes views with similar numbers of queries.
+    There is a task per core, or per shuffle partition if the session was given more of those for
+    its data. With several views, a task gets few of them, because it arranges the train rows for
+    each.
     """
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+    spark = queries.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    tasks = max(spark.sparkContext.defaultParallelism, partitions)
     if not views:
-        return queries.repartition(cores)
-    place = f"view * {cores} + pmod(xxhash64(features), {cores})"
-    return queries.repartitionById(cores, F.expr(f"int(({place}) div {views})"))
+        return queries.repartition(tasks)
+    place = f"bigint(view) * {tasks} + pmod(xxhash64(features), {tasks})"
+    return queries.repartitionById(tasks, F.expr(f"int(({place}) div {views})"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MOVES = 8
-_PAIRS_PER_STEP = 1 << 20
+_PAIRS_PER_STEP = 1 << 16
 # On this grid, within this reach of the unit cube, sums of products are exact in doubles. So the
 # lists that a vector gets don't depend on the batch that it comes in, or on the machine.
 _GRID, _REACH = 2.0**-12, 2.0**6
@@ -73,9 +73,11 @@ def _on_grid(vectors: np.ndarray) -> np.ndarray:
 
 def _gaps(vectors: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
     """Squared distances to all centers, less the vector's own squared length."""
-    step, lengths = _PAIRS_PER_STEP // len(centers) + 1, np.square(centers).sum(axis=1)
-    for start in range(0, max(len(vectors), 1), step):
-        yield lengths + _on_grid(vectors[start : start + step]) @ (-2 * centers.T)
+    step = _PAIRS_PER_STEP // len(centers) + 1
+    points = np.column_stack([_on_grid(vectors), np.ones(len(vectors))])
+    terms = np.vstack([-2 * centers.T, np.square(centers).sum(axis=1)]).copy(order="C")
+    for start in range(0, max(len(points), 1), step):
+        yield points[start : start + step] @ terms
 
 
 def _nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:

@@ -78,7 +78,7 @@ class Nearest:
             if self.lists is None:
                 block = Block(points, k, self.metric)
             else:
-                block = ListBlock(points, self.lists, self.metric)
+                block = ListBlock(points, self.lists, k, self.metric)
 
         def search(queries: pa.RecordBatch) -> pa.Array:
             given, vectors, options = queries.schema.names, matrix(queries), {}

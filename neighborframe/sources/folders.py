@@ -124,7 +124,7 @@ class Folder:
         with self.new_version(number) as version:
             if rows is not None:
                 rows.write.parquet(version.path)
-            version.describe(rows and rows.schema, settings)
+            version.describe(None if rows is None else rows.schema, settings)
         return version
 
     def read_or_compute(self, compute: Callable[[], DataFrame]) -> DataFrame:
