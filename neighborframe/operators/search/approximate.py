@@ -26,7 +26,7 @@ from neighborframe.operators.search.lists import Lists
 from neighborframe.operators.search.probes import Nearest
 from neighborframe.operators.search.shortlist import nearest_for_few
 from neighborframe.operators.search.views import View
-from neighborframe.operators.small import settled
+from neighborframe.operators.small import hash_sample, settled
 from neighborframe.sources.shared import cut_lineage
 
 LIST = "_region"
@@ -69,7 +69,8 @@ def fit_lists(train: DataFrame, k: int, probes: int = 1, shape: Shape | None = N
     """
     shape = shape or shape_of(train)
     count = min(math.isqrt(shape.rows * shape.width // 32) + 1, MOST_LISTS)
-    sample = single_batch(_by_hash(train, count * _SAMPLES_PER_LIST).toArrow())
+    drawn = hash_sample(train, "id", count * _SAMPLES_PER_LIST, shape.rows)
+    sample = single_batch(drawn.select("features").toArrow())
     points = matrix(sample) if sample.num_rows else np.zeros((1, shape.width))
     return Lists.around(points, count, k * _SAMPLES_PER_NEIGHBOR, probes)
 
@@ -83,7 +84,8 @@ def calibrated_lists(
     mean recall has to clear the target by three standard errors, so few trials mean more probes.
     """
     lists = fit_lists(train, k, shape=shape)
-    trials = settled(_by_hash(queries.dropDuplicates(["id"]), TRIAL_QUERIES))
+    distinct = queries.select("id", "features").dropDuplicates(["id"])
+    trials = settled(hash_sample(distinct, "id", TRIAL_QUERIES))
     truth = nearest_for_few(trials, train, k, shape).selectExpr(
         "id AS trial", "features AS asked", "explode(neighbors.id) AS id"
     )
@@ -130,7 +132,3 @@ class _ListCells(Cells):
         """Only the visited lists, at most ``MOST_LISTS``. The scan skips the rest."""
         visited = visits.selectExpr(f"_cell div {self.per_region}").distinct().collect()
         return self.placed.where(f"{LIST} IN ({', '.join(str(n) for (n,) in [(-1,), *visited])})")
-
-
-def _by_hash(vectors: DataFrame, rows: int) -> DataFrame:
-    return vectors.select("id", "features").orderBy(F.xxhash64("id"), "id").limit(rows)

@@ -25,6 +25,16 @@ def settled(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
+def hash_sample(df: DataFrame, key: str, rows: int, size: int | None = None) -> DataFrame:
+    """At most ``rows`` of the ``size`` rows: those whose ``key`` hashes lowest, in that order.
+
+    A filter first leaves about twice as many. A plain top-k would send ``rows`` rows from every
+    partition to one task.
+    """
+    share = (2 * rows + 100) / max(df.count() if size is None else size, 1)
+    return df.where(F.xxhash64(key) <= (share - 0.5) * 2.0**64).orderBy(F.xxhash64(key)).limit(rows)
+
+
 def with_overall(summary: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, where a group has a row per feature or k."""
     rows = F.collect_list(F.struct(*summary.columns)).alias("_rows")

@@ -15,6 +15,7 @@ from neighborframe.functions.neighbors import kth_distance, merge_neighbors
 from neighborframe.operators.batches import append_by_group, matrix, numbers, single_batch
 from neighborframe.operators.search import NeighborIndex
 from neighborframe.operators.search.tree import SplitTree
+from neighborframe.operators.small import hash_sample
 from neighborframe.sources.folders import Folder
 from neighborframe.sources.partitions import PartitionedTable
 from neighborframe.sources.shared import cut_lineage
@@ -38,7 +39,7 @@ class History:
         """The history in ``folder``. If it is new, its regions are cut to suit ``first_rows``."""
         if not (folder / "regions").versions():
             regions = min(first_rows.count() // ROWS_PER_REGION + 1, MOST_REGIONS)
-            sample = first_rows.orderBy(F.xxhash64("id")).limit(regions * _SAMPLES_PER_REGION)
+            sample = hash_sample(first_rows, "id", regions * _SAMPLES_PER_REGION)
             points = matrix(single_batch(sample.toArrow()))
             tree, _ = SplitTree.grow(points, 2 * _SAMPLES_PER_REGION)
             (folder / "regions").write(settings={n: getattr(tree, n).tolist() for n in _SPLITS})
