@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.llm.documents import text_key, texts_of
+from neighborframe.operators.small import hash_sample
 from neighborframe.sources.shared import cut_lineage
 
 SAMPLE_ROWS = 10_000
@@ -39,7 +40,7 @@ class DomainClassifier:
         count once, and a document with two domains counts for both.
         """
         known = labels.selectExpr("doc_id", "string(domain) AS domain").dropna().distinct()
-        chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)
+        chosen = hash_sample(cut_lineage(known), "doc_id", sample_rows)
         words = _words(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "domain")
         counts = words.groupBy("domain", "bucket").agg(
             F.count("bucket").alias("words"), F.count_if("opens_text").alias("texts")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from neighborframe.llm.convolution import ConvolutionalClassifier, hashed_words
 from neighborframe.llm.documents import text_key, texts_of, without
 from neighborframe.llm.words import chunks
-from neighborframe.operators.small import broadcast_if_small
+from neighborframe.operators.small import broadcast_if_small, hash_sample
 from neighborframe.sources.shared import cut_lineage
 
 SAMPLE_ROWS = 12_000
@@ -37,7 +37,7 @@ def fit_classifier(
     passed over, and equal texts count once. Null ids and labels are ignored, and a document with
     several labels is toxic if any says so.
     """
-    chosen = _one_label_each(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen = hash_sample(_one_label_each(labels), "doc_id", sample_rows)
     labeled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     sample = labeled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     sample = cut_lineage(sample.withColumn("key", text_key()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from neighborframe.llm.binary_codes import BITS, SUBSTRINGS, Coder, MultiIndex
 from neighborframe.operators.batches import matrix, numbers, single_batch
-from neighborframe.operators.small import small_frame
+from neighborframe.operators.small import hash_sample, small_frame
 from neighborframe.sources.shared import cut_lineage
 
 BLOCK_VALUES = 1 << 20
@@ -162,4 +162,4 @@ def _usable(df: DataFrame) -> DataFrame:
 
 
 def _sample(df: DataFrame, rows: int) -> pa.RecordBatch:
-    return single_batch(df.orderBy(F.xxhash64("id"), "id").limit(rows).toArrow())
+    return single_batch(hash_sample(df, "id", rows).toArrow())
