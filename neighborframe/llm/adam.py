@@ -10,18 +10,33 @@ _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 
 class Adam:
-    """Updates named arrays in place (Kingma and Ba, 2015)."""
+    """Updates named arrays in place (Kingma and Ba, 2015). They become views of one, ``values``."""
 
     def __init__(self, weights: dict[str, np.ndarray], rate: float) -> None:
         self.weights, self.rate, self.steps = weights, rate, 0
-        self.means = {name: np.zeros_like(value) for name, value in weights.items()}
-        self.squares = {name: np.zeros_like(value) for name, value in weights.items()}
+        self.values = np.concatenate(list(weights.values()), axis=None)
+        self.mean, self.square = np.zeros_like(self.values), np.zeros_like(self.values)
+        weights.update(shaped_like(weights, self.values))
 
     def step(self, gradients: dict[str, np.ndarray]) -> None:
         self.steps += 1
-        unbiased = math.sqrt(1 - _SCALE_MOMENTUM**self.steps) / (1 - _MOMENTUM**self.steps)
-        for name, gradient in gradients.items():
-            mean, square = self.means[name], self.squares[name]
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SCALE_MOMENTUM) * (gradient * gradient - square)
-            self.weights[name] -= self.rate * unbiased * mean / (np.sqrt(square) + 1e-8)
+        work = np.concatenate([gradients[name] for name in self.weights], axis=None)
+        self.mean *= _MOMENTUM
+        self.mean += work
+        self.square *= _SCALE_MOMENTUM
+        self.square += np.square(work, out=work)
+        np.sqrt(self.square, out=work)
+        work += 1e-7
+        np.divide(self.mean, work, out=work)
+        work *= self.rate * math.sqrt(self._terms(_SCALE_MOMENTUM)) / self._terms(_MOMENTUM)
+        self.values -= work
+
+    def _terms(self, momentum: float) -> float:
+        """What a decaying sum must be divided by to become a mean."""
+        return (1 - momentum**self.steps) / (1 - momentum)
+
+
+def shaped_like(weights: dict[str, np.ndarray], values: np.ndarray) -> dict[str, np.ndarray]:
+    """Views of a flat array with the names and shapes of ``weights``."""
+    parts = np.split(values, np.cumsum([value.size for value in weights.values()])[:-1])
+    return {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}

@@ -7,6 +7,9 @@ Arrays have tokens along their last axis, where numpy's loops are fastest.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 
 WINDOW = 16
@@ -17,6 +20,9 @@ Weights = dict[str, np.ndarray]
 
 # How far each place of a window lies behind the token that attends to it.
 _LAGS = np.arange(WINDOW - 1, -1, -1, dtype=np.int32)[:, None]
+# The softmax is taken over this many tokens at a time, whose logits stay in the processor's cache.
+_SOFTMAX_TOKENS = 672
+_COLUMNS = np.arange(_SOFTMAX_TOKENS)
 
 
 def starting_weights(inputs: int, class_shares: np.ndarray, seed: int) -> Weights:
@@ -43,7 +49,7 @@ class Pass:
 
     def __init__(self, weights: Weights, inputs: np.ndarray, earlier: np.ndarray) -> None:
         self.weights, self.inputs = weights, inputs
-        self.vectors = weights["embeddings"].take(inputs, axis=1)
+        self.vectors = weights["embeddings"].take(inputs, axis=1, mode="wrap")
         self.heads = np.tanh(weights["heads"] @ self.vectors)
         queries, keys, values = self.heads.reshape(3, HEAD_WIDTH, -1)
         self.queries, self.keys, self.values = _own(queries), _windows(keys), _windows(values)
@@ -51,31 +57,47 @@ class Pass:
         attention = np.einsum("dt,wdt->wt", self.queries, self.keys)
         attention += weights["lag_bias"]
         np.exp(attention, out=attention)
-        opening = np.flatnonzero(earlier < WINDOW)
-        attention[:, opening] *= _LAGS <= earlier[opening]
+        for start in {0, *(earlier == 0).nonzero()[0].tolist()}:
+            attention[:, start : start + WINDOW] *= _LAGS <= earlier[start : start + WINDOW]
         attention *= 1 / attention.sum(axis=0)
         self.attention = attention
 
         self.context = _weighted(attention, self.values)
-        self.state = np.tanh(weights["mix"] @ self.context + _own(self.vectors))
-        self.odds = weights["output"] @ self.state
-        np.exp(self.odds, out=self.odds)
+        self.state = weights["mix"] @ self.context
+        self.state += _own(self.vectors)
+        np.tanh(self.state, out=self.state)
         self.class_odds = np.exp(weights["class_bias"])
-        self.totals = self.class_odds @ self.odds
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
-        """The natural log probability that each predicting token gave to the class that followed."""
-        odds = self.odds[classes, np.arange(len(classes))] * self.class_odds[classes]
-        return np.log(odds / self.totals)
+        """The natural log probability that each token gave to the class that followed."""
+        shares = [odds[cells] / totals for _, odds, cells, totals in self._softmax(classes)]
+        return np.log(np.concatenate(shares) * self.class_odds.take(classes))
+
+    def _softmax(
+        self, classes: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, tuple, np.ndarray]]:
+        """Slices of tokens with their odds before the class bias, the true cells and the totals."""
+        in_bits = self.weights["output"] * math.log2(math.e)
+        for start in range(0, len(classes), _SOFTMAX_TOKENS):
+            tokens = slice(start, start + _SOFTMAX_TOKENS)
+            odds = in_bits @ self.state[:, tokens]
+            np.exp2(odds, out=odds)
+            yield tokens, odds, (classes[tokens], _COLUMNS[: odds.shape[1]]), self.class_odds @ odds
 
     def gradients(self, classes: np.ndarray) -> Weights:
-        """The gradient of the mean log loss. It uses up the pass."""
+        """The gradient of the mean log loss."""
         weights, class_odds = self.weights, self.class_odds[:, None]
-        # The logits' gradient is this matrix scaled by class and by token. The scales go into the
+        # The logits' gradient is ``errors`` scaled by class and by token. The scales go into the
         # smaller factors of each product.
-        errors, by_token = self.odds, 1 / (len(classes) * self.totals)
-        errors[classes, np.arange(len(classes))] -= self.totals / self.class_odds[classes]
-        to_sum = (weights["output"] * class_odds).T @ errors
+        back = np.ascontiguousarray((weights["output"] * class_odds).T)
+        to_sum, by_token = np.empty_like(self.state), np.empty_like(self.state[0])
+        to_output = to_class_bias = 0
+        for tokens, errors, cells, totals in self._softmax(classes):
+            errors[cells] -= totals / self.class_odds.take(cells[0])
+            scale = np.divide(1 / len(classes), totals, out=by_token[tokens])
+            np.matmul(back, errors, out=to_sum[:, tokens])
+            to_output += errors @ (self.state[:, tokens] * scale).T
+            to_class_bias += errors @ scale
         to_sum *= _slope(self.state)
         to_sum *= by_token
 
@@ -83,14 +105,14 @@ class Pass:
         to_scores = np.einsum("dt,wdt->wt", to_context, self.values)
         to_scores -= np.einsum("dt,dt->t", to_context, self.context)
         to_scores *= self.attention
-        to_heads = np.zeros_like(self.heads)
+        to_heads = _slope(self.heads)
         to_queries, to_keys, to_values = to_heads.reshape(3, HEAD_WIDTH, -1)
-        _own(to_queries)[:] = _weighted(to_scores, self.keys)
-        to_keys[:] = _handed_back(to_scores, self.queries)
-        to_values[:] = _handed_back(self.attention, to_context)
-        to_heads *= _slope(self.heads)
+        to_queries[:, : WINDOW - 1] = 0
+        to_queries[:, WINDOW - 1 :] *= _weighted(to_scores, self.keys)
+        to_keys *= _handed_back(to_scores, self.queries)
+        to_values *= _handed_back(self.attention, to_context)
         to_vectors = weights["heads"].T @ to_heads
-        _own(to_vectors)[:] += to_sum
+        to_vectors[:, WINDOW - 1 :] += to_sum
 
         to_embeddings = np.zeros_like(weights["embeddings"])
         for total, terms in zip(to_embeddings, to_vectors):
@@ -100,8 +122,8 @@ class Pass:
             "heads": to_heads @ self.vectors.T,
             "lag_bias": to_scores.sum(axis=1, keepdims=True),
             "mix": to_sum @ self.context.T,
-            "output": errors @ (self.state * by_token).T * class_odds,
-            "class_bias": errors @ by_token * self.class_odds,
+            "output": to_output * class_odds,
+            "class_bias": to_class_bias * self.class_odds,
         }
 
 

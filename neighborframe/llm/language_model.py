@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neighborframe.llm.adam import Adam
+from neighborframe.llm.adam import Adam, shaped_like
 from neighborframe.llm.documents import texts_of
 from neighborframe.llm.subword_model import Lexicon, Speller, SubwordModel, spell
 from neighborframe.llm.subwords import Encoder, Vocabulary
-from neighborframe.llm.words import Words, bounds_of, chunks, owners_of
+from neighborframe.llm.words import Words, chunks, owners_of
 from neighborframe.operators.batches import lists, numbers
 from neighborframe.sources.shared import cut_lineage
 
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 19
 
 _LONGEST_COMMON_WORD = 32
 _COUNTED_BYTES = 4 << 20
@@ -38,7 +38,7 @@ _RATES = (0.02, 0.005)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``word_counts`` holds every training ``word`` with its ``count``; ``texts`` counts the ends."""
+    """``word_counts`` has each training ``word`` and its ``count``; ``texts`` counts the ends."""
 
     word_counts: DataFrame
     texts: int
@@ -49,7 +49,11 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS, seed: int = 0
+        cls,
+        docs: DataFrame,
+        vocabulary: Vocabulary,
+        common_words: int = COMMON_WORDS,
+        seed: int = 0,
     ) -> LanguageModel:
         """Learn from every token of ``docs`` once. A null text is empty; repeated rows all count.
 
@@ -155,23 +159,19 @@ def _trained(model: SubwordModel, lexicon: Lexicon, texts: DataFrame, rate: floa
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller, tokens = Speller(lexicon), 0
-        optimizer = Adam({name: value.copy() for name, value in model.weights.items()}, rate)
+        optimizer = Adam(dict(model.weights), rate)
         for chunk in chunks(batches):
             model.learn(spelled := speller(chunk["text"]), optimizer)
             tokens += len(spelled.tokens)
         if tokens:
-            flat = np.concatenate([value.ravel() for value in optimizer.weights.values()])
-            columns = [np.arange(len(flat)), flat.astype(np.float64), np.full(len(flat), tokens)]
+            flat = optimizer.values.astype(np.float64)
+            columns = [np.arange(len(flat)), flat, np.full(len(flat), tokens)]
             yield pa.record_batch(columns, ["place", "weight", "tokens"])
 
     reached = texts.select("text").mapInArrow(descend, "place bigint, weight double, tokens bigint")
     means = reached.groupBy("place").agg(F.expr("sum(weight * tokens) / sum(tokens) AS weight"))
     flat = means.toArrow().sort_by("place")["weight"].to_numpy().astype(np.float32)
-    if not len(flat):
-        return model
-    parts = np.split(flat, bounds_of([value.size for value in model.weights.values()])[1:-1])
-    weights = {name: p.reshape(old.shape) for (name, old), p in zip(model.weights.items(), parts)}
-    return replace(model, weights=weights)
+    return replace(model, weights=shaped_like(model.weights, flat)) if len(flat) else model
 
 
 def _scored(texts: DataFrame, model: SubwordModel, lexicon: Lexicon) -> DataFrame:

@@ -43,6 +43,8 @@ class Lexicon:
 
     @classmethod
     def of(cls, word_counts: pa.Table, vocabulary: Vocabulary) -> Lexicon:
+        # In order of frequency, most lookups stay within a few cached pages.
+        word_counts = word_counts.sort_by([("count", "descending")])
         words = word_counts["word"].combine_chunks()
         hashes, counts = Words.between_spaces(words).hashes(), word_counts["count"].to_numpy()
         return cls(vocabulary, hashes, counts, *spell(words, Encoder(vocabulary)))
@@ -80,12 +82,12 @@ class Speller:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """P(token | context) = P(its class | context) * P(token | its class), summing to 1 over all ids.
+    """P(token | context) = P(its class | context) * P(token | its class), which sums to 1.
 
     The attention network gives the first factor and corpus counts the second. Classes are bands of
-    tokens of like frequency (Mikolov et al., 2011), which spares a softmax over the whole vocabulary.
-    The last id ends every text and is the context of its first token. As context, all but the most
-    frequent tokens share one embedding.
+    tokens of like frequency (Mikolov et al., 2011), which spares a softmax over the whole
+    vocabulary. The last id ends every text and is the context of its first token. As context, all
+    but the most frequent tokens share one embedding.
     """
 
     input_of: np.ndarray
@@ -108,23 +110,23 @@ class SubwordModel:
 
     def learn(self, texts: Spelled, optimizer: Adam) -> None:
         """Train the optimizer's weights on every token of the texts once."""
-        for step, targets in self._steps(texts, optimizer.weights):
-            optimizer.step(step.gradients(self.class_of[targets]))
+        for step, classes in self._steps(texts, optimizer.weights):
+            optimizer.step(step.gradients(classes))
 
     def score(self, texts: Spelled) -> np.ndarray:
         """Each text's log10 probability."""
-        logs = [
-            step.log_probabilities(self.class_of[targets]) + self.log_in_class[targets]
-            for step, targets in self._steps(texts, self.weights)
-        ]
-        return np.add.reduceat(np.concatenate(logs), texts.bounds[:-1]) / np.log(10)
+        steps = self._steps(texts, self.weights)
+        logs = [step.log_probabilities(classes) for step, classes in steps]
+        logs = np.concatenate(logs) + self.log_in_class.take(texts.tokens)
+        return np.add.reduceat(logs, texts.bounds[:-1]) / np.log(10)
 
     def _steps(self, texts: Spelled, weights: Weights) -> Iterator[tuple[Pass, np.ndarray]]:
-        """The network's passes over the texts, each with the tokens that it is to predict."""
+        """The network's passes over the texts, each with the classes that it is to predict."""
         tokens = np.concatenate([np.full(WINDOW, len(self.class_of) - 1), texts.tokens])
+        inputs, classes = self.input_of.take(tokens[:-1]), self.class_of.take(tokens[WINDOW:])
         lengths = np.diff(texts.bounds)
         earlier = ranges(np.zeros_like(lengths), lengths)
         for start in range(0, len(earlier), _STEP_TOKENS):
-            stretch = tokens[start : start + WINDOW + _STEP_TOKENS]
-            inputs = self.input_of[stretch[:-1]]
-            yield Pass(weights, inputs, earlier[start : start + _STEP_TOKENS]), stretch[WINDOW:]
+            end = start + _STEP_TOKENS
+            step = Pass(weights, inputs[start : end + WINDOW - 1], earlier[start:end])
+            yield step, classes[start:end]
