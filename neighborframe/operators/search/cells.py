@@ -50,7 +50,10 @@ def first_copies(train: DataFrame, keys: Sequence[str], width: int, copies: int)
 
 @dataclass(frozen=True)
 class Cells:
-    """Train rows ``placed`` in the regions of a ``map``, each of ``per_region`` cells."""
+    """Train rows ``placed`` in the regions of a ``map``, each of ``per_region`` cells.
+
+    A cell is meant to hold ``growth`` times the configured number of rows.
+    """
 
     placed: DataFrame
     map: RegionMap
