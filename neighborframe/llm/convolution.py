@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -65,6 +66,17 @@ class ConvolutionalClassifier:
             model._learn(*model._rows(np.concatenate(chosen), bounds), labels[batch], optimizer)
         return model
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> ConvolutionalClassifier:
+        arrays = dict(np.load(io.BytesIO(stored)))
+        return cls(pd.Index(arrays.pop("keys")), arrays.pop("embeddings"), arrays)
+
+    def to_bytes(self) -> bytes:
+        """The model as the content of an .npz file."""
+        stored = io.BytesIO()
+        np.savez(stored, keys=self.keys, embeddings=self.embeddings, **self.weights)
+        return stored.getvalue()
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Each whole text's probability of label 1. Long texts are convolved block by block."""
         rows, bounds = self._rows(*hashed_words(texts))

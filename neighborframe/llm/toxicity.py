@@ -32,11 +32,21 @@ def fit_classifier(
 ) -> ConvolutionalClassifier:
     """Train on the whole texts of documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Training holds its texts in memory, so it takes at most ``sample_rows`` of them, chosen by hash,
-    and of those as many as fit in ``sample_bytes``. A text that would fill over a 32nd of that is
-    passed over, and equal texts count once. Null ids and labels are ignored, and a document with
-    several labels is toxic if any says so.
+    Training is one task that holds its texts in memory, so it takes at most ``sample_rows`` of
+    them, chosen by hash, and of those as many as fit in ``sample_bytes``. A text that would fill
+    over a 32nd of that is passed over, and equal texts count once. Null ids and labels are ignored,
+    and a document with several labels is toxic if any says so.
     """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for chunk in chunks(batches):
+            keys, bounds = hashed_words(chunk["text"])
+            texts += np.split(keys, bounds[1:-1])
+            toxic += chunk["toxic"].to_pylist()
+        model = ConvolutionalClassifier.fit(texts, np.array(toxic))
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
     chosen = hash_sample(_one_label_each(labels), "doc_id", sample_rows)
     labeled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     sample = labeled.groupBy("text").agg(F.max("toxic").alias("toxic"))
@@ -45,14 +55,12 @@ def fit_classifier(
     sizes = sizes.where(F.col("size") <= sample_bytes // _FEWEST_SAMPLE_TEXTS)
     so_far = F.sum("size").over(Window.orderBy("key"))
     fitting = sizes.withColumn("so_far", so_far).where(f"so_far <= {sample_bytes}")
-    rows = sample.join(F.broadcast(fitting), "key", "left_semi").toArrow()
-
-    texts = []
-    for chunk in chunks(rows.to_batches()):
-        keys, bounds = hashed_words(chunk["text"])
-        texts += np.split(keys, bounds[1:-1])
-    order = np.argsort(rows["key"].to_numpy())
-    return ConvolutionalClassifier.fit([texts[i] for i in order], rows["toxic"].to_numpy()[order])
+    rows = sample.join(F.broadcast(fitting), "key", "left_semi")
+    in_order = rows.repartition(1).sortWithinPartitions("key")
+    fitted = in_order.mapInArrow(train, "model binary").collect()
+    if not fitted:
+        return ConvolutionalClassifier.fit([], np.empty(0))
+    return ConvolutionalClassifier.from_bytes(fitted[0].model)
 
 
 def score_documents(docs: DataFrame, classifier: ConvolutionalClassifier) -> DataFrame:
