@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neighborframe.llm.documents import texts_of
+from neighborframe.operators.small import hash_sample
 
 SAMPLE_DOCUMENTS = 1_000
 
@@ -63,7 +64,7 @@ def samples_from_corpus(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> D
     in one of the usual styles. Its digest, in one of the usual key alphabets, gives a random
     sample.
     """
-    chosen = texts_of(docs).orderBy(F.xxhash64("doc_id", "text")).select("doc_id").limit(documents)
+    chosen = hash_sample(texts_of(docs).select("doc_id").dropna(), "doc_id", documents)
     words = r"regexp_extract_all(text, '\\b[A-Za-z]+\\b', 0)"
     texts = texts_of(docs).join(F.broadcast(chosen), "doc_id", "left_semi")
     pairs = texts.selectExpr(f"{words} AS words").selectExpr(
