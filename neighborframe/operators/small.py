@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from neighborframe.sources.shared import cut_lineage
+
 BROADCAST_ROWS = 200_000
 
 
@@ -43,8 +45,10 @@ def with_overall(summary: DataFrame, by: Sequence[str], *aggregates: Column) ->
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if it proves to be short; else leave it to be shuffled."""
-    head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    """Compute a narrow table once, and mark it for broadcast if it proves to be short."""
+    return hinted_by_size(cut_lineage(df))
+
+
+def hinted_by_size(stored: DataFrame) -> DataFrame:
+    """Mark a narrow, stored table for broadcast if it is short; else leave it to be shuffled."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -1,13 +1,15 @@
-"""Partitioned tables and bounded samples."""
+"""Partitioned tables, bounded samples and checked broadcasts."""
 
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from neighborframe.operators.small import hash_sample
+from neighborframe.operators import small
+from neighborframe.operators.small import broadcast_if_small, hash_sample
 from neighborframe.sources.folders import Version
 from neighborframe.sources.partitions import PartitionedTable
+from tests.helpers import physical_plan, settings
 
 
 def test_only_finished_parts_of_the_wanted_partitions_are_read(spark, output):
@@ -30,3 +32,21 @@ def test_a_sample_is_the_rows_with_the_lowest_hashes(spark, size):
     rows = spark.range(size)
     expected = rows.orderBy(F.xxhash64("id")).take(40)
     assert hash_sample(rows.repartition(3), "id", 40).collect() == expected
+
+
+@pytest.mark.parametrize(("size", "broadcast"), [(100, True), (101, False)])
+def test_a_join_side_is_computed_once_and_broadcast_only_if_short(
+    spark, monkeypatch, size, broadcast
+):
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(small, "BROADCAST_ROWS", 100)
+    computed = spark.sparkContext.accumulator(0)
+    side = broadcast_if_small(spark.range(size).mapInArrow(counting, "id bigint"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(1000).join(side, "id")
+        assert len(joined.collect()) == computed.value == size
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
