@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 from neighborframe.operators import batches
 from neighborframe.operators.batches import append_by_group, matrix, single_batch
 from neighborframe.operators.labeling import Shape, shape_of
-from neighborframe.operators.search.cells import Cells, cell_rows, first_copies
+from neighborframe.operators.search.cells import FiledCells, cell_rows, first_copies
 from neighborframe.operators.search.index import NeighborIndex, search_cells
 from neighborframe.operators.search.lists import Lists
 from neighborframe.operators.search.probes import Nearest
@@ -57,7 +57,7 @@ class ListIndex(NeighborIndex):
             placed = cut_lineage(in_lists(self._train, self._lists, probe.k))
         list_rows = self.shape.rows // len(self._lists.centers)
         per_list = list_rows // cell_rows(placed.sparkSession) + 1
-        cells = _ListCells(placed, _ListMap(self._lists), (), self.shape, per_list)
+        cells = FiledCells(placed, _ListMap(self._lists), (), self.shape, per_list)
         return search_cells(cells, queries, probe)
 
 
@@ -125,10 +125,3 @@ class _ListMap:
 
         field = StructField("_regions", ArrayType(LongType()))
         return append_by_group(vectors, (), field, lambda _: probed)
-
-
-class _ListCells(Cells):
-    def _rows_for(self, visits: DataFrame) -> DataFrame:
-        """Only the visited lists, at most ``MOST_LISTS``. The scan skips the rest."""
-        visited = visits.selectExpr(f"_cell div {self.per_region}").distinct().collect()
-        return self.placed.where(f"{LIST} IN ({', '.join(str(n) for (n,) in [(-1,), *visited])})")

@@ -33,6 +33,7 @@ MOST_GROWTH = 10
 
 LISTED_CELLS = 500_000
 _MOST_TASKS = 500_000
+_NAMED_REGIONS = 4096
 
 
 def cell_rows(spark: SparkSession) -> int:
@@ -72,7 +73,7 @@ class Cells:
         configured = cell_rows(train.sparkSession)
         region_rows = max(configured, smallest_region(shape))
         per_region = math.ceil(region_rows / (configured * MOST_GROWTH))
-        regions = RegionMap(train, keys, shape.rows, region_rows)
+        regions = RegionMap.cut(train, keys, shape.rows, region_rows)
         placed = cut_lineage(regions.locate(train))
         summary = _summarize(placed, keys, shape.width, most_rows=2 * region_rows)
         regions.enclose(summary)
@@ -169,6 +170,22 @@ class Cells:
         return located.selectExpr("* EXCEPT (_region)", f"{cell} AS _cell")
 
 
+class FiledCells(Cells):
+    """Cells whose rows lie in order of their regions, so that a scan can skip the unvisited."""
+
+    def _rows_for(self, visits: DataFrame) -> DataFrame:
+        regions = visits.selectExpr(f"_cell div {self.per_region}").distinct()
+        visited = [number for (number,) in regions.limit(_NAMED_REGIONS + 1).collect()]
+        if len(visited) > _NAMED_REGIONS:
+            return self.placed
+        return self.placed.where(f"_region IN ({', '.join(map(str, [WHOLE_GROUP, *visited]))})")
+
+
+def in_region_order(placed: DataFrame) -> DataFrame:
+    """The rows as ``FiledCells`` wants them stored."""
+    return placed.hint("rebalance", "_region").sortWithinPartitions("_region")
+
+
 def _summarize(
     placed: DataFrame, keys: Sequence[str], width: int, most_rows: int
 ) -> pa.RecordBatch:

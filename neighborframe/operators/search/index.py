@@ -19,6 +19,12 @@ from neighborframe.operators.search.probes import BELOW, BOUND, Nearest
 from neighborframe.operators.search.views import PART, Parts, View, in_every_view, shared_bases
 from neighborframe.sources.shared import cut_lineage
 
+TRAIN_COLUMNS = (
+    "bigint(id) AS id",
+    "cast(features AS array<double>) AS features",
+    "double(label) AS label",
+)
+
 
 class NeighborIndex:
     """Labeled train vectors, prepared for any number of searches.
@@ -42,11 +48,7 @@ class NeighborIndex:
     ):
         self.by = list(by)
         self._train = train.select(
-            *by,
-            F.expr("bigint(id) AS id"),
-            F.expr("cast(features AS array<double>) AS features"),
-            F.expr("double(label) AS label"),
-            *([parts.number.alias(PART)] if parts else []),
+            *by, *map(F.expr, TRAIN_COLUMNS), *([parts.number.alias(PART)] if parts else [])
         )
         self.shape = shape or shape_of(self._train)
         self._part_sizes = parts.sizes if parts else [self.shape.rows]

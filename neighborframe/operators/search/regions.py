@@ -48,12 +48,16 @@ def smallest_region(shape: Shape) -> int:
 
 
 class RegionMap:
-    """One tree of cuts for each combination of ``keys`` with more than ``region_rows`` rows."""
+    """The ``trees`` of cuts, one for each combination of ``keys`` that was large enough to cut."""
 
-    def __init__(self, train: DataFrame, keys: Sequence[str], rows: int, region_rows: int):
-        self._keys = list(keys)
-        self._trees: dict[tuple, SplitTree] = {}
+    def __init__(self, keys: Sequence[str], trees: dict[tuple, SplitTree]):
+        self._keys, self.trees = list(keys), trees
         self._sent: Broadcast | None = None
+
+    @classmethod
+    def cut(cls, train: DataFrame, keys: Sequence[str], rows: int, region_rows: int) -> RegionMap:
+        """Cut each combination of ``keys`` that has more than ``region_rows`` rows."""
+        regions = cls(keys, {})
         leaf_rows = min(_SAMPLES_PER_REGION, region_rows)
         # Ever denser samples, each cut within the regions that the one before has left.
         strides = [region_rows // leaf_rows]
@@ -61,16 +65,17 @@ class RegionMap:
             strides.insert(0, strides[0] * FAN_OUT)
         for stride in strides:
             drawn = train.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0)
-            self._refine(self.locate(drawn.select(*keys, "features").distinct()), leaf_rows)
+            regions._refine(regions.locate(drawn.select(*keys, "features").distinct()), leaf_rows)
+        return regions
 
     def enclose(self, boxes: pa.RecordBatch) -> None:
         """Record each ``_region``'s bounding box from ``low`` to ``high``."""
         self._sent = None
         for key, rows in group_rows(boxes, self._keys).items():
-            if key in self._trees:
+            if key in self.trees:
                 own = boxes.take(rows)
                 corners = zip(matrix(own, "low"), matrix(own, "high"))
-                self._trees[key].enclose(dict(zip(numbers(own, "_region"), corners)))
+                self.trees[key].enclose(dict(zip(numbers(own, "_region"), corners)))
 
     def locate(self, vectors: DataFrame, views: Sequence[View] = ()) -> DataFrame:
         """Add the ``_region`` in which each vector falls, or one close to it in its ``view``."""
@@ -108,7 +113,7 @@ class RegionMap:
         if_uncut: object,
     ) -> DataFrame:
         if self._sent is None:
-            plain = {key: vars(tree) for key, tree in self._trees.items()}
+            plain = {key: vars(tree) for key, tree in self.trees.items()}
             self._sent = vectors.sparkSession.sparkContext.broadcast(plain)
         trees, key_count = self._sent, len(self._keys)
 
@@ -146,5 +151,5 @@ class RegionMap:
             key = tuple(record[name] for name in self._keys)
             branches[key][record["_region"]] = SplitTree(*(np.array(record[n]) for n in _SPLITS))
         for key, grown in branches.items():
-            trunk = self._trees.get(key)
-            self._trees[key] = trunk.grafted(grown) if trunk else grown[WHOLE_GROUP]
+            trunk = self.trees.get(key)
+            self.trees[key] = trunk.grafted(grown) if trunk else grown[WHOLE_GROUP]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -34,11 +34,11 @@ class Version:
 
     @property
     def settings(self) -> dict[str, Any]:
-        return json.loads(self._read_text(_SETTINGS))
+        return json.loads(self.read_bytes(_SETTINGS))
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._read_text(_SCHEMA)))
+        return StructType.fromJson(json.loads(self.read_bytes(_SCHEMA)))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -51,15 +51,18 @@ class Version:
             self.write_text(_SETTINGS, json.dumps(settings))
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file while the version is being written."""
         file_system, file = _locate(self.spark, f"{self.path}/{name}")
         with closing(file_system.create(file, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
-    def _read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         file_system, file = _locate(self.spark, f"{self.path}/{name}")
         with closing(file_system.open(file)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
 
 @dataclass(frozen=True)
@@ -117,14 +120,20 @@ class Folder:
         rows: DataFrame | None = None,
         settings: dict[str, Any] | None = None,
         number: int | None = None,
+        files: Mapping[str, bytes] | None = None,
     ) -> Version:
-        """Store a new version. A write with a ``number`` happens once, however often repeated."""
+        """Store a new version. A write with a ``number`` happens once, however often repeated.
+
+        The names of further ``files`` must start with "_", so that Parquet readers skip them.
+        """
         if number is not None and (done := self.versions(number)):
             return done[0]
         with self.new_version(number) as version:
             if rows is not None:
                 rows.write.parquet(version.path)
             version.describe(None if rows is None else rows.schema, settings)
+            for name, content in (files or {}).items():
+                version.write_bytes(name, content)
         return version
 
     def read_or_compute(self, compute: Callable[[], DataFrame]) -> DataFrame:
