@@ -141,3 +141,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity(docs, labels.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected"
     )
+
+
+JOBS = (
+    section_token_counts,
+    near_duplicate_groups,
+    secret_spans,
+    archived_captures,
+    benchmark_contamination,
+    document_shards,
+    language_model_scores,
+    domain_mixing_rates,
+    embedding_neighbors,
+    toxicity_scores,
+)
