@@ -7,10 +7,12 @@ the stage before it kept, and the folder that holds the tables ``labels`` and ``
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neighborframe.llm.cli import main
 from neighborframe.llm.decontamination import drop_contaminated
 from neighborframe.llm.jobs import DOMAIN_WEIGHTS, domain_classifier, shard_manifest
 from neighborframe.llm.mixing import Mix, resample
@@ -85,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = (folder / name).read_or_compute(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs=[run]))
