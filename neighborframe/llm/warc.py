@@ -70,7 +70,7 @@ def write_archives(
     rows = rows.withColumn("sha1", F.unhex(F.sha1("payload")))
     equal = rows.where(F.length("payload") >= shortest_revisit).groupBy("sha1")
     equal = equal.agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
-    originals = broadcast_if_small(cut_lineage(equal.where("copies > 1").drop("copies")))
+    originals = broadcast_if_small(equal.where("copies > 1").drop("copies"))
     marked = rows.join(originals, "sha1", "left")
     marked = marked.withColumn("original", F.nullif("original", "capture"))
     return cut_lineage(marked.mapInArrow(write, "archive string"))
