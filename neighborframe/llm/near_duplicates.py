@@ -6,7 +6,8 @@ No step lists the pairs of a bucket:
 2. Each member of a band bucket is compared with the bucket's smallest member, its hub: first by
    signature, then on the full sets. That settles a crowd of near copies in linear time.
 3. Where a bucket's other members still lie in different components, they are compared in tiles of
-   bounded size, which return spanning links only. So no pair that shares a bucket is lost.
+   bounded size, which return spanning links only. So no pair that shares a bucket is lost. Exact
+   bounds first rule out the members that have too many shingles of their own, or of their crowd's.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from neighborframe.llm.minhash import MinHash
 from neighborframe.llm.words import chunks
 from neighborframe.operators.batches import single_batch
 from neighborframe.operators.keyed import look_up
-from neighborframe.operators.small import broadcast_if_small
+from neighborframe.operators.small import broadcast_if_small, hinted_by_size
 from neighborframe.sources.shared import cut_lineage
 
 BLOCK_SHINGLES = 500_000
-# A document weighs at least this many shingles, which bounds the rows of a block too.
-_LEAST_WEIGHT = 500
+# A document's weight in shingles has a floor, which bounds the rows of a block too.
+_WEIGHT = "greatest(n_shingles, 500)"
+_MIXED = "min(component_id) < max(component_id) AS mixed"
 
 
 def near_duplicates(
@@ -48,9 +50,9 @@ def near_duplicates(
     texts = texts_of(docs)
     sketches = cut_lineage(_sketches(texts, minhash))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = cut_lineage(_with_hubs(linkable.select("fingerprint", "doc_id"), "fingerprint"))
-    copies = copies.where("doc_id > hub")
-    distinct = linkable.join(broadcast_if_small(copies), ["fingerprint", "doc_id"], "left_anti")
+    copies = _with_hubs(linkable.select("fingerprint", "doc_id"), "fingerprint")
+    copies = cut_lineage(copies.where("doc_id > hub"))
+    distinct = linkable.join(hinted_by_size(copies), ["fingerprint", "doc_id"], "left_anti")
     banded = distinct.select(F.explode("buckets").alias("bucket"), "doc_id")
     members = cut_lineage(_with_hubs(banded, "bucket"))
     sets = cut_lineage(_full_sets(having_ids(texts, members), minhash))
@@ -72,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     ids = found.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     ids = cut_lineage(ids)
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    single = rows.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti")
+    single = rows.join(hinted_by_size(ids.select("doc_id")), "doc_id", "left_anti")
     order = F.struct("text", F.to_json("row"))
     repeated = having_ids(rows, ids.where("kept")).groupBy("doc_id")
     chosen = repeated.agg(F.max_by("row", order).alias("row"))
@@ -106,8 +108,7 @@ def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _with_hubs(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key several documents share, with the smallest of them as ``hub``."""
     ends = rows.groupBy(key).agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    hubs = cut_lineage(ends.where("hub < last").drop("last"))
-    return rows.join(broadcast_if_small(hubs), key)
+    return rows.join(broadcast_if_small(ends.where("hub < last").drop("last")), key)
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -145,10 +146,11 @@ def _links_among_the_rest(
         return pa.Table.from_pylist(links, pa.schema({"doc_id": pa.int64(), "other": pa.int64()}))
 
     rest = _with_components(members.where("doc_id > hub").drop("hub").distinct(), stars)
-    spread = rest.groupBy("bucket").agg(F.expr("min(component_id) < max(component_id) AS mixed"))
+    spread = rest.groupBy("bucket").agg(F.expr(_MIXED))
     rest = cut_lineage(look_up(rest, spread.where("mixed").select("bucket"), ["bucket"]))
     sizes = _sharing_enough(having_ids(sets, rest), minhash)
-    placed = _in_tiles(cut_lineage(rest.join(sizes, "doc_id")), block_shingles)
+    rest = _with_apart(cut_lineage(rest.join(sizes, "doc_id")), sets, minhash, block_shingles)
+    placed = _in_tiles(rest, block_shingles)
     tiles = placed.join(sets.select("set_id", "signature", "shingles"), "set_id")
     by_tile = tiles.groupBy("bucket", "left", "right")
     return by_tile.applyInArrow(link, "doc_id bigint, other bigint")
@@ -167,33 +169,64 @@ def _sharing_enough(sets: DataFrame, minhash: MinHash) -> DataFrame:
     return sizes.where(minhash.alike(shared, F.col("n_shingles"), shared)).drop("private")
 
 
+def _with_apart(
+    members: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int
+) -> DataFrame:
+    """Mark as ``apart`` the members of a bucket that need not be compared with each other.
+
+    A component that fills a block by itself is a crowd. Apart are all of a bucket's largest crowd,
+    and those of its other crowds that are provably alike no member of any crowd but their own.
+    """
+    weights = members.groupBy("bucket", "component_id").agg(F.expr(f"sum({_WEIGHT}) AS weight"))
+    crowds = weights.where(F.col("weight") >= block_shingles)
+    by_bucket = crowds.groupBy("bucket").agg(
+        F.expr("max(struct(weight, component_id)).component_id AS largest"),
+        F.expr("count(*) > 1 AS contested"),
+    )
+    crowds = cut_lineage(crowds.drop("weight").join(by_bucket, "bucket"))
+    marked = members.join(crowds, ["bucket", "component_id"], "left")
+    if crowds.where("contested").count() == 0:
+        return marked.selectExpr(*members.columns, "component_id <=> largest AS apart")
+    far = _far_from_rivals(cut_lineage(marked.where("contested")), sets, minhash)
+    marked = marked.join(cut_lineage(far), ["bucket", "set_id"], "left")
+    return marked.selectExpr(*members.columns, "component_id <=> largest OR far <=> true AS apart")
+
+
+def _far_from_rivals(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per ``bucket`` and ``set_id``, whether it is ``far`` from all members of other components.
+
+    Such a pair shares only shingles that occur in several components, and its union holds all that
+    the partner's component has to itself.
+    """
+    owners = broadcast_if_small(members.select("set_id", "component_id").distinct())
+    held = sets.join(owners, "set_id").selectExpr(*owners.columns, "explode(shingles) AS shingle")
+    common = held.groupBy("shingle").agg(F.expr(_MIXED)).where("mixed").select("shingle")
+    counts = held.join(broadcast_if_small(common), "shingle").groupBy("set_id").count()
+    counted = members.join(counts, "set_id", "left")
+    counted = cut_lineage(counted.withColumn("shared", F.expr("coalesce(count, 0)")))
+    least = counted.groupBy("bucket").agg(F.expr("min(n_shingles - shared) AS least_own"))
+    in_reach = minhash.alike(F.col("shared"), F.col("n_shingles"), F.expr("shared + least_own"))
+    return look_up(counted, least, ["bucket"]).select("bucket", "set_id", (~in_reach).alias("far"))
+
+
 def _in_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Hash each bucket into blocks, and repeat a member for each pair of blocks that it is in.
 
-    A component that fills a block by itself gets the bucket's last blocks, which aren't paired with
-    each other. A crowd of near copies thus meets the strays of its bucket, but not itself.
+    The members that are ``apart`` get the bucket's last blocks, which aren't paired with each
+    other. Crowds of near copies thus meet only the strays of their bucket.
     """
-    weights = members.groupBy("bucket", "component_id").agg(
-        F.expr(f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {block_shingles} AS weight")
-    )
-    buckets = weights.groupBy("bucket").agg(
-        F.expr("count(*) AS components"),
-        F.expr("sum(weight) AS weight"),
-        F.expr("max(struct(weight, component_id)) FILTER (WHERE weight >= 1) AS crowd"),
-    )
-    layout = buckets.where("components > 1").selectExpr(
-        "bucket",
-        "crowd.component_id AS crowd_id",
-        "ceil(coalesce(crowd.weight, 0)) AS crowd_blocks",
-        "ceil(weight - coalesce(crowd.weight, 0)) AS stray_blocks",
+    layout = members.groupBy("bucket").agg(
+        F.expr(_MIXED),
+        F.expr(f"ceil(sum(if(apart, {_WEIGHT}, 0)) / {block_shingles}) AS crowd_blocks"),
+        F.expr(f"ceil(sum(if(apart, 0, {_WEIGHT})) / {block_shingles}) AS stray_blocks"),
     )
-    blocked = members.join(cut_lineage(layout), "bucket").selectExpr(
+    layout = cut_lineage(layout.where("mixed AND stray_blocks > 0"))
+    blocked = members.join(layout, "bucket").selectExpr(
         *members.columns,
-        """if(component_id <=> crowd_id,
+        """if(apart,
               stray_blocks + pmod(xxhash64(doc_id), crowd_blocks),
               pmod(xxhash64(doc_id), stray_blocks)) AS block""",
-        """explode(sequence(0, stray_blocks - 1 + if(component_id <=> crowd_id, 0, crowd_blocks)))
-           AS partner""",
+        "explode(sequence(0, stray_blocks - 1 + if(apart, 0, crowd_blocks))) AS partner",
     )
     return blocked.selectExpr(
         *members.columns,

@@ -82,6 +82,29 @@ def test_a_crowd_keeps_every_link_and_meets_only_its_strays(spark):
     assert tiles and all(len(ids) < 120 and 150 < max(ids) <= 215 for *_, ids in tiles)
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(13, 2), (10, 1)])
+def test_two_crowds_meet_only_if_their_members_could_be_alike(spark, own_words, groups):
+    def text(crowd, *more):
+        words = [f"{crowd if n < own_words else 'w'}{n}" for n in range(100)]
+        return " ".join([*words, *more])
+
+    def within_crowds(members, sets, minhash):
+        return spark.range(120).selectExpr("id AS doc_id", "id % 2 AS hub")
+
+    def watched(*arguments):
+        tiled.append(in_tiles(*arguments))
+        return tiled[-1]
+
+    rows = [(n, text("ab"[n % 2], f"x{n}")) for n in range(120)] + [(120, text("b"))]
+    in_tiles, tiled = module._in_tiles, []
+    with mock.patch.multiple(module, _in_tiles=watched, _links_to_hubs=within_crowds):
+        found = near_duplicates(documents(spark, rows), MinHash(1), block_shingles=10_000)
+    assert tuples(found) == brute_force(rows, 1, 80)
+    assert found.where("kept").count() == groups
+    tiles = tiled[0].groupBy("bucket", "left", "right").agg(F.max("doc_id").alias("last"))
+    assert tiles.where("last < 120").isEmpty() == (groups == 2)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = drop_near_duplicates(docs)
