@@ -13,13 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from neighborframe.llm.documents import having_ids, text_key, texts_of, without
 from neighborframe.llm.words import Words, chunks
-from neighborframe.operators.batches import numbers
+from neighborframe.operators.keyed import look_up
 from neighborframe.sources.shared import cut_lineage
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+LOT_WORDS = 20_000
 
 # The items' n-grams are marked in a table of 8 MiB, whatever their number. It spares the join
 # most of the corpus; a fuller table lets more through and changes no result.
@@ -47,7 +50,9 @@ class CopyRule:
         return MATCH * F.least(words, item_words, F.lit(self.enough_words))
 
 
-def find_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
+def find_copies(
+    docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule(), lot_words: int = LOT_WORDS
+) -> DataFrame:
     """The best alignment of each item (``item_id``, ``text``) in each document that copies it.
 
     Returns ``doc_id``, ``text_key``, ``item_id``, ``score``, ``similarity`` (1 for a whole, exact
@@ -57,7 +62,7 @@ def find_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule())
     Texts of any length are searched whole. Documents and items that are null or shorter than a seed
     match nothing. A null id is an id like any other, repeated rows are reported once, and of equal
     alignments the first one counts. No documents or no items give no rows, and other columns are
-    ignored.
+    ignored. ``lot_words`` bounds a task's memory and never changes the result.
     """
     texts = texts_of(docs, text_key().alias("text_key"))
     items = items.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
@@ -67,10 +72,9 @@ def find_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule())
     passages = cut_lineage(_passages(hits, _seeds(item_grams, hits, rule), rule))
 
     wanted = passages.join(items.withColumnRenamed("text", "item_text"), "item")
-    wanted = wanted.withColumnsRenamed({"doc_id": "wanted_id", "text_key": "wanted_key"})
+    lots = _in_lots(wanted.withColumn("needed", rule.needed_score(F.col("item_words"))), lot_words)
     touched = having_ids(texts, passages).union(texts.where("doc_id IS NULL"))
-    pairs = touched.join(wanted, F.expr("doc_id <=> wanted_id AND text_key = wanted_key"))
-    copies = _aligned(pairs).where(F.col("score") >= rule.needed_score(F.col("item_words")))
+    copies = _aligned(look_up(touched, lots, ["doc_id", "text_key"]))
     best = F.expr("min(struct(-score AS loss, start_word, end_word, item_words)) AS best")
     return (
         copies.groupBy("doc_id", "text_key", "item_id")
@@ -109,7 +113,7 @@ def contamination(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule()
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_copies`` finds nothing."""
-    return without(docs, cut_lineage(find_copies(docs, items, rule)))
+    return without(docs, find_copies(docs, items, rule))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -186,37 +190,70 @@ def _passages(hits: DataFrame, seeds: DataFrame, rule: CopyRule) -> DataFrame:
     placed = hits.join(seeds, "gram").selectExpr(
         "doc_id",
         "text_key",
+        "grams",
         "item",
         "position - item_position AS start",
         f"item_grams + {rule.seed_words - 1} AS item_words",
     )
     nearby = F.expr("floor(start / item_words) AS stretch")
-    return placed.groupBy("doc_id", "text_key", "item", "item_words", nearby).agg(
+    return placed.groupBy("doc_id", "text_key", "grams", "item", "item_words", nearby).agg(
         F.expr("greatest(min(start) - item_words, 0) AS first_word"),
         F.expr("max(start) + 2 * item_words AS last_word"),
     )
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
-    """Add ``score``, ``start_word`` and ``end_word`` to pairs of passage and item."""
-    carried = pairs.select("doc_id", "text_key", "item_id", "item_words").schema
-    added = ("score", "start_word", "end_word")
+def _in_lots(passages: DataFrame, lot_words: int) -> DataFrame:
+    """List a text's ``passages`` in lots, each of which is aligned on one copy of the text.
 
-    def word_lists(texts: pa.Array) -> list[np.ndarray]:
-        encoded = texts.dictionary_encode()
-        words = Words.alphanumeric(encoded.dictionary)
-        distinct = np.split(words.hashes(), words.bounds[1:-1])
-        return [distinct[index] for index in encoded.indices.to_numpy()]
+    The items of a lot have about ``lot_words`` words, or as many as the text if that is more. So a
+    lot is bounded, and the copies of a long text never outweigh its passages.
+    """
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("first_word", "item", "last_word")
+    so_far = F.sum("item_words").over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = passages.withColumn("lot", F.floor(so_far / F.greatest("grams", F.lit(lot_words))))
+    passage = F.struct("item_id", "item_text", "first_word", "last_word", "needed")
+    lots = numbered.groupBy("doc_id", "text_key", "lot")
+    return lots.agg(F.collect_list(passage).alias("passages"))
+
+
+def _aligned(lots: DataFrame) -> DataFrame:
+    """The passages that reach their needed ``score``, with ``start_word`` and ``end_word``."""
+    names = lots.selectExpr("doc_id", "text_key", "get(passages, 0).item_id AS item_id").schema
+    found = "item_words bigint, score bigint, start_word bigint, end_word bigint"
+    columns = StructType([*names, *StructType.fromDDL(found)])
+    schema = to_arrow_schema(columns)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            firsts, lasts = numbers(chunk, "first_word"), numbers(chunk, "last_word")
-            rows = zip(word_lists(chunk["item_text"]), word_lists(chunk["text"]), firsts, lasts)
-            found = np.array([smith_waterman(item, text[a:b]) for item, text, a, b in rows])
-            found[:, 1:] += firsts[:, None]
-            kept = {name: chunk[name] for name in carried.names}
-            yield pa.record_batch(kept | dict(zip(added, found.T.copy())))
-
-    needed = pairs.select(*carried.names, "text", "item_text", "first_word", "last_word")
-    fields = [f"{field.name} {field.dataType.simpleString()}" for field in carried]
-    return needed.mapInArrow(align, ", ".join([*fields, *(f"{name} bigint" for name in added)]))
+            owners = chunk.select(["doc_id", "text_key"]).to_pylist()
+            for owner, words, lot in zip(owners, _word_lists(chunk["text"]), chunk["passages"]):
+                if copies := [owner | copy for copy in _copies_in(words, lot.values)]:
+                    yield pa.RecordBatch.from_pylist(copies, schema)
+
+    return lots.select("doc_id", "text_key", "text", "passages").mapInArrow(align, columns)
+
+
+def _copies_in(words: np.ndarray, passages: pa.StructArray) -> Iterator[dict]:
+    for passage, item in zip(passages.to_pylist(), _word_lists(passages.field("item_text"))):
+        first = passage["first_word"]
+        stretch = words[first : passage["last_word"]]
+        # No alignment matches more of the item's words than occur in the passage at all.
+        if MATCH * np.count_nonzero(np.isin(item, stretch)) < passage["needed"]:
+            continue
+        score, start, end = smith_waterman(item, stretch)
+        if score >= passage["needed"]:
+            yield {
+                "item_id": passage["item_id"],
+                "item_words": len(item),
+                "score": score,
+                "start_word": first + start,
+                "end_word": first + end,
+            }
+
+
+def _word_lists(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's words as hashes. Equal texts are split once."""
+    encoded = texts.dictionary_encode()
+    words = Words.alphanumeric(encoded.dictionary)
+    distinct = np.split(words.hashes(), words.bounds[1:-1])
+    return [distinct[index] for index in encoded.indices.to_numpy()]

@@ -1,11 +1,18 @@
 """Finding benchmark items in documents."""
 
+from unittest import mock
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from neighborframe.llm import jobs
-from neighborframe.llm.decontamination import contamination, drop_contaminated, smith_waterman
+from neighborframe.llm import decontamination, jobs
+from neighborframe.llm.decontamination import (
+    contamination,
+    drop_contaminated,
+    find_copies,
+    smith_waterman,
+)
 from neighborframe.operators.small import small_frame
 from neighborframe.sources.tables import read_table
 from tests.llm.corpus import Writer, documents, ordered, tuples
@@ -58,6 +65,22 @@ def test_edited_copies_are_found_and_clean_documents_left(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == ordered(clean)
 
 
+def test_a_text_with_many_passages_is_sent_once_per_lot(spark):
+    write = Writer(2)
+    items = [(n, " ".join(f"i{n}w{place}" for place in range(20))) for n in range(3)]
+    long = " ".join(f"{write.prose(60)} {items[n % 3][1]}" for n in range(300))
+    short = "one short text that many items repeat word for word"
+    docs = documents(spark, [(1, long), (2, short)])
+    items = small_frame(spark, items + [(n, short) for n in range(10, 39)], ITEMS)
+    with mock.patch.object(decontamination, "_aligned", wraps=decontamination._aligned) as aligned:
+        found = find_copies(docs, items, lot_words=100)
+    expected = [(1, n, 60 + 80 * n, 1.0) for n in range(3)]
+    expected += [(2, n, 0, 1.0) for n in range(10, 39)]
+    assert tuples(found, "doc_id", "item_id", "start_word", "similarity") == ordered(expected)
+    lots = aligned.call_args.args[0].selectExpr("doc_id", "size(passages)")
+    assert sorted(tuples(lots)) == [(1, 300), (2, 9), (2, 10), (2, 10)]
+
+
 def test_without_items_nothing_is_contaminated(spark):
     found = contamination(documents(spark, [(1, "a b c d")]), small_frame(spark, [], ITEMS))
     assert tuples(found, "doc_id", "contaminated", "n_items") == [(1, False, 0)]
