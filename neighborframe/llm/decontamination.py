@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items are seeds. A join on the seeds names passages of documents, and a
+All word n-grams of the items are seeds. A join on the seeds names passages of documents, and a
 Smith-Waterman alignment of passage and item decides whether the passage is a copy.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from neighborframe.llm.documents import having_ids, text_key, texts_of, without
 from neighborframe.llm.words import Words, chunks
 from neighborframe.operators.keyed import look_up
+from neighborframe.operators.small import broadcast_if_small
 from neighborframe.sources.shared import cut_lineage
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -33,14 +35,12 @@ _SIEVE_BITS = 26
 class CopyRule:
     """When a passage counts as a copy of an item.
 
-    The rarest ``seed_share`` of each item's runs of ``seed_words`` words are its seeds. Rarity is
-    counted over all documents and ranked within the item, so an item keeps its seeds however often
-    it has leaked. A copy scores ``similarity`` times a perfect alignment. It never needs more than
+    A copy shares a run of ``seed_words`` words with the item; any run will do, however common it
+    is. It scores ``similarity`` times a perfect alignment, but never needs more than
     ``enough_words`` matches in a row would score, nor less than ``fewest_words`` or the whole item.
     """
 
     seed_words: int = 3
-    seed_share: float = 0.75
     similarity: float = 0.5
     fewest_words: int = 6
     enough_words: int = 13
@@ -68,8 +68,8 @@ def find_copies(
     items = items.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
     items = cut_lineage(items.distinct().withColumn("item", F.monotonically_increasing_id()))
     item_grams = cut_lineage(_ngrams(items.select("item", "text"), rule.seed_words))
-    hits = cut_lineage(_ngrams(texts, rule.seed_words, _sieve(item_grams)))
-    passages = cut_lineage(_passages(hits, _seeds(item_grams, hits, rule), rule))
+    hits = _ngrams(texts, rule.seed_words, _sieve(item_grams))
+    passages = cut_lineage(_passages(hits, item_grams, rule))
 
     wanted = passages.join(items.withColumnRenamed("text", "item_text"), "item")
     lots = _in_lots(wanted.withColumn("needed", rule.needed_score(F.col("item_words"))), lot_words)
@@ -174,20 +174,14 @@ def _passing(grams: np.ndarray, sieve: np.ndarray) -> np.ndarray:
     return np.flatnonzero((cells >> (grams & 63)) & (cells >> (grams >> 6 & 63)) & 1)
 
 
-def _seeds(item_grams: DataFrame, hits: DataFrame, rule: CopyRule) -> DataFrame:
-    """Each item's rarest n-grams. Equally rare ones are taken or left together."""
-    counted = item_grams.join(cut_lineage(hits.groupBy("gram").count()), "gram", "left")
-    rarity = F.percent_rank().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("count")))
-    seeds = counted.withColumn("rarity", rarity).where(F.col("rarity") <= rule.seed_share)
-    return seeds.selectExpr("gram", "item", "position AS item_position", "grams AS item_grams")
+def _passages(hits: DataFrame, item_grams: DataFrame, rule: CopyRule) -> DataFrame:
+    """Where the seeds put each item in each document, with room for edits on both sides.
 
-
-def _passages(hits: DataFrame, seeds: DataFrame, rule: CopyRule) -> DataFrame:
-    """Where the seeds put each item in each document, with the item's length as room for edits.
-
-    Seeds that put an item at about the same place share a passage.
+    The room holds as many inserted words as a perfect score can pay for, so no alignment through a
+    seed is cut short. Seeds that put an item at about the same place share a passage.
     """
-    placed = hits.join(seeds, "gram").selectExpr(
+    seeds = item_grams.selectExpr("gram", "item", "position item_position", "grams item_grams")
+    placed = hits.join(broadcast_if_small(seeds), "gram").selectExpr(
         "doc_id",
         "text_key",
         "grams",
@@ -196,9 +190,10 @@ def _passages(hits: DataFrame, seeds: DataFrame, rule: CopyRule) -> DataFrame:
         f"item_grams + {rule.seed_words - 1} AS item_words",
     )
     nearby = F.expr("floor(start / item_words) AS stretch")
+    room = f"{MATCH // -GAP} * item_words"
     return placed.groupBy("doc_id", "text_key", "grams", "item", "item_words", nearby).agg(
-        F.expr("greatest(min(start) - item_words, 0) AS first_word"),
-        F.expr("max(start) + 2 * item_words AS last_word"),
+        F.expr(f"greatest(min(start) - {room}, 0) AS first_word"),
+        F.expr(f"max(start) + item_words + {room} AS last_word"),
     )
 
 
@@ -226,19 +221,26 @@ def _aligned(lots: DataFrame) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             owners = chunk.select(["doc_id", "text_key"]).to_pylist()
+            items = _item_words(chunk["passages"].flatten())
             for owner, words, lot in zip(owners, _word_lists(chunk["text"]), chunk["passages"]):
-                if copies := [owner | copy for copy in _copies_in(words, lot.values)]:
+                passages = zip(lot.values.to_pylist(), islice(items, len(lot)))
+                if copies := [owner | copy for copy in _copies_in(words, passages)]:
                     yield pa.RecordBatch.from_pylist(copies, schema)
 
     return lots.select("doc_id", "text_key", "text", "passages").mapInArrow(align, columns)
 
 
-def _copies_in(words: np.ndarray, passages: pa.StructArray) -> Iterator[dict]:
-    for passage, item in zip(passages.to_pylist(), _word_lists(passages.field("item_text"))):
+def _item_words(passages: pa.StructArray) -> Iterator[np.ndarray]:
+    """Each passage's item as words. Many lots are split at once, since a split is slow to start."""
+    for chunk in chunks([pa.record_batch({"text": passages.field("item_text")})]):
+        yield from _word_lists(chunk["text"])
+
+
+def _copies_in(words: np.ndarray, passages: Iterator[tuple[dict, np.ndarray]]) -> Iterator[dict]:
+    for passage, item in passages:
         first = passage["first_word"]
         stretch = words[first : passage["last_word"]]
-        # No alignment matches more of the item's words than occur in the passage at all.
-        if MATCH * np.count_nonzero(np.isin(item, stretch)) < passage["needed"]:
+        if _score_bound(item, stretch) < passage["needed"]:
             continue
         score, start, end = smith_waterman(item, stretch)
         if score >= passage["needed"]:
@@ -251,6 +253,12 @@ def _copies_in(words: np.ndarray, passages: pa.StructArray) -> Iterator[dict]:
             }
 
 
+def _score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """The best score if each word of the passage that the item has were matched, in any order."""
+    totals = np.cumsum(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(np.minimum(totals, 0))).max(initial=0))
+
+
 def _word_lists(texts: pa.Array) -> list[np.ndarray]:
     """Each text's words as hashes. Equal texts are split once."""
     encoded = texts.dictionary_encode()

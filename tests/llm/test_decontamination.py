@@ -36,6 +36,13 @@ def test_alignment_equals_the_whole_table(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
+@settings(deadline=None)
+@given(WORDS, st.lists(st.integers(0, 7), max_size=20))
+def test_no_alignment_scores_above_the_bound(item, passage):
+    bound = decontamination._score_bound(np.array(item), np.array(passage))
+    assert bound >= plain_score(item, passage)
+
+
 def test_edited_copies_are_found_and_clean_documents_left(spark):
     write = Writer(1)
     item, other, phrase = write.prose(40), write.prose(20), "as we all know"
@@ -65,6 +72,24 @@ def test_edited_copies_are_found_and_clean_documents_left(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == ordered(clean)
 
 
+def test_copies_that_keep_few_runs_of_an_item_score_as_in_the_whole_table(spark):
+    # The items and their damaged copies are made up for the test.
+    items = [[f"i{n}w{place}" for place in range(size)] for n, size in enumerate([41, 59, 40])]
+    edited = [word if place % 4 else "x" for place, word in enumerate(items[0])]
+    edited[1] = "x"
+    excerpt = items[1][20:33]
+    padded = items[2][:4]
+    padded += [word for n in range(4, 40, 2) for word in ("x", "x", "x", *items[2][n : n + 2])]
+    texts = [edited, padded, *[excerpt] * 3000]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    found = find_copies(docs, small_frame(spark, list(enumerate(map(" ".join, items))), ITEMS))
+
+    expected = [(0, 0, plain_score(items[0], edited)), (1, 2, plain_score(items[2], padded))]
+    score = plain_score(items[1], excerpt)
+    expected += [(n, 1, score) for n in range(2, len(texts))]
+    assert sorted(tuples(found, "doc_id", "item_id", "score")) == expected
+
+
 def test_a_text_with_many_passages_is_sent_once_per_lot(spark):
     write = Writer(2)
     items = [(n, " ".join(f"i{n}w{place}" for place in range(20))) for n in range(3)]
