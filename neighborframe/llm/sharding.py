@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, count
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from neighborframe.llm.documents import text_key, texts_of
+from neighborframe.operators.small import small_frame
 from neighborframe.sources.shared import cut_lineage
 
 SHORTEST_LINE = 40
@@ -25,7 +27,6 @@ _PIECES_PER_MARGIN = 16
 # Moves are granted by the lot: those between two shards with a like gain and the same ticket.
 _TICKETS = 64
 _GAIN_CLASSES = 8
-_LOTS_PER_ROUND = 30_000
 
 
 def shared_line_links(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFrame:
@@ -46,7 +47,11 @@ def shared_line_links(docs: DataFrame, shortest: int = SHORTEST_LINE) -> DataFra
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.01, rounds: int = 4
+    docs: DataFrame,
+    links: DataFrame,
+    shards: int = 8,
+    slack: float = 0.01,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there, from 0.
 
@@ -54,7 +59,8 @@ def assign_shards(
     ``doc_id``, ``other_id`` and a positive ``weight``; links with nulls or unknown ids are ignored.
     Shards stay within about ``slack`` of the mean size, or within the largest document if that is
     more. Equal texts share a shard, unless they outweigh that margin: then they are cut where
-    balance needs it.
+    balance needs it. Nodes move for as long as that lowers the weight of the links between shards,
+    unless ``rounds`` sets a limit.
 
     Repeated rows and rows without an id each get a slot. A node that is tied between its own shard
     and another stays, and between two others takes the lower. No documents give no rows, and other
@@ -77,8 +83,7 @@ def assign_shards(
 
     loads = dict.fromkeys(range(shards), 0) | dict(nodes.groupBy("shard").sum("bytes").collect())
     quotas = Quotas(loads, (1 - slack) * mean, (1 + slack) * mean)
-    for number in range(rounds):
-        nodes = _propagate(nodes, edges, quotas, number)
+    nodes = _settled(nodes, edges, quotas, rounds)
 
     placed = rows.join(nodes.select("node", "shard"), "node")
     placed = cut_lineage(placed.withColumn("draw", F.xxhash64("doc_id", "text_key", "repeat")))
@@ -112,16 +117,49 @@ class Quotas:
             lots = waiting
 
 
+def _settled(nodes: DataFrame, edges: DataFrame, quotas: Quotas, rounds: int | None) -> DataFrame:
+    """Propagate until a round in each direction no longer lowers the cut weight.
+
+    Those two are undone, since neighbors that move at once can raise it or go in circles.
+    """
+    cut = _cut_weight(nodes, edges)
+    for numbers in batched(count() if rounds is None else range(rounds), 2):
+        moved = nodes
+        for number in numbers:
+            moved = _propagate(moved, edges, quotas, number)
+        if moved is nodes or not (reached := _cut_weight(moved, edges)) < cut:
+            break
+        nodes, cut = moved, reached
+    return nodes
+
+
+def _cut_weight(nodes: DataFrame, edges: DataFrame) -> float:
+    """The weight of the links whose ends lie in different shards."""
+    ends = edges.where("earlier").join(nodes.select("node", "shard"), "node")
+    ends = ends.join(nodes.selectExpr("node AS neighbor", "shard AS other"), "neighbor")
+    return ends.where("shard <> other").agg(F.sum("weight")).first()[0] or 0
+
+
 def _propagate(nodes: DataFrame, edges: DataFrame, quotas: Quotas, number: int) -> DataFrame:
     """One round: nodes wish for their neighbors' shard, and the granted lots move."""
     wishes = cut_lineage(_wishes(nodes, edges, number))
     lots = wishes.groupBy("lot", "shard", "target", "gain").agg(F.sum("bytes").alias("bytes"))
-    granted = quotas.grant(lots.orderBy(F.desc("gain"), "lot").limit(_LOTS_PER_ROUND).collect())
+    granted = quotas.grant(sorted(lots.collect(), key=lambda lot: (-lot.gain, lot.lot)))
     if not granted:
         return nodes
-    moves = wishes.where(f"lot IN ({', '.join(map(str, granted))})").select("node", "target")
+    admitted = small_frame(nodes.sparkSession, zip(granted), "lot bigint")
+    moves = wishes.join(F.broadcast(admitted), "lot", "left_semi").select("node", "target")
     moved = nodes.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-    return cut_lineage(moved.drop("target"))
+    return _without_estimate(cut_lineage(moved.drop("target")))
+
+
+def _without_estimate(stored: DataFrame) -> DataFrame:
+    """The same rows, less the size estimate that a checkpoint keeps.
+
+    Joins multiply estimates, so its digits would triple in every round until planning stalls.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame, number: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import Row
 
-from neighborframe.llm import jobs
+from neighborframe.llm import jobs, sharding
 from neighborframe.llm.sharding import Quotas, assign_shards, shared_line_links
 from neighborframe.operators.small import small_frame
 from neighborframe.sources.tables import read_table
@@ -55,6 +55,26 @@ def test_propagation_cuts_fewer_links_within_the_quotas(spark):
     assert all(970 <= load <= 1030 for load in checked_loads(placed, rows).values())
 
 
+def test_propagation_goes_on_until_long_chains_are_whole(spark):
+    rows = [(n, f"{n:04}") for n in range(80)]
+    links = [(n, n - 1, 10 - n % 10) for n in range(80) if n % 10]
+    placed = assign_shards(documents(spark, rows), small_frame(spark, links, LINKS), 4, slack=3)
+    shard = dict(tuples(placed, "doc_id", "shard"))
+    assert [(a, b) for a, b, _ in links if shard[a] != shard[b]] == []
+
+
+def test_every_move_that_fits_is_made_among_many_shards(spark):
+    nodes = spark.range(80_000).selectExpr(
+        "id AS node", "1L AS bytes", "true AS movable", "int(pmod(xxhash64(id), 64)) AS shard"
+    )
+    edges = spark.range(1, 80_000, 2).selectExpr(
+        "id AS node", "id - 1 AS neighbor", "true AS earlier", "1L AS weight"
+    )
+    quotas = Quotas(dict(tuples(nodes.groupBy("shard").count())), 0, 80_000)
+    shard = dict(tuples(sharding._propagate(nodes, edges, quotas, 0), "node", "shard"))
+    assert sum(shard[n] != shard[n - 1] for n in range(1, 80_000, 2)) == 0
+
+
 def test_a_group_of_a_third_of_all_rows_is_cut_and_odd_rows_get_slots(spark):
     write = Writer(2)
     rows = [(n, write.prose(20) if n % 3 else "é" * 50) for n in range(900)]
