@@ -19,17 +19,30 @@ class Adam:
         weights.update(shaped_like(weights, self.values))
 
     def step(self, gradients: dict[str, np.ndarray]) -> None:
+        self._update(gradients, self.values, self.mean, self.square)
+
+    def step_at(self, places: np.ndarray, gradients: dict[str, np.ndarray]) -> None:
+        """A step with gradients for these ``places`` of ``values`` only. All others rest."""
+        wholes = self.values, self.mean, self.square
+        parts = [whole.take(places) for whole in wholes]
+        self._update(gradients, *parts)
+        for whole, part in zip(wholes, parts):
+            whole[places] = part
+
+    def _update(
+        self, gradients: dict, values: np.ndarray, mean: np.ndarray, square: np.ndarray
+    ) -> None:
         self.steps += 1
         work = np.concatenate([gradients[name] for name in self.weights], axis=None)
-        self.mean *= _MOMENTUM
-        self.mean += work
-        self.square *= _SCALE_MOMENTUM
-        self.square += np.square(work, out=work)
-        np.sqrt(self.square, out=work)
+        mean *= _MOMENTUM
+        mean += work
+        square *= _SCALE_MOMENTUM
+        square += np.square(work, out=work)
+        np.sqrt(square, out=work)
         work += 1e-7
-        np.divide(self.mean, work, out=work)
+        np.divide(mean, work, out=work)
         work *= self.rate * math.sqrt(self._terms(_SCALE_MOMENTUM)) / self._terms(_MOMENTUM)
-        self.values -= work
+        values -= work
 
     def _terms(self, momentum: float) -> float:
         """What a decaying sum must be divided by to become a mean."""

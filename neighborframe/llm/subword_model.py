@@ -17,7 +17,6 @@ from neighborframe.llm.subwords import Encoder, Vocabulary
 from neighborframe.llm.words import Words, bounds_of, ranges
 
 CLASSES = 64
-INPUT_TOKENS = 1024
 
 _STEP_TOKENS = 2000
 _SMOOTHING = 0.01
@@ -86,8 +85,8 @@ class SubwordModel:
 
     The attention network gives the first factor and corpus counts the second. Classes are bands of
     tokens of like frequency (Mikolov et al., 2011), which spares a softmax over the whole
-    vocabulary. The last id ends every text and is the context of its first token. As context, all
-    but the most frequent tokens share one embedding.
+    vocabulary. The last id ends every text and is the context of its first token. As context,
+    every token seen in training has an embedding of its own, and the unseen ones share one.
     """
 
     input_of: np.ndarray
@@ -104,29 +103,41 @@ class SubwordModel:
         band = ((np.cumsum(shares[order]) - shares[order]) * CLASSES).astype(np.int64)
         class_of = np.unique(np.minimum(band, CLASSES - 1), return_inverse=True)[1][rank]
         class_shares = np.bincount(class_of, shares)
-        weights = starting_weights(INPUT_TOKENS, class_shares, seed)
-        inputs = np.minimum(rank, INPUT_TOKENS - 1)
+        seen = np.count_nonzero(counts)
+        weights = starting_weights(seen + 1, class_shares, seed)
+        inputs = np.minimum(rank, seen)
         return cls(inputs, class_of, np.log(shares / class_shares[class_of]), weights)
 
     def learn(self, texts: Spelled, optimizer: Adam) -> None:
-        """Train the optimizer's weights on every token of the texts once."""
-        for step, classes in self._steps(texts, optimizer.weights):
-            optimizer.step(step.gradients(classes))
+        """Train the optimizer's weights on every token of the texts once.
+
+        A step updates only the embeddings that it reads, so its cost doesn't grow with their
+        number. They come first among the optimizer's values.
+        """
+        embeddings = optimizer.weights["embeddings"]
+        rows = np.arange(0, embeddings.size, embeddings.shape[1])[:, None]
+        others = np.arange(embeddings.size, len(optimizer.values))
+        for inputs, earlier, classes in self._steps(texts):
+            read, inputs = np.unique(inputs, return_inverse=True)
+            weights = optimizer.weights | {"embeddings": embeddings.take(read, axis=1)}
+            places = np.concatenate([rows + read, others], axis=None)
+            optimizer.step_at(places, Pass(weights, inputs, earlier).gradients(classes))
 
     def score(self, texts: Spelled) -> np.ndarray:
         """Each text's log10 probability."""
-        steps = self._steps(texts, self.weights)
-        logs = [step.log_probabilities(classes) for step, classes in steps]
+        logs = [
+            Pass(self.weights, inputs, earlier).log_probabilities(classes)
+            for inputs, earlier, classes in self._steps(texts)
+        ]
         logs = np.concatenate(logs) + self.log_in_class.take(texts.tokens)
         return np.add.reduceat(logs, texts.bounds[:-1]) / np.log(10)
 
-    def _steps(self, texts: Spelled, weights: Weights) -> Iterator[tuple[Pass, np.ndarray]]:
-        """The network's passes over the texts, each with the classes that it is to predict."""
+    def _steps(self, texts: Spelled) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each pass over the texts: ``inputs``, ``earlier`` and the classes to predict."""
         tokens = np.concatenate([np.full(WINDOW, len(self.class_of) - 1), texts.tokens])
         inputs, classes = self.input_of.take(tokens[:-1]), self.class_of.take(tokens[WINDOW:])
         lengths = np.diff(texts.bounds)
         earlier = ranges(np.zeros_like(lengths), lengths)
         for start in range(0, len(earlier), _STEP_TOKENS):
             end = start + _STEP_TOKENS
-            step = Pass(weights, inputs[start : end + WINDOW - 1], earlier[start:end])
-            yield step, classes[start:end]
+            yield inputs[start : end + WINDOW - 1], earlier[start:end], classes[start:end]

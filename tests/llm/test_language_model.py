@@ -8,6 +8,7 @@ import numpy as np
 from pytest import approx
 
 from neighborframe.llm import jobs, subword_model
+from neighborframe.llm.adam import Adam
 from neighborframe.llm.attention import HEAD_WIDTH, WINDOW, Pass, starting_weights
 from neighborframe.llm.language_model import LanguageModel
 from neighborframe.llm.subword_model import Spelled, SubwordModel
@@ -81,6 +82,22 @@ def test_batched_windows_score_each_token_once_from_its_own_past(monkeypatch):
     assert scores == approx([plain_score(model, text) for text in texts])
 
 
+def test_rare_subwords_are_told_apart_as_context():
+    counts = np.r_[50_000, 50_000, np.ones(3000), 0, 0, 50_000]
+    model, end = SubwordModel.from_counts(counts, 0), len(counts) - 1
+    start = model.weights["embeddings"].copy()
+
+    def spelled(texts):
+        return Spelled(None, None, np.concatenate(texts), 3 * np.arange(len(texts) + 1))
+
+    right, swapped = [[2900, 0, end], [2901, 1, end]], [[2900, 1, end], [2901, 0, end]]
+    model.learn(spelled(right * 30_000), Adam(model.weights, 0.02))
+    assert all(model.score(spelled(right)) > model.score(spelled(swapped)) + 1)
+    assert len(set(model.input_of)) == np.count_nonzero(counts) + 1
+    changed = np.flatnonzero((model.weights["embeddings"] != start).any(axis=0))
+    assert set(changed) == set(model.input_of[[0, 1, 2900, 2901, end]])
+
+
 def test_odd_rows_with_most_words_looked_up_by_the_join(spark, vocabulary):
     write = Writer(1)
     train = [(n, write.prose(40)) for n in range(30)] + [(None, None), (1, "É é A a")] * 2
