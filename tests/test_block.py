@@ -84,3 +84,11 @@ def test_grafted_tree_routes_like_its_parts():
     cells = trunk.grafted(branches).leaf_of(points)
     assert np.bincount(cells).max() <= 10
     assert len(set(zip(cells, trunk.leaf_of(points)))) == len(set(cells))
+
+
+def test_true_distances_are_computed_for_little_more_than_the_winners():
+    points, queries = np.split(np.random.default_rng(0).random((2_050, 6)), [2_000])
+    with mock.patch.object(block, "distance", wraps=block.distance) as measured:
+        pairs = Block(points, 5).nearest(queries, 5)
+    assert len(pairs.row) == 250
+    assert sum(len(call.args[0]) for call in measured.call_args_list) < 275
