@@ -45,8 +45,8 @@ def spread(queries: DataFrame, views: int = 0) -> DataFrame:
     """Give every task an equal share of the queries: they cost far more than their bytes suggest.
 
     There is a task per core, or per shuffle partition if the session was given more of those for
-    its data. With several views, a task gets few of them, because it arranges the train rows for
-    each.
+    its data. With several views, a task gets few of them, one after the other, because it arranges
+    the train rows for each.
     """
     spark = queries.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
@@ -54,4 +54,5 @@ def spread(queries: DataFrame, views: int = 0) -> DataFrame:
     if not views:
         return queries.repartition(tasks)
     place = f"bigint(view) * {tasks} + pmod(xxhash64(features), {tasks})"
-    return queries.repartitionById(tasks, F.expr(f"int(({place}) div {views})"))
+    dealt = queries.repartitionById(tasks, F.expr(f"int(({place}) div {views})"))
+    return dealt.sortWithinPartitions("view")

@@ -26,7 +26,7 @@ NEIGHBOR = (
 
 _QUERIES_PER_STEP = 50_000
 _NEIGHBORS_PER_STEP = 2_000_000
-_PREPARED_BYTES = 128 << 20
+_PREPARED_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
