@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,21 +115,24 @@ class NeighborIndex:
         return search_tiles(self._cells[purpose], queries, replace(probe, views=views))
 
     def _cut(self, bases: Sequence[View], k: int) -> Cells:
-        train = across_cores(self._train, self.shape)
         if not bases:
+            train = across_cores(self._train, self.shape)
             return Cells.cut(train, self.by, self.shape, k, TRAVELING_ROWS)
         keys = [*self.by, "_base"]
+        train = self._spread_train if len(bases) > 1 else across_cores(self._train, self.shape)
         train = in_every_view(train, bases).withColumnRenamed("view", "_base")
         if PART in train.columns:
             parts = sql_array(sql_array(map(str, [-1, *base.parts])) for base in bases)
             train = train.where(f"array_contains({parts}[_base], {PART})")
         rows = sum(self._part_sizes[part] for base in bases for part in base.parts)
         width = max(len(base.positions) for base in bases)
-        if len({tuple(base.positions) for base in bases}) > 1:
-            # Few features make many equal vectors, of which no search can return more than k.
-            train = cut_lineage(first_copies(train, keys, width, k))
         return Cells.cut(train, keys, Shape(rows, width), k, TRAVELING_ROWS)
 
+    @cached_property
+    def _spread_train(self) -> DataFrame:
+        """Stored once, because views that can't share cells tend to come in many rounds."""
+        return cut_lineage(across_cores(self._train, self.shape))
+
 
 def neighbor_rows(found: DataFrame) -> DataFrame:
     """One row per query and neighbor.

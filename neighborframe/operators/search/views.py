@@ -101,15 +101,16 @@ def shared_bases(views: Sequence[View], sizes: Sequence[int]) -> tuple[list[View
     def parts(view: View) -> set[int]:
         return set(range(len(sizes)) if view.parts is None else view.parts)
 
-    def served_by(base: View) -> list[int]:
-        return [
-            number
-            for number, view in waiting.items()
-            if {*view.positions} <= {*base.positions}
+    def serves(base: View, view: View) -> bool:
+        return (
+            {*view.positions} <= {*base.positions}
             and parts(view) <= parts(base)
             and len(view.positions) >= _FEATURE_SHARE * len(base.positions)
             and rows(view) >= _ROW_SHARE * rows(base)
-        ]
+        )
+
+    def served_by(base: View) -> list[int]:
+        return [number for number, view in waiting.items() if serves(base, view)]
 
     def rows(view: View) -> int:
         return sum(sizes[part] for part in parts(view))
@@ -118,11 +119,21 @@ def shared_bases(views: Sequence[View], sizes: Sequence[int]) -> tuple[list[View
         positions = sorted({position for view in some for position in view.positions})
         return View(positions, _rough(max(some, key=rows).scaler), set().union(*map(parts, some)))
 
+    def widened(first: View) -> View:
+        """A base of this view's rows, with the features of as many others as can share it."""
+        sharing = [first]
+        for view in waiting.values():
+            if parts(view) <= parts(first):
+                wider = covering([*sharing, view])
+                if all(serves(wider, own) for own in (view, *sharing)):
+                    sharing.append(view)
+        return covering(sharing)
+
     bases, base_of, waiting = [], [0] * len(views), dict(enumerate(views))
     while waiting:
         base = covering(waiting.values())
         if not served_by(base):
-            base = covering([max(waiting.values(), key=lambda v: (len(v.positions), rows(v)))])
+            base = widened(max(waiting.values(), key=lambda v: (len(v.positions), rows(v))))
         for number in served_by(base):
             base_of[number] = len(bases)
             del waiting[number]

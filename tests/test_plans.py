@@ -127,3 +127,9 @@ def test_only_views_of_few_features_or_few_rows_get_cells_of_their_own():
     bases, base_of = shared_bases([*folds, View([1, 4]), View(range(11), parts=[3])], [9, 9, 9, 1])
     assert base_of == [0] * 11 + [2, 1]
     assert (bases[1].parts, bases[2].positions) == ({3}, [1, 4])
+
+
+def test_views_that_add_one_feature_each_share_cells_in_pairs():
+    bases, base_of = shared_bases([View([0, 1, 2, added]) for added in range(3, 11)], [100])
+    assert base_of == [0, 0, 1, 1, 2, 2, 3, 3]
+    assert [base.positions for base in bases] == [[0, 1, 2, n, n + 1] for n in (3, 5, 7, 9)]
