@@ -52,8 +52,12 @@ class Lists:
 
     def probed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's row number, ascending, and a list that it probes."""
+        # Even the emptiest lists hold enough rows at this number, so no others need to be sorted.
+        enough = np.searchsorted(np.sort(self.sampled).cumsum(), self.fewest_rows) + 1
+        most = min(max(enough, int(self.probes)), len(self.centers))
         counts, numbers = [], []
-        for order in self.ranked(vectors):
+        for gaps in _gaps(vectors, self.centers):
+            order = _smallest(gaps, most)
             sampled = self.sampled[order]
             wanted = sampled.cumsum(axis=1) - sampled < self.fewest_rows
             wanted[:, : self.probes] = True
@@ -80,6 +84,14 @@ def _gaps(vectors: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
         yield points[start : start + step] @ terms
 
 
+def _smallest(gaps: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` columns of a stable argsort of each row."""
+    last = np.partition(gaps, count - 1, axis=1)[:, count - 1]
+    rows, columns = np.divmod(np.flatnonzero(~(gaps > last[:, None])), gaps.shape[1])
+    ordered = columns[np.lexsort((gaps[rows, columns], rows))]
+    return ordered[np.searchsorted(rows, np.arange(len(gaps)))[:, None] + np.arange(count)]
+
+
 def _nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate([gaps.argmin(axis=1) for gaps in _gaps(vectors, centers)])
 
