@@ -7,7 +7,6 @@ Arrays have tokens along their last axis, where numpy's loops are fastest.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,18 +38,31 @@ def starting_weights(inputs: int, class_shares: np.ndarray, seed: int) -> Weight
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
+def token_table(weights: Weights) -> np.ndarray:
+    """A row per token id: its embedding, query, key and value, which no context changes."""
+    embeddings = weights["embeddings"].T
+    return np.hstack([np.ascontiguousarray(embeddings), np.tanh(embeddings @ weights["heads"].T)])
+
+
 class Pass:
     """The network on a stretch of tokens: embedding, masked attention, residual sum and softmax.
 
     ``inputs`` holds ``WINDOW - 1`` tokens of context and then the predicting tokens. For each of
     these, ``earlier`` counts the tokens of its own text before it; all others are masked, so texts
     may be laid end to end. Activations pass through tanh, which keeps every exponent small.
+    Passes with the same weights can share their ``token_table``.
     """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, earlier: np.ndarray) -> None:
+    def __init__(
+        self,
+        weights: Weights,
+        inputs: np.ndarray,
+        earlier: np.ndarray,
+        table: np.ndarray | None = None,
+    ) -> None:
         self.weights, self.inputs = weights, inputs
-        self.vectors = weights["embeddings"].take(inputs, axis=1, mode="wrap")
-        self.heads = np.tanh(weights["heads"] @ self.vectors)
+        looked_up = (token_table(weights) if table is None else table).take(inputs, axis=0).T
+        self.vectors, self.heads = looked_up[:WIDTH], np.ascontiguousarray(looked_up[WIDTH:])
         queries, keys, values = self.heads.reshape(3, HEAD_WIDTH, -1)
         self.queries, self.keys, self.values = _own(queries), _windows(keys), _windows(values)
 
@@ -77,11 +89,10 @@ class Pass:
         self, classes: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, tuple, np.ndarray]]:
         """Slices of tokens with their odds before the class bias, the true cells and the totals."""
-        in_bits = self.weights["output"] * math.log2(math.e)
         for start in range(0, len(classes), _SOFTMAX_TOKENS):
             tokens = slice(start, start + _SOFTMAX_TOKENS)
-            odds = in_bits @ self.state[:, tokens]
-            np.exp2(odds, out=odds)
+            odds = self.weights["output"] @ self.state[:, tokens]
+            np.exp(odds, out=odds)
             yield tokens, odds, (classes[tokens], _COLUMNS[: odds.shape[1]]), self.class_odds @ odds
 
     def gradients(self, classes: np.ndarray) -> Weights:

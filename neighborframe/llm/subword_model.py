@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from neighborframe.llm.adam import Adam
-from neighborframe.llm.attention import WINDOW, Pass, Weights, starting_weights
+from neighborframe.llm.attention import WINDOW, Pass, Weights, starting_weights, token_table
 from neighborframe.llm.subwords import Encoder, Vocabulary
 from neighborframe.llm.words import Words, bounds_of, ranges
 
@@ -117,16 +117,22 @@ class SubwordModel:
         embeddings = optimizer.weights["embeddings"]
         rows = np.arange(0, embeddings.size, embeddings.shape[1])[:, None]
         others = np.arange(embeddings.size, len(optimizer.values))
+        renumbered = np.empty(embeddings.shape[1], np.int64)
         for inputs, earlier, classes in self._steps(texts):
-            read, inputs = np.unique(inputs, return_inverse=True)
+            is_read = np.zeros(len(renumbered), bool)
+            is_read[inputs] = True
+            read = np.flatnonzero(is_read)
+            renumbered[read] = np.arange(len(read))
+            inputs = renumbered.take(inputs)
             weights = optimizer.weights | {"embeddings": embeddings.take(read, axis=1)}
             places = np.concatenate([rows + read, others], axis=None)
             optimizer.step_at(places, Pass(weights, inputs, earlier).gradients(classes))
 
     def score(self, texts: Spelled) -> np.ndarray:
         """Each text's log10 probability."""
+        table = token_table(self.weights)
         logs = [
-            Pass(self.weights, inputs, earlier).log_probabilities(classes)
+            Pass(self.weights, inputs, earlier, table).log_probabilities(classes)
             for inputs, earlier, classes in self._steps(texts)
         ]
         logs = np.concatenate(logs) + self.log_in_class.take(texts.tokens)

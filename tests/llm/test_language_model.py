@@ -82,6 +82,16 @@ def test_batched_windows_score_each_token_once_from_its_own_past(monkeypatch):
     assert scores == approx([plain_score(model, text) for text in texts])
 
 
+def test_a_repeated_subword_is_projected_once(monkeypatch):
+    model, activations, tanh = SubwordModel.from_counts(np.full(20, 100), 0), [], np.tanh
+    tokens = np.append(np.arange(5999) % 19, 19)
+    texts = Spelled(None, None, tokens, np.array([0, len(tokens)]))
+    monkeypatch.setattr(np, "tanh", lambda x, **to: activations.append(x.size) or tanh(x, **to))
+    model.learn(texts, Adam(model.weights, 0.02))
+    model.score(texts)
+    assert sum(activations) < 2 * len(tokens) * (len(model.weights["embeddings"]) + 1)
+
+
 def test_rare_subwords_are_told_apart_as_context():
     counts = np.r_[50_000, 50_000, np.ones(3000), 0, 0, 50_000]
     model, end = SubwordModel.from_counts(counts, 0), len(counts) - 1
