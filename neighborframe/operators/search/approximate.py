@@ -8,7 +8,6 @@ broadcast or joined by their number.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np

@@ -13,7 +13,7 @@ from neighborframe.functions.vectors import sql_array
 from neighborframe.operators.labeling import Shape, across_cores, shape_of
 from neighborframe.operators.search.block import METRICS
 from neighborframe.operators.search.broadcast import BroadcastRows, fits_broadcast, spread
-from neighborframe.operators.search.cells import TRAVELING_ROWS, Cells, first_copies
+from neighborframe.operators.search.cells import TRAVELING_ROWS, Cells
 from neighborframe.operators.search.probes import BELOW, Nearest
 from neighborframe.operators.search.tiles import search_tiles
 from neighborframe.operators.search.views import PART, Parts, View, in_every_view, shared_bases
