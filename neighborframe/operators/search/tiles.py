@@ -1,8 +1,10 @@
 """Joining queries with the cells that can hold their neighbors.
 
-Queries are lined up by the region in which they fall, and the line is cut into *tiles* of bounded
-size. A task holds one tile, and the cells that its queries can reach stream past it. So a query is
-shuffled at most twice however many cells it needs, and no list of neighbors is shuffled or stored.
+Queries are lined up by the region in which they fall, and each task gets one stretch of the line,
+with one copy of the cells that this stretch can reach. It works through its queries in *tiles* of
+bounded size, while the rest waits on local disk. So more data means more tiles per task, not more
+copies of a cell or more memory. A query is shuffled at most twice however many cells it needs, and
+no list of neighbors is shuffled or stored.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +33,26 @@ from neighborframe.operators.batches import (
 from neighborframe.operators.search.cells import Cells, cell_rows, group_hash
 from neighborframe.operators.search.probes import BOUND, Nearest
 from neighborframe.operators.search.regions import Guide
+from neighborframe.operators.search.spool import Spool, in_pieces, spooled
 from neighborframe.operators.search.standings import Bounds, Standings
 from neighborframe.operators.small import hinted_by_size
 from neighborframe.sources.shared import cut_lineage
 
 # A tile's queries and their neighbors may take this much memory per configured row of a cell.
-_TILE_BYTES_PER_ROW = 1280
+_TILE_BYTES_PER_ROW = 640
 _NEIGHBOR_BYTES = 25
 # Tiles shrink to this share of their full size to give every core one.
-_SMALLEST_TILE = 1 / 100
-_MOST_TASKS = 500_000
-_SAMPLES_PER_TILE = 400
+_SMALLEST_TILE = 1 / 50
+# There is a task per core. With many features, each further task would copy most cells again.
+_FEWEST_TASKS = 8
+_SAMPLES_PER_TILE = 200
 
 _PARCEL_BYTES = 16 << 20
-_QUERIES_PER_LOT = 50_000
-_NEIGHBORS_PER_LOT = 500_000
+_QUERIES_PER_LOT = 20_000
+_NEIGHBORS_PER_LOT = 400_000
+
+_VIEW_SHIFT = 36
+_VIEW_BITS = 4095 << _VIEW_SHIFT
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,63 +61,86 @@ def search_tiles(cells: Cells, queries: DataFrame, probe: Nearest) -> DataFrame:
     """Add ``neighbors``.
 
     A first pass over the queries' own cells bounds their k-th distance, which tells the cells that
-    each tile needs for the second. With the probe's ``lists`` these are known from the start.
+    each task needs for the second. With the probe's ``lists`` these are known from the start.
     """
     spark = queries.sparkSession
     tasks = _Tasks(list(cells.keys), probe, cells.map.guide(spark), cell_rows(spark))
     grouped = queries.select("*", group_hash(cells.keys))
     sized = "_rows binary, count bigint, bytes bigint"
     parcels = cut_lineage(grouped.mapInArrow(tasks.line_up, sized))
-    borders = _borders(parcels, probe.k)
+    borders = _Borders.of(parcels, probe.k)
 
     def with_cells(parcels: DataFrame, wanted: Callable[[Bounds], np.ndarray]) -> DataFrame:
-        """By tile: its queries, and then the cells that they want, neighboring cells together."""
+        """By task: the queries of each of its tiles, and once each cell that any of them wants."""
         parcels = parcels.select("_rows")
         needs = parcels.mapInArrow(
-            lambda batches: tasks.needs(_by_tile(batches, borders), wanted),
-            "_tile bigint, _group bigint, _region bigint, _rank bigint",
+            lambda batches: tasks.needs(_shares(batches, borders.task_of), wanted),
+            "_task bigint, _group bigint, _region bigint",
         )
-        needs = needs.groupBy("_tile", "_group", "_region").agg(F.min("_rank").alias("_rank"))
-        needs = cut_lineage(needs)
+        needs = cut_lineage(needs.distinct())
         supplies = cells.parcels_for(needs).join(hinted_by_size(needs), ["_group", "_region"])
-        asking = parcels.mapInArrow(
-            lambda batches: _repacked(_by_tile(batches, borders)), "_tile bigint, _rows binary"
-        )
-        count = min(len(borders) + 1, _MOST_TASKS)
-        return (
-            asking.unionByName(supplies.drop("_region"), allowMissingColumns=True)
-            .repartitionById(count, F.expr(f"int(_tile % {count})"))
-            .sortWithinPartitions("_tile", F.asc_nulls_first("_group"), "_rank")
+        asking = parcels.mapInArrow(borders.repack, "_task bigint, _tile bigint, _rows binary")
+        return in_pieces(
+            asking.unionByName(supplies, allowMissingColumns=True)
+            .repartitionById(len(borders.tiles), F.expr("int(_task)"))
+            .select("_tile", "_group", "_region", "_rows")
         )
 
     if probe.lists is None:
-        at_home = with_cells(parcels, lambda lot: np.unique(numbers(lot.queries, "_home")))
-        parcels = cut_lineage(at_home.mapInArrow(tasks.bound, "_rows binary"))
+        parcels = cut_lineage(with_cells(parcels, _homes).mapInArrow(tasks.bound, "_rows binary"))
     columns = queries.columns
     return with_cells(parcels, tasks.reached).mapInArrow(
         lambda batches: tasks.search(batches, columns), StructType([*queries.schema, probe.field])
     )
 
 
-def _borders(parcels: DataFrame, k: int) -> np.ndarray:
-    """The places at which the line of queries is cut into tiles, from a sample of them."""
-    spark = parcels.sparkSession
-    count, size = (total or 0 for total in parcels.selectExpr("sum(count)", "sum(bytes)").first())
-    full = (2 * size + count * k * _NEIGHBOR_BYTES) / (cell_rows(spark) * _TILE_BYTES_PER_ROW)
-    cores = spark.sparkContext.defaultParallelism
-    tiles = min(math.ceil(full / cores) * cores, math.ceil(full / _SMALLEST_TILE), count)
-    if tiles < 2:
-        return np.empty(0, np.int64)
+@dataclass(frozen=True)
+class _Borders:
+    """The places at which the line of queries is cut into ``tasks``, and each task into ``tiles``.
 
-    def draw(batches: Batches) -> Batches:
-        random = np.random.default_rng([1, TaskContext.get().partitionId()])
-        for queries in _contents(batches):
-            drawn = random.random(len(queries)) < tiles * _SAMPLES_PER_TILE / count
-            yield queries.select(["_place"]).filter(drawn)
+    A task takes all views of its regions, because they want the same cells. A tile takes few
+    views, because the train rows are arranged anew for each.
+    """
 
-    drawn = parcels.select("_rows").mapInArrow(draw, "_place bigint").toArrow()
-    places = np.sort(drawn["_place"].to_numpy())
-    return np.unique(places[np.arange(1, tiles) * len(places) // tiles])
+    tasks: np.ndarray
+    tiles: np.ndarray
+
+    @classmethod
+    def of(cls, parcels: DataFrame, k: int) -> _Borders:
+        """Borders that share the queries evenly, from a sample of them."""
+        spark = parcels.sparkSession
+        count, size = (n or 0 for n in parcels.selectExpr("sum(count)", "sum(bytes)").first())
+        full = (2 * size + count * k * _NEIGHBOR_BYTES) / (cell_rows(spark) * _TILE_BYTES_PER_ROW)
+        cores = max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
+        tasks = min(cores, math.ceil(full / _SMALLEST_TILE), count)
+        if tasks < 2:
+            return cls(np.empty(0, np.int64), np.empty((1, 0), np.int64))
+        tiles = math.ceil(full / tasks)
+
+        def draw(batches: Batches) -> Batches:
+            random = np.random.default_rng([1, TaskContext.get().partitionId()])
+            for queries in _contents(batches):
+                drawn = random.random(len(queries)) < tasks * tiles * _SAMPLES_PER_TILE / count
+                yield queries.select(["_place"]).filter(drawn)
+
+        drawn = parcels.select("_rows").mapInArrow(draw, "_place bigint").toArrow()
+        places = drawn["_place"].to_numpy()
+        stretches = np.array_split(places[np.argsort(places & ~_VIEW_BITS)], tasks)
+        return cls(
+            np.array([own[0] & ~_VIEW_BITS for own in stretches[1:]]),
+            np.array([np.sort(own)[np.arange(1, tiles) * len(own) // tiles] for own in stretches]),
+        )
+
+    def task_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.tasks, places & ~_VIEW_BITS, side="right")
+
+    def repack(self, batches: Batches) -> Batches:
+        """Pack the queries anew, by task and by tile within it."""
+        for task, queries in _shares(batches, self.task_of):
+            tiles = np.searchsorted(self.tiles[task], numbers(queries, "_place"), side="right")
+            for tile, own in _split(queries, tiles):
+                yield pa.record_batch({"_task": [task], "_tile": [tile], "_rows": packed(own)})
+        release_memory()
 
 
 @dataclass(frozen=True)
@@ -130,33 +159,37 @@ class _Tasks:
         over tiles. Where these overflow their bits, that costs time, not correctness.
         """
         random = np.random.default_rng([0, TaskContext.get().partitionId()])
-        for queries in gathered(batches, _PARCEL_BYTES, lambda batch: batch.nbytes):
+
+        def placed(queries: pa.RecordBatch) -> pa.RecordBatch:
             homes = np.empty(len(queries), np.int64)
             places = numbers(queries, "_group") << 48 | random.integers(1 << 16, size=len(queries))
             for key, view, rows in self._groups(queries):
                 own = queries.select(["features"]).take(rows)
                 with np.errstate(all="ignore"):
                     homes[rows] = self.guide.homes(key, own, (self.probe.views or [None])[view])
-                places[rows] |= (view % 4096) << 36 | self.guide.ranks(key, homes[rows]) << 16
-            lined = queries.append_column("_home", pa.array(homes))
-            lined = lined.append_column("_place", pa.array(places)).take(np.argsort(places))
+                ranks = self.guide.ranks(key, homes[rows])
+                places[rows] |= (view << _VIEW_SHIFT & _VIEW_BITS) | ranks << 16
+            housed = queries.append_column("_home", pa.array(homes))
+            return housed.append_column("_place", pa.array(places))
+
+        lined = map(placed, filter(len, batches))
+        for queries in gathered(lined, _PARCEL_BYTES, lambda batch: batch.nbytes):
             sizes = {"count": [len(queries)], "bytes": [queries.nbytes]}
-            yield pa.record_batch({"_rows": packed(lined), **sizes})
+            yield pa.record_batch({"_rows": packed(queries), **sizes})
         release_memory()
 
     def needs(
         self, shares: Iterable[tuple[int, pa.RecordBatch]], wanted: Callable[[Bounds], np.ndarray]
     ) -> Batches:
-        for tile, queries in shares:
+        for task, queries in shares:
             for lot in self._lots(queries, Bounds):
                 with np.errstate(all="ignore"):
                     regions = wanted(lot)
                 yield pa.record_batch(
                     {
-                        "_tile": np.full(len(regions), tile),
+                        "_task": np.full(len(regions), task),
                         "_group": pa.repeat(lot.queries["_group"][0], len(regions)),
                         "_region": regions,
-                        "_rank": self.guide.ranks(lot.key, regions),
                     }
                 )
         release_memory()
@@ -166,11 +199,12 @@ class _Tasks:
 
     def bound(self, batches: Batches) -> Batches:
         """Pack the queries with their k-th distance among the rows in and beside their home."""
-        for lots, blocks in self._tiles(batches, Bounds, self.block_rows // 4):
-            for own, train in blocks:
+        for lots, spool in self._tiles(batches, Bounds):
+            homes = _wanted_by(lots, _homes)
+            for train in self._blocks(spool, lots[0], homes, self.block_rows // 8):
                 regions = np.unique(numbers(train, "_region"))
-                at_home = (np.isin(numbers(lot.queries, "_home"), regions) for lot in own)
-                self._meet(train, own, map(np.flatnonzero, at_home))
+                at_home = (np.isin(numbers(lot.queries, "_home"), regions) for lot in lots)
+                self._meet(train, lots, map(np.flatnonzero, at_home))
             while lots:
                 lot = lots.pop()
                 bounded = lot.queries.append_column(BOUND, pa.array(lot.bound))
@@ -179,23 +213,32 @@ class _Tasks:
 
     def search(self, batches: Batches, columns: Sequence[str]) -> Batches:
         """The queries' ``columns`` with their neighbors."""
-        lists, nobody = self.probe.lists, np.empty(0, np.int64)
-        for lots, blocks in self._tiles(batches, Standings, 0 if lists else self.block_rows):
-            probing = {lot: dict(lists.visits(matrix(lot.queries))) for lot in lots if lists}
-            for own, train in blocks:
-                if lists:
-                    asking = (probing[lot].get(train["_region"][0].as_py(), nobody) for lot in own)
-                else:
-                    points = matrix(train)
-                    box = points.min(axis=0), points.max(axis=0)
-                    asking = (lot.reaching(*box) for lot in own)
-                self._meet(train, own, asking)
-            probing.clear()
+        visit = self._visit_lists if self.probe.lists else self._visit_regions
+        for lots, spool in self._tiles(batches, Standings):
+            visit(lots, spool)
             while lots:
                 lot = lots.pop()
                 yield lot.queries.select(columns).append_column("neighbors", lot.neighbors())
         release_memory()
 
+    def _visit_regions(self, lots: Sequence[Bounds], spool: Spool) -> None:
+        """Search the tile's own regions, and then those that its narrowed bounds still reach."""
+
+        def visit(regions: np.ndarray) -> None:
+            for train in self._blocks(spool, lots[0], regions, self.block_rows // 2):
+                box = _box(matrix(train))
+                self._meet(train, lots, (lot.reaching(*box) for lot in lots))
+
+        visit(homes := _wanted_by(lots, _homes))
+        visit(np.setdiff1d(_wanted_by(lots, self.reached), homes))
+
+    def _visit_lists(self, lots: Sequence[Bounds], spool: Spool) -> None:
+        probing = [dict(self.probe.lists.visits(matrix(lot.queries))) for lot in lots]
+        probed, nobody = np.array(list(set().union(*probing)), np.int64), np.empty(0, np.int64)
+        for train in self._blocks(spool, lots[0], probed, 0):
+            number = train["_region"][0].as_py()
+            self._meet(train, lots, (own.get(number, nobody) for own in probing))
+
     def _meet(
         self, train: pa.RecordBatch, lots: Sequence[Bounds], asking: Iterable[np.ndarray]
     ) -> None:
@@ -204,40 +247,23 @@ class _Tasks:
             for lot, rows in zip(lots, asking):
                 lot.meet(worker, rows)
 
-    def _tiles(
-        self, batches: Batches, kind: type[Bounds], block_rows: int
-    ) -> Iterator[tuple[list[Bounds], Iterator[tuple[list[Bounds], pa.RecordBatch]]]]:
-        """Each tile's lots of queries, and its blocks of train rows with the lots of their key."""
-        parcels = (
-            (tile, group is None, rows)
-            for batch in batches
-            for tile, group, rows in zip(
-                batch["_tile"].to_pylist(), batch["_group"].to_pylist(), batch["_rows"]
-            )
-        )
-        runs = groupby(parcels, lambda parcel: parcel[:2])
-        run = next(runs, None)
-        while run:
-            (tile, _), own = run
-            asked = gathered((unpacked(rows) for *_, rows in own), math.inf)
-            lots = [lot for queries in asked for lot in self._lots(queries, kind)]
-            run = next(runs, None)
-            if run and run[0] == (tile, False):
-                yield lots, self._blocks(lots, (unpacked(rows) for *_, rows in run[1]), block_rows)
-                run = next(runs, None)
-            else:
-                yield lots, iter(())
-
-    def _blocks(
-        self, lots: Sequence[Bounds], cells: Batches, block_rows: int
-    ) -> Iterator[tuple[list[Bounds], pa.RecordBatch]]:
-        by_key = defaultdict(list)
-        for lot in lots:
-            by_key[lot.key].append(lot)
-        for key, own in groupby(cells, lambda cell: tuple(cell[n][0].as_py() for n in self.keys)):
-            yield from ((by_key[key], train) for train in gathered(own, block_rows))
-        for own in by_key.values():
-            own.clear()
+    def _tiles(self, batches: Batches, kind: type[Bounds]) -> Iterator[tuple[list[Bounds], Spool]]:
+        """The lots of queries of one tile and key at a time, with the task's cells."""
+        with spooled(batches) as spool:
+            for tile in sorted(tile for tile, _, _ in spool if tile is not None):
+                by_key = defaultdict(list)
+                asked = gathered(spool.read([(tile, None, None)]), math.inf)
+                for lot in (lot for queries in asked for lot in self._lots(queries, kind)):
+                    by_key[lot.key].append(lot)
+                yield from ((lots, spool) for lots in by_key.values())
+
+    def _blocks(self, spool: Spool, lot: Bounds, regions: np.ndarray, block_rows: int) -> Batches:
+        """The train rows of the lot's key in these regions, neighboring cells together."""
+        group = lot.queries["_group"][0].as_py()
+        ordered = regions[np.argsort(self.guide.ranks(lot.key, regions))]
+        cells = spool.read((None, group, region) for region in ordered.tolist())
+        own = (cell for cell in cells if tuple(cell[n][0].as_py() for n in self.keys) == lot.key)
+        return gathered(own, block_rows)
 
     def _lots(self, queries: pa.RecordBatch, kind: type[Bounds]) -> Iterator[Bounds]:
         """Queries of one key and view that are close in the line, a bounded number at a time."""
@@ -258,15 +284,28 @@ def _contents(batches: Batches) -> Batches:
     return (unpacked(rows) for batch in batches for rows in batch["_rows"])
 
 
-def _by_tile(batches: Batches, borders: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Each tile's share of each parcel, whose queries are in order of their places."""
+def _shares(
+    batches: Batches, task_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each task's share of each parcel of queries."""
     for queries in _contents(batches):
-        tiles = np.searchsorted(borders, numbers(queries, "_place"), side="right")
-        for tile, start, count in zip(*np.unique(tiles, return_index=True, return_counts=True)):
-            yield tile, queries.slice(start, count)
+        yield from _split(queries, task_of(numbers(queries, "_place")))
+
+
+def _split(queries: pa.RecordBatch, owners: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
+    order = np.argsort(owners, kind="stable")
+    distinct, starts = np.unique(owners[order], return_index=True)
+    return zip(distinct.tolist(), map(queries.take, np.split(order, starts[1:])))
+
+
+def _homes(lot: Bounds) -> np.ndarray:
+    return np.unique(numbers(lot.queries, "_home"))
+
+
+def _wanted_by(lots: Sequence[Bounds], wanted: Callable[[Bounds], np.ndarray]) -> np.ndarray:
+    with np.errstate(all="ignore"):
+        return np.unique(np.concatenate([wanted(lot) for lot in lots]))
 
 
-def _repacked(shares: Iterable[tuple[int, pa.RecordBatch]]) -> Batches:
-    for tile, queries in shares:
-        yield pa.record_batch({"_tile": [tile], "_rows": packed(queries)})
-    release_memory()
+def _box(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return points.min(axis=0), points.max(axis=0)

@@ -6,7 +6,8 @@ from unittest import mock
 import numpy as np
 
 from neighborframe.operators.search import NeighborIndex
-from tests.helpers import physical_plan, plain_nearest, vectors
+from tests.helpers import neighbor_lists, physical_plan, plain_nearest, vectors
+from tests.traffic import calls_of, most_copies_of_a_cell, search_tasks
 
 
 def test_neighbors_stay_in_their_task_and_a_hot_vector_is_spread(spark, in_cells):
@@ -26,3 +27,16 @@ def test_neighbors_stay_in_their_task_and_a_hot_vector_is_spread(spark, in_cells
     for row in answers:
         nearest = plain_nearest(points[row.id], points, range(len(points)), 20)
         assert list(map(tuple, row.neighbors)) == [(gap, n, labels[n]) for gap, n in nearest]
+
+
+def test_more_queries_do_not_mean_more_copies_of_a_cell(spark, in_cells):
+    tasks = search_tasks(spark)
+    points = np.random.default_rng(1).random((80 * tasks, 11))
+    rows = vectors(spark, points)
+    with calls_of(spark, "repartitionById") as shuffles:
+        found = NeighborIndex(rows).nearest_others(rows, 99)
+    assert most_copies_of_a_cell(shuffles) <= tasks
+    lists = neighbor_lists(found)
+    assert len(lists) == len(points)
+    for n in range(0, len(points), 7):
+        assert lists[n] == plain_nearest(points[n], points, range(len(points)), 100)[1:]
