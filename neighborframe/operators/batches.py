@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -50,8 +52,11 @@ def unpacked(value: pa.BinaryScalar) -> pa.RecordBatch:
 
 
 def release_memory() -> None:
-    """Return Arrow's free memory to the system: a Python worker outlives its task."""
+    """Return free memory to the system: a Python worker outlives its task."""
     pa.default_memory_pool().release_unused()
+    # Freed numpy arrays stay with the C library for as long as anything lies above them.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
