@@ -13,6 +13,8 @@ from neighborframe.operators.search.tree import box_distance
 
 # An empty place sorts after every neighbor: its distance, id, label and whether that is null.
 _VACANT = (np.nan, np.iinfo(np.int64).max, 0.0, True)
+# A merge takes about ten times the memory of the neighbors that it ranks.
+_NEIGHBORS_PER_MERGE = 1 << 15
 
 
 class Bounds:
@@ -68,6 +70,11 @@ class Standings(Bounds):
         return pa.ListArray.from_arrays(offsets, found)
 
     def _record(self, rows: np.ndarray, found: pa.ListArray) -> None:
+        step = _NEIGHBORS_PER_MERGE // self.k + 1
+        for start in range(0, len(rows), step):
+            self._merge(rows[start : start + step], found.slice(start, step))
+
+    def _merge(self, rows: np.ndarray, found: pa.ListArray) -> None:
         lengths = found.value_lengths().to_numpy()
         rows, lengths = rows[lengths > 0], lengths[lengths > 0]
         if not len(rows):

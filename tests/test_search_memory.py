@@ -1,6 +1,15 @@
 """What a search in cells holds in Python stays small, however much a task has to do."""
 
+import tracemalloc
+from unittest import mock
+
+import numpy as np
+import pyarrow as pa
+
 from neighborframe.catalog import JOBS
+from neighborframe.operators.batches import lists
+from neighborframe.operators.search.probes import NEIGHBOR, Nearest
+from neighborframe.operators.search.standings import Standings
 from tests.statements import STATEMENTS, assert_matches_sql
 from tests.traffic import calls_of
 
@@ -22,3 +31,20 @@ def test_the_settings_grid_gets_its_cells_in_short_pieces(spark, data_dir, in_ce
     result, longest = with_longest_value_searched(spark, "config_grid_evaluation", data_dir)
     assert longest <= 512
     assert_matches_sql(result, STATEMENTS["config_grid_evaluation"], data_dir)
+
+
+def test_merging_long_lists_takes_less_memory_than_keeping_them():
+    count, k = 4000, 100
+    queries = pa.record_batch({"features": [[0.0]] * count})
+    standings = Standings((), queries, Nearest(k, "euclidean"))
+    gaps = np.sort(np.random.default_rng(3).random((2, count, k)))
+    for own, ids in zip(gaps, np.arange(gaps.size).reshape(2, -1)):
+        offered = pa.StructArray.from_arrays([own.ravel(), ids, own.ravel()], NEIGHBOR.names)
+        train = mock.Mock(return_value=lists(offered, np.arange(count).repeat(k), count))
+        tracemalloc.start()
+        standings.meet(train, np.arange(count))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < offered.nbytes
+    kept = standings.neighbors().flatten().field("distance").to_numpy()
+    assert np.array_equal(kept, np.sort(np.hstack(gaps))[:, :k].ravel())
