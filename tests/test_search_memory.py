@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 
 from neighborframe.catalog import JOBS
-from neighborframe.operators.batches import lists
+from neighborframe.operators.batches import lists, unpacked
 from neighborframe.operators.search.probes import NEIGHBOR, Nearest
 from neighborframe.operators.search.standings import Standings
+from neighborframe.operators.search.tiles import _Tasks
 from tests.statements import STATEMENTS, assert_matches_sql
 from tests.traffic import calls_of
 
@@ -48,3 +49,14 @@ def test_merging_long_lists_takes_less_memory_than_keeping_them():
         assert peak < offered.nbytes
     kept = standings.neighbors().flatten().field("distance").to_numpy()
     assert np.array_equal(kept, np.sort(np.hstack(gaps))[:, :k].ravel())
+
+
+def test_queries_find_their_regions_a_batch_at_a_time():
+    guide = mock.Mock()
+    guide.homes.return_value = guide.ranks.return_value = 0
+    batch = pa.record_batch({"features": [[0.5]] * 100, "_group": [1] * 100})
+    with mock.patch("pyspark.TaskContext.get") as context:
+        context().partitionId.return_value = 0
+        (parcel,) = _Tasks([], Nearest(10, "euclidean"), guide, 64).line_up([batch] * 30)
+    assert len(unpacked(parcel["_rows"][0])) == 3000
+    assert max(len(call.args[1]) for call in guide.homes.call_args_list) == 100
