@@ -58,7 +58,8 @@ def _assign(scaled: DataFrame, centers: np.ndarray) -> list[Row]:
         block = Block(centers, copies=1)
         for batch in batches:
             pairs = block.nearest(matrix(batch), 1)
-            yield batch.append_column("id", pairs.row).append_column("distance", pairs.distance)
+            ids = pairs.row.astype(np.int64)
+            yield batch.append_column("id", ids).append_column("distance", pairs.distance)
 
     schema = "features array<double>, label double, id bigint, distance double"
     clusters = (
