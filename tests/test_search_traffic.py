@@ -14,3 +14,7 @@ def assert_a_cell_travels_once_per_task(spark, name, tables):
 
 def test_folds_share_their_copy_of_a_cell(spark, medium_data_dir, in_cells):
     assert_a_cell_travels_once_per_task(spark, "cross_validated_k", medium_data_dir)
+
+
+def test_feature_subsets_share_their_copy_of_a_cell(spark, medium_data_dir, in_cells):
+    assert_a_cell_travels_once_per_task(spark, "white_feature_importance", medium_data_dir)
