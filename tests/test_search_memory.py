@@ -34,6 +34,11 @@ def test_the_settings_grid_gets_its_cells_in_short_pieces(spark, data_dir, in_ce
     assert_matches_sql(result, STATEMENTS["config_grid_evaluation"], data_dir)
 
 
+def test_a_study_gets_its_cells_in_short_pieces(spark, data_dir, in_cells):
+    result, longest = with_longest_value_searched(spark, "select_tune_evaluate", data_dir)
+    assert longest <= 512 and result.num_rows == 1
+
+
 def test_merging_long_lists_takes_less_memory_than_keeping_them():
     count, k = 4000, 100
     queries = pa.record_batch({"features": [[0.0]] * count})
