@@ -9,7 +9,7 @@ from neighborframe.functions.neighbors import farthest_distance, has_neighbors,
 from neighborframe.operators.labeling import Shape
 from neighborframe.operators.ordering import with_position
 from neighborframe.operators.prediction import attach_labels, distinct_vectors
-from neighborframe.operators.search import NeighborIndex, neighbor_rows
+from neighborframe.operators.search import NeighborIndex
 from neighborframe.operators.tuning import comparable
 from neighborframe.sources.shared import cut_lineage
 
@@ -37,10 +37,14 @@ def outlier_factors(vectors: DataFrame, shape: Shape, k: int) -> DataFrame:
         distinct_vectors(vectors).selectExpr("first_id AS id", "features", "0D AS label")
     )
     found = NeighborIndex(points, shape=shape).nearest_others(points, k).where(has_neighbors())
-    found = cut_lineage(found.withColumn("k_distance", farthest_distance()))
-    edges = neighbor_rows(found.select("id", "neighbors"))
+    links = cut_lineage(
+        found.withColumn("k_distance", farthest_distance()).selectExpr(
+            "id", "k_distance", "neighbors.id AS neighbor_id", "neighbors.distance AS distance"
+        )
+    )
+    edges = links.selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
     reaches = (
-        edges.join(found.selectExpr("id AS neighbor_id", "k_distance"), "neighbor_id")
+        edges.join(links.selectExpr("id AS neighbor_id", "k_distance"), "neighbor_id")
         .groupBy("id")
         .agg(F.expr("avg(greatest(distance, k_distance)) AS reach"))
     )
@@ -50,7 +54,8 @@ def outlier_factors(vectors: DataFrame, shape: Shape, k: int) -> DataFrame:
         .agg(F.expr("avg(try_divide(1, reach)) AS neighbor_density"))
     )
     factors = (
-        found.join(reaches, "id")
+        points.join(links, "id")
+        .join(reaches, "id")
         .join(surroundings, "id")
         .selectExpr("features", "k_distance", "neighbor_density * reach AS lof")
     )

@@ -1,6 +1,12 @@
 """Jobs that search many times over move and store little."""
 
+import numpy as np
+import pytest
+
 from neighborframe.catalog import JOBS
+from neighborframe.operators.graph import outlier_factors
+from neighborframe.operators.labeling import Shape
+from tests.helpers import plain_nearest, vectors
 from tests.statements import STATEMENTS, assert_matches_sql
 from tests.traffic import calls_of, most_copies_of_a_cell, search_tasks
 
@@ -18,3 +24,17 @@ def test_folds_share_their_copy_of_a_cell(spark, medium_data_dir, in_cells):
 
 def test_feature_subsets_share_their_copy_of_a_cell(spark, medium_data_dir, in_cells):
     assert_a_cell_travels_once_per_task(spark, "white_feature_importance", medium_data_dir)
+
+
+def test_outlier_factors_store_their_links_without_vectors_or_labels(spark):
+    points = np.random.default_rng(2).random((60, 4))
+    with calls_of(spark, "checkpoint") as kept:
+        factors = outlier_factors(vectors(spark, points), Shape(60, 4), 5).orderBy("id").collect()
+    links = kept.call_args.args[0].schema.simpleString()
+    assert "distance" in links and "features" not in links and "label" not in links
+
+    nearest = np.array([plain_nearest(point, points, range(60), 6)[1:] for point in points])
+    distances, others = nearest[..., 0], nearest[..., 1].astype(int)
+    reach = np.maximum(distances, distances[others, -1]).mean(axis=1)
+    assert [row.k_distance for row in factors] == distances[:, -1].tolist()
+    assert [row.lof for row in factors] == pytest.approx((1 / reach)[others].mean(axis=1) * reach)
