@@ -15,6 +15,10 @@ from pyspark.sql.types import StructField, StructType
 
 Worker = Callable[[pa.RecordBatch], pa.Array]
 
+_CODED = "_coded_features"
+# In a shorter batch the dictionaries take more room than they save.
+_FEWEST_CODED_ROWS = 512
+
 
 def single_batch(table: pa.Table) -> pa.RecordBatch:
     """A table's rows as one batch."""
@@ -38,7 +42,7 @@ def gathered(
 
 def packed(batch: pa.RecordBatch) -> pa.Array:
     """A batch as one compressed binary value, which is far cheaper to shuffle than its rows."""
-    sink = pa.BufferOutputStream()
+    batch, sink = _coded(batch), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
@@ -48,7 +52,42 @@ def packed(batch: pa.RecordBatch) -> pa.Array:
 def unpacked(value: pa.BinaryScalar) -> pa.RecordBatch:
     """The batch that ``packed`` was given."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(value.as_py(), options=options).read_next_batch()
+    return _decoded(pa.ipc.open_stream(value.as_py(), options=options).read_next_batch())
+
+
+def _coded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with a dictionary-encoded column per feature, if that makes it smaller.
+
+    A measurement has few digits, so its values recur, but once scaled each fills all eight bytes.
+    Values are told apart by their bits. The emptied ``features`` keep the column's place and type.
+    """
+    place = batch.schema.get_field_index("features")
+    if place < 0 or len(batch) < _FEWEST_CODED_ROWS:
+        return batch
+    vectors = batch[place]
+    values, widths = vectors.flatten(), vectors.value_lengths().unique()
+    if values.type != pa.float64() or values.null_count or len(widths) > 1 or not len(values):
+        return batch
+    columns = []
+    for bits in values.to_numpy().view(np.int64).reshape(len(batch), -1).T:
+        column = pa.array(bits).dictionary_encode()
+        codes = column.indices.to_numpy().astype(np.min_scalar_type(len(column.dictionary) - 1))
+        columns.append(pa.DictionaryArray.from_arrays(codes, column.dictionary))
+    coded = pa.StructArray.from_arrays(columns, list(map(str, range(len(columns)))))
+    if coded.nbytes > values.nbytes / 2:
+        return batch
+    emptied = pa.repeat(pa.scalar([], vectors.type), len(batch))
+    return batch.set_column(place, batch.field(place), emptied).append_column(_CODED, coded)
+
+
+def _decoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    if _CODED not in batch.schema.names:
+        return batch
+    bits = np.column_stack([c.dictionary_decode().to_numpy() for c in batch[_CODED].flatten()])
+    place, field = batch.schema.get_field_index("features"), batch.field("features")
+    offsets = np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32)
+    vectors = pa.ListArray.from_arrays(offsets, bits.view(np.float64).ravel(), field.type)
+    return batch.set_column(place, field, vectors).drop_columns([_CODED])
 
 
 def release_memory() -> None:
