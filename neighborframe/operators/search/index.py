@@ -115,11 +115,11 @@ class NeighborIndex:
         return search_tiles(self._cells[purpose], queries, replace(probe, views=views))
 
     def _cut(self, bases: Sequence[View], k: int) -> Cells:
+        """Rows find their region where they lie. The shuffle into cells then spreads them."""
         if not bases:
-            train = across_cores(self._train, self.shape)
-            return Cells.cut(train, self.by, self.shape, k, TRAVELING_ROWS)
+            return Cells.cut(self._train, self.by, self.shape, k, TRAVELING_ROWS)
         keys = [*self.by, "_base"]
-        train = self._spread_train if len(bases) > 1 else across_cores(self._train, self.shape)
+        train = self._spread_train if len(bases) > 1 else self._train
         train = in_every_view(train, bases).withColumnRenamed("view", "_base")
         if PART in train.columns:
             parts = sql_array(sql_array(map(str, [-1, *base.parts])) for base in bases)

@@ -6,7 +6,8 @@ import pytest
 from neighborframe.catalog import JOBS
 from neighborframe.operators.graph import outlier_factors
 from neighborframe.operators.labeling import Shape
-from tests.helpers import plain_nearest, vectors
+from neighborframe.operators.search import NeighborIndex, View, in_every_view
+from tests.helpers import physical_plan, plain_nearest, vectors
 from tests.statements import STATEMENTS, assert_matches_sql
 from tests.traffic import calls_of, most_copies_of_a_cell, search_tasks
 
@@ -38,3 +39,18 @@ def test_outlier_factors_store_their_links_without_vectors_or_labels(spark):
     reach = np.maximum(distances, distances[others, -1]).mean(axis=1)
     assert [row.k_distance for row in factors] == distances[:, -1].tolist()
     assert [row.lof for row in factors] == pytest.approx((1 / reach)[others].mean(axis=1) * reach)
+
+
+def test_train_rows_are_not_shuffled_before_they_have_a_region(spark, in_cells):
+    points = np.random.default_rng(6).random((200, 5))
+    rows, views = vectors(spark, points).localCheckpoint(), [View(range(5)), View(range(4))]
+    with calls_of(spark, "checkpoint") as kept:
+        found = NeighborIndex(rows).nearest(in_every_view(rows, views), 3, views=views).collect()
+    placed = kept.call_args_list[0].args[0]
+    assert "_region" in placed.columns and "Exchange" not in physical_plan(placed)
+
+    assert len(found) == 400
+    for row in found:
+        seen = points[:, : 5 - row.view]
+        nearest = plain_nearest(seen[row.id], seen, range(200), 3)
+        assert [(n.distance, n.id) for n in row.neighbors] == nearest
