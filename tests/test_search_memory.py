@@ -11,6 +11,8 @@ from neighborframe.operators.batches import lists, unpacked
 from neighborframe.operators.search.probes import NEIGHBOR, Nearest
 from neighborframe.operators.search.standings import Standings
 from neighborframe.operators.search.tiles import _Tasks
+from neighborframe.operators.search.views import View
+from neighborframe.operators.tuning import errors_by_k
 from tests.statements import STATEMENTS, assert_matches_sql
 from tests.traffic import calls_of
 
@@ -65,3 +67,39 @@ def test_queries_find_their_regions_a_batch_at_a_time():
         (parcel,) = _Tasks([], Nearest(10, "euclidean"), guide, 64).line_up([batch] * 30)
     assert len(unpacked(parcel["_rows"][0])) == 3000
     assert max(len(call.args[1]) for call in guide.homes.call_args_list) == 100
+
+
+def with_peak_memory(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_more_views_in_a_tile_take_no_more_memory():
+    points = np.random.default_rng(4).random((20_000, 11))
+    train = pa.record_batch({"id": range(20_000), "features": list(points), "label": points[:, 0]})
+
+    def peak_with(views):
+        probe = Nearest(1, "euclidean", [View(range(11))] * views)
+        asked = (pa.record_batch({"features": [points[n]], "view": [n]}) for n in range(views))
+        lots, tasks = [Standings((), one, probe) for one in asked], _Tasks([], probe, None, 64)
+        _, peak = with_peak_memory(lambda: tasks._meet(train, lots, [np.arange(1)] * views))
+        assert [lot.neighbors()[0][0]["id"].as_py() for lot in lots] == list(range(views))
+        return peak
+
+    assert peak_with(2) > peak_with(12) / 1.2
+
+
+def test_a_sweep_works_in_less_memory_than_its_batch_of_labels(spark):
+    found = spark.createDataFrame([], "label double, neighbors array<struct<label: double>>")
+    with calls_of(spark, "mapInArrow") as steps:
+        errors_by_k(found, range(1, 101))
+    labels = np.random.default_rng(5).random((10_000, 100))
+    batch = pa.record_batch({"label": np.zeros(len(labels)), "labels": list(labels)})
+    sums, peak = with_peak_memory(lambda: list(steps.call_args.args[1]([batch])))
+    assert peak < labels.nbytes
+    means = labels.cumsum(axis=1) / np.arange(1, 101)
+    squared = sum(part["squared"].to_numpy() for part in sums)
+    assert np.allclose(squared, np.square(means).sum(axis=0), rtol=1e-12)
