@@ -1,4 +1,4 @@
-"""Packed batches that a task uses more than once, waiting in a temporary file."""
+"""Handing packed batches to a task. Those that it uses more than once wait in a temporary file."""
 
 from __future__ import annotations
 
@@ -22,14 +22,28 @@ _PIECE_BYTES = 512
 def in_pieces(parcels: DataFrame) -> DataFrame:
     """Cut packed ``_rows`` into short pieces, since Spark hands Python thousands of rows at once.
 
-    The other columns become the ``_key`` under which a ``Spool`` finds the parcel.
+    Any other columns become the ``_key`` under which a ``Spool`` finds the parcel.
     """
     keys = ", ".join(name for name in parcels.columns if name != "_rows")
+    key = [f"struct({keys}) AS _key"] if keys else []
     starts = f"sequence(1, length(_rows), {_PIECE_BYTES})"
     cut = f"transform({starts}, start -> substring(whole, start, {_PIECE_BYTES}))"
     # Bound to a variable, the parcel is read from its row once and not once per piece.
     pieces = f"transform(array(_rows), whole -> {cut})[0]"
-    return parcels.selectExpr(f"struct({keys}) AS _key", f"posexplode({pieces}) AS (_at, _piece)")
+    return parcels.selectExpr(*key, f"posexplode({pieces}) AS (_at, _piece)")
+
+
+def rejoined(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in a partition of ``in_pieces``, one at a time as they arrive."""
+    held = []
+    for batch in pieces:
+        for at, piece in zip(numbers(batch, "_at"), batch["_piece"].to_numpy(zero_copy_only=False)):
+            if held and not at:
+                yield unpacked(pa.scalar(b"".join(held), pa.binary()))
+                held = []
+            held.append(piece)
+    if held:
+        yield unpacked(pa.scalar(b"".join(held), pa.binary()))
 
 
 class Spool:

@@ -28,12 +28,11 @@ from neighborframe.operators.batches import (
     numbers,
     packed,
     release_memory,
-    unpacked,
 )
 from neighborframe.operators.search.cells import Cells, cell_rows, group_hash
 from neighborframe.operators.search.probes import BOUND, Nearest
 from neighborframe.operators.search.regions import Guide
-from neighborframe.operators.search.spool import Spool, in_pieces, spooled
+from neighborframe.operators.search.spool import Spool, in_pieces, rejoined, spooled
 from neighborframe.operators.search.standings import Bounds, Standings
 from neighborframe.operators.small import hinted_by_size
 from neighborframe.sources.shared import cut_lineage
@@ -72,14 +71,14 @@ def search_tiles(cells: Cells, queries: DataFrame, probe: Nearest) -> DataFrame:
 
     def with_cells(parcels: DataFrame, wanted: Callable[[Bounds], np.ndarray]) -> DataFrame:
         """By task: the queries of each of its tiles, and once each cell that any of them wants."""
-        parcels = parcels.select("_rows")
-        needs = parcels.mapInArrow(
+        pieces = in_pieces(parcels.select("_rows"))
+        needs = pieces.mapInArrow(
             lambda batches: tasks.needs(_shares(batches, borders.task_of), wanted),
             "_task bigint, _group bigint, _region bigint",
         )
         needs = cut_lineage(needs.distinct())
         supplies = cells.parcels_for(needs).join(hinted_by_size(needs), ["_group", "_region"])
-        asking = parcels.mapInArrow(borders.repack, "_task bigint, _tile bigint, _rows binary")
+        asking = pieces.mapInArrow(borders.repack, "_task bigint, _tile bigint, _rows binary")
         return in_pieces(
             asking.unionByName(supplies, allowMissingColumns=True)
             .repartitionById(len(borders.tiles), F.expr("int(_task)"))
@@ -119,11 +118,12 @@ class _Borders:
 
         def draw(batches: Batches) -> Batches:
             random = np.random.default_rng([1, TaskContext.get().partitionId()])
-            for queries in _contents(batches):
+            for queries in rejoined(batches):
                 drawn = random.random(len(queries)) < tasks * tiles * _SAMPLES_PER_TILE / count
                 yield queries.select(["_place"]).filter(drawn)
+            release_memory()
 
-        drawn = parcels.select("_rows").mapInArrow(draw, "_place bigint").toArrow()
+        drawn = in_pieces(parcels.select("_rows")).mapInArrow(draw, "_place bigint").toArrow()
         places = drawn["_place"].to_numpy()
         stretches = np.array_split(places[np.argsort(places & ~_VIEW_BITS)], tasks)
         return cls(
@@ -257,6 +257,8 @@ class _Tasks:
                 asked = gathered(spool.read([(tile, None, None)]), math.inf)
                 for lot in (lot for queries in asked for lot in self._lots(queries, kind)):
                     by_key[lot.key].append(lot)
+                # The search can't reuse what unpacking has freed: Arrow and numpy allocate apart.
+                release_memory()
                 yield from ((lots, spool) for lots in by_key.values())
 
     def _blocks(self, spool: Spool, lot: Bounds, regions: np.ndarray, block_rows: int) -> Batches:
@@ -282,15 +284,11 @@ class _Tasks:
             yield values[: len(self.keys)], values[-1] if self.probe.views else 0, rows
 
 
-def _contents(batches: Batches) -> Batches:
-    return (unpacked(rows) for batch in batches for rows in batch["_rows"])
-
-
 def _shares(
     batches: Batches, task_of: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Each task's share of each parcel of queries."""
-    for queries in _contents(batches):
+    for queries in rejoined(batches):
         yield from _split(queries, task_of(numbers(queries, "_place")))
 
 

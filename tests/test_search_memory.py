@@ -1,14 +1,16 @@
 """What a search in cells holds in Python stays small, however much a task has to do."""
 
 import tracemalloc
+from operator import length_hint
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 
 from neighborframe.catalog import JOBS
-from neighborframe.operators.batches import lists, unpacked
+from neighborframe.operators.batches import lists, packed, unpacked
 from neighborframe.operators.search.probes import NEIGHBOR, Nearest
+from neighborframe.operators.search.spool import rejoined
 from neighborframe.operators.search.standings import Standings
 from neighborframe.operators.search.tiles import _Tasks
 from neighborframe.operators.search.views import View
@@ -103,3 +105,29 @@ def test_a_sweep_works_in_less_memory_than_its_batch_of_labels(spark):
     means = labels.cumsum(axis=1) / np.arange(1, 101)
     squared = sum(part["squared"].to_numpy() for part in sums)
     assert np.allclose(squared, np.square(means).sum(axis=0), rtol=1e-12)
+
+
+def test_no_step_of_a_search_gets_its_packed_queries_whole(spark, data_dir, in_cells):
+    with calls_of(spark, "mapInArrow") as steps:
+        result = JOBS["permutation_importance"](spark, data_dir).toArrow()
+    lengths = [
+        rows.selectExpr(f"max(length({column}))").first()[0]
+        for rows in (call.args[0] for call in steps.call_args_list)
+        for column, kind in rows.dtypes
+        if kind == "binary"
+    ]
+    assert max(lengths) <= 512
+    assert_matches_sql(result, STATEMENTS["permutation_importance"], data_dir)
+
+
+def test_parcels_are_rejoined_across_batches_without_reading_ahead():
+    parcels = [pa.record_batch({"id": np.arange(900) ** power}) for power in (1, 2, 3)]
+    pieces = [
+        {"_at": at, "_piece": whole[start : start + 100]}
+        for whole in (packed(parcel)[0].as_py() for parcel in parcels)
+        for at, start in enumerate(range(0, len(whole), 100))
+    ]
+    arriving = iter(pa.Table.from_pylist(pieces).to_batches(7))
+    joined = rejoined(arriving)
+    assert next(joined) == parcels[0] and length_hint(arriving) > 0
+    assert list(joined) == parcels[1:]
