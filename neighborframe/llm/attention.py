@@ -39,9 +39,9 @@ def starting_weights(inputs: int, class_shares: np.ndarray, seed: int) -> Weight
 
 
 def token_table(weights: Weights) -> np.ndarray:
-    """A row per token id: its embedding, query, key and value, which no context changes."""
-    embeddings = weights["embeddings"].T
-    return np.hstack([np.ascontiguousarray(embeddings), np.tanh(embeddings @ weights["heads"].T)])
+    """A column per token id: its embedding, query, key and value, which no context changes."""
+    embeddings = weights["embeddings"]
+    return np.concatenate([embeddings, np.tanh(weights["heads"] @ embeddings)])
 
 
 class Pass:
@@ -61,8 +61,8 @@ class Pass:
         table: np.ndarray | None = None,
     ) -> None:
         self.weights, self.inputs = weights, inputs
-        looked_up = (token_table(weights) if table is None else table).take(inputs, axis=0).T
-        self.vectors, self.heads = looked_up[:WIDTH], np.ascontiguousarray(looked_up[WIDTH:])
+        looked_up = _columns(token_table(weights) if table is None else table, inputs)
+        self.vectors, self.heads = looked_up[:WIDTH], looked_up[WIDTH:]
         queries, keys, values = self.heads.reshape(3, HEAD_WIDTH, -1)
         self.queries, self.keys, self.values = _own(queries), _windows(keys), _windows(values)
 
@@ -70,7 +70,8 @@ class Pass:
         attention += weights["lag_bias"]
         np.exp(attention, out=attention)
         for start in {0, *(earlier == 0).nonzero()[0].tolist()}:
-            attention[:, start : start + WINDOW] *= _LAGS <= earlier[start : start + WINDOW]
+            if earlier[start] < WINDOW:
+                attention[:, start : start + WINDOW] *= _LAGS <= earlier[start : start + WINDOW]
         attention *= 1 / attention.sum(axis=0)
         self.attention = attention
 
@@ -82,18 +83,24 @@ class Pass:
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural log probability that each token gave to the class that followed."""
-        shares = [odds[cells] / totals for _, odds, cells, totals in self._softmax(classes)]
+        shares = [odds.take(cells) / totals for _, odds, cells, totals in self._softmax(classes)]
         return np.log(np.concatenate(shares) * self.class_odds.take(classes))
 
     def _softmax(
         self, classes: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, tuple, np.ndarray]]:
-        """Slices of tokens with their odds before the class bias, the true cells and the totals."""
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Slices of tokens with their odds before the class bias, the true cells and the totals.
+
+        Cells are places in the flattened odds. The next slice overwrites the odds.
+        """
+        output = self.weights["output"]
+        room = np.empty(len(output) * _SOFTMAX_TOKENS, self.state.dtype)
         for start in range(0, len(classes), _SOFTMAX_TOKENS):
             tokens = slice(start, start + _SOFTMAX_TOKENS)
-            odds = self.weights["output"] @ self.state[:, tokens]
-            np.exp(odds, out=odds)
-            yield tokens, odds, (classes[tokens], _COLUMNS[: odds.shape[1]]), self.class_odds @ odds
+            odds = room[: len(output) * len(classes[tokens])].reshape(len(output), -1)
+            np.exp(np.matmul(output, self.state[:, tokens], out=odds), out=odds)
+            cells = classes[tokens] * odds.shape[1] + _COLUMNS[: odds.shape[1]]
+            yield tokens, odds, cells, self.class_odds @ odds
 
     def gradients(self, classes: np.ndarray) -> Weights:
         """The gradient of the mean log loss."""
@@ -104,7 +111,7 @@ class Pass:
         to_sum, by_token = np.empty_like(self.state), np.empty_like(self.state[0])
         to_output = to_class_bias = 0
         for tokens, errors, cells, totals in self._softmax(classes):
-            errors[cells] -= totals / self.class_odds.take(cells[0])
+            np.subtract.at(errors.ravel(), cells, totals / self.class_odds.take(classes[tokens]))
             scale = np.divide(1 / len(classes), totals, out=by_token[tokens])
             np.matmul(back, errors, out=to_sum[:, tokens])
             to_output += errors @ (self.state[:, tokens] * scale).T
@@ -138,6 +145,11 @@ class Pass:
         }
 
 
+def _columns(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The columns of these ids. No id wraps around, but that mode is numpy's fastest."""
+    return table.take(ids, axis=1, mode="wrap")
+
+
 def _own(rows: np.ndarray) -> np.ndarray:
     """The columns of the predicting tokens."""
     return rows[:, WINDOW - 1 :]

@@ -8,6 +8,7 @@ the same start, and Spark averages the tasks' weights.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -34,6 +35,7 @@ _COUNTED_WORDS = 600_000
 # the short first part the tasks agree on what their weights mean, so averaging them loses little.
 _PARTS = (0, 10, 100)
 _RATES = (0.02, 0.005)
+_WEIGHTS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -164,13 +166,25 @@ def _trained(model: SubwordModel, lexicon: Lexicon, texts: DataFrame, rate: floa
             model.learn(spelled := speller(chunk["text"]), optimizer)
             tokens += len(spelled.tokens)
         if tokens:
-            flat = optimizer.values.astype(np.float64)
-            columns = [np.arange(len(flat)), flat, np.full(len(flat), tokens)]
-            yield pa.record_batch(columns, ["place", "weight", "tokens"])
+            starts = np.arange(0, len(optimizer.values), _WEIGHTS_PER_ROW)
+            columns = [starts, np.split(optimizer.values, starts[1:]), np.full(len(starts), tokens)]
+            yield pa.record_batch(columns, ["start", "weights", "tokens"])
 
-    reached = texts.select("text").mapInArrow(descend, "place bigint, weight double, tokens bigint")
-    means = reached.groupBy("place").agg(F.expr("sum(weight * tokens) / sum(tokens) AS weight"))
-    flat = means.toArrow().sort_by("place")["weight"].to_numpy().astype(np.float32)
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, totals = Counter(), Counter()
+        for batch in batches:
+            starts, counts = numbers(batch, "start"), numbers(batch, "tokens")
+            for start, weights, tokens in zip(starts, batch["weights"], counts):
+                sums[start] += weights.values.to_numpy().astype(np.float64) * tokens
+                totals[start] += tokens
+        for start, tokens in totals.items():
+            mean = (sums[start] / tokens).astype(np.float32)
+            yield pa.record_batch({"start": [start], "weights": [mean]})
+
+    stretch = "start bigint, weights array<float>"
+    reached = texts.select("text").mapInArrow(descend, f"{stretch}, tokens bigint")
+    means = reached.repartition("start").mapInArrow(average, stretch).toArrow().sort_by("start")
+    flat = np.array(means["weights"].combine_chunks().flatten())
     return replace(model, weights=shaped_like(model.weights, flat)) if len(flat) else model
 
 

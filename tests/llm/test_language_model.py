@@ -5,16 +5,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pytest import approx
 
 from neighborframe.llm import jobs, subword_model
 from neighborframe.llm.adam import Adam
 from neighborframe.llm.attention import HEAD_WIDTH, WINDOW, Pass, starting_weights
-from neighborframe.llm.language_model import LanguageModel
-from neighborframe.llm.subword_model import Spelled, SubwordModel
-from neighborframe.llm.subwords import Encoder
+from neighborframe.llm.language_model import LanguageModel, _trained
+from neighborframe.llm.subword_model import Lexicon, Spelled, Speller, SubwordModel
+from neighborframe.llm.subwords import Encoder, Vocabulary
 from neighborframe.sources.tables import read_table
 from tests.llm.corpus import Writer, documents, tuples
+from tests.traffic import calls_of
 
 
 def rough(weights):
@@ -147,3 +149,21 @@ def test_the_job_has_the_exact_baseline_and_beats_counts(spark, medium_data_dir,
     tested = [seen[t] + 0.01 for row in held_out for t in subwords_of(encoder, texts[row.doc_id])]
     by_counts = np.log10(np.array(tested) / seen.total()).sum()
     assert sum(row.score for row in held_out) > 0.93 * by_counts
+
+
+def test_tasks_send_their_weights_in_few_rows_and_count_by_their_tokens(spark):
+    vocabulary = Vocabulary({bytes([value]): value for value in range(256)})
+    lexicon = Lexicon.of(pa.table({"word": ["ab"], "count": [9]}), vocabulary)
+    model = SubwordModel.from_counts(np.full(257, 5), 0)
+    texts = spark.range(1, 4, numPartitions=3).selectExpr("repeat('ab c ', int(id) * 300) AS text")
+    with calls_of(spark, "repartition") as shuffles:
+        mixed = _trained(model, lexicon, texts, 0.02).weights
+    reached, tokens = [], []
+    for (text,) in texts.collect():
+        optimizer = Adam(dict(model.weights), 0.02)
+        model.learn(spelled := Speller(lexicon)(pa.array([text])), optimizer)
+        reached.append(optimizer.values)
+        tokens.append(len(spelled.tokens))
+    flat = np.concatenate(list(mixed.values()), axis=None)
+    assert flat == approx(np.average(reached, axis=0, weights=tokens), abs=1e-4)
+    assert shuffles.call_args.args[0].count() < len(flat) / 100
