white_feature_importance: compare a query with fewer train rows

Symptom: Ten times the lines (30,000 to 300,000) took 12.8 times the CPU, 2.7 to 34.0 s.
Evidence: The neighbor search took most of it, and its Python CPU grew from 1.6 to 26.7 s. It ruled out train rows only by whole leaves, and a query reaches more leaves as the data grows. Shuffle grew in proportion, 3.1 to 30.4 MB.
Fix: Leaves are larger and cut into slices of at most 256 rows with their own bounding boxes. A query is compared only with the slices within its bound. Every neighbor search uses this and finds the same neighbors.
Effect: at 1 GB of input CPU 947 -> 929 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 10654 -> 8049 s, shuffle 5.38 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 864 -> 577 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1128 -> 876 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 59 -> 42 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,24 +6,34 @@ rule out gets its true double-precision distance, so the estimate never changes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from neighborframe.operators.search.lists import Lists
-from neighborframe.operators.search.tree import SplitTree
+from neighborframe.operators.search.tree import SplitTree, box_distance
 
 METRICS = ("euclidean", "manhattan", "chebyshev")
 
-LEAF_ROWS = 1024
+# Visiting a leaf has a fixed cost per query, so leaves are large. The rows compared follow the size
+# of the boxes that can be ruled out, so a leaf is cut into small slices.
+LEAF_ROWS = 4096
+SLICE_ROWS = 256
+_SAMPLES_PER_CUT = 32
+
 _PAIRS_PER_STEP = 1 << 17
 _PAIRS_PER_MERGE = 1 << 16
 _DISTANCES_PER_STEP = 1 << 11
+_BYTES_PER_STEP = 5 << 19
 
 # Outside these sizes single precision underflows or overflows.
 _TINY, _HUGE = 1e-35, 1e36
 
+# Tells, for query numbers and row numbers, which rows the queries must not find.
+_Bars = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def distance(left: np.ndarray, right: np.ndarray, metric: str = "euclidean") -> np.ndarray:
     """Distances along the last axis. Terms are added in feature order, which decides ties."""
@@ -75,16 +85,17 @@ class Block:
     ) -> Pairs:
         """Each query's ``k`` nearest rows within ``bound``, by query, distance and row.
 
-        A query's own leaf gives a first k-th distance, and leaves beyond that distance are skipped.
-        ``eligible`` restricts a query to that many leading rows.
+        A query's own leaf gives a first k-th distance, and leaves and slices beyond that distance
+        are skipped. ``eligible`` restricts a query to that many leading rows.
         """
         contest = _Contest(self, queries, k, np.full(len(queries), bound))
+        bars = None if eligible is None else lambda query, row: row >= eligible[query]
 
         def scan(visits: Iterator[tuple[int, np.ndarray]]) -> None:
             for node, asking in visits:
                 if node in self.leaves:
                     leaf = self.leaves[node]
-                    for found in leaf.candidates(queries, asking, contest.bound, k, eligible):
+                    for found in leaf.candidates(queries, asking, contest.bound, k, bars):
                         contest.enter(found)
             contest.narrow()
 
@@ -100,13 +111,11 @@ class Block:
         sums = np.zeros((len(queries), values.shape[1]))
         reach = np.full(len(queries), radius)
         for node, asking in self.tree.leaves_near(queries, reach, self.metric):
-            leaf = self.leaves[node]
-            leaf_values = values[leaf.rows]
-            for part, inside, doubtful in leaf.within(queries, asking, radius):
+            for part, rows, inside, doubtful in self.leaves[node].within(queries, asking, radius):
                 query, member = _true_cells(doubtful)
-                gap = self._distances(queries, part[query], leaf.rows[member])
+                gap = self._distances(queries, part[query], rows[member])
                 inside[query, member] = gap <= radius
-                sums[part] += inside @ leaf_values
+                sums[part] += inside @ values[rows]
         return sums
 
     def _visits(self, queries: np.ndarray, bound: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -188,71 +197,132 @@ class _Contest:
 
 
 class _Leaf:
-    """Nearby train rows in single precision, measured from one of them to keep errors small."""
+    """Nearby train rows in single precision, measured from one of them to keep errors small.
+
+    They lie in ``slices`` of ``slice_rows`` close rows, whose boxes are ``lows`` to ``highs``.
+    """
 
     def __init__(self, points: np.ndarray, rows: np.ndarray, metric: str):
+        rows, self.slice_rows = _in_slices(points, rows)
         members = np.asfortranarray(points.take(rows, axis=0))
         self.rows, self.metric = rows.astype(np.int32), metric
         self.power = 2 if metric == "euclidean" else 1
         self.box = members.min(axis=0), members.max(axis=0)
         self.origin = members[len(rows) // 2].copy()
         self.members = (members - self.origin).astype(np.float32)
+        starts = range(0, len(rows), self.slice_rows)
+        self.slices = [slice(start, start + self.slice_rows) for start in starts]
+        self.lows = np.minimum.reduceat(self.members, starts)[..., None].copy()
+        self.highs = np.maximum.reduceat(self.members, starts)[..., None].copy()
+        # A query takes up to a byte per row, and two single-precision vectors per slice.
+        self._step = _BYTES_PER_STEP // (len(rows) + 2 * self.lows.nbytes)
         if metric == "euclidean":
             norms = np.square(self.members).sum(axis=1)
             self.members = np.column_stack([-2 * self.members, norms, np.ones_like(norms)])
 
     def candidates(
-        self,
-        queries: np.ndarray,
-        asking: np.ndarray,
-        bound: np.ndarray,
-        k: int,
-        eligible: np.ndarray | None,
+        self, queries: np.ndarray, asking: np.ndarray, bound: np.ndarray, k: int, bars: _Bars | None
     ) -> Iterator[_Candidates]:
-        """The pairs that may be within ``bound`` and among this leaf's ``k`` nearest."""
-        for part, estimate, size in self._estimates(queries, asking.astype(np.int32)):
-            if eligible is not None:
-                barred = self.rows >= eligible[part, None]
-                estimate[barred] = np.inf
+        """The pairs that may be within ``bound`` or, lacking one, among this leaf's k nearest."""
+        asking, bounded = asking.astype(np.int32), np.isfinite(bound[asking])
+        for part in _steps(asking[~bounded], _PAIRS_PER_STEP // len(self.rows)):
+            yield self._nearest(queries, part, k, bars)
+        for part in _steps(asking[bounded], self._step):
+            terms, size = self._terms(queries, part)
             limit = bound[part] ** self.power
-            if len(self.rows) >= k and np.isinf(limit).any():
-                kth = np.partition(estimate, k - 1, axis=1)[:, k - 1]
-                limit = np.fmin(limit, kth + self._error(kth, size))
-            far = estimate > _as_column(limit + self._error(limit, size))
-            query, member = _true_cells(~far if eligible is None else ~(far | barred))
-            near = estimate[query, member]
-            error = self._error(near, size[query])
-            yield _Candidates(part[query], self.rows[member], near - error, near + error)
+            for query, member in self._close(terms, limit + self._error(limit, size)):
+                if bars:
+                    free = ~bars(part[query], self.rows[member])
+                    query, member = query[free], member[free]
+                near = self._estimate_pairs(terms.take(query, axis=0), member)
+                yield self._with_error(part[query], member, near, size[query])
 
     def within(
         self, queries: np.ndarray, asking: np.ndarray, radius: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Queries with masks of the members surely inside ``radius`` and too close to call."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Queries and rows, with masks of the pairs surely inside and too close to call."""
+        terms, size = self._terms(queries, asking)
         limit = radius**self.power
-        for part, estimate, size in self._estimates(queries, asking):
-            error = self._error(limit, size)
-            inside = estimate < _as_column(limit - error)
-            yield part, inside, ~(inside | (estimate > _as_column(limit + error)))
+        error = self._error(limit, size)
+        inner, outer = _as_column(limit - error), _as_column(limit + error)
+        steps = _steps(np.arange(len(asking)), self._step)
+        reached = np.hstack([self._reached(terms[own], outer[own, 0]) for own in steps])
+        for span, reaching in zip(self.slices, reached):
+            for own in _steps(np.flatnonzero(reaching), _PAIRS_PER_STEP // self.slice_rows):
+                estimate = self._estimate(terms[own], self.members[span])
+                inside = estimate < inner[own]
+                yield asking[own], self.rows[span], inside, ~(inside | (estimate > outer[own]))
+
+    def _nearest(
+        self, queries: np.ndarray, part: np.ndarray, k: int, bars: _Bars | None
+    ) -> _Candidates:
+        terms, size = self._terms(queries, part)
+        estimate, limit = self._estimate(terms, self.members), np.inf
+        if bars:
+            barred = bars(part[:, None], self.rows)
+            estimate[barred] = np.inf
+        if len(self.rows) >= k:
+            kth = _kth_or_above(estimate, k)
+            limit = kth + self._error(kth, size)
+        far = estimate > _as_column(limit + self._error(limit, size))
+        query, member = _true_cells(~(far | barred) if bars else ~far)
+        return self._with_error(part[query], member, estimate[query, member], size[query])
+
+    def _close(
+        self, terms: np.ndarray, limit: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Queries and members whose estimate is within ``limit``, a bounded number at a time."""
+        limit = limit.astype(np.float32)
+        visited, visitor = np.nonzero(self._reached(terms, limit))
+        # Comparing with zero is several times faster than comparing with a limit per query.
+        lowered = terms.take(visitor, axis=0)
+        lowered[:, -1] -= limit[visitor]
+        far = np.ones((len(visitor), self.slice_rows), bool)
+        ends = np.searchsorted(visited, range(len(self.slices) + 1)).tolist()
+        for span, (start, end) in zip(self.slices, pairwise(ends)):
+            if start < end:
+                excess = self._estimate(lowered[start:end], self.members[span])
+                np.greater(excess, 0, out=far[start:end, : excess.shape[1]])
+        close = np.logical_not(far, out=far)
+        step = len(close) * _PAIRS_PER_STEP // (np.count_nonzero(close) * terms.shape[1] + 1) + 1
+        for start in range(0, len(close), step):
+            own = slice(start, start + step)
+            visit, place = _true_cells(close[own])
+            yield visitor[own][visit], visited[own][visit] * self.slice_rows + place
+
+    def _reached(self, terms: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """Per slice and query, whether the slice's box lies within ``limit``."""
+        columns = np.ascontiguousarray(terms[:, :-2].T)
+        return ~(box_distance(columns, self.lows, self.highs, self.metric) ** self.power > limit)
+
+    def _terms(self, queries: np.ndarray, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries seen from the origin with two more terms, and their distances to it."""
+        moved = (queries.take(asking, axis=0) - self.origin).astype(np.float32)
+        size = np.einsum("ij->i", np.abs(moved) ** self.power)
+        last = size if self.metric == "euclidean" else np.zeros_like(size)
+        return np.column_stack([moved, np.ones_like(size), last]), size
 
-    def _estimates(
-        self, queries: np.ndarray, asking: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A few queries at a time, with their distances to all members and to the origin.
+    def _estimate(self, terms: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """All queries' distances to all members. Lowering a last term lowers them by as much.
 
         Euclidean distances are left squared, which makes them one matrix product.
         """
-        moved = (queries.take(asking, axis=0) - self.origin).astype(np.float32)
-        size = np.einsum("ij->i", np.abs(moved) ** self.power)
         if self.metric == "euclidean":
-            moved = np.column_stack([moved, np.ones_like(size), size])
-        step = _PAIRS_PER_STEP // len(self.rows) + 1
-        for start in range(0, len(asking), step):
-            part = slice(start, start + step)
-            if self.metric == "euclidean":
-                estimate = moved[part] @ self.members.T
-            else:
-                estimate = distance(moved[part, None], self.members, self.metric)
-            yield asking[part], estimate, size[part]
+            return terms @ members.T
+        return distance(terms[:, None, :-2], members, self.metric) + terms[:, -1:]
+
+    def _estimate_pairs(self, terms: np.ndarray, member: np.ndarray) -> np.ndarray:
+        """Like ``_estimate``, for one member per query."""
+        members = self.members.T.take(member, axis=1).T
+        if self.metric == "euclidean":
+            return np.einsum("ij,ij->i", terms, members)
+        return distance(terms[:, :-2], members, self.metric)
+
+    def _with_error(
+        self, query: np.ndarray, member: np.ndarray, estimate: np.ndarray, size: np.ndarray
+    ) -> _Candidates:
+        error = self._error(estimate, size)
+        return _Candidates(query, self.rows[member], estimate - error, estimate + error)
 
     def _error(self, value: np.ndarray | float, size: np.ndarray) -> np.ndarray:
         """The most by which an estimate near ``value`` can be off, for queries of this size."""
@@ -262,9 +332,52 @@ class _Leaf:
 
 
 def _split(points: np.ndarray, copies: int) -> tuple[SplitTree, dict[int, np.ndarray]]:
-    """The points in leaves. An overfull leaf holds just one vector, and keeps ``copies``."""
+    """The points in leaves, which keep ``copies`` rows of a very frequent vector."""
     tree, parts = SplitTree.grow(points, LEAF_ROWS)
-    return tree, {n: rows[:copies] if len(rows) > LEAF_ROWS else rows for n, rows in parts.items()}
+    return tree, {n: _first_copies(points, rows, copies) for n, rows in parts.items()}
+
+
+def _first_copies(points: np.ndarray, rows: np.ndarray, copies: int) -> np.ndarray:
+    """Of ascending ``rows``, each vector's first ``copies``; or all, if no vector is frequent."""
+    # An overfull leaf holds just one vector.
+    if len(rows) > LEAF_ROWS:
+        return rows[:copies]
+    members = points.take(rows, axis=0)
+    # Equal vectors have equal sums, which are much cheaper to count.
+    _, alike = np.unique(np.einsum("ij->i", members), return_counts=True)
+    if alike.max() <= max(copies, SLICE_ROWS):
+        return rows
+    order = np.lexsort(members.T)
+    surplus = (members[order[copies:]] == members[order[:-copies]]).all(axis=1)
+    return np.delete(rows, order[copies:][surplus])
+
+
+def _in_slices(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, int]:
+    """Halve ``rows`` along their widest axes. Returns them slice by slice, and a slice's length."""
+    levels = ((len(rows) - 1) // SLICE_ROWS).bit_length()
+    # Places past the last row make all parts equally long, so that a level is halved at once.
+    parts = np.arange(len(rows) + -len(rows) % 2**levels)[None]
+    for _ in range(levels):
+        own = rows.take(parts, mode="clip")
+        sample = points.take(own.T[:: own.shape[1] // _SAMPLES_PER_CUT + 1], axis=0)
+        axes = np.abs(sample - sample.mean(axis=0)).sum(axis=0).argmax(axis=1)
+        values = np.where(parts < len(rows), points[own, axes[:, None]], np.inf)
+        halves = np.argpartition(values, parts.shape[1] // 2, axis=1)
+        parts = np.take_along_axis(parts, halves, axis=1).reshape(2 * len(parts), -1)
+    return rows[parts[parts < len(rows)]], parts.shape[1]
+
+
+def _kth_or_above(estimate: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a value that ``k`` cells don't exceed: the k-th least of many groups' minima."""
+    groups = min(estimate.shape[1], max(SLICE_ROWS, 8 * k))
+    whole = estimate[:, : estimate.shape[1] // groups * groups]
+    least = whole.reshape(len(estimate), -1, groups).min(axis=1)
+    return np.partition(least, k - 1, axis=1)[:, k - 1]
+
+
+def _steps(asking: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    step = max(most, 1)
+    return (asking[start : start + step] for start in range(0, len(asking), step))
 
 
 def _as_column(limits: np.ndarray) -> np.ndarray:

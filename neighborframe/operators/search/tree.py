@@ -156,13 +156,13 @@ def _even_cut(values: np.ndarray) -> float:
 
 
 def box_distance(columns: np.ndarray, low: np.ndarray, high: np.ndarray, metric: str):
-    """Distances of vectors, given as columns, to boxes."""
+    """Distances of vectors, given as columns, to boxes. A stack of boxes gives a row for each."""
     gaps = np.minimum(columns, high)
     np.maximum(gaps, low, out=gaps)
     gaps -= columns
     if metric == "euclidean":
-        size = np.sqrt(np.einsum("ij,ij->j", gaps, gaps))
+        size = np.sqrt(np.einsum("...ij,...ij->...j", gaps, gaps))
     else:
         np.abs(gaps, out=gaps)
-        size = gaps.sum(axis=0) if metric == "manhattan" else gaps.max(axis=0)
+        size = gaps.sum(axis=-2) if metric == "manhattan" else gaps.max(axis=-2)
     return size * (1 - _ROUNDING_SHARE)

@@ -35,8 +35,9 @@ def problems(draw):
 @pytest.fixture(autouse=True, scope="module")
 def tiny_leaves():
     with mock.patch.multiple(block, LEAF_ROWS=6, _PAIRS_PER_STEP=10, _PAIRS_PER_MERGE=40):
-        with np.errstate(all="ignore"):
-            yield
+        with mock.patch.multiple(block, SLICE_ROWS=2, _BYTES_PER_STEP=400):
+            with np.errstate(all="ignore"):
+                yield
 
 
 def lists_of(pairs, count):
