@@ -43,7 +43,9 @@ class PartitionedTable:
         wanted = (number for number in numbers if before is None or number < before)
         finished = {_name(part.path) for number in wanted for part in self.folder.versions(number)}
         reader = self.folder.spark.read.schema(self.folder.versions(0)[0].schema)
-        return reader.parquet(*(path for path, name in found.items() if name in finished))
+        paths = [path for path, name in found.items() if name in finished]
+        # Spark drops a join with a limit of 0, but not one with a scan of no files.
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
     @property
     def _root(self) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,8 +62,9 @@ def start_grade_pairing(
     """Append each grade with its assay's prediction to ``pairs``, whichever arrives first.
 
     Rows wait in the tables ``predictions`` and ``grades``, filed by week, and a batch reads only
-    the weeks that it can match. A stream-to-stream join would keep all grades of a much-tasted wine
-    in one task's state, whereas these joins are split by adaptive execution.
+    what earlier ones left in the weeks that it can match. A stream-to-stream join would keep all
+    grades of a much-tasted wine in one task's state, whereas these joins are split by adaptive
+    execution.
     """
     all_predictions = PartitionedTable(output / "predictions", "week")
     all_grades = PartitionedTable(output / "grades", "week")
@@ -80,9 +83,14 @@ def start_grade_pairing(
         tasted = batch.where("grade_id IS NOT NULL").drop("features")
         all_predictions.append(scored, number)
         all_grades.append(tasted, number)
-        earlier = all_predictions.read(_weeks_around(tasted, -1))
-        later = all_grades.read(_weeks_around(scored, 1), before=number)
-        pairs = timely_grades(tasted, earlier).union(timely_grades(later, scored))
+        weeks = batch.selectExpr(
+            "collect_set(week) FILTER (WHERE grade_id IS NOT NULL) AS tasted",
+            "collect_set(week) FILTER (WHERE grade_id IS NULL) AS scored",
+        ).first()
+        earlier = all_predictions.read(_weeks_around(weeks.tasted, -1), before=number)
+        waiting = all_grades.read(_weeks_around(weeks.scored, 1), before=number)
+        known = tasted.drop("week").unionByName(waiting)
+        pairs = timely_grades(known, scored).union(timely_grades(tasted, earlier))
         (output / "pairs").write(pairs, number=number)
 
     return start(drop_copies(arrivals, ["assay_id", "grade_id"]), output, pair, every)
@@ -130,7 +138,6 @@ def _week() -> Column:
     return F.expr(f"(micros - pmod(micros, {_MICROS_PER_WEEK})) div {_MICROS_PER_WEEK}")
 
 
-def _weeks_around(rows: DataFrame, direction: int) -> set[int]:
-    """The weeks that a tasting window reaches from the rows, going back (-1) or forward (1)."""
-    weeks = rows.select("week").distinct().collect()
-    return {week + direction * n for (week,) in weeks for n in range(TASTING_WINDOW_WEEKS + 1)}
+def _weeks_around(weeks: Iterable[int], direction: int) -> set[int]:
+    """The weeks that a tasting window reaches from these, going back (-1) or forward (1)."""
+    return {week + direction * n for week in weeks for n in range(TASTING_WINDOW_WEEKS + 1)}

@@ -1,6 +1,6 @@
 """Streams that get their input in several deliveries, and crash in the middle of a batch."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -16,7 +16,7 @@ from neighborframe.sources.partitions import PartitionedTable
 from neighborframe.sources.records import read_valid_assays
 from neighborframe.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from neighborframe.streaming import history, ingest, refresh, scoring, training
-from tests.helpers import neighbor_lists, plain_nearest, settings, vectors
+from tests.helpers import neighbor_lists, physical_plan, plain_nearest, settings, vectors
 from tests.odd_tables import HEADER, odd_tables, write_table, write_tables
 from tests.statements import STATEMENTS, assert_matches_sql
 
@@ -201,3 +201,37 @@ def test_one_late_grade_reads_three_weeks_of_predictions(spark, tmp_path, output
     with partitions_read() as read:
         assert scoring.stream_late_grade_join(spark, tables, output.path).count() == pairs + 1
     assert [len(call.args[1]) for call in read.call_args_list] == [3, 0]
+
+
+def test_pairing_reads_back_only_what_earlier_batches_stored(spark, tmp_path, output):
+    name = "stream_late_grade_join"
+    with mock.patch.object(Folder, "write", autospec=True, side_effect=Folder.write) as write:
+        for tables in deliveries(tmp_path / "tables", STREAMED_TABLES[name]):
+            result = JOBS[name](spark, tables, output.path)
+    first, second = (call.args[1] for call in write.call_args_list)
+    assert not first.inputFiles() and physical_plan(first).count("Join") == 1
+    assert {file.split("part=")[1][:9] for file in second.inputFiles()} == {"v00000000"}
+    assert_matches_sql(result.toArrow(), STATEMENTS[name], tables)
+
+
+def test_odd_rows_pair_once_in_any_order_of_arrival(spark, tmp_path, output):
+    noon = datetime(2024, 3, 6, 12)
+
+    def assay(assay_id, when=noon, features=(1.0,) * 11):
+        return (assay_id, 1, "red", when, noon, features, None)
+
+    def grade(grade_id, assay_id, hours=336, value=5):
+        return (grade_id, assay_id, None, hours and noon + timedelta(hours=hours), value)
+
+    batches = [
+        ([], []),
+        ([assay(None), assay(3, None), assay(4, features=None)], [grade(1, 1), grade(2, None)]),
+        ([assay(1), assay(1), assay(2)], [grade(1, 1), grade(3, 1), grade(3, 1), grade(4, 3)]),
+        ([assay(1)], [grade(5, 2), grade(6, 4), grade(7, 1, None), grade(8, 1, 337)]),
+    ]
+    tables = write_tables(tmp_path / "tables", {"panel_wines": odd_tables()["panel_wines"]})
+    for number, batch in enumerate(batches):
+        for name, rows in zip(("assay_feed", "taster_grades"), batch):
+            write_table(Path(tables, f"{name}.parquet/{number}.parquet"), name, rows)
+        pairs = scoring.stream_late_grade_join(spark, tables, output.path)
+    assert sorted(pairs.select("grade_id", "assay_id").collect()) == [(1, 1), (3, 1), (5, 2)]
